@@ -42,21 +42,22 @@ def stale_runs(metrics: DataFrame, min_samples: int = 6) -> DataFrame:
     is_open = F.col(BLOCK).isNotNull() & at_end
 
     def runs_in_blocks(samples: DataFrame) -> DataFrame:
-        return _join_up(samples, ["coin_id", BLOCK]).withColumn("is_open", is_open)
+        return _join_up(samples, ["coin_id", BLOCK], F.lit(True)).withColumn("is_open", is_open)
 
     closed = runs_in_blocks(singles).where(~F.col("is_open"))
     still_open = runs_in_blocks(singles.where(F.col(BLOCK).isNotNull())).where("is_open")
-    runs = closed.unionByName(_join_up(still_open, ["coin_id"]), allowMissingColumns=True)
+    joined = _join_up(still_open, ["coin_id"], touches_previous=F.col("run_no") == 1)
+    runs = closed.unionByName(joined, allowMissingColumns=True)
     long_runs = runs.where(F.col("samples") >= min_samples)
     return long_runs.select("coin_id", "run_from", "run_to", "samples", "price")
 
 
-def _join_up(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge neighbouring runs of one key that have the same price."""
+def _join_up(runs: DataFrame, keys: list[str], touches_previous: Column) -> DataFrame:
+    """Merge each run into the one before it if nothing lies between and the price is the same."""
     in_order = Window.partitionBy(*keys).orderBy("run_from")
-    moved = ~F.col("price").eqNullSafe(F.lag("price").over(in_order))
+    continues = touches_previous & F.col("price").eqNullSafe(F.lag("price").over(in_order))
     return (
-        runs.withColumn("moved", moved)
+        runs.withColumn("moved", ~continues)
         .withColumn("run_no", F.count_if("moved").over(in_order))
         .groupBy(*keys, "run_no", "price")
         .agg(

@@ -33,7 +33,7 @@ def chart_status() -> Column:
     return F.when(prices > 0, "ok").when(prices == 0, "empty").otherwise("error")
 
 
-def points(name: str) -> Column:
+def _points(name: str) -> Column:
     """One list of a parsed chart as ``(millis, value)`` structs, less the pairs without a time."""
 
     def point(pair: Column) -> Column:
@@ -44,6 +44,23 @@ def points(name: str) -> Column:
     return F.filter(F.transform(pairs, point), lambda p: p["millis"].between(*_CALENDAR_MILLIS))
 
 
+def chart_points(parsed: DataFrame) -> DataFrame:
+    """One row per pair of each parsed chart, before alignment: its ``measure``, time and value."""
+    lists = [
+        F.struct(F.lit(measure).alias("measure"), _points(name).alias("points"))
+        for measure, name in zip(MEASURES, schemas.CHART_BODY.names)
+    ]
+    by_measure = parsed.select("request_id", *SERIES, F.inline(F.array(*lists)))
+    return by_measure.select("*", F.inline("points")).select(
+        "request_id",
+        "coin_id",
+        F.lower("currency").alias("currency"),
+        "measure",
+        from_epoch_millis(F.col("millis")).alias("date"),
+        "value",
+    )
+
+
 def align_charts(parsed: DataFrame) -> DataFrame:
     """Turn parsed charts into chunks: ``status``, aligned ``samples``, their span and ``cadence``.
 
@@ -51,7 +68,7 @@ def align_charts(parsed: DataFrame) -> DataFrame:
     earliest samples tells: ``hourly`` under 24 hours, else ``daily``, and ``single`` if there is
     only one. Chunks that aren't ``ok`` have no samples. The currency is lower-cased.
     """
-    lists = F.struct(*[points(name).alias(name) for name in schemas.CHART_BODY.names])
+    lists = F.struct(*[_points(name).alias(name) for name in schemas.CHART_BODY.names])
     aligned = F.when(F.col("status") == "ok", let(lists, _align))
     samples = F.coalesce(aligned, F.array().cast(_SAMPLES))
     chunks = parsed.withColumns({"currency": F.lower("currency"), "status": chart_status()})

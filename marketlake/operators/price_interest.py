@@ -8,6 +8,7 @@ from marketlake.functions.keywords import KEYWORD_TYPES, mean_score
 from marketlake.functions.stats import is_positive
 from marketlake.functions.times import day_of, hour_number
 from marketlake.operators.ordered import BLOCK, accumulate, time_block
+from marketlake.operators.star import with_names
 from marketlake.schemas import MEASURES
 
 GRAINS = {"day": day_of, "hour": hour_number}
@@ -32,8 +33,7 @@ def _sides(
     Names go on the readings, which are few per coin, before the join multiplies them.
     """
     period = GRAINS[grain](F.col("recorded_at")).alias("period")
-    names = coins.select("coin_id", "ticker", "name")
-    readings = with_keyword(trends, keyword).select("*", period).join(names, "coin_id")
+    readings = with_names(with_keyword(trends, keyword).select("*", period), coins)
     return metrics.select("coin_id", period, *_QUOTE), readings
 
 

@@ -118,3 +118,13 @@ def star_schema(coins: DataFrame, metrics: DataFrame, trends: DataFrame) -> dict
     """The four tables by name, with the time dimension derived from the two facts."""
     time = shape_time(metrics, trends)
     return {"coins": coins, "coin_metrics": metrics, "trends": trends, "time": time}
+
+
+def with_calendar(fact: DataFrame, time: DataFrame) -> DataFrame:
+    """Each fact row with the calendar fields that the time dimension holds for it."""
+    return fact.join(time, "recorded_at")
+
+
+def with_names(fact: DataFrame, coins: DataFrame) -> DataFrame:
+    """Each fact row with its coin's ticker and name. Rows of unknown coins are left out."""
+    return fact.join(coins.select("coin_id", "ticker", "name"), "coin_id")

@@ -19,10 +19,12 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     """A session for the library's jobs. Master and sizing are left to ``spark-submit``.
 
     Adaptive execution is what splits a hot join key or an oversized date over several tasks, so it
-    is switched on explicitly, also where splitting costs an extra shuffle.
+    is switched on explicitly, also where splitting costs an extra shuffle. PySpark's tracing of each
+    column expression to its source line is off, since it makes building a plan several times slower.
     """
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
