@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +41,16 @@ def coin_profiles(metrics: DataFrame) -> DataFrame:
 def coin_clusters(metrics: DataFrame, clusters: int = 4) -> DataFrame:
     """:func:`coin_profiles` with a ``cluster_id`` from k-means on the standardized measures."""
     profiles = materialize(coin_profiles(metrics))
-    if profiles.isEmpty():
+    measures = [F.col("typical_move"), F.col("log_volume")]
+    moments = [F.when(varies(m), F.struct(F.avg(m), F.stddev_pop(m))) for m in measures]
+    scales = zip(measures, profiles.agg(*moments).first())
+    standardized = [(measure - scale[0]) / scale[1] for measure, scale in scales if scale]
+    if not standardized:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    points = profiles.withColumn("raw", array_to_vector(F.array("typical_move", "log_volume")))
-    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(points)
-    points = scaler.transform(points)
+    points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=clusters, seed=SEED, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-    return model.fit(points).transform(points).drop("raw", "features")
+    return model.fit(points).transform(points).drop("features")
 
 
 def market_factors(metrics: DataFrame, watch_lists: DataFrame, components: int = 3) -> DataFrame:

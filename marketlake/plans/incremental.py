@@ -84,7 +84,7 @@ def _extend_time(lake: Lake, *new_facts: DataFrame) -> None:
     lake.time.append(star.shape_time(times).join(stored, "recorded_at", "left_anti"))
 
 
-def upsert_metrics(raw_prices: DataFrame, lake: Lake) -> DataFrame:
+def upsert_metrics(raw_prices: DataFrame, lake: Lake, extend_time: bool = True) -> DataFrame:
     """Merge landed prices so that each sample's latest revision replaces the stored one.
 
     Only dates with a change are rewritten. Returns the changed rows with their ``outcome``.
@@ -97,6 +97,8 @@ def upsert_metrics(raw_prices: DataFrame, lake: Lake) -> DataFrame:
         lake.quarantine.add(table.name, merge.incomplete(prices).drop("landed_at"))
     dates = dates_of(changed)
     if dates:
+        if extend_time:
+            _extend_time(lake, changed)
         table.rewrite(merge.apply_changes(table.read_dates(dates), changed, METRIC_KEY))
     return changed
 

@@ -55,7 +55,7 @@ def append_new_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_revised_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each sample's latest revision replace the stored one; return all rows with outcomes."""
     trial = Trial(spark, data_dir).store("lake_metrics")
-    changed = incremental.upsert_metrics(trial.table("raw_prices"), trial.lake)
+    changed = incremental.upsert_metrics(trial.table("raw_prices"), trial.lake, extend_time=False)
     return merge.with_outcome(trial.lake.coin_metrics.read(), changed, METRIC_KEY)
 
 
