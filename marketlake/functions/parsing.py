@@ -31,9 +31,6 @@ MISSING_MARKERS = (
     "null",
 )
 
-_FULL_DATE = r"^\s*\d{4}-\d\d?-\d\d?"
-_WITH_OFFSET = _FULL_DATE + r"[ T][\d:.]++ ?[+-]"
-
 
 def empty_to_null(text: Column) -> Column:
     """Null for empty text. Spaces count as text."""
@@ -46,10 +43,16 @@ def marker_to_null(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """An ISO-style date with an optional time of day, in UTC unless it names an offset."""
+    """An ISO-style date with an optional time of day, in UTC unless it names an offset.
+
+    Spark's cast alone would read ``1500`` as a year and ignore an offset. The two guards avoid
+    regular expressions, which cost several times as much as the cast.
+    """
+    text = F.trim(text)
+    has_date = (F.instr(text, "-") == len("2022-")) & (F.octet_length(text) >= len("2022-1-1"))
+    has_offset = text.contains("+") | text.substr(len("2022-01-01 "), 99).contains("-")
     zoned = from_instant(text.try_cast("timestamp_ltz"))
-    plain = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(_WITH_OFFSET), zoned).when(text.rlike(_FULL_DATE), plain)
+    return F.when(has_date, F.when(has_offset, zoned).otherwise(text.try_cast("timestamp_ntz")))
 
 
 def parse_double(text: Column) -> Column:

@@ -1,12 +1,13 @@
 """Faults in the price feed that the gate lets through: holes, freezes, spikes and supply jumps."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.documents import let
 from marketlake.functions.stats import is_positive, sorted_median
 from marketlake.operators import hourly
-from marketlake.operators.ordered import BLOCK, time_block, with_neighbours
+from marketlake.operators.ordered import BLOCK, accumulate, time_block, with_neighbours
+from marketlake.sources.files import materialize
 
 
 def price_gaps(metrics: DataFrame) -> DataFrame:
@@ -26,45 +27,25 @@ def price_gaps(metrics: DataFrame) -> DataFrame:
 def stale_runs(metrics: DataFrame, min_samples: int = 6) -> DataFrame:
     """Stretches of at least ``min_samples`` consecutive usable samples at exactly one price.
 
-    Runs are found block by block. Only a block's first and last can go on in another, so only
-    those two are joined up by coin.
+    Samples whose price differs from both neighbours, normally nearly all, are let go before the
+    others are assigned to the start of their run.
     """
-    singles = hourly.priced(metrics).select(
-        "coin_id",
-        time_block(metrics).alias(BLOCK),
-        F.col("recorded_at").alias("run_from"),
-        F.col("recorded_at").alias("run_to"),
-        F.lit(1).alias("samples"),
-        "price",
-    )
-    in_block = Window.partitionBy("coin_id", BLOCK).orderBy("run_no")
-    at_end = (F.col("run_no") == 1) | F.lead("run_no").over(in_block).isNull()
-    is_open = F.col(BLOCK).isNotNull() & at_end
-
-    def runs_in_blocks(samples: DataFrame) -> DataFrame:
-        return _join_up(samples, ["coin_id", BLOCK], F.lit(True)).withColumn("is_open", is_open)
-
-    closed = runs_in_blocks(singles).where(~F.col("is_open"))
-    still_open = runs_in_blocks(singles.where(F.col(BLOCK).isNotNull())).where("is_open")
-    joined = _join_up(still_open, ["coin_id"], touches_previous=F.col("run_no") == 1)
-    runs = closed.unionByName(joined, allowMissingColumns=True)
-    long_runs = runs.where(F.col("samples") >= min_samples)
-    return long_runs.select("coin_id", "run_from", "run_to", "samples", "price")
+    keys, time, price = ["coin_id"], F.col("recorded_at"), F.col("price")
 
+    def repeats(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "repeats": price.eqNullSafe(F.lag(price).over(window)),
+            "is_repeated": price.eqNullSafe(F.lead(price).over(window)),
+        }
 
-def _join_up(runs: DataFrame, keys: list[str], touches_previous: Column) -> DataFrame:
-    """Merge each run into the one before it if nothing lies between and the price is the same."""
-    in_order = Window.partitionBy(*keys).orderBy("run_from")
-    continues = touches_previous & F.col("price").eqNullSafe(F.lag("price").over(in_order))
+    samples = hourly.priced(metrics).select(*keys, time, price, time_block(metrics).alias(BLOCK))
+    compared = with_neighbours(samples, keys, [time], 1, repeats)
+    frozen = materialize(compared.where("repeats OR is_repeated") if min_samples > 1 else compared)
     return (
-        runs.withColumn("moved", ~continues)
-        .withColumn("run_no", F.count_if("moved").over(in_order))
-        .groupBy(*keys, "run_no", "price")
-        .agg(
-            F.min("run_from").alias("run_from"),
-            F.max("run_to").alias("run_to"),
-            F.sum("samples").alias("samples"),
-        )
+        accumulate(frozen, keys, [time], F.max, run_from=F.when(~F.col("repeats"), time))
+        .groupBy(*keys, "run_from")
+        .agg(F.max(time).alias("run_to"), F.count("*").alias("samples"), F.max(price).alias("price"))
+        .where(F.col("samples") >= min_samples)
     )
 
 

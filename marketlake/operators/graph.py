@@ -6,6 +6,7 @@ Every pass is written to shared storage, which keeps plans short and survives lo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import lookup
 from marketlake.sources.files import materialize
 
 
@@ -30,7 +31,7 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = edges.join(lowest, "root", "left")
+    moved = lookup(edges, lowest, ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
@@ -38,7 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     other = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(lowest, "node")
+    moved = lookup(edges, lowest, ["node"])
     return moved.select(other.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.stats import correlation, is_non_negative, is_positive, varies
 from marketlake.functions.times import day_of
 from marketlake.operators import hourly
+from marketlake.operators.joins import lookup
 from marketlake.operators.ordered import accumulate, exact_median, in_range_blocks
 from marketlake.operators.prices import daily_bars, on_previous_day
 from marketlake.operators.watch_lists import of_exchange_coins, of_top_coins
@@ -87,7 +88,7 @@ def market_cap_ranking(metrics: DataFrame) -> DataFrame:
     caps = in_range_blocks(caps, ["recorded_date", *largest_first])
     totals = caps.groupBy("recorded_date").agg(F.sum("market_cap").alias("total"))
     ranked = accumulate(caps, ["recorded_date"], largest_first, F.sum, cap_rank=F.lit(1))
-    return ranked.join(totals, "recorded_date").select(
+    return lookup(ranked, totals, ["recorded_date"]).select(
         "recorded_date",
         "coin_id",
         "market_cap",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.parsing import any_null
+from marketlake.operators.joins import lookup
 from marketlake.schemas import MEASURES, METRIC_KEY, TREND_KEY
 
 INCOMPLETE = "incomplete"
@@ -72,11 +73,9 @@ def _screen_metrics(incoming: DataFrame, stored: DataFrame | None, winner: Colum
     known = stored.select(*METRIC_KEY, _measures().alias("known"))
     lost = F.col("versions").isNotNull() & ~_measures().eqNullSafe(F.col("winner"))
     reason = F.when(F.col("known").isNotNull(), CONTRADICTS_STORED).when(lost, CONTRADICTS_INCOMING)
-    screened = (
-        rows.join(contested, METRIC_KEY, "left")
-        .join(known, METRIC_KEY, "left")
-        .where(~_measures().eqNullSafe(F.col("known")))
-        .select(*schemas.COIN_METRICS.names, reason.alias("reason"))
+    unstored = rows.join(known, METRIC_KEY, "left").where(~_measures().eqNullSafe(F.col("known")))
+    screened = lookup(unstored, contested, METRIC_KEY, "left").select(
+        *schemas.COIN_METRICS.names, reason.alias("reason")
     )
     return screened.unionByName(incomplete(incoming).select(screened.columns))
 
@@ -92,7 +91,7 @@ def screen_trends(incoming: DataFrame, stored: DataFrame | None = None) -> DataF
 def flag_conflicts(readings: DataFrame, trends: DataFrame) -> DataFrame:
     """Add ``conflicting``: whether ``trends`` has several scores for the reading's key."""
     contested = trends.groupBy(TREND_KEY).count().where(F.col("count") > 1)
-    flagged = readings.join(contested, TREND_KEY, "left")
+    flagged = lookup(readings, contested, TREND_KEY, "left")
     return flagged.select(*readings.columns, F.col("count").isNotNull().alias("conflicting"))
 
 

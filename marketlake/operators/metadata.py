@@ -7,6 +7,7 @@ from marketlake import schemas
 from marketlake.functions.documents import with_document
 from marketlake.functions.parsing import empty_to_null
 from marketlake.operators.graph import connected_components
+from marketlake.operators.joins import lookup
 from marketlake.operators.ordered import accumulate, in_range_blocks, with_neighbours
 from marketlake.operators.star import clean_coins
 from marketlake.sources.files import materialize
@@ -83,7 +84,7 @@ def shared_tickers(meta: DataFrame) -> DataFrame:
     ticker = F.lower("ticker").alias("ticker")
     holders = clean_coins(meta).select(ticker, "coin_id").dropna().distinct()
     counts = holders.groupBy("ticker").agg(F.count("coin_id").alias("coin_count"))
-    return holders.join(counts.where(F.col("coin_count") > 1), "ticker")
+    return lookup(holders, counts.where(F.col("coin_count") > 1), ["ticker"])
 
 
 def related_coin_groups(meta: DataFrame) -> DataFrame:
@@ -95,14 +96,14 @@ def related_coin_groups(meta: DataFrame) -> DataFrame:
     coins = clean_coins(meta)
     links = coins.unpivot("coin_id", LINK_COLUMNS, "kind", "link").dropna()
     anchors = links.groupBy("kind", "link").agg(F.min("coin_id").alias("root"))
-    edges = links.join(anchors, ["kind", "link"]).select(F.col("coin_id").alias("node"), "root")
+    edges = lookup(links, anchors, ["kind", "link"]).withColumnRenamed("coin_id", "node")
     roots = connected_components(edges).withColumnRenamed("node", "coin_id")
-    others = roots.groupBy(F.col("root").alias("group_id")).count()
-    return (
+    grouped = (
         coins.select("coin_id")
         .distinct()
         .join(roots, "coin_id", "left")
         .select("coin_id", F.coalesce("root", "coin_id").alias("group_id"))
-        .join(others, "group_id", "left")
-        .select("coin_id", "group_id", (F.zeroifnull("count") + 1).alias("group_size"))
     )
+    others = roots.groupBy(F.col("root").alias("group_id")).count()
+    group_size = (F.zeroifnull("count") + 1).alias("group_size")
+    return lookup(grouped, others, ["group_id"], "left").select("coin_id", "group_id", group_size)

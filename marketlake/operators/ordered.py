@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.stats import midpoint
 from marketlake.functions.times import hour_number
+from marketlake.operators.joins import lookup
 from marketlake.session import cached
 from marketlake.sources.files import materialize
 
@@ -57,16 +58,38 @@ def accumulate(
 ) -> DataFrame:
     """Add each of ``values``, aggregated over this and all earlier rows of the same key.
 
-    ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. What came before a block enters it as one
-    extra leading row, which is dropped again afterwards.
+    ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``.
     """
-    rows = rows.withColumns(values)
+    return _scan(rows.withColumns(values), keys, order, list(values), aggregate, aggregate)
+
+
+def carry_forward(rows: DataFrame, keys: Sequence[str], order: Order, names: list[str]) -> DataFrame:
+    """Fill the nulls in each named column with its latest earlier value of the same key.
+
+    Rows that hold a value must differ in the first column of ``order``.
+    """
+
+    def final(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), order[0]))
+
+    return _scan(rows, keys, order, names, final, lambda name: F.last(name, ignorenulls=True))
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    names: list[str],
+    of_block: Callable[[str], Column],
+    running: Callable[[str], Column],
+) -> DataFrame:
+    """Run an aggregate along each key. What precedes a block enters it as an extra leading row."""
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.where(F.col(BLOCK).isNotNull())
         .groupBy(*keys, BLOCK)
-        .agg(*[aggregate(name).alias(name) for name in values])
-        .withColumns({name: aggregate(name).over(earlier) for name in values})
+        .agg(*[of_block(name).alias(name) for name in names])
+        .withColumns({name: running(name).over(earlier) for name in names})
     )
     so_far = (
         Window.partitionBy(*keys, BLOCK)
@@ -76,7 +99,7 @@ def accumulate(
     return (
         rows.withColumn("is_own", F.lit(True))
         .unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name in values})
+        .withColumns({name: running(name).over(so_far) for name in names})
         .where("is_own")
         .drop("is_own")
     )
@@ -126,8 +149,7 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     brackets = materialize(rows.groupBy(key).agg(F.when(is_large, sketch).alias("bracket")))
     low, high = F.col("bracket")[0], F.col("bracket")[1]
     counted = (
-        rows.where(F.col(value).isNotNull())
-        .join(brackets, key)
+        lookup(rows.where(F.col(value).isNotNull()), brackets, [key])
         .groupBy(key, F.least(F.greatest(F.col(value), low), high).alias(value))
         .count()
     )

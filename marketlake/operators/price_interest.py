@@ -7,7 +7,8 @@ from marketlake import schemas
 from marketlake.functions.keywords import KEYWORD_TYPES, mean_score
 from marketlake.functions.stats import is_positive
 from marketlake.functions.times import day_of, hour_number
-from marketlake.operators.ordered import BLOCK, accumulate, time_block
+from marketlake.operators.joins import lookup
+from marketlake.operators.ordered import BLOCK, carry_forward, time_block
 from marketlake.operators.star import with_names
 from marketlake.schemas import MEASURES
 
@@ -66,7 +67,7 @@ def earliest_price_interest(
     are broadcast and paired, and the full join is never formed.
     """
     prices, readings = _sides(metrics, trends, coins, "day", keyword)
-    matched = readings.join(prices.select(_PERIOD).distinct(), _PERIOD, "left_semi")
+    matched = lookup(readings, prices.select(_PERIOD).distinct(), _PERIOD)
     first_readings = F.broadcast(matched.orderBy(_READING_ORDER).limit(rows))
     pairs = prices.join(first_readings, _PERIOD).select(_PAIR)
     return pairs.orderBy(*_READING_ORDER, *_QUOTE).limit(rows)
@@ -79,24 +80,19 @@ def combined_facts(metrics: DataFrame, trends: DataFrame) -> DataFrame:
     share a time are averaged.
     """
     time = F.col("recorded_at")
-    readings = trends.groupBy("coin_id", time).agg(
-        *[mean_score(kind).alias(kind) for kind in KEYWORD_TYPES]
-    )
+    latest = {}
+    for kind in KEYWORD_TYPES:
+        latest[f"{kind}_at"] = F.when(mean_score(kind).isNotNull(), time)
+        latest[f"{kind}_interest"] = mean_score(kind)
+    readings = trends.groupBy("coin_id", time).agg(*[c.alias(name) for name, c in latest.items()])
     events = (
         metrics.withColumn("is_price", F.lit(True))
         .unionByName(readings, allowMissingColumns=True)
         .withColumn(BLOCK, time_block(metrics, trends))
     )
-    latest = {
-        kind: F.when(
-            F.col(kind).isNotNull(),
-            F.struct(time.alias(f"{kind}_at"), F.col(kind).alias(f"{kind}_interest")),
-        )
-        for kind in KEYWORD_TYPES
-    }
     readings_first = [time, F.asc_nulls_first("is_price")]
-    carried = accumulate(events, ["coin_id"], readings_first, F.max, **latest).where("is_price")
-    return carried.select(*schemas.COIN_METRICS.names, *[f"{kind}.*" for kind in KEYWORD_TYPES])
+    carried = carry_forward(events, ["coin_id"], readings_first, list(latest))
+    return carried.where("is_price").select(*schemas.COIN_METRICS.names, *latest)
 
 
 def daily_summary(

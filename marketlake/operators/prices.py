@@ -11,6 +11,7 @@ from marketlake.operators.ordered import BLOCK, accumulate, time_block
 EMA_SPANS = {"ema_fast": 24, "ema_slow": 168}
 # Closes per stretch of the exponential average; their weights must stay well within a double.
 EMA_STRETCH = 512
+DRAWDOWN_SALTS = 1_024
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -123,18 +124,22 @@ def _with_past(share: str, decay: float) -> Column:
 def max_drawdown(metrics: DataFrame) -> DataFrame:
     """Each coin's worst fall from an earlier peak, over all its samples, and when it recovered.
 
-    The times are the earliest that qualify, and null for a price that never fell.
+    The times are the earliest that qualify, and null for a price that never fell. One pass finds
+    the deepest fall; a second, salted for crowded coins, finds when its peak was set and regained.
     """
-    samples = hourly.priced(metrics).select("coin_id", "recorded_at", "price")
     time, price = F.col("recorded_at"), F.col("price")
-    blocks = samples.withColumn(BLOCK, time_block(metrics))
-    peaks = accumulate(blocks, ["coin_id"], [time], F.max, peak=price)
-    deepest = F.struct(
-        (price / F.col("peak") - 1).alias("fall"), time.alias("trough_at"), F.col("peak")
+    samples = hourly.priced(metrics).select("coin_id", time, price, time_block(metrics).alias(BLOCK))
+    deepest = F.struct((price / F.col("peak") - 1).alias("fall"), time.alias("trough_at"), "peak")
+    last_salt = F.when(F.count(BLOCK) > 0, DRAWDOWN_SALTS - 1).otherwise(0)
+    worst = (
+        accumulate(samples, ["coin_id"], [time], F.max, peak=price)
+        .groupBy("coin_id")
+        .agg(F.min(deepest).alias("worst"), F.sequence(F.lit(0), last_salt).alias("salts"))
+        .select("coin_id", "worst.*", F.explode("salts").alias("salt"))
     )
-    worst = peaks.groupBy("coin_id").agg(F.min(deepest).alias("worst")).select("coin_id", "worst.*")
     episodes = (
-        samples.join(worst, "coin_id")
+        samples.withColumn("salt", F.pmod(F.zeroifnull(BLOCK), DRAWDOWN_SALTS))
+        .join(worst, ["coin_id", "salt"])
         .where(price >= F.col("peak"))
         .groupBy("coin_id", "fall", "trough_at")
         .agg(

@@ -15,6 +15,7 @@ from marketlake.functions.parsing import (
 )
 from marketlake.functions.stats import smallest_row
 from marketlake.functions.times import calendar_parts
+from marketlake.operators.joins import lookup
 from marketlake.schemas import DEFAULT_CURRENCY
 
 
@@ -122,9 +123,9 @@ def star_schema(coins: DataFrame, metrics: DataFrame, trends: DataFrame) -> dict
 
 def with_calendar(fact: DataFrame, time: DataFrame) -> DataFrame:
     """Each fact row with the calendar fields that the time dimension holds for it."""
-    return fact.join(time, "recorded_at")
+    return lookup(fact, time, ["recorded_at"])
 
 
 def with_names(fact: DataFrame, coins: DataFrame) -> DataFrame:
     """Each fact row with its coin's ticker and name. Rows of unknown coins are left out."""
-    return fact.join(coins.select("coin_id", "ticker", "name"), "coin_id")
+    return lookup(fact, coins.select("coin_id", "ticker", "name"), ["coin_id"])

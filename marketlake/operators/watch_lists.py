@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import lookup
 from marketlake.session import broadcast_if_small
 
 EXCHANGE = "exchange"
@@ -26,14 +27,14 @@ def members(watch_lists: DataFrame, list_name: str) -> DataFrame:
 
 def of_watched_coins(rows: DataFrame, watch_lists: DataFrame) -> DataFrame:
     """The rows of coins on any list."""
-    return rows.join(watch_lists.select("coin_id").distinct(), "coin_id", "left_semi")
+    return lookup(rows, watch_lists.select("coin_id").distinct(), ["coin_id"], "left_semi")
 
 
-def of_exchange_coins(rows: DataFrame, watch_lists: DataFrame) -> DataFrame:
-    """The rows of coins on the exchange list. That list grows, so Spark picks the join."""
-    return rows.join(members(watch_lists, EXCHANGE), "coin_id", "left_semi")
+def of_exchange_coins(hours: DataFrame, watch_lists: DataFrame) -> DataFrame:
+    """The hourly rows of coins on the exchange list. That list grows, so Spark picks the join."""
+    return hours.join(members(watch_lists, EXCHANGE), "coin_id", "left_semi")
 
 
 def of_top_coins(rows: DataFrame, watch_lists: DataFrame) -> DataFrame:
     """The rows of coins on the top list, filtered at the scan as long as that list is short."""
-    return rows.join(broadcast_if_small(members(watch_lists, TOP)), "coin_id", "left_semi")
+    return lookup(rows, broadcast_if_small(members(watch_lists, TOP)), ["coin_id"], "left_semi")

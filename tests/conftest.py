@@ -14,6 +14,9 @@ from marketlake.sources.responses import ResponseZone
 from tests.awkward import awkward_tables
 from tests.support import write_snapshot
 
+# The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,6 +29,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",

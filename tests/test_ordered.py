@@ -46,6 +46,16 @@ def test_accumulate(rows, series, aggregate, combine):
     ]
 
 
+def test_carry_forward(rows, series):
+    sparse = rows.withColumn("value", F.when(F.col("value") > 80, F.col("value")))
+    result = ordered.carry_forward(sparse, ["key"], [F.col("place")], ["value"])
+    assert rows_of(result, "key", "place", "value") == [
+        (key, place, next((row[3] for row in own[place::-1] if row[3] > 80), None))
+        for key, own in series.items()
+        for place in range(len(own))
+    ]
+
+
 @pytest.mark.parametrize("reach", [1, 3])
 def test_with_neighbours(rows, series, reach):
     def nearby(window):
