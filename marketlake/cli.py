@@ -110,8 +110,8 @@ def _stream_table(spark: SparkSession, args: Namespace) -> None:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Load the lake into daily catalog tables for analysts and dashboards."""
-    lake = _lake(spark, args)
-    tables = lake.coins.read(), lake.coin_metrics.read(), lake.trends.read()
+    stored = _lake(spark, args).read()
+    tables = stored["coins"], stored["coin_metrics"], stored["trends"]
     warehouse.load_warehouse(*tables, Folder(spark, args.warehouse), args.database).show()
 
 

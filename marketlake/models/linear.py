@@ -103,7 +103,7 @@ def fit_per_day(rows: DataFrame, min_examples: int = 100) -> DataFrame:
 
 
 def walk_forward(rows: DataFrame) -> DataFrame:
-    """Each day's out-of-sample error of :func:`fit_per_day`, beside that of predicting no change."""
+    """Each day's out-of-sample error of :func:`fit_per_day`, beside that of predicting 0."""
     test = F.col("test")
     a, b, c = map(F.col, ("intercept", "return_coef", "interest_coef"))
     forecast_squares = a * a * test["n"] + b * b * test["xx"] + c * c * test["zz"]

@@ -44,7 +44,9 @@ def stale_runs(metrics: DataFrame, min_samples: int = 6) -> DataFrame:
     return (
         accumulate(frozen, keys, [time], F.max, run_from=F.when(~F.col("repeats"), time))
         .groupBy(*keys, "run_from")
-        .agg(F.max(time).alias("run_to"), F.count("*").alias("samples"), F.max(price).alias("price"))
+        .agg(
+            F.max(time).alias("run_to"), F.count("*").alias("samples"), F.max(price).alias("price")
+        )
         .where(F.col("samples") >= min_samples)
     )
 

@@ -4,6 +4,7 @@ A chunk is decoded and aligned inside its own row, so going from bodies to sampl
 """
 
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,11 +69,8 @@ def align_charts(parsed: DataFrame) -> DataFrame:
     earliest samples tells: ``hourly`` under 24 hours, else ``daily``, and ``single`` if there is
     only one. Chunks that aren't ``ok`` have no samples. The currency is lower-cased.
     """
-    lists = F.struct(*[_points(name).alias(name) for name in schemas.CHART_BODY.names])
-    aligned = F.when(F.col("status") == "ok", let(lists, _align))
-    samples = F.coalesce(aligned, F.array().cast(_SAMPLES))
     chunks = parsed.withColumns({"currency": F.lower("currency"), "status": chart_status()})
-    return with_evaluated(chunks, let(samples, _describe)).drop("document")
+    return with_evaluated(chunks, _chunk_fields()).drop("document")
 
 
 def decode_charts(responses: DataFrame) -> DataFrame:
@@ -80,6 +78,14 @@ def decode_charts(responses: DataFrame) -> DataFrame:
     return align_charts(parse_charts(responses))
 
 
+@cache
+def _chunk_fields() -> Column:
+    """Built once, because assembling this expression takes thousands of calls into the JVM."""
+    lists = F.struct(*[_points(name).alias(name) for name in schemas.CHART_BODY.names])
+    aligned = F.when(F.col("status") == "ok", let(lists, _align))
+    return let(F.coalesce(aligned, F.array().cast(_SAMPLES)), _describe)
+
+
 def _align(lists: Column) -> Column:
     """Match the three lists by time. Mostly they have the same times and are simply zipped."""
     prices, caps, volumes = (lists[name] for name in schemas.CHART_BODY.names)

@@ -1,15 +1,18 @@
 """Deciding what becomes of each incoming row when it meets the rows already stored.
 
-The screening functions return the rows that the lake lacks, each with a ``reason``: null if it may
-be stored, otherwise why it goes to quarantine. Keys are compared through aggregates and joins, not
-windows, so a key with very many versions never has to fit one task.
+Versions of a key are compared by aggregates, not windows. However often a row is repeated or
+revised, it is reduced before the shuffle and never has to fit one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.parsing import any_null
+from marketlake.functions.stats import varies
 from marketlake.operators.joins import lookup
 from marketlake.schemas import MEASURES, METRIC_KEY, TREND_KEY
 
@@ -17,15 +20,19 @@ INCOMPLETE = "incomplete"
 CONTRADICTS_STORED = "contradicts_stored_row"
 CONTRADICTS_INCOMING = "contradicts_incoming_row"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
-def accepted(screened: DataFrame) -> DataFrame:
-    """The screened rows that may be stored."""
-    return screened.where(F.col("reason").isNull()).drop("reason")
+@dataclass(frozen=True)
+class Screening:
+    """The distinct incoming rows that the lake lacks: those it may take, and those it may not.
 
+    Each ``refused`` row has its ``reason``. Both sides are read from verdicts that the screening
+    function wrote out with its ``store`` argument, so appending one doesn't change the other.
+    """
 
-def refused(screened: DataFrame) -> DataFrame:
-    """The screened rows that go to quarantine, with their ``reason``."""
-    return screened.where(F.col("reason").isNotNull())
+    accepted: DataFrame
+    refused: DataFrame
 
 
 def complete(rows: DataFrame) -> DataFrame:
@@ -38,54 +45,63 @@ def incomplete(rows: DataFrame) -> DataFrame:
     return rows.where(any_null(rows.columns)).withColumn("reason", F.lit(INCOMPLETE))
 
 
-def _measures() -> Column:
-    return F.struct(*MEASURES)
-
-
-def screen_metrics(incoming: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Screen distinct price rows. Of rows that contradict each other, none is trusted."""
-    return _screen_metrics(incoming, stored, winner=F.lit(None))
-
-
-def screen_first_arrivals(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Screen the rows of :func:`first_landings`. The earliest to land wins, then the lowest.
+def screen_metrics(
+    prices: DataFrame, stored: DataFrame, store: Store, first_wins: bool = False
+) -> Screening:
+    """Screen parsed price rows, which should be cached, against the stored ones.
 
-    A stream can't wait to see whether a sample will be contradicted. With this rule the outcome is
-    the same however the landings are grouped into batches.
+    Of incoming rows that contradict each other, none is trusted. A stream can't wait to see whether
+    a sample will be contradicted, so with ``first_wins`` the earliest ``landed_at`` is accepted,
+    then the lowest values. That outcome doesn't depend on how landings are grouped into batches.
     """
-    winner = F.min_by(_measures(), F.struct("landed_at", *MEASURES))
-    return _screen_metrics(incoming, stored, winner)
-
-
-def first_landings(prices: DataFrame) -> DataFrame:
-    """The distinct price rows, each with the ``landed_at`` of its first delivery."""
-    return prices.groupBy(schemas.COIN_METRICS.names).agg(F.min("landed_at").alias("landed_at"))
+    verdicts = store(_judge_keys(complete(prices), stored, first_wins))
+    accepted = verdicts.where("winner IS NOT NULL").select(*METRIC_KEY, "currency", "winner.*")
+    reason = F.when(F.isnull("known"), CONTRADICTS_INCOMING).otherwise(CONTRADICTS_STORED)
+    disputes = verdicts.where("is_disputed").select(
+        *METRIC_KEY, F.coalesce("known", "winner").alias("standing"), reason.alias("reason")
+    )
+    rows = prices.select(schemas.COIN_METRICS.names)
+    losers = (
+        complete(rows)
+        .join(disputes, METRIC_KEY)
+        .where(~F.struct(*MEASURES).eqNullSafe(F.col("standing")))
+        .drop("standing")
+    )
+    return Screening(accepted, losers.unionByName(incomplete(rows)).distinct())
 
 
-def _screen_metrics(incoming: DataFrame, stored: DataFrame | None, winner: Column) -> DataFrame:
-    rows = complete(incoming)
-    contested = (
-        rows.groupBy(METRIC_KEY)
-        .agg(F.count("*").alias("versions"), winner.alias("winner"))
-        .where(F.col("versions") > 1)
-    )
-    stored = rows.limit(0) if stored is None else stored
-    known = stored.select(*METRIC_KEY, _measures().alias("known"))
-    lost = F.col("versions").isNotNull() & ~_measures().eqNullSafe(F.col("winner"))
-    reason = F.when(F.col("known").isNotNull(), CONTRADICTS_STORED).when(lost, CONTRADICTS_INCOMING)
-    unstored = rows.join(known, METRIC_KEY, "left").where(~_measures().eqNullSafe(F.col("known")))
-    screened = lookup(unstored, contested, METRIC_KEY, "left").select(
-        *schemas.COIN_METRICS.names, reason.alias("reason")
+def _judge_keys(prices: DataFrame, stored: DataFrame, first_wins: bool) -> DataFrame:
+    """The keys that are new or disputed, with their ``known`` values or else their ``winner``."""
+    measures = F.struct(*MEASURES)
+    offered, known = F.col("offered"), F.max("known")
+    if first_wins:
+        best = F.min_by(offered, F.struct("landed_at", offered))
+    else:
+        best = F.when(~varies(offered), F.min(offered))
+    return (
+        prices.withColumn("offered", measures)
+        .unionByName(stored.select(*METRIC_KEY, measures.alias("known")), allowMissingColumns=True)
+        .groupBy(METRIC_KEY)
+        .agg(
+            F.max("currency").alias("currency"),
+            known.alias("known"),
+            F.when(known.isNull(), best).alias("winner"),
+            (varies(offered) | (F.min(offered) != known)).alias("is_disputed"),
+        )
+        .where("winner IS NOT NULL OR is_disputed")
     )
-    return screened.unionByName(incomplete(incoming).select(screened.columns))
 
 
-def screen_trends(incoming: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Screen distinct readings. A second score for an hour is a reading of its own, and stays."""
-    rows = complete(incoming)
-    if stored is not None:
-        rows = rows.join(stored, schemas.TRENDS.names, "left_anti")
-    return rows.unionByName(incomplete(incoming), allowMissingColumns=True)
+def screen_trends(readings: DataFrame, stored: DataFrame, store: Store) -> Screening:
+    """Screen parsed readings. A second score for an hour is a reading of its own, and stays."""
+    unstored = store(
+        readings.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        .groupBy(schemas.TRENDS.names)
+        .agg(F.count("is_stored").alias("stored_copies"))
+        .where("stored_copies = 0")
+        .drop("stored_copies")
+    )
+    return Screening(complete(unstored), incomplete(unstored))
 
 
 def flag_conflicts(readings: DataFrame, trends: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def accumulate(
     return _scan(rows.withColumns(values), keys, order, list(values), aggregate, aggregate)
 
 
-def carry_forward(rows: DataFrame, keys: Sequence[str], order: Order, names: list[str]) -> DataFrame:
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], order: Order, names: list[str]
+) -> DataFrame:
     """Fill the nulls in each named column with its latest earlier value of the same key.
 
     Rows that hold a value must differ in the first column of ``order``.

@@ -7,6 +7,7 @@ from marketlake.functions.stats import is_non_negative
 from marketlake.functions.times import day_of
 from marketlake.operators import hourly
 from marketlake.operators.ordered import BLOCK, accumulate, time_block
+from marketlake.session import spread_by
 
 EMA_SPANS = {"ema_fast": 24, "ema_slow": 168}
 # Closes per stretch of the exponential average; their weights must stay well within a double.
@@ -69,8 +70,8 @@ def rolling_features(metrics: DataFrame) -> DataFrame:
     """Trailing mean, range and volatility for each close, over clock hours rather than rows."""
     day = hourly.by_hour().rangeBetween(-23, 0)
     week = hourly.by_hour().rangeBetween(-167, 0)
-    series = hourly.closes(metrics).withColumn("return_1h", hourly.past_return(1))
-    return series.select(
+    series = spread_by(hourly.closes(metrics), "coin_id")
+    return series.withColumn("return_1h", hourly.past_return(1)).select(
         "coin_id",
         hourly.hour_start(),
         "close_price",
@@ -128,7 +129,7 @@ def max_drawdown(metrics: DataFrame) -> DataFrame:
     the deepest fall; a second, salted for crowded coins, finds when its peak was set and regained.
     """
     time, price = F.col("recorded_at"), F.col("price")
-    samples = hourly.priced(metrics).select("coin_id", time, price, time_block(metrics).alias(BLOCK))
+    samples = hourly.priced(metrics).withColumn(BLOCK, time_block(metrics))
     deepest = F.struct((price / F.col("peak") - 1).alias("fall"), time.alias("trough_at"), "peak")
     last_salt = F.when(F.count(BLOCK) > 0, DRAWDOWN_SALTS - 1).otherwise(0)
     worst = (

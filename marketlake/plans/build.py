@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import merge, quality, star
+from marketlake.operators import quality, star
 from marketlake.operators.profiling import labelled
+from marketlake.plans.incremental import Arrival
 from marketlake.plans.ingest import ingest_all
 from marketlake.schemas import DEFAULT_CURRENCY, LONG, STRING
 from marketlake.session import cached, run_together, small_frame
@@ -73,27 +74,21 @@ def build_lake_with_quarantine(
 
     The screened facts are staged in shared storage, so the CSV files are parsed only once.
     """
+    prices = Arrival.of_prices(raw.read_prices(currency), currency)
+    readings = Arrival.of_trends(raw.read_trends())
     with Scratch(lake.spark, "build") as scratch:
-
-        def screen(table: str, rows: DataFrame, rule) -> DataFrame:
-            with cached(rows):
-                screened = scratch.store(rule(rows))
-            quality.gate(table, merge.accepted(screened), strict)
-            return screened
-
-        prices = star.shape_metrics(raw.read_prices(currency), currency)
         coins, metrics, trends = run_together(
             lake.spark,
             partial(scratch.store, star.shape_coins(raw.read_meta())),
-            partial(screen, "coin_metrics", prices, merge.screen_metrics),
-            partial(screen, "trends", star.shape_trends(raw.read_trends()), merge.screen_trends),
+            partial(prices.screen, None, scratch),
+            partial(readings.screen, None, scratch, strict),
         )
         run_together(
             lake.spark,
-            partial(lake.quarantine.replace, "coin_metrics", merge.refused(metrics)),
-            partial(lake.quarantine.replace, "trends", merge.refused(trends)),
+            partial(lake.quarantine.replace, prices.table, metrics.refused),
+            partial(lake.quarantine.replace, readings.table, trends.refused),
+            partial(publish, lake, star.star_schema(coins, metrics.accepted, trends.accepted)),
         )
-        publish(lake, star.star_schema(coins, merge.accepted(metrics), merge.accepted(trends)))
 
 
 def responses_to_lake(responses: ResponseZone, raw: RawZone, lake: Lake) -> None:

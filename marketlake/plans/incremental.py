@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from marketlake import schemas
 from marketlake.operators import merge, metadata, quality, star
-from marketlake.schemas import MEASURES, METRIC_KEY
+from marketlake.schemas import DEFAULT_CURRENCY, MEASURES, METRIC_KEY
 from marketlake.session import cached, run_together
 from marketlake.sources.files import Scratch, materialize
 from marketlake.sources.lake import Lake
@@ -22,21 +22,40 @@ from marketlake.sources.tables import dates_of
 
 @dataclass(frozen=True)
 class Arrival:
-    """Incoming ``rows`` for a fact ``table``, and the rule that screens them against stored ones."""
+    """Parsed ``rows`` for a fact ``table``, and the rule that screens them against stored ones."""
 
     table: str
     rows: DataFrame
-    screen: Callable[[DataFrame, DataFrame], DataFrame]
+    rule: Callable[[DataFrame, DataFrame, merge.Store], merge.Screening]
 
     @classmethod
-    def of_prices(cls, raw_prices: DataFrame) -> "Arrival":
+    def of_prices(cls, raw_prices: DataFrame, currency: str = DEFAULT_CURRENCY) -> "Arrival":
         """Raw price rows, of which those that contradict each other are all refused."""
-        return cls("coin_metrics", star.shape_metrics(raw_prices), merge.screen_metrics)
+        prices = star.parse_prices(raw_prices, currency=currency)
+        return cls("coin_metrics", prices, merge.screen_metrics)
+
+    @classmethod
+    def of_landed_prices(cls, raw_prices: DataFrame) -> "Arrival":
+        """Raw price rows with ``landed_at``, of which the first version of each sample is taken."""
+        prices = star.parse_prices(raw_prices, "landed_at")
+        return cls("coin_metrics", prices, partial(merge.screen_metrics, first_wins=True))
 
     @classmethod
     def of_trends(cls, raw_trends: DataFrame) -> "Arrival":
         """Raw search readings."""
-        return cls("trends", star.shape_trends(raw_trends), merge.screen_trends)
+        return cls("trends", star.parse_trends(raw_trends), merge.screen_trends)
+
+    def screen(self, lake: Lake | None, scratch: Scratch, strict: bool = False) -> merge.Screening:
+        """Screen the rows against a lake, or none, and gate what it would hold around them."""
+        with cached(self.rows) as rows:
+            stored = lake.tables[self.table].read_around(rows) if lake else rows.limit(0)
+            screening = self.rule(rows, stored, scratch.store)
+            refused, _ = run_together(
+                rows.sparkSession,
+                partial(scratch.store, screening.refused),
+                partial(quality.gate, self.table, stored.unionByName(screening.accepted), strict),
+            )
+        return merge.Screening(screening.accepted, refused)
 
 
 def load_new_files(raw: RawZone, lake: Lake) -> None:
@@ -53,35 +72,20 @@ def append_new(lake: Lake, *arrivals: Arrival, extend_time: bool = True) -> None
     """
     lake.recover()
     with Scratch(lake.spark, "append") as scratch:
-        screenings = [partial(_screen, lake, arrival, scratch) for arrival in arrivals]
-        screened = run_together(lake.spark, *screenings)
-        first = [
-            partial(lake.quarantine.add, arrival.table, merge.refused(rows))
-            for arrival, rows in zip(arrivals, screened)
-        ]
+        screened = run_together(lake.spark, *[partial(a.screen, lake, scratch) for a in arrivals])
+        preparations, appends = [], []
+        for arrival, rows in zip(arrivals, screened):
+            preparations.append(partial(lake.quarantine.add, arrival.table, rows.refused))
+            appends.append(partial(lake.tables[arrival.table].append, rows.accepted))
         if extend_time:
-            first.append(partial(_extend_time, lake, *map(merge.accepted, screened)))
-        run_together(lake.spark, *first)
-        appends = [
-            partial(lake.tables[arrival.table].append, merge.accepted(rows))
-            for arrival, rows in zip(arrivals, screened)
-        ]
+            preparations.append(partial(_extend_time, lake, *[rows.accepted for rows in screened]))
+        run_together(lake.spark, *preparations)
         run_together(lake.spark, *appends)
 
 
-def _screen(lake: Lake, arrival: Arrival, scratch: Scratch) -> DataFrame:
-    """Screen and gate an arrival. The verdicts are written out, as appending would change them."""
-    with cached(arrival.rows) as rows:
-        stored = lake.tables[arrival.table].read_around(rows)
-        screened = scratch.store(arrival.screen(rows, stored))
-        quality.gate(arrival.table, stored.unionByName(merge.accepted(screened)))
-    return screened
-
-
 def _extend_time(lake: Lake, *new_facts: DataFrame) -> None:
-    times = star.fact_times(*new_facts)
-    stored = lake.time.read_dates(dates_of(times))
-    lake.time.append(star.shape_time(times).join(stored, "recorded_at", "left_anti"))
+    times = star.shape_time(*new_facts)
+    lake.time.append(times.join(lake.time.read_around(times), "recorded_at", "left_anti"))
 
 
 def upsert_metrics(raw_prices: DataFrame, lake: Lake, extend_time: bool = True) -> DataFrame:

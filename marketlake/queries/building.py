@@ -57,7 +57,7 @@ def responses_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a lake from the raw zone, then give mean price and 'token' interest per coin and day."""
+    """Build a lake from the raw zone, then average price and 'token' interest per coin-day."""
     trial = Trial(spark, data_dir).land(*_RAW_TABLES)
     lake = trial.lake
     build.build_lake_with_quarantine(trial.raw, lake)

@@ -67,8 +67,8 @@ def running_ingest_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_charts_with_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin, how many fetched prices are new to the lake, equal to it, or revised."""
-    responses, metrics = read_tables(spark, data_dir, "chart_responses", "lake_metrics")
-    return charts.reconcile_with_lake(responses, metrics)
+    responses = read_table(spark, data_dir, "chart_responses")
+    return charts.reconcile_with_lake(responses, read_table(spark, data_dir, "lake_metrics"))
 
 
 def coin_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:

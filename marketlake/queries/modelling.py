@@ -32,13 +32,13 @@ def price_forecast(
 def direction_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The probability of a rise in the next hour and the outcome, for the hours after the cutoff."""
+    """The probability of a rise in the next hour and the outcome, from the cutoff on."""
     model = Trial(spark, data_dir).folder / "direction_model"
     return forecast.classify_direction(*read_tables(spark, data_dir, *_FACTS), cutoff, model.path)
 
 
 def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the last return and a change in interest say about the next return, over all coins."""
+    """What the last return and a change in interest say about the next return, over all coins."""
     return linear.pooled_fit(linear.examples(*read_tables(spark, data_dir, *_FACTS)))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import market, price_interest, prices, signals, sql_access, star
 from marketlake.queries.trial import Trial
-from marketlake.sources.snapshot import read_table, read_tables
+from marketlake.sources.snapshot import read_spread, read_table, read_tables
 
 _FACTS = ("lake_metrics", "lake_trends")
 
@@ -16,7 +16,9 @@ def _facts_and_names(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def price_interest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price sample beside every 'token' search reading of the same coin and day."""
-    return price_interest.price_interest(*_facts_and_names(spark, data_dir), grain="day")
+    metrics, meta = read_tables(spark, data_dir, "lake_metrics", "raw_coin_meta")
+    trends = read_spread(spark, data_dir, "lake_trends")
+    return price_interest.price_interest(metrics, trends, star.coin_names(meta), grain="day")
 
 
 def price_interest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

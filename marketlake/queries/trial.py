@@ -1,4 +1,4 @@
-"""A scratch copy of a data folder's layers, on which a job can run without touching the original."""
+"""A scratch copy of a data folder's layers, on which a job can run without harm."""
 
 from collections.abc import Iterator
 from functools import partial

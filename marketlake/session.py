@@ -1,5 +1,7 @@
 """Starting a Spark session, and small helpers for working with one that the caller owns."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,13 +16,16 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 500_000
 
+_open_defaults: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and sizing are left to ``spark-submit``.
 
     Adaptive execution is what splits a hot join key or an oversized date over several tasks, so it
-    is switched on explicitly, also where splitting costs an extra shuffle. PySpark's tracing of each
-    column expression to its source line is off, since it makes building a plan several times slower.
+    is switched on explicitly, also where splitting costs an extra shuffle. Tracing each column
+    expression to its source line is off, since it doubles the time it takes to build a plan.
     """
     defaults = {
         "spark.ui.enabled": "false",
@@ -34,6 +39,29 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Use a tuning value for the length of a block, unless the session has its own.
+
+    Blocks in different threads may overlap; the last one to end removes the value again.
+    """
+    use = spark, key
+    with _defaults_lock:
+        is_ours = use in _open_defaults or spark.conf.get(key, None) is None
+        if is_ours:
+            _open_defaults[use] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _defaults_lock:
+                _open_defaults[use] -= 1
+                if not _open_defaults[use]:
+                    del _open_defaults[use]
+                    spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's tail doesn't leave the cluster idle.
 
@@ -54,6 +82,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys ahead of a step whose work is large for its bytes.
+
+    Naming the number of partitions keeps Spark from merging them because they look small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table of keys for broadcast if counting shows it small; else it is shuffled."""
     return F.broadcast(keys) if keys.count() <= max_rows else keys

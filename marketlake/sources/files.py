@@ -1,16 +1,13 @@
 """Folders on any file system that Spark can reach, and scratch space on the shared one."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.RLock()
+from marketlake.session import default_setting
 
 
 @dataclass(frozen=True)
@@ -30,11 +27,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it doesn't exist."""
-        if not self.exists():
-            return []
         file_system, path = _resolve(self)
+        if not file_system.exists(path):
+            return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def among(self, names: list[str]) -> "Folder | None":
+        """A pattern for those of the named subfolders that exist; None if there are none."""
+        pattern = self / f"{{{','.join(names)}}}"
+        file_system, path = _resolve(pattern)
+        return pattern if names and file_system.globStatus(path) else None
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = _resolve(self)
@@ -47,7 +50,7 @@ class Folder:
 
 
 def _resolve(folder: Folder):
-    path = folder.spark._jvm.org.apache.hadoop.fs.Path(folder.path)
+    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
     settings = folder.spark._jsparkSession.sessionState().newHadoopConf()
     return path.getFileSystem(settings), path
 
@@ -106,18 +109,18 @@ def shared_folder(spark: SparkSession) -> Folder:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """Have Spark list subfolders in one task per core while a table is opened.
 
     Its default is a task per subfolder, which costs far more to schedule than to run.
     """
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            yield
-            return
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+    tasks = spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def parallel_subfolders(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark use all cores while it writes few rows into many subfolders.
+
+    Creating the files is then the whole cost, yet by bytes Spark would leave it to a single task.
+    """
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")

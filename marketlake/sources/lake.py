@@ -49,7 +49,9 @@ class Lake:
         return {t.name: t for t in (self.coins, self.coin_metrics, self.trends, self.time)}
 
     def read(self) -> dict[str, DataFrame]:
-        """The rows of the four tables by name."""
+        """The rows of the four tables by name. A folder that holds none of them is an error."""
+        if not any(table.folder.exists() for table in self.tables.values()):
+            raise FileNotFoundError(f"there is no lake in {self.coins.root.path}")
         return {name: table.read() for name, table in self.tables.items()}
 
     def recover(self) -> None:

@@ -23,7 +23,7 @@ from marketlake import schemas
 from marketlake.functions.times import from_epoch_micros, from_instant, to_epoch_micros
 from marketlake.schemas import DEFAULT_CURRENCY
 from marketlake.session import run_together, small_frame
-from marketlake.sources.files import Folder, batched_listing
+from marketlake.sources.files import Folder, batched_listing, parallel_subfolders
 
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -199,4 +199,5 @@ def _save(rows: DataFrame, folder: Folder, *subfolders: str) -> None:
     if subfolders:
         rows = rows.hint("rebalance", *subfolders)
     writer = rows.write.options(**_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-    writer.partitionBy(*subfolders).csv(folder.path, mode="overwrite")
+    with parallel_subfolders(rows.sparkSession):
+        writer.partitionBy(*subfolders).csv(folder.path, mode="overwrite")

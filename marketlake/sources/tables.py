@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.times import day_of
 from marketlake.session import MAX_BROADCAST_ROWS, small_frame
-from marketlake.sources.files import Folder, Scratch, batched_listing
+from marketlake.sources.files import Folder, Scratch, batched_listing, parallel_subfolders
 
 DATE = "recorded_date"
 _READY = "_READY"
@@ -33,7 +33,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """Every row."""
-        return self._scan([self.folder] if self.folder.exists() else [])
+        return self._scan(self.folder if self.folder.exists() else None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's only content. They must not be computed from the table."""
@@ -63,18 +63,18 @@ class Table:
         return self.root / "pending" / self.name
 
     def _apply(self, pending: Folder) -> None:
-        self._overwrite(self._scan([pending / "rows"]))
+        self._overwrite(self._scan(pending / "rows"))
         pending.mark(_APPLIED)
 
     def _overwrite(self, rows: DataFrame) -> None:
         self.replace(rows)
 
-    def _scan(self, folders: list[Folder]) -> DataFrame:
+    def _scan(self, folder: Folder | None) -> DataFrame:
         spark = self.root.spark
-        if not folders:
+        if folder is None:
             return small_frame(spark, [], self.schema)
         with batched_listing(spark):
-            rows = spark.read.schema(self.schema).parquet(*[folder.path for folder in folders])
+            rows = spark.read.schema(self.schema).parquet(folder.path)
         return rows.select(self.schema.names)
 
 
@@ -87,31 +87,31 @@ class DatedTable(Table):
 
     def read_dates(self, dates: Iterable[date | str]) -> DataFrame:
         """The rows of the given dates. No other date's folder is listed or opened."""
-        stored = {f"{DATE}={day}" for day in dates}.intersection(self.folder.names())
-        return self._scan([self.folder / name for name in sorted(stored)])
+        return self._scan(self.folder.among([f"{DATE}={day}" for day in set(dates)]))
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The stored rows that a batch could repeat or contradict; see :func:`rows_around`."""
-        return rows_around(batch, self.read_dates)
+        return rows_around(batch, self.read_dates, key=self.schema.names[0])
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's only content. They must not be computed from the table."""
-        self._writer(rows, partitionOverwriteMode="static").save(mode="overwrite")
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that the rows fall on and leave the others untouched."""
-        self._writer(rows, partitionOverwriteMode="dynamic").save(mode="overwrite")
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files."""
-        self._writer(rows, **own_attempt()).save(mode="append")
+        self._save(rows, "append", **own_attempt())
 
     def _overwrite(self, rows: DataFrame) -> None:
         self.replace_dates(rows)
 
-    def _writer(self, rows: DataFrame, **options: str) -> DataFrameWriter:
-        writer = clustered_by_date(rows.select(self.schema.names)).write.partitionBy(DATE)
-        return writer.format("parquet").options(path=self.folder.path, **options)
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = clustered_by_date(rows.select(self.schema.names)).write.options(**options)
+        with parallel_subfolders(rows.sparkSession):
+            writer.parquet(self.folder.path, mode, partitionBy=DATE)
 
 
 def recorded_date() -> Column:
@@ -135,19 +135,21 @@ def clustered_by_date(rows: DataFrame) -> DataFrame:
     return dated.sortWithinPartitions(DATE, *order)
 
 
-def rows_around(batch: DataFrame, read_dates: Callable[[list[str]], DataFrame]) -> DataFrame:
-    """At least the stored rows that share a coin and date with a row of the batch.
+def rows_around(
+    batch: DataFrame, read_dates: Callable[[list[str]], DataFrame], key: str = "coin_id"
+) -> DataFrame:
+    """At least the stored rows that share ``key`` and date with a row of the batch.
 
-    Only the batch's dates are read. If its coin-days are few enough to broadcast, other coins' rows
+    Only the batch's dates are read. If its keys per date are few enough to broadcast, other rows
     are dropped at the scan too, so later shuffles grow with the batch and not with the history.
     """
-    touched = batch.select("coin_id", recorded_date()).dropna().distinct()
-    coins_by_date = dict(touched.groupBy(F.col(DATE).cast("string")).count().collect())
-    stored = read_dates(list(coins_by_date))
-    if sum(coins_by_date.values()) > MAX_BROADCAST_ROWS:
+    touched = batch.select(key, recorded_date()).dropna().distinct()
+    keys_by_date = dict(touched.groupBy(F.col(DATE).cast("string")).count().collect())
+    stored = read_dates(list(keys_by_date))
+    if sum(keys_by_date.values()) > MAX_BROADCAST_ROWS:
         return stored
     dated = stored.select("*", recorded_date())
-    return dated.join(F.broadcast(touched), ["coin_id", DATE], "left_semi").drop(DATE)
+    return dated.join(F.broadcast(touched), [key, DATE], "left_semi").drop(DATE)
 
 
 def own_attempt() -> dict[str, str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import charts, merge, star
+from marketlake.operators import charts
 from marketlake.plans.incremental import Arrival, append_new
 from marketlake.schemas import LONG, STRING, TIMESTAMP
 from marketlake.session import cached
@@ -34,11 +34,9 @@ def ingest_metrics(raw: RawZone, lake: Lake, checkpoint: Folder) -> None:
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        versions = merge.first_landings(batch)
-        append_new(lake, Arrival("coin_metrics", versions, merge.screen_first_arrivals))
+        append_new(lake, Arrival.of_landed_prices(batch))
 
-    prices = star.parse_prices(raw.stream_prices(**source_options()), "landed_at")
-    drain(prices, checkpoint, process)
+    drain(raw.stream_prices(**source_options()), checkpoint, process)
 
 
 def ingest_trends(

@@ -55,9 +55,14 @@ def landing_quality(raw: RawZone, folder: Folder, max_files: int | None = None)
 
 
 def _first_sightings(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    known = merge.first_landings(earlier).withColumnRenamed("landed_at", "credited_before")
+    """The complete rows that no earlier delivery had, with any later one credited so far."""
+
+    def first_landing(prices: DataFrame, name: str) -> DataFrame:
+        return prices.groupBy(schemas.COIN_METRICS.names).agg(F.min("landed_at").alias(name))
+
+    known = first_landing(earlier, "credited_before")
     return (
-        merge.first_landings(merge.complete(rows))
+        first_landing(merge.complete(rows), "landed_at")
         .join(known, schemas.COIN_METRICS.names, "left")
         .where("credited_before IS NULL OR landed_at < credited_before")
     )

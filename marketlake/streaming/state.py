@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from marketlake.schemas import LONG
+from marketlake.schemas import LONG, STRING
 from marketlake.session import cached
 from marketlake.sources.files import Folder
 from marketlake.sources.tables import DATE, Table, clustered_by_date, rows_around
@@ -46,11 +46,12 @@ class SeenRows:
 
     def __init__(self, root: Folder, name: str, schema: StructType):
         self._names = schema.names
-        self._log = BatchLog(root, name, StructType([*schema, StructField(DATE, DateType())]))
+        self._log = BatchLog(root, name, StructType([*schema, StructField(DATE, STRING)]))
 
     def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Remember a batch's rows and return them as stored."""
-        return self._log.write(batch_id, clustered_by_date(rows)).drop(DATE)
+        dated = clustered_by_date(rows).withColumn(DATE, F.col(DATE).cast("string"))
+        return self._log.write(batch_id, dated).drop(DATE)
 
     def record_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Remember and return the distinct rows that no earlier batch had. None may hold a null."""
@@ -62,8 +63,8 @@ class SeenRows:
         """At least the rows of earlier batches that share a coin and date with one of ``rows``."""
 
         def read_dates(dates: list[str]) -> DataFrame:
-            wanted = F.col(DATE).isin([F.lit(day).cast("date") for day in dates])
-            return self._log.read().where((F.col(BATCH) < before) & wanted).select(self._names)
+            wanted = (F.col(BATCH) < before) & F.col(DATE).isin(dates)
+            return self._log.read().where(wanted).select(self._names)
 
         return rows_around(rows, read_dates) if before else read_dates([])
 

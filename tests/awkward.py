@@ -5,6 +5,8 @@ import math
 import random
 from datetime import datetime, timedelta
 
+MILLISECOND = timedelta(milliseconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WALK_START = datetime(1999, 12, 31, 16)
@@ -58,7 +60,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
 def millis(time: datetime) -> int:
     """Milliseconds since 1970."""
-    return (time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+    return (time - datetime(1970, 1, 1)) // MILLISECOND
 
 
 def _sometimes(rng: random.Random, chance: float, usual, odd: list):
@@ -80,14 +82,15 @@ def _stored_facts(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
             hours = [start + n * HOUR for start in CLOCK_CHANGES for n in range(9)] + hours
         price, supply, score, frozen = 8.0, 1024.0, 30, 0
         for hour in hours:
-            samples = rng.choice([0, 1, 2, 7, 12, 31]) if coin == "hot" else int(rng.random() > 0.04)
-            for _ in range(samples):
+            count = rng.choice([0, 1, 2, 7, 12, 31]) if coin == "hot" else int(rng.random() > 0.04)
+            for _ in range(count):
                 time = hour + timedelta(milliseconds=rng.choice([0, rng.randrange(3_600_000)]))
                 frozen = frozen - 1 if frozen else _sometimes(rng, 0.02, 0, [6, 40])
                 price *= 1 if frozen or coin == "flat" else math.exp(rng.gauss(0, 0.004))
                 supply *= _sometimes(rng, 0.03 * (coin not in ODD_COINS), 1, [0.5, 2])
                 quoted = _sometimes(rng, 0.02 * (coin != "flat"), price, [price * 5, price / 5])
-                values = [quoted, 64.0 if coin in ODD_COINS else quoted * supply, rng.uniform(1, 99)]
+                cap = 64.0 if coin in ODD_COINS else quoted * supply
+                values = [quoted, cap, rng.uniform(1, 99)]
                 values = [_sometimes(rng, 0.02, value, BAD_NUMBERS) for value in values]
                 currency = _sometimes(rng, 0.01, "usd", ["USD", "sats", "usd\n"])
                 metrics[coin, time] = (coin, time, currency, *values)
@@ -154,12 +157,12 @@ def _chart_calls(rng: random.Random, metrics: list[tuple]) -> list[tuple]:
             elif answer == "empty":
                 body, stage = '{"prices": [], "market_caps": [[1640000000000, 2]]}', "probe"
             else:
-                step = DAY if answer == "daily" else rng.choice([HOUR, HOUR, DAY - HOUR / 3_600_000])
+                step = DAY if answer == "daily" else rng.choice([HOUR, HOUR, DAY - MILLISECOND])
                 first = max(cursor, CLOCK_CHANGES[0] if coin == "hot" else START + 9 * DAY)
                 times = [first + n * step for n in range(1 if answer == "single" else 6)]
                 body = _chart_body(rng, times)
                 is_coarse = answer == "daily" and stage != "refine"
-                stage, cursor = ("refine", first) if is_coarse else ("window", times[-1] + HOUR / 60)
+                stage, cursor = ("refine", first) if is_coarse else ("window", times[-1] + MINUTE)
             calls += [(*call, body)] * _sometimes(rng, 0.1, 1, [2] if coin == "hot" else [0, 2])
     for coin in PLAIN_COINS[:3]:
         stored = [row for row in metrics if row[0] == coin][:60]
@@ -214,7 +217,7 @@ def _raw_prices(rng: random.Random, metrics: list[tuple]) -> list[tuple]:
     """Rows the lake has, revisions of them and new ones, landed up to three times each."""
     rows = []
     for coin, time, _currency, *values in metrics[:120] + rng.sample(metrics, 400):
-        time += rng.choice([0 * HOUR, HOUR / 3_600_000_000, 2 * HOUR, 4 * DAY])
+        time += rng.choice([0 * HOUR, MILLISECOND / 1000, 2 * HOUR, 4 * DAY])
         for _ in range(rng.choice([1, 1, 2, 3])):
             texts = [
                 _sometimes(rng, 0.06, repr(v), [f" {v} ", "2e0", "2", "NaN", "1,204.5", "", None])

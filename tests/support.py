@@ -70,4 +70,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _first_difference(actual: pa.Table, expected: pa.Table, name: str) -> str:
     pairs = zip(actual.to_pylist(), expected.to_pylist())
-    return next(f"{name}: {ours} != {theirs}" for ours, theirs in pairs if ours[name] != theirs[name])
+    return next(f"{name}: {got} != {want}" for got, want in pairs if got[name] != want[name])

@@ -41,7 +41,8 @@ RIVAL_SCORE = "3,2022-01-01 01:00:00,58,alp token,alpha\n"
 
 
 def land(raw, prices: str = "", trends: str = "") -> None:
-    for folder, text in [(raw.meta, META), (raw.prices, PRICES + prices), (raw.trends, TRENDS + trends)]:
+    files = {raw.meta: META, raw.prices: PRICES + prices, raw.trends: TRENDS + trends}
+    for folder, text in files.items():
         folder.create()
         Path(folder.path, "rows.csv").write_text(text)
 

@@ -13,7 +13,7 @@ def test_from_responses_to_reports(spark, data_dirs, capsys):
     trial = Trial(spark, data_dirs["small"])
     trial.land("watch_lists", "meta_responses", "chart_responses", "interest_responses")
     root = trial.folder.path
-    responses, raw, lake = ([f"--{name}", f"{root}/{name}"] for name in ("responses", "raw", "lake"))
+    responses, raw, lake = ([f"--{n}", f"{root}/{n}"] for n in ("responses", "raw", "lake"))
 
     assert main(["run-all", *responses, *raw, *lake]) == 0
     counts = "SELECT coin_id, count(*) n FROM coin_metrics JOIN coins USING (coin_id) GROUP BY 1"

@@ -2,7 +2,6 @@
 
 import itertools
 import json
-from datetime import timedelta
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -10,12 +9,11 @@ from hypothesis import strategies as st
 from marketlake.operators import backfill_walk, charts, interest, request_plans
 from marketlake.operators.request_plans import PRICE_HISTORY_START as START
 from marketlake.operators.request_plans import WINDOW_LENGTH
-from tests.awkward import DAY, HOUR, millis
+from tests.awkward import DAY, HOUR, MILLISECOND, MINUTE, millis
 from tests.support import at, rows_of, table
 
 T = at("2022-01-01")
 RUN_TIME = at("2022-01-04 07:00")
-MINUTE = timedelta(minutes=1)
 ERROR = '{"error": "slow down"}'
 
 
@@ -37,7 +35,7 @@ def test_only_the_gap_between_the_two_earliest_samples_decides_the_cadence(spark
     cases = {
         "hourly": (chart(T, T + HOUR, T + 2 * HOUR), ("ok", 3, "hourly")),
         "exactly a day": (chart(T, T + DAY, T + DAY + HOUR), ("ok", 3, "daily")),
-        "just under": (chart(T, T + DAY - MINUTE / 60_000, T + 9 * DAY), ("ok", 3, "hourly")),
+        "just under": (chart(T, T + DAY - MILLISECOND, T + 9 * DAY), ("ok", 3, "hourly")),
         "out of order": (chart(T + 5 * DAY, T, T + HOUR), ("ok", 3, "hourly")),
         "repeated": (chart(T, T, T + 5 * DAY), ("ok", 3, "hourly")),
         "one": (chart(T), ("ok", 1, "single")),

@@ -6,7 +6,8 @@ import pytest
 
 from marketlake.operators.market import TURNOVER_QUANTILES
 from marketlake.operators.prices import RETURN_QUANTILES
-from marketlake.queries import auditing, auditing_sql, research, research_sql
+from marketlake.queries import auditing, auditing_sql, research
+from marketlake.queries.research_sql import SORTED_RETURNS, SORTED_TURNOVERS
 from tests.support import rows_of, run_sql
 
 
@@ -22,8 +23,8 @@ def exact_rows(statement: str, data_dir: str) -> list[tuple]:
 @pytest.mark.parametrize(
     "query, statement, quantiles, error",
     [
-        (research.approx_return_quantiles, research_sql.SORTED_RETURNS, RETURN_QUANTILES, 0.002),
-        (research.approx_turnover_quantiles, research_sql.SORTED_TURNOVERS, TURNOVER_QUANTILES, 0.005),
+        (research.approx_return_quantiles, SORTED_RETURNS, RETURN_QUANTILES, 0.002),
+        (research.approx_turnover_quantiles, SORTED_TURNOVERS, TURNOVER_QUANTILES, 0.005),
     ],
     ids=["returns", "turnover"],
 )

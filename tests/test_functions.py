@@ -51,8 +51,11 @@ def test_only_exact_markers_are_missing(spark):
 def test_hours_are_cut_not_rounded_whatever_the_session_zone(spark):
     moments = ["2021-03-14 02:59:59.999", "2021-11-07 01:30", "1969-12-31 23:30", "2022-01-01"]
     cases = {at(text): at(text).replace(minute=0, second=0, microsecond=0) for text in moments}
-    cut = evaluate(spark, lambda t: times.hour_start(times.hour_number(t)), cases, schemas.TIMESTAMP)
-    assert cut == cases
+
+    def cut(time):
+        return times.hour_start(times.hour_number(time))
+
+    assert evaluate(spark, cut, cases, schemas.TIMESTAMP) == cases
 
 
 def test_epoch_conversions(spark):
@@ -85,7 +88,8 @@ def test_a_body_is_json_only_if_it_is_one_whole_value(spark):
     broken = ['{"id": "a"', '{"id": "a"} x', '{"id": "a"}}', '{"id": "a"}{"id": "b"}', "{'id': 1}"]
     cases = {'{"id": "a"}': (("a",), True), "[1]": (None, True), " null ": (None, True)}
     cases |= dict.fromkeys([*broken, "", None])
-    assert evaluate(spark, lambda b: documents.decode_json(b, schemas.strings("id")), cases) == cases
+    schema = schemas.strings("id")
+    assert evaluate(spark, lambda body: documents.decode_json(body, schema), cases) == cases
 
 
 def test_a_constant_has_no_correlation_even_across_partitions(spark):

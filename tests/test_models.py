@@ -31,8 +31,8 @@ def data_dir(request, data_dirs) -> str:
 
 def examples_of(data_dir: str) -> pd.DataFrame:
     rows = run_sql(modelling_sql.TRAINING_EXAMPLES, data_dir).to_pandas()
-    rows = rows.assign(one=1.0, x=rows.return_1h.clip(-0.1, 0.1), y=rows.next_return.clip(-0.1, 0.1))
-    return rows.sort_values(["coin_id", "hour_start"])
+    x, y = rows.return_1h.clip(-0.1, 0.1), rows.next_return.clip(-0.1, 0.1)
+    return rows.assign(one=1.0, x=x, y=y).sort_values(["coin_id", "hour_start"])
 
 
 def inputs(rows: pd.DataFrame) -> np.ndarray:
@@ -76,7 +76,8 @@ def test_regression_per_coin(spark, data_dir):
     for coin, rows in examples_of(data_dir).groupby("coin_id"):
         if len(rows) >= 48 and np.linalg.matrix_rank(inputs(rows)) == 3:
             (coefficients, full), (_, reduced) = least_squares(rows), least_squares(rows, terms=2)
-            expected.append((coin, len(rows), *coefficients, (reduced / full - 1) * (len(rows) - 3)))
+            f_statistic = (reduced / full - 1) * (len(rows) - 3)
+            expected.append((coin, len(rows), *coefficients, f_statistic))
     assert_close(rows_of(modelling.per_coin_interest_model(spark, data_dir)), expected)
 
 
@@ -181,7 +182,8 @@ def test_market_factors_are_the_covariance_eigenvectors(spark, data_dir):
 
 def test_a_single_coin_is_one_cluster_and_one_factor_unless_it_never_moves(spark):
     def history(prices):
-        rows = [("a", at("2022-01-01") + n * HOUR, "usd", p, 1.0, 1.0) for n, p in enumerate(prices)]
+        start = at("2022-01-01")
+        rows = [("a", start + n * HOUR, "usd", p, 1.0, 1.0) for n, p in enumerate(prices)]
         return table(spark, "lake_metrics", rows)
 
     lists = table(spark, "watch_lists", [("a", "top")])

@@ -18,7 +18,8 @@ def statement_of(name: str) -> str | None:
 def results(request, spark, data_dirs):
     """A data folder and the selected queries' results on it, computed a few at a time."""
     data_dir = data_dirs[request.param]
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield data_dir, {
             case["name"]: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), case["name"])
