@@ -106,9 +106,9 @@ def screen_trends(readings: DataFrame, stored: DataFrame, store: Store) -> Scree
 
 def flag_conflicts(readings: DataFrame, trends: DataFrame) -> DataFrame:
     """Add ``conflicting``: whether ``trends`` has several scores for the reading's key."""
-    contested = trends.groupBy(TREND_KEY).count().where(F.col("count") > 1)
-    flagged = lookup(readings, contested, TREND_KEY, "left")
-    return flagged.select(*readings.columns, F.col("count").isNotNull().alias("conflicting"))
+    keys = trends.groupBy(TREND_KEY).agg(varies(F.col("trend_value")).alias("conflicting"))
+    flagged = lookup(readings, keys.where("conflicting"), TREND_KEY, "left")
+    return flagged.fillna({"conflicting": False})
 
 
 def latest_revisions(prices: DataFrame) -> DataFrame:

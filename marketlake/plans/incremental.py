@@ -46,14 +46,19 @@ class Arrival:
         return cls("trends", star.parse_trends(raw_trends), merge.screen_trends)
 
     def screen(self, lake: Lake | None, scratch: Scratch, strict: bool = False) -> merge.Screening:
-        """Screen the rows against a lake, or none, and gate what it would hold around them."""
+        """Screen the rows against a lake, or none, and gate what it would hold around them.
+
+        Exact copies among the stored rows count once. They contradict nothing, and a load that may
+        not change stored rows would otherwise be blocked by them for good.
+        """
         with cached(self.rows) as rows:
             stored = lake.tables[self.table].read_around(rows) if lake else rows.limit(0)
             screening = self.rule(rows, stored, scratch.store)
+            afterwards = stored.distinct().unionByName(screening.accepted)
             refused, _ = run_together(
                 rows.sparkSession,
                 partial(scratch.store, screening.refused),
-                partial(quality.gate, self.table, stored.unionByName(screening.accepted), strict),
+                partial(quality.gate, self.table, afterwards, strict),
             )
         return merge.Screening(screening.accepted, refused)
 

@@ -25,11 +25,11 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load search-interest files into the lake as they land, and return the whole table."""
+    """Load search-interest files into the lake as they land, and return every distinct reading."""
     trial = Trial(spark, data_dir).store("lake_trends", with_time=True)
     for _ in trial.land_in_waves("raw_trends"):
         loads.ingest_trends(trial.raw, trial.lake, trial.folder / "checkpoint")
-    return trial.lake.trends.read()
+    return trial.lake.trends.read().distinct()
 
 
 def stream_decode_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def _stored_facts(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
                 for extra in range(rng.choice([0, 1, 1, 1, 1, 2])):
                     time = hour + _sometimes(rng, 0.02, 0 * HOUR, [HOUR / 2])
                     trends.add((coin, time, keyword, 7 if coin == "coin-4" else score + extra))
-    return list(metrics.values()), sorted(trends)
+    readings = sorted(trends)
+    return list(metrics.values()), readings + readings[::17]
 
 
 def _numbered(rng: random.Random, calls: list[tuple]) -> list[tuple]:

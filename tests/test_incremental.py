@@ -9,6 +9,7 @@ from marketlake.operators.quality import QualityError
 from marketlake.plans import incremental
 from marketlake.plans.build import publish
 from marketlake.plans.incremental import Arrival
+from marketlake.session import small_frame
 from marketlake.sources.tables import DatedTable
 from tests.support import at, files_under, rows_of, table
 
@@ -73,16 +74,33 @@ def test_the_daily_load_survives_a_stop_and_a_rerun_adds_nothing(
     assert lake.quarantine.read("trends").count() == 1
 
 
-def test_a_fault_in_the_stored_rows_stops_every_append(spark, lake, tmp_path):
-    lake.trends.append(table(spark, "lake_trends", [STORED_READING]))
-    before = files_under(tmp_path / "lake")
-    prices = table(spark, "raw_prices", [price("2022-01-09", "2")])
+def arrivals_on_the_first_day(spark) -> list[Arrival]:
+    prices = table(spark, "raw_prices", [price("2022-01-01 05:00:00", "2")])
     trends = table(spark, "raw_trends", [("0", "2022-01-01 05:00:00", "9", "a token", "a", EARLY)])
-    with pytest.raises(QualityError, match="trends fails rule duplicate_row"):
-        incremental.append_new(lake, Arrival.of_prices(prices), Arrival.of_trends(trends))
+    return [Arrival.of_prices(prices), Arrival.of_trends(trends)]
+
+
+@pytest.mark.parametrize(
+    "name, row, rule",
+    [
+        ("coin_metrics", (*STORED[0][:3], 8.0, 1.0, 1.0), "duplicate_key"),
+        ("trends", (*STORED_READING[:3], None), "null_value"),
+    ],
+)
+def test_a_fault_in_the_stored_rows_stops_every_append(spark, lake, tmp_path, name, row, rule):
+    lake.tables[name].append(small_frame(spark, [row], lake.tables[name].schema))
+    before = files_under(tmp_path / "lake")
+    with pytest.raises(QualityError, match=f"{name} fails rule {rule}"):
+        incremental.append_new(lake, *arrivals_on_the_first_day(spark))
     assert files_under(tmp_path / "lake") == before
 
 
+def test_exact_copies_among_the_stored_rows_stay_and_block_nothing(spark, lake):
+    lake.trends.append(table(spark, "lake_trends", [STORED_READING]))
+    incremental.append_new(lake, *arrivals_on_the_first_day(spark))
+    assert rows_of(lake.trends.read(), "trend_value") == [(5,), (5,), (9,)]
+
+
 def test_the_latest_revision_wins_and_other_dates_are_not_rewritten(spark, lake):
     revisions = [
         price("2022-01-01", "1"),
