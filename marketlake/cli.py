@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.quality import QualityError
 from marketlake.operators.sql_access import register_views
 from marketlake.plans import build, incremental, ingest, warehouse
 from marketlake.queries.catalog import QUERIES
+from marketlake.queries.modelling import DEFAULT_CUTOFF
 from marketlake.schemas import DEFAULT_CURRENCY
 from marketlake.session import build_session
 from marketlake.sources.files import Folder
@@ -39,12 +41,15 @@ STREAM_TABLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 1 after naming the table and rule of a failed gate."""
-    args = _parser().parse_args(argv)
+    """Run one command. Returns 0, or 1 after saying which gate failed or which input is wrong."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query":
+        args.times = _query_times(parser, args)
     spark = SparkSession.getActiveSession() or build_session(f"marketlake {args.command}")
     try:
         args.run(spark, args)
-    except QualityError as error:
+    except (QualityError, FileNotFoundError, AnalysisException) as error:
         print(f"marketlake: {error}", file=sys.stderr)
         return 1
     return 0
@@ -123,11 +128,19 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named report, or a trial of a job, on a data folder without changing it."""
-    query = QUERIES[args.name]
-    accepted = inspect.signature(query).parameters
-    times = {name: getattr(args, name) for name in ("run_time", "start", "cutoff")}
-    given = {name: time for name, time in times.items() if time and name in accepted}
-    _present(query(spark, args.data, **given), args)
+    _present(QUERIES[args.name](spark, args.data, **args.times), args)
+
+
+def _query_times(parser: argparse.ArgumentParser, args: Namespace) -> dict[str, datetime]:
+    """The time options to pass to the named query. One that it doesn't take is a usage error."""
+    accepted = inspect.signature(QUERIES[args.name]).parameters
+    times = {"run_time": datetime.now(timezone.utc)} if "run_time" in accepted else {}
+    for name in ("run_time", "start", "cutoff"):
+        if given := getattr(args, name):
+            if name not in accepted:
+                parser.error(f"{args.name} takes no --{name.replace('_', '-')}")
+            times[name] = given
+    return times
 
 
 def _responses(spark: SparkSession, args: Namespace) -> ResponseZone:
@@ -226,11 +239,11 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_query_options(parser: argparse.ArgumentParser) -> None:
-    time, now = datetime.fromisoformat, datetime.now(timezone.utc)
+    time = datetime.fromisoformat
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
-    parser.add_argument("--run-time", type=time, default=now, help="end of a plan; default: now")
+    parser.add_argument("--run-time", type=time, help="end of a plan; default: now")
     parser.add_argument("--start", type=time, help="start of a plan")
-    parser.add_argument("--cutoff", type=time, help="where a model's training data ends")
+    parser.add_argument("--cutoff", type=time, help=f"end of training; default: {DEFAULT_CUTOFF}")
     _add_result_options(parser)
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())

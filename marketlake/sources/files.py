@@ -32,12 +32,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def among(self, names: list[str]) -> "Folder | None":
-        """A pattern for those of the named subfolders that exist; None if there are none."""
-        pattern = self / f"{{{','.join(names)}}}"
-        file_system, path = _resolve(pattern)
-        return pattern if names and file_system.globStatus(path) else None
-
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = _resolve(self)
