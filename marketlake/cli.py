@@ -6,7 +6,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode landed API responses into raw CSV files; failed calls go to RAW/rejects."""
     rejects = Quarantine(Folder(spark, args.raw) / "rejects")
-    INGESTS[args.source](_responses(spark, args), _raw(spark, args), rejects)
+    INGESTS[args.source](*_ingest_zones(spark, args), rejects)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -75,7 +75,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Run the three ingests, then rebuild the lake with quarantine."""
-    build.responses_to_lake(_responses(spark, args), _raw(spark, args), _lake(spark, args))
+    build.responses_to_lake(*_ingest_zones(spark, args), _lake(spark, args))
     build.describe_build(_lake(spark, args)).show(truncate=False)
 
 
@@ -96,6 +96,11 @@ def _upsert_coins(spark: SparkSession, args: Namespace) -> None:
     changed.groupBy("outcome").count().show()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that repeated loads have left in the given dates."""
+    incremental.compact(_lake(spark, args), args.dates)
+
+
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Append the raw files that landed since the last run to one fact, then stop."""
     STREAM_LOADS[args.fact](_raw(spark, args), _lake(spark, args), Folder(spark, args.state))
@@ -103,8 +108,7 @@ def _stream_load(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_charts(spark: SparkSession, args: Namespace) -> None:
     """Decode the charts that landed since the last run into the raw zone, then stop."""
-    state = Folder(spark, args.state)
-    _present(loads.decode_charts(_responses(spark, args), _raw(spark, args), state), args)
+    _present(loads.decode_charts(*_ingest_zones(spark, args), Folder(spark, args.state)), args)
 
 
 def _stream_table(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +151,12 @@ def _responses(spark: SparkSession, args: Namespace) -> ResponseZone:
     return ResponseZone(Folder(spark, args.responses))
 
 
+def _ingest_zones(spark: SparkSession, args: Namespace) -> tuple[ResponseZone, RawZone]:
+    return _responses(spark, args), RawZone.under(Folder(spark, args.raw))
+
+
 def _raw(spark: SparkSession, args: Namespace) -> RawZone:
+    """The raw zone of a command that only reads it, and so may be pointed at any files."""
     paths = {part: getattr(args, part) for part in ("meta", "prices", "trends")}
     elsewhere = {part: Folder(spark, path) for part, path in paths.items() if path}
     zone = RawZone.under(Folder(spark, args.raw))
@@ -184,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, help=_FOLDER_HELP[folder])
-        if "raw" in folders:
+        if "raw" in folders and "responses" not in folders:
             _add_raw_options(sub)
         return sub
 
@@ -199,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "raw", "lake")
     command("upsert-metrics", _upsert_metrics, "raw", "lake")
     command("upsert-coins", _upsert_coins, "responses", "lake")
+    command("compact", _compact, "lake").add_argument("dates", nargs="+", type=date.fromisoformat)
 
     sub = command("stream-load", _stream_load, "raw", "lake", "state")
     sub.add_argument("fact", choices=STREAM_LOADS)

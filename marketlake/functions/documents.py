@@ -57,7 +57,7 @@ def with_document(
     reason = (
         F.when(usable, None)
         .when(F.col("is_json"), complaint)
-        .when(F.col("body").rlike(r"\S"), "not_json")
+        .when(F.col("body").rlike(r"(?U)\S"), "not_json")
         .otherwise("no_body")
     )
     parsed = with_evaluated(responses, decode_json(F.col("body"), schema))

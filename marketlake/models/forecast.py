@@ -1,4 +1,8 @@
-"""Next-hour predictions. Each model is fitted before a cutoff, saved, reloaded and scored after."""
+"""Next-hour predictions.
+
+Each model is fitted on the hours before a cutoff and saved to ``model_path``, which must be new.
+The later hours are scored with the reloaded model, so what is judged is what was saved.
+"""
 
 from datetime import datetime
 
@@ -42,7 +46,7 @@ def forecast_prices(
     if training.isEmpty():
         scored = scoring.withColumn("prediction", F.lit(0.0))
     else:
-        LinearRegression().fit(training).write().overwrite().save(model_path)
+        LinearRegression().fit(training).save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(scoring)
 
     move = F.exp(clip(F.col("prediction"), RETURN_LIMIT))
@@ -69,7 +73,7 @@ def classify_direction(
     if training.select("label").distinct().count() < 2:
         scored = scoring.withColumn("p_up", F.lit(0.5))
     else:
-        LogisticRegression(maxIter=25).fit(training).write().overwrite().save(model_path)
+        LogisticRegression(maxIter=25).fit(training).save(model_path)
         scored = LogisticRegressionModel.load(model_path).transform(scoring)
         scored = scored.withColumn("p_up", vector_to_array("probability")[1])
 

@@ -190,7 +190,7 @@ def reconcile_with_lake(
         .agg(F.min("price").alias("lowest"), F.max("price").alias("highest"))
     )
     stored = F.col("price")
-    confirmed = (F.col("lowest") == stored) & (F.col("highest") == stored)
+    confirmed = (F.col("lowest") == stored) & (F.col("highest") == stored) & ~F.isnan(stored)
     return (
         fetched.join(metrics, METRIC_KEY, "left")
         .groupBy("coin_id")

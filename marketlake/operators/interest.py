@@ -94,7 +94,11 @@ def stitch_windows(parsed: DataFrame) -> DataFrame:
 
 
 def _windows(parsed: DataFrame) -> DataFrame:
-    """The latest response with numeric ``readings`` per series and start, numbered by start."""
+    """The latest response with numeric ``readings`` per series and start, numbered by start.
+
+    Searches start on the hour, so however often a series is asked for, it is left with at most one
+    row per clock hour.
+    """
 
     def reading(record: Column) -> Column:
         time, score = parse_timestamp(record["date"]), parse_double(record["score"])

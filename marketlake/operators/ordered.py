@@ -29,8 +29,8 @@ Order = Sequence[Column | str]
 def time_block(*facts: DataFrame) -> Column:
     """A :data:`BLOCK` for fact rows: the clock hour for crowded coins, null for the others.
 
-    Finding the crowded coins scans only ``coin_id``. If there are too many to list, all coins are
-    cut by the hour.
+    A coin has one sample per millisecond at most, which bounds an hour at 3.6 million. Finding the
+    crowded coins scans only ``coin_id``. If there are too many to list, all coins are cut.
     """
     coins = reduce(DataFrame.union, [fact.select("coin_id") for fact in facts])
     crowded = coins.groupBy("coin_id").count().where(F.col("count") > MAX_ROWS_OF_WHOLE_COIN)

@@ -4,8 +4,9 @@ New rows are found by comparing with what is stored, not by a high-water mark: a
 brings its whole history, and holes are refilled late. That also makes every job here safe to rerun.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -125,3 +126,10 @@ def upsert_coins(meta_responses: DataFrame, lake: Lake) -> DataFrame:
     if not changed.isEmpty():
         lake.coins.rewrite(merge.apply_changes(stored, changed, [key]))
     return changed
+
+
+def compact(lake: Lake, dates: Sequence[date]) -> None:
+    """Rewrite the given dates into as few files as their size needs. No row changes."""
+    lake.recover()
+    tables = lake.coin_metrics, lake.trends, lake.time
+    run_together(lake.spark, *[partial(table.rewrite, table.read_dates(dates)) for table in tables])

@@ -61,7 +61,7 @@ LEFT JOIN (SELECT request_id, count(*) AS records FROM searched GROUP BY ALL) US
 RECONCILE_CHARTS_WITH_LAKE = f"""
 WITH {CHUNKS},
 times AS (
-    SELECT h.coin_id, h.date, bool_and(h.price = m.price) AS is_equal
+    SELECT h.coin_id, h.date, bool_and(h.price = m.price AND NOT isnan(m.price)) AS is_equal
     FROM history h LEFT JOIN lake_metrics m ON m.coin_id = h.coin_id AND m.recorded_at = h.date
     WHERE h.currency = 'usd' AND h.price IS NOT NULL
     GROUP BY ALL

@@ -158,3 +158,12 @@ def test_failed_calls_never_blank_a_coin_and_a_second_merge_changes_nothing(spar
         ("c", "c", None),
         ("d", "nan", None),
     ]
+
+
+def test_compaction_merges_a_dates_files_and_keeps_its_rows(spark, lake):
+    incremental.append_new(lake, *arrivals_on_the_first_day(spark))
+    before = {name: rows_of(rows) for name, rows in lake.read().items()}
+    assert len(files_under(lake.coin_metrics.folder.path)) == 4
+    incremental.compact(lake, [at("2022-01-01").date(), at("2030-01-01").date()])
+    assert len(files_under(lake.coin_metrics.folder.path)) == 3
+    assert {name: rows_of(rows) for name, rows in lake.read().items()} == before

@@ -127,12 +127,12 @@ def test_forecasts_use_nothing_recorded_later(spark, data_dirs, tmp_path):
         for fact, name in zip(facts, ["price", "trend_value"])
     ]
 
-    def first_hour(metrics, trends):
-        rows = forecast.forecast_prices(metrics, trends, lists, DEFAULT_CUTOFF, f"{tmp_path}/model")
+    def first_hour(name, tables):
+        rows = forecast.forecast_prices(*tables, lists, DEFAULT_CUTOFF, f"{tmp_path}/{name}")
         at_cutoff = rows.where(F.col("hour_start") == utc(DEFAULT_CUTOFF))
         return rows_of(at_cutoff, "coin_id", "predicted_close")
 
-    assert_close(first_hour(*altered), first_hour(*facts))
+    assert_close(first_hour("altered", altered), first_hour("original", facts))
 
 
 def test_direction_classifier_ranks_as_well_as_the_change_in_interest(spark, data_dir):
