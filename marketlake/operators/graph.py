@@ -32,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
     moved = lookup(edges, lowest, ["root"], "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

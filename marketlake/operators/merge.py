@@ -94,14 +94,19 @@ def _judge_keys(prices: DataFrame, stored: DataFrame, first_wins: bool) -> DataF
 
 def screen_trends(readings: DataFrame, stored: DataFrame, store: Store) -> Screening:
     """Screen parsed readings. A second score for an hour is a reading of its own, and stays."""
-    unstored = store(
-        readings.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-        .groupBy(schemas.TRENDS.names)
+    new = store(unseen(readings, stored))
+    return Screening(complete(new), incomplete(new))
+
+
+def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that ``stored`` lacks, nulls equal: ``subtract`` in a single shuffle."""
+    return (
+        rows.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        .groupBy(rows.columns)
         .agg(F.count("is_stored").alias("stored_copies"))
         .where("stored_copies = 0")
         .drop("stored_copies")
     )
-    return Screening(complete(unstored), incomplete(unstored))
 
 
 def flag_conflicts(readings: DataFrame, trends: DataFrame) -> DataFrame:

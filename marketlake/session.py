@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 500_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _open_defaults: Counter[tuple[SparkSession, str]] = Counter()
 _defaults_lock = threading.Lock()
@@ -75,7 +76,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage stays, so lost partitions are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    may_merge_partitions = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with default_setting(rows.sparkSession, may_merge_partitions, "true"):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
     finally:
@@ -87,7 +90,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Naming the number of partitions keeps Spark from merging them because they look small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -4,8 +4,6 @@ Each job keeps its checkpoint and tables under ``folder`` and returns its table
 The order in which files land, and how they are cut into batches, doesn't change the result.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,16 @@ from marketlake import schemas
 from marketlake.operators import hourly, merge, star
 from marketlake.operators.price_interest import with_keyword
 from marketlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
-from marketlake.session import cached, run_together
+from marketlake.session import cached
 from marketlake.sources.files import Folder
 from marketlake.sources.raw_zone import RawZone
 from marketlake.streaming.runner import drain, source_options
 from marketlake.streaming.state import BATCH, BatchLog, CurrentTable, SeenRows
 
 SAMPLE = schemas.struct(coin_id=STRING, recorded_at=TIMESTAMP, price=DOUBLE)
+SAMPLE_OR_READING = schemas.struct(
+    coin_id=STRING, recorded_at=TIMESTAMP, price=DOUBLE, keyword=STRING, trend_value=INT
+)
 BAR = schemas.struct(
     coin_id=STRING,
     hour_start=TIMESTAMP,
@@ -70,24 +71,18 @@ def hourly_bars(raw: RawZone, folder: Folder, max_files: int | None = None) -> D
     bars = BatchLog(folder, "bars", BAR)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        landed = seen.record(batch_id, batch.distinct())
-        earlier = seen.around(landed, before=batch_id)
-        bars.write(batch_id, _corrected_bars(landed, earlier))
+        with cached(batch):
+            bars.write(batch_id, _corrected_bars(seen.record_new(batch_id, batch)))
 
     drain(_samples(raw, max_files), folder / "checkpoint", process)
     return bars.latest(["coin_id", "hour_start"])
 
 
-def _corrected_bars(landed: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The bars of the hours in which a sample landed that wasn't among the earlier ones."""
-    flagged = landed.withColumn("is_new", F.lit(True)).unionByName(
-        earlier.withColumn("is_new", F.lit(False))
-    )
+def _corrected_bars(samples: DataFrame) -> DataFrame:
+    """The bars of the hours that have a new sample."""
     tick = F.struct("recorded_at", "price")
     return (
-        flagged.groupBy(SAMPLE.names)
-        .agg(F.bool_and("is_new").alias("is_new"))
-        .groupBy("coin_id", hourly.sample_hour())
+        samples.groupBy("coin_id", hourly.sample_hour())
         .agg(
             F.min(tick)["price"].alias("open_price"),
             F.max("price").alias("high_price"),
@@ -106,31 +101,31 @@ def price_interest_pairs(raw: RawZone, folder: Folder, max_files: int | None = N
 
     A pair is written by the batch that brings the later of its two rows, and so exactly once.
     """
-    prices = SeenRows(folder, "samples", SAMPLE)
-    readings = SeenRows(folder, "readings", schemas.TRENDS)
+    seen = SeenRows(folder, "samples_and_readings", SAMPLE_OR_READING)
     pairs = BatchLog(folder, "pairs", PAIR)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def take(seen: SeenRows, partners: SeenRows, names: list[str]) -> list[DataFrame]:
-            new = seen.record_new(batch_id, merge.complete(batch.select(names)))
-            return [new, partners.around(new, before=batch_id)]
-
         with cached(batch):
-            (new_prices, old_readings), (new_readings, old_prices) = run_together(
-                folder.spark,
-                partial(take, prices, readings, SAMPLE.names),
-                partial(take, readings, prices, schemas.TRENDS.names),
-            )
-        for_new_prices = _pair_up(new_prices, old_readings.unionByName(new_readings))
-        pairs.write(batch_id, for_new_prices.unionByName(_pair_up(old_prices, new_readings)))
+            pairs.write(batch_id, _new_pairs(seen.record_new(batch_id, batch)))
 
     trends = star.parse_trends(raw.stream_trends(**source_options(max_files)))
-    both = _samples(raw, max_files).unionByName(with_keyword(trends), allowMissingColumns=True)
+    readings = merge.complete(with_keyword(trends))
+    both = _samples(raw, max_files).unionByName(readings, allowMissingColumns=True)
     drain(both, folder / "checkpoint", process)
     return pairs.read().drop(BATCH)
 
 
-def _pair_up(prices: DataFrame, readings: DataFrame) -> DataFrame:
-    prices = prices.select("*", hourly.sample_hour()).withColumnRenamed("recorded_at", "price_at")
-    readings = readings.select("*", hourly.sample_hour())
-    return prices.join(readings.withColumnRenamed("recorded_at", "trend_at"), ["coin_id", "hour"])
+def _new_pairs(rows: DataFrame) -> DataFrame:
+    """The pairs of a sample and a reading of which at least one is new."""
+
+    def side(name: str, *values: str) -> DataFrame:
+        return rows.where(F.col(values[0]).isNotNull()).select(
+            "coin_id",
+            hourly.sample_hour(),
+            F.col("recorded_at").alias(f"{name}_at"),
+            F.col("is_new").alias(f"{name}_is_new"),
+            *values,
+        )
+
+    prices, readings = side("price", "price"), side("trend", "keyword", "trend_value")
+    return prices.join(readings, ["coin_id", "hour"]).where("price_is_new OR trend_is_new")

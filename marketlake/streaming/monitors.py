@@ -96,7 +96,8 @@ def coverage_spans(raw: RawZone, folder: Folder, max_files: int | None = None) -
     spans = CurrentTable(folder, "spans", SPAN)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_times = seen.record_new(batch_id, batch)
+        with cached(batch):
+            new_times = seen.record_new(batch_id, batch).where("is_new")
         spans.update(batch_id, lambda before: _extend_spans(before, new_times))
 
     prices = star.parse_prices(raw.stream_prices(**source_options(max_files)))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from marketlake.session import SHUFFLE_PARTITIONS, default_setting
 from marketlake.sources.files import Folder
 
 # Spark skips files over a week older than the newest it has seen, and copies often keep their age.
@@ -26,5 +27,9 @@ def drain(
     After a failure Spark repeats the last batch with the same id and rows, so ``process`` must
     leave the same result when it runs twice.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode)
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path).awaitTermination()
+    # A stream keeps its first number of partitions for good, and pays for each in every batch.
+    with default_setting(spark, SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
+    query.awaitTermination()

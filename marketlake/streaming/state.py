@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from marketlake.operators.merge import unseen
 from marketlake.schemas import LONG, STRING
-from marketlake.session import cached
 from marketlake.sources.files import Folder
 from marketlake.sources.tables import DATE, Table, clustered_by_date, rows_around
 
@@ -54,10 +54,13 @@ class SeenRows:
         return self._log.write(batch_id, dated).drop(DATE)
 
     def record_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Remember and return the distinct rows that no earlier batch had. None may hold a null."""
-        with cached(rows.distinct()) as batch:
-            known = self.around(batch, before=batch_id)
-            return self.record(batch_id, batch.join(known, self._names, "left_anti"))
+        """Remember the distinct rows that no earlier batch had.
+
+        Returns them with ``is_new`` true, together with the earlier rows :meth:`around` them.
+        """
+        known = self.around(rows, before=batch_id)
+        new = self.record(batch_id, unseen(rows.select(self._names), known))
+        return new.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
 
     def around(self, rows: DataFrame, before: int) -> DataFrame:
         """At least the rows of earlier batches that share a coin and date with one of ``rows``."""
