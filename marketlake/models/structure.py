@@ -61,23 +61,34 @@ def market_factors(metrics: DataFrame, watch_lists: DataFrame, components: int =
     """
     spark = metrics.sparkSession
     returns = materialize(hourly.returns(of_top_coins(metrics, watch_lists)))
-    listed = returns.select("coin_id").distinct().orderBy("coin_id").take(MAX_FACTOR_COINS + 1)
-    if len(listed) > MAX_FACTOR_COINS:
+    coin_count = returns.select("coin_id").distinct().count()
+    full_hours = returns.groupBy("hour").count().where(F.col("count") == coin_count)
+    hours = full_hours.count()
+    if hours < MIN_HOURS:
+        return small_frame(spark, [], _FACTORS)
+    if coin_count > MAX_FACTOR_COINS:
         raise ValueError(f"market factors take at most {MAX_FACTOR_COINS} top coins")
 
     by_coin = F.sort_array(F.collect_list(F.struct("coin_id", "return_1h")))
-    vectors = returns.groupBy("hour").agg(by_coin["return_1h"].alias("returns"))
-    with cached(vectors.where(F.array_size("returns") == len(listed))) as shared:
-        hours, moves = shared.agg(F.count("*"), varies(F.col("returns"))).first()
-        if hours < MIN_HOURS or not moves:
-            return small_frame(spark, [], _FACTORS)
-        analysis = PCA(k=min(components, len(listed)), inputCol="features")
-        model = analysis.fit(shared.select(array_to_vector("returns").alias("features")))
-
-    rows = []
-    for index, loadings in enumerate(model.pc.toArray().T):
-        signed = loadings * np.sign(loadings[np.abs(loadings).argmax()])
-        share = float(model.explainedVariance[index])
-        for coin, loading in zip(listed, signed.tolist()):
-            rows.append((index + 1, coin.coin_id, loading, share, hours))
+    vectors = (
+        returns.join(full_hours, "hour")
+        .groupBy("hour")
+        .agg(by_coin["coin_id"].alias("coins"), by_coin["return_1h"].alias("returns"))
+    )
+    with cached(vectors):
+        coins, moves = vectors.agg(F.first("coins"), varies(F.col("returns"))).first()
+        found = _principal_components(vectors, min(components, coin_count)) if moves else []
+    rows = [
+        (number, coin, loading, share, hours)
+        for number, (loadings, share) in enumerate(found, start=1)
+        for coin, loading in zip(coins, loadings)
+    ]
     return small_frame(spark, rows, _FACTORS)
+
+
+def _principal_components(vectors: DataFrame, count: int) -> list[tuple[list[float], float]]:
+    """The signed loadings and share of the variance of each leading component of ``returns``."""
+    features = vectors.select(array_to_vector("returns").alias("features"))
+    model = PCA(k=count, inputCol="features").fit(features)
+    signed = [axis * np.sign(max(axis, key=abs)) for axis in model.pc.toArray().T]
+    return [(axis.tolist(), float(share)) for axis, share in zip(signed, model.explainedVariance)]

@@ -23,7 +23,8 @@ def ingest_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the market charts into a price CSV per coin and currency, and read them back."""
     trial = Trial(spark, data_dir).land("chart_responses")
     ingest.ingest_prices(trial.responses, trial.raw, trial.lake.quarantine)
-    return trial.raw.read_all_prices().select(
+    rows = trial.raw.read_all_prices().fillna({"coin_id": ""})
+    return rows.select(
         "coin_id",
         "currency",
         parse_timestamp(F.col("date")).alias("date"),
@@ -36,7 +37,7 @@ def ingest_search_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir).land("interest_responses")
     ingest.ingest_interest(trial.responses, trial.raw, trial.lake.quarantine)
     typed = {"row_index": parse_int(F.col("row_index")), "date": parse_timestamp(F.col("date"))}
-    rows = trial.raw.read_trends_by_file().withColumns(typed)
+    rows = trial.raw.read_trends_by_file().withColumns(typed).fillna("", interest.SERIES)
     return rows.select("file_key", *schemas.TREND_FILE.names)
 
 

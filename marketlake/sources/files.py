@@ -57,7 +57,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: Folder | None = None):
-        self.folder = (parent or shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+        self.folder = (parent or shared_folder(spark)) / f"marketlake-{label}-{uuid.uuid4().hex}"
         self.folder.create()
 
     def __enter__(self) -> "Scratch":

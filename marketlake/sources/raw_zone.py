@@ -156,13 +156,19 @@ class RawZone:
 
     def _currency_folders(self) -> dict[str, Folder]:
         names = [name for name in self.prices.names() if name.startswith("currency=")]
-        return {unquote(name.removeprefix("currency=")): self.prices / name for name in names}
+        return {_folder_value(name): self.prices / name for name in names}
 
     def _price_folder(self, currency: str) -> Folder | None:
         folders = self._currency_folders()
         return folders.get(currency) if folders else self.prices
 
 
+def _folder_value(name: str) -> str:
+    """The text that Spark escaped into a ``column=value`` folder name."""
+    value = name.partition("=")[2]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 def _with_landing_time(files: DataFrame) -> DataFrame:
     """Add ``landed_at``: the time in the delivery folder's name, else when the file was written."""
     path, prefix = F.col("_metadata.file_path"), f"/{_DELIVERY}="

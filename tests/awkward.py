@@ -170,13 +170,14 @@ def _chart_calls(rng: random.Random, metrics: list[tuple]) -> list[tuple]:
         pairs = [[millis(row[1]), row[3] if math.isfinite(row[3]) else 1.0] for row in stored]
         pairs += [[time, 2.0] for time, _price in rng.sample(pairs, 4)]
         calls.append((coin, "usd", "refine", START, START + DAY, json.dumps({"prices": pairs})))
+    calls.append(("", "", "window", START, START, _chart_body(rng, [START])))
     return calls + [("broken", "usd", "window", WALK_START, START, body) for body in BAD_BODIES]
 
 
 def _interest_calls(rng: random.Random) -> list[tuple]:
     series = [("hot", "hot token")] * 30 + [("hot", "h ot token"), ("flat", "a.b coin")] * 4
     calls = [("hot", "hot token", START, START, body) for body in BAD_BODIES]
-    for coin, keyword in series + [(coin, f"{coin} token") for coin in ODD_COINS]:
+    for coin, keyword in series + [("", "")] + [(coin, f"{coin} token") for coin in ODD_COINS]:
         start = CLOCK_CHANGES[0] + rng.randrange(24) * 5 * HOUR
         records = [
             {

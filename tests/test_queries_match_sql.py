@@ -8,28 +8,35 @@ import pytest
 from marketlake.queries.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
 
 def statement_of(name: str) -> str | None:
     module = importlib.import_module(f"{QUERIES[name].__module__}_sql")
     return getattr(module, name.upper(), None)
 
 
+def run_query(spark, name: str, data_dir: str):
+    """A query's rows and the physical plan that gave them."""
+    result = QUERIES[name](spark, data_dir)
+    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def results(request, spark, data_dirs):
     """A data folder and the selected queries' results on it, computed a few at a time."""
     data_dir = data_dirs[request.param]
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
+    names = [case["name"] for case in cases if case["results"] == request.param]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield data_dir, {
-            case["name"]: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), case["name"])
-            for case in cases
-            if case["results"] == request.param
-        }
+        yield data_dir, {name: pool.submit(run_query, spark, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_matches_its_statement(results, name):
     data_dir, pending = results
-    assert_same_rows(pending[name].result(), run_sql(statement_of(name), data_dir))
+    rows, plan = pending[name].result()
+    assert_same_rows(rows, run_sql(statement_of(name), data_dir))
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
