@@ -63,7 +63,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the lake from the raw zone. A failed gate leaves the old lake in place."""
-    inputs = _raw(spark, args), _lake(spark, args), args.currency, args.strict
+    inputs = _raw(spark, args), _lake(spark, args), args.strict
     if args.quarantine:
         build.build_lake_with_quarantine(*inputs)
         build.describe_build(_lake(spark, args)).show(truncate=False)
@@ -86,7 +86,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert_metrics(spark: SparkSession, args: Namespace) -> None:
     """Merge raw prices into the lake, letting the latest revision of a sample win."""
-    changed = incremental.upsert_metrics(_raw(spark, args).read_landed_prices(), _lake(spark, args))
+    changed = incremental.upsert_metrics(_raw(spark, args).read_prices(), _lake(spark, args))
     changed.groupBy("outcome").count().show()
 
 
@@ -160,7 +160,7 @@ def _raw(spark: SparkSession, args: Namespace) -> RawZone:
     paths = {part: getattr(args, part) for part in ("meta", "prices", "trends")}
     elsewhere = {part: Folder(spark, path) for part, path in paths.items() if path}
     zone = RawZone.under(Folder(spark, args.raw))
-    return replace(zone, multiline=not args.split_files, **elsewhere)
+    return replace(zone, currency=args.currency, multiline=not args.split_files, **elsewhere)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -202,7 +202,6 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("build", _build, "raw", "lake")
     sub.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
     sub.add_argument("--strict", action="store_true", help="also fail on competing scores")
-    sub.add_argument("--currency", type=str.lower, default=DEFAULT_CURRENCY)
 
     command("run-all", _run_all, "responses", "raw", "lake")
     command("load", _load, "raw", "lake")
@@ -232,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_raw_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--currency", type=str.lower, default=DEFAULT_CURRENCY, help="of the lake")
     group = parser.add_argument_group("raw files in another layout")
     group.add_argument("--meta", help="metadata file or folder, in place of RAW/coin_meta")
     group.add_argument("--prices", help="folder of price files, in place of RAW/prices")

@@ -16,10 +16,9 @@ from marketlake.functions.parsing import (
 from marketlake.functions.stats import smallest_row
 from marketlake.functions.times import calendar_parts
 from marketlake.operators.joins import lookup
-from marketlake.schemas import DEFAULT_CURRENCY
 
 
-def price_fields(currency: str = DEFAULT_CURRENCY) -> dict[str, Column]:
+def price_fields(currency: str = schemas.DEFAULT_CURRENCY) -> dict[str, Column]:
     """The parsed value of each required column of a price file, by its header."""
     measures = schemas.measure_headers(currency).values()
     return {
@@ -39,8 +38,9 @@ def trend_fields() -> dict[str, Column]:
     }
 
 
-def parse_prices(raw_prices: DataFrame, *keep: str, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+def parse_prices(raw_prices: DataFrame, *keep: str) -> DataFrame:
     """Each raw price row under the metrics fact's names and types, plus the columns to ``keep``."""
+    currency = schemas.currency_of(raw_prices.columns)
     fields, headers = price_fields(currency), schemas.measure_headers(currency)
     return raw_prices.select(
         fields["coin_id"].alias("coin_id"),
@@ -63,9 +63,9 @@ def parse_trends(raw_trends: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def shape_metrics(raw_prices: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+def shape_metrics(raw_prices: DataFrame) -> DataFrame:
     """The metrics fact before its gate. Repeats go after parsing, so ``1.5`` equals ``1.50``."""
-    return parse_prices(raw_prices, currency=currency).distinct()
+    return parse_prices(raw_prices).distinct()
 
 
 def shape_trends(raw_trends: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from marketlake.operators import quality, star
 from marketlake.operators.profiling import labelled
 from marketlake.plans.incremental import Arrival
 from marketlake.plans.ingest import ingest_all
-from marketlake.schemas import DEFAULT_CURRENCY, LONG, STRING
+from marketlake.schemas import LONG, STRING
 from marketlake.session import cached, run_together, small_frame
 from marketlake.sources.files import Scratch
 from marketlake.sources.lake import Lake
@@ -38,12 +38,10 @@ class BuildResult:
             raise self.failure
 
 
-def build_lake(
-    raw: RawZone, lake: Lake, currency: str = DEFAULT_CURRENCY, strict: bool = False
-) -> BuildResult:
+def build_lake(raw: RawZone, lake: Lake, strict: bool = False) -> BuildResult:
     """Replace the lake if both facts pass their gates. ``strict`` also refuses competing scores."""
     with (
-        cached(star.shape_metrics(raw.read_prices(currency), currency)) as metrics,
+        cached(star.shape_metrics(raw.read_prices())) as metrics,
         cached(star.shape_trends(raw.read_trends())) as trends,
     ):
         tables = star.star_schema(star.shape_coins(raw.read_meta()), metrics, trends)
@@ -67,14 +65,12 @@ def build_lake(
     return BuildResult(report, failure)
 
 
-def build_lake_with_quarantine(
-    raw: RawZone, lake: Lake, currency: str = DEFAULT_CURRENCY, strict: bool = False
-) -> None:
+def build_lake_with_quarantine(raw: RawZone, lake: Lake, strict: bool = False) -> None:
     """Replace the lake, first setting aside incomplete rows and prices that contradict each other.
 
     The screened facts are staged in shared storage, so the CSV files are parsed only once.
     """
-    prices = Arrival.of_prices(raw.read_prices(currency), currency)
+    prices = Arrival.of_prices(raw.read_prices())
     readings = Arrival.of_trends(raw.read_trends())
     with Scratch(lake.spark, "build") as scratch:
         coins, metrics, trends = run_together(

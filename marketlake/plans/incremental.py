@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from marketlake import schemas
 from marketlake.operators import merge, metadata, quality, star
-from marketlake.schemas import DEFAULT_CURRENCY, MEASURES, METRIC_KEY
+from marketlake.schemas import MEASURES, METRIC_KEY
 from marketlake.session import cached, run_together
 from marketlake.sources.files import Scratch, materialize
 from marketlake.sources.lake import Lake
@@ -30,10 +30,9 @@ class Arrival:
     rule: Callable[[DataFrame, DataFrame, merge.Store], merge.Screening]
 
     @classmethod
-    def of_prices(cls, raw_prices: DataFrame, currency: str = DEFAULT_CURRENCY) -> "Arrival":
+    def of_prices(cls, raw_prices: DataFrame) -> "Arrival":
         """Raw price rows, of which those that contradict each other are all refused."""
-        prices = star.parse_prices(raw_prices, currency=currency)
-        return cls("coin_metrics", prices, merge.screen_metrics)
+        return cls("coin_metrics", star.parse_prices(raw_prices), merge.screen_metrics)
 
     @classmethod
     def of_landed_prices(cls, raw_prices: DataFrame) -> "Arrival":

@@ -62,7 +62,7 @@ def scan_meta_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows as text with their landing time, after a trip through their CSV files."""
-    return Trial(spark, data_dir).land("raw_prices").raw.read_landed_prices()
+    return Trial(spark, data_dir).land("raw_prices").raw.read_prices()
 
 
 def scan_trends_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,30 @@ NORMALIZE_MISSING = f"WITH {COINS} SELECT * FROM coin_rows"
 
 UNION_TIMESTAMPS = "SELECT recorded_at FROM lake_metrics UNION SELECT recorded_at FROM lake_trends"
 
+_LAKE_TABLES = {
+    "coins": schemas.COINS,
+    "coin_metrics": schemas.COIN_METRICS,
+    "trends": schemas.TRENDS,
+    "time": schemas.TIME,
+}
+_COLUMN_PROFILES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{field.name}' AS column_name, {position} AS column_position,
+           '{field.dataType.simpleString().removesuffix("_ntz")}' AS data_type,
+           count(*) AS row_count, {len(schema)} AS column_count,
+           count(*) - count({field.name}) AS null_count
+    FROM {table}
+    """
+    for table, schema in _LAKE_TABLES.items()
+    for position, field in enumerate(schema, start=1)
+)
+
+SCAN_LAKE = f"""
+WITH {COINS}, coin_metrics AS (FROM lake_metrics), trends AS (FROM lake_trends),
+time AS (SELECT recorded_at, {CALENDAR_FIELDS} FROM ({UNION_TIMESTAMPS}))
+{_COLUMN_PROFILES}
+"""
+
 PREVIEW_DIMENSIONS = f"""
 WITH {COINS}
 SELECT 'coins' AS table_name, (row_number() OVER (ORDER BY coin_id))::INTEGER AS row_no, *

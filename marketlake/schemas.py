@@ -102,6 +102,11 @@ def price_file(currency: str = DEFAULT_CURRENCY) -> StructType:
     return strings("date", *measure_headers(currency).values(), "coin_id")
 
 
+def currency_of(header: list[str]) -> str:
+    """The currency that a price file's header names."""
+    return next(name for name in header if name.startswith("price_")).removeprefix("price_")
+
+
 def landed(schema: StructType) -> StructType:
     """A file's columns followed by the time of the delivery that brought the row."""
     return StructType([*schema.fields, StructField("landed_at", TIMESTAMP)])

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from marketlake import schemas
 from marketlake.functions.times import from_epoch_micros, from_instant, to_epoch_micros
 from marketlake.schemas import DEFAULT_CURRENCY
-from marketlake.session import run_together, small_frame
+from marketlake.session import run_together
 from marketlake.sources.files import Folder, batched_listing, parallel_subfolders
 
 MAX_ROWS_PER_FILE = 2_000_000
@@ -48,14 +48,15 @@ Reader = DataFrameReader | DataStreamReader
 class RawZone:
     """The three raw inputs. A file whose header differs from the declared one stops the read.
 
-    Quoted values may span lines, so each file is read by one task; the writers here keep files
-    small. For huge fact files known to have no such values, ``multiline=False`` lets Spark split
-    them.
+    Prices are read in one ``currency``, the lake's. Quoted values may span lines, so each file is
+    read by one task; the writers here keep files small. For huge fact files known to have no such
+    values, ``multiline=False`` lets Spark split them.
     """
 
     meta: Folder
     prices: Folder
     trends: Folder
+    currency: str = DEFAULT_CURRENCY
     multiline: bool = True
 
     @classmethod
@@ -67,26 +68,18 @@ class RawZone:
         """The metadata file or files."""
         return _load(self.meta.spark.read, self.meta, schemas.META_FILE, multiline=True)
 
-    def read_prices(self, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-        """The price files of one currency; no rows if the zone holds only others."""
-        spark, header = self.prices.spark, schemas.price_file(currency)
-        folder = self._price_folder(currency)
-        if folder is None:
-            return small_frame(spark, [], header)
-        return _load(spark.read, folder, header, self.multiline)
-
-    def read_landed_prices(self) -> DataFrame:
-        """The price files in the default currency, each row with its ``landed_at``."""
-        return self._landed_prices(self.prices.spark.read)
+    def read_prices(self) -> DataFrame:
+        """The price files, each row with its ``landed_at``."""
+        return self._landed_prices(self.prices.spark.read, self.currency)
 
     def read_all_prices(self) -> DataFrame:
-        """The price files of every currency, with plain measure names and a ``currency``."""
-        nothing = small_frame(self.prices.spark, [], schemas.strings(*_PRICE_ROW, "currency"))
-        parts = [
-            self.read_prices(currency).toDF(*_PRICE_ROW).withColumn("currency", F.lit(currency))
-            for currency in self._currency_folders()
-        ]
-        return reduce(DataFrame.unionByName, parts, nothing)
+        """What :meth:`write_prices` wrote in any ``currency``, under plain measure names."""
+
+        def in_currency(currency: str) -> DataFrame:
+            rows = self._landed_prices(self.prices.spark.read, currency).drop("landed_at")
+            return rows.toDF(*_PRICE_ROW).withColumn("currency", F.lit(currency))
+
+        return reduce(DataFrame.union, map(in_currency, self._currency_folders()))
 
     def read_trends(self) -> DataFrame:
         """The search-interest files with ``landed_at``, their unnamed column as ``row_index``."""
@@ -99,8 +92,8 @@ class RawZone:
         return rows.withColumnRenamed("", "row_index")
 
     def stream_prices(self, **options: str) -> DataFrame:
-        """:meth:`read_landed_prices` as a stream. ``options`` go to Spark's file source."""
-        return self._landed_prices(self.prices.spark.readStream.options(**options))
+        """:meth:`read_prices` as a stream. ``options`` go to Spark's file source."""
+        return self._landed_prices(self.prices.spark.readStream.options(**options), self.currency)
 
     def stream_trends(self, **options: str) -> DataFrame:
         """:meth:`read_trends` as a stream. ``options`` go to Spark's file source."""
@@ -124,7 +117,7 @@ class RawZone:
             quoted = rows.where(F.col("currency") == currency).toDF(*header)
             _save(quoted, self.prices, "currency", "file_key")
 
-        self.prices.create()
+        (self.prices / f"currency={self.currency}").create()
         currencies = rows.select("currency").distinct().collect()
         run_together(self.prices.spark, *[partial(write, row.currency) for row in currencies])
 
@@ -136,19 +129,20 @@ class RawZone:
 
     def land_prices(self, rows: DataFrame) -> None:
         """Deliver raw price rows, in a folder for each ``landed_at``."""
-        delivered = rows.select(*schemas.price_file().names, _delivery())
-        _save(delivered, self.prices / f"currency={DEFAULT_CURRENCY}", _DELIVERY)
+        delivered = rows.select(*schemas.price_file(self.currency).names, _delivery())
+        _save(delivered, self.prices / f"currency={self.currency}", _DELIVERY)
 
     def land_trends(self, rows: DataFrame) -> None:
         """Deliver raw search readings, in a folder for each ``landed_at``."""
         delivered = rows.select(*schemas.TREND_FILE.names, _delivery())
         _save(delivered.withColumnRenamed("row_index", ""), self.trends, _DELIVERY)
 
-    def _landed_prices(self, reader: Reader) -> DataFrame:
-        folder = self._price_folder(DEFAULT_CURRENCY)
-        if folder is None:
-            raise FileNotFoundError(f"{self.prices.path} holds no {DEFAULT_CURRENCY} prices")
-        return _with_landing_time(_load(reader, folder, schemas.price_file(), self.multiline))
+    def _landed_prices(self, reader: Reader, currency: str) -> DataFrame:
+        folders = self._currency_folders() or {currency: self.prices}
+        if currency not in folders:
+            raise FileNotFoundError(f"{self.prices.path} holds no {currency} prices")
+        header = schemas.price_file(currency)
+        return _with_landing_time(_load(reader, folders[currency], header, self.multiline))
 
     def _landed_trends(self, reader: Reader) -> DataFrame:
         rows = _with_landing_time(_load(reader, self.trends, _TREND_HEADER, self.multiline))
@@ -158,10 +152,6 @@ class RawZone:
         names = [name for name in self.prices.names() if name.startswith("currency=")]
         return {_folder_value(name): self.prices / name for name in names}
 
-    def _price_folder(self, currency: str) -> Folder | None:
-        folders = self._currency_folders()
-        return folders.get(currency) if folders else self.prices
-
 
 def _folder_value(name: str) -> str:
     """The text that Spark escaped into a ``column=value`` folder name."""

@@ -52,7 +52,7 @@ def _read_live(root: Folder, name: str) -> DataFrame:
     raw, lake = RawZone.under(root / "raw"), Lake(root / "lake")
     files = {
         "raw_coin_meta": raw.read_meta,
-        "raw_prices": raw.read_landed_prices,
+        "raw_prices": raw.read_prices,
         "raw_trends": raw.read_trends,
     }
     facts = {"lake_metrics": lake.coin_metrics, "lake_trends": lake.trends}

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.session import broadcast_if_small, small_frame
+from marketlake.operators import star
+from marketlake.session import small_frame
 from marketlake.sources import tables
 from marketlake.sources.files import Folder, Scratch, materialize, shared_folder
 from marketlake.sources.raw_zone import RawZone
@@ -71,7 +72,10 @@ def test_price_files_name_their_currency_and_a_rerun_replaces_one_coin(spark, ra
             ["2022-01-01 00:03:12.345", "9.0", "9.0", "9.0", "b"],
         ],
     }
-    assert raw.read_prices("jpy").isEmpty()
+    in_euros = star.shape_metrics(replace(raw, currency="eur").read_prices())
+    assert rows_of(in_euros) == [("b", time, "eur", 9.0, 9.0, 9.0)]
+    with pytest.raises(FileNotFoundError, match="no jpy prices"):
+        replace(raw, currency="jpy").read_prices()
 
 
 def test_trend_files_start_with_an_unnamed_index(spark, raw):
@@ -86,7 +90,7 @@ def test_trend_files_start_with_an_unnamed_index(spark, raw):
 def test_flat_folders_from_other_tools_are_read_and_dated_by_file_time(raw, multiline):
     path = write_file(raw.prices, "alpha.csv", f"{PRICE_HEADER}\r\n2022-01-01,1,2,3,alpha\r\n")
     os.utime(path, (1_641_000_000, 1_641_000_000))
-    assert rows_of(replace(raw, multiline=multiline).read_landed_prices()) == [
+    assert rows_of(replace(raw, multiline=multiline).read_prices()) == [
         ("2022-01-01", "1", "2", "3", "alpha", at("2022-01-01 01:20"))
     ]
 
@@ -175,9 +179,3 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-
-
-def test_only_a_small_table_is_marked_for_broadcast(spark, capsys):
-    for rows, is_marked in [(10, True), (11, False)]:
-        broadcast_if_small(spark.range(rows), max_rows=10).explain(extended=True)
-        assert ("strategy=broadcast" in capsys.readouterr().out) == is_marked

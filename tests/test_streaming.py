@@ -76,7 +76,9 @@ def test_both_facts_load_exactly_once(trial, run_with_a_crash):
     metrics, trends = lake.coin_metrics.read(), lake.trends.read()
     added = metrics.join(trial.table("lake_metrics"), METRIC_KEY, "left_anti")
     assert_same_rows(added.toArrow(), run_sql(streams_sql.STREAM_INGEST_METRICS, trial.data_dir))
-    assert_same_rows(trends.toArrow(), run_sql(streams_sql.STREAM_INGEST_TRENDS, trial.data_dir))
+    new_readings = f"FROM ({streams_sql.STREAM_INGEST_TRENDS}) EXCEPT FROM lake_trends"
+    stored_and_new = f"FROM lake_trends UNION ALL ({new_readings})"
+    assert_same_rows(trends.toArrow(), run_sql(stored_and_new, trial.data_dir))
     assert rows_of(lake.time.read()) == rows_of(star.shape_time(metrics, trends))
     set_aside = lake.quarantine.read("coin_metrics")
     assert set_aside.count() == set_aside.drop("reason").distinct().count()
