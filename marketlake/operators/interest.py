@@ -1,6 +1,6 @@
 """Search-interest responses: lists of records whose score sits in a field named as the keyword."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -8,9 +8,11 @@ from marketlake.functions.documents import with_document, with_evaluated
 from marketlake.functions.keywords import file_key
 from marketlake.functions.parsing import parse_double, parse_timestamp
 from marketlake.functions.stats import is_finite
-from marketlake.operators.ordered import BLOCK, accumulate, in_range_blocks
+from marketlake.operators.ordered import BLOCK, accumulate, in_range_blocks, with_neighbours
+from marketlake.sources.files import materialize
 
 SERIES = ["coin_id", "keyword"]
+_WINDOW = [*SERIES, "range_from"]
 
 
 def parse_interest(responses: DataFrame) -> DataFrame:
@@ -75,30 +77,26 @@ def stitch_windows(parsed: DataFrame) -> DataFrame:
     new ``segment`` begins; values compare only within a segment. An hour that several responses
     hold is taken from the earliest.
     """
-    window = [*SERIES, "window_no"]
-    holders = Window.partitionBy(*SERIES, "recorded_at").orderBy("window_no")
-    previous_holder = F.lag("window_no").over(holders)
-    follows = previous_holder == F.col("window_no") - 1
+    holders = Window.partitionBy(*SERIES, "recorded_at").orderBy("range_from")
+    previous_holder = F.lag("range_from").over(holders)
+    follows = previous_holder == F.col("previous_from")
     readings = (
         _windows(parsed)
-        .select(*window, F.inline("readings"))
+        .select(*_WINDOW, BLOCK, "previous_from", F.inline("readings"))
         .repartition(*SERIES, "recorded_at")
-        .groupBy(*window, "recorded_at")
+        .groupBy(*_WINDOW, BLOCK, "previous_from", "recorded_at")
         .agg(F.avg("score").alias("score"))
         .withColumn("is_first", previous_holder.isNull())
         .withColumn("score_before", F.when(follows, F.lag("score").over(holders)))
     )
+    readings = materialize(readings.drop("previous_from"))
     interest = (F.col("score") * F.col("factor")).alias("interest")
-    scaled = readings.where("is_first").join(_scale_factors(readings), window)
+    scaled = readings.where("is_first").join(_scale_factors(readings), _WINDOW)
     return scaled.select(*SERIES, "recorded_at", "segment", interest)
 
 
 def _windows(parsed: DataFrame) -> DataFrame:
-    """The latest response with numeric ``readings`` per series and start, numbered by start.
-
-    Searches start on the hour, so however often a series is asked for, it is left with at most one
-    row per clock hour.
-    """
+    """The latest response with numeric ``readings`` per series and start, and the start before."""
 
     def reading(record: Column) -> Column:
         time, score = parse_timestamp(record["date"]), parse_double(record["score"])
@@ -108,25 +106,29 @@ def _windows(parsed: DataFrame) -> DataFrame:
         F.transform("records", reading),
         lambda r: r["recorded_at"].isNotNull() & is_finite(r["score"]),
     )
-    by_start = Window.partitionBy(*SERIES).orderBy("range_from")
-    return (
+    windows = (
         with_evaluated(successful_searches(parsed), F.struct(readings.alias("readings")))
         .where(F.array_size("readings") > 0)
-        .groupBy(*SERIES, "range_from")
+        .groupBy(_WINDOW)
         .agg(F.max_by("readings", "request_id").alias("readings"))
-        .withColumn("window_no", F.row_number().over(by_start))
     )
 
+    def previous(in_order: WindowSpec) -> dict[str, Column]:
+        return {"previous_from": F.lag("range_from").over(in_order)}
+
+    return with_neighbours(in_range_blocks(windows, _WINDOW), SERIES, ["range_from"], 1, previous)
+
 
 def _scale_factors(readings: DataFrame) -> DataFrame:
     """Each window's ``segment`` and the ``factor`` to the scale of that segment's first window."""
     before = F.sum("score_before")
     own = F.sum(F.when(F.col("score_before").isNotNull(), F.col("score")))
-    in_series = Window.partitionBy(*SERIES).orderBy("window_no")
-    in_segment = Window.partitionBy(*SERIES, "segment").orderBy("window_no")
-    return (
-        readings.groupBy(*SERIES, "window_no")
-        .agg(F.when((before > 0) & (own > 0), before / own).alias("ratio"))
-        .withColumn("segment", F.count_if(F.isnull("ratio")).over(in_series).cast("int"))
-        .withColumn("factor", F.product(F.coalesce("ratio", F.lit(1.0))).over(in_segment))
+    ratios = readings.groupBy(*_WINDOW, BLOCK).agg(
+        F.when((before > 0) & (own > 0), before / own).alias("ratio")
+    )
+    ratio, order = F.col("ratio"), ["range_from"]
+    segments = accumulate(ratios, SERIES, order, F.sum, segment=ratio.isNull().cast("int"))
+    factors = accumulate(
+        segments, [*SERIES, "segment"], order, F.product, factor=F.coalesce(ratio, F.lit(1.0))
     )
+    return factors.select(*_WINDOW, F.col("segment").cast("int"), "factor")

@@ -19,24 +19,35 @@ from marketlake.session import cached
 from marketlake.sources.files import materialize
 
 BLOCK = "block"
-MAX_ROWS_OF_WHOLE_COIN = 20_000
+CROWDED_ROWS = 20_000
 MAX_LISTED_COINS = 2_000
+MAX_LISTED_HOURS = 1_000
 SKETCH_ACCURACY = 1_000
 
 Order = Sequence[Column | str]
 
 
 def time_block(*facts: DataFrame) -> Column:
-    """A :data:`BLOCK` for fact rows: the clock hour for crowded coins, null for the others.
+    """A :data:`BLOCK` for fact rows: the hour for crowded coins, and the minute in their bursts.
 
-    A coin has one sample per millisecond at most, which bounds an hour at 3.6 million. Finding the
-    crowded coins scans only ``coin_id``. If there are too many to list, all coins are cut.
+    Other coins are left whole, unless the crowded ones are too many to list. A crowded hour that
+    misses the list of bursts holds under a thousandth of the rows.
     """
-    coins = reduce(DataFrame.union, [fact.select("coin_id") for fact in facts])
-    crowded = coins.groupBy("coin_id").count().where(F.col("count") > MAX_ROWS_OF_WHOLE_COIN)
-    listed = [row.coin_id for row in crowded.take(MAX_LISTED_COINS + 1)]
-    hour = hour_number(F.col("recorded_at"))
-    return hour if len(listed) > MAX_LISTED_COINS else F.when(F.col("coin_id").isin(listed), hour)
+    coin, time = F.col("coin_id"), F.col("recorded_at")
+    rows = reduce(DataFrame.union, [fact.select(coin, time) for fact in facts])
+    coins = _most_crowded(rows, coin, MAX_LISTED_COINS + 1)
+    is_cut = coin.isin(coins) if len(coins) <= MAX_LISTED_COINS else F.lit(True)
+    hour = hour_number(time)
+    bursts = _most_crowded(rows.where(is_cut), hour, MAX_LISTED_HOURS) if coins else []
+    minute = F.when(hour.isin(bursts), F.minute(time)).otherwise(0)
+    return F.when(is_cut, hour.cast("long") * 60 + minute)
+
+
+def _most_crowded(rows: DataFrame, value: Column, most: int) -> list:
+    """The values on which a single coin has more than ``CROWDED_ROWS`` rows, fullest first."""
+    counts = rows.groupBy("coin_id", value.alias("value")).count()
+    crowded = counts.where(F.col("count") > CROWDED_ROWS).orderBy(F.desc("count"))
+    return [row.value for row in crowded.take(most)]
 
 
 def in_range_blocks(rows: DataFrame, order: Order) -> DataFrame:
@@ -58,7 +69,7 @@ def accumulate(
 ) -> DataFrame:
     """Add each of ``values``, aggregated over this and all earlier rows of the same key.
 
-    ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``.
+    ``aggregate`` is ``F.sum``, ``F.product``, ``F.min`` or ``F.max``.
     """
     return _scan(rows.withColumns(values), keys, order, list(values), aggregate, aggregate)
 

@@ -12,7 +12,8 @@ from marketlake.session import spread_by
 EMA_SPANS = {"ema_fast": 24, "ema_slow": 168}
 # Closes per stretch of the exponential average; their weights must stay well within a double.
 EMA_STRETCH = 512
-DRAWDOWN_SALTS = 1_024
+# A prime, so that blocks which lie whole hours apart still reach every salt.
+DRAWDOWN_SALTS = 1_021
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 

@@ -82,7 +82,7 @@ def _stored_facts(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
             hours = [start + n * HOUR for start in CLOCK_CHANGES for n in range(9)] + hours
         price, supply, score, frozen = 8.0, 1024.0, 30, 0
         for hour in hours:
-            count = rng.choice([0, 1, 2, 7, 12, 31]) if coin == "hot" else int(rng.random() > 0.04)
+            count = rng.choice([0, 1, 2, 7, 31, 80]) if coin == "hot" else int(rng.random() > 0.04)
             for _ in range(count):
                 time = hour + timedelta(milliseconds=rng.choice([0, rng.randrange(3_600_000)]))
                 frozen = frozen - 1 if frozen else _sometimes(rng, 0.02, 0, [6, 40])

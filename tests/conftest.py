@@ -45,9 +45,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def small_coins_count_as_crowded():
-    """Lets the test tables hold coins on both sides of the size at which a coin is cut up."""
+    """Lets the test tables hold coins and hours above and below the size at which one is cut."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ordered, "MAX_ROWS_OF_WHOLE_COIN", 250)
+        patch.setattr(ordered, "CROWDED_ROWS", 30)
         yield
 
 

@@ -77,20 +77,19 @@ def test_range_blocks_split_a_hot_key_in_order(spark):
     assert all(before[2] + 1 == after[1] for before, after in itertools.pairwise(spans))
 
 
-def test_only_crowded_coins_are_cut_unless_there_are_too_many(spark, monkeypatch):
-    samples = [("hot", at(f"1970-01-01 0{hour}:30"), "usd", 1.0, 1.0, 1.0) for hour in range(3)]
-    metrics = table(spark, "lake_metrics", [*samples, ("cold", *samples[0][1:])])
-    monkeypatch.setattr(ordered, "MAX_ROWS_OF_WHOLE_COIN", 2)
-    hot = [("hot", 0), ("hot", 1), ("hot", 2)]
-    assert rows_of(metrics.select("coin_id", ordered.time_block(metrics).alias(BLOCK))) == [
-        ("cold", None),
-        *hot,
-    ]
+def test_crowded_coins_are_cut_by_the_hour_and_their_bursts_by_the_minute(spark, monkeypatch):
+    times = {"hot": ["00:30", "01:10", "01:20", "02:01", "02:02", "02:03"], "cold": ["01:30"]}
+    samples = [(coin, at(f"1970-01-01 {time}")) for coin in times for time in times[coin]]
+    metrics = table(spark, "lake_metrics", [(*key, "usd", 1.0, 1.0, 1.0) for key in samples])
+
+    def blocks():
+        return rows_of(metrics.select("coin_id", ordered.time_block(metrics).alias(BLOCK)))
+
+    monkeypatch.setattr(ordered, "CROWDED_ROWS", 2)
+    hot = [("hot", minute) for minute in (0, 60, 60, 121, 122, 123)]
+    assert blocks() == [("cold", None), *hot]
     monkeypatch.setattr(ordered, "MAX_LISTED_COINS", 0)
-    assert rows_of(metrics.select("coin_id", ordered.time_block(metrics).alias(BLOCK))) == [
-        ("cold", 0),
-        *hot,
-    ]
+    assert blocks() == [("cold", 60), *hot]
 
 
 def test_exact_median_of_small_large_and_tied_groups(spark):

@@ -1,13 +1,20 @@
 """The physical plans keep the shapes that matter on a cluster."""
 
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import utc
+from marketlake.operators import star
 from marketlake.operators.joins import lookup
+from marketlake.operators.price_interest import price_interest
 from marketlake.queries.catalog import QUERIES
+from marketlake.schemas import MEASURES
+from tests.awkward import MILLISECOND
+from tests.support import at, table
 
 
 @pytest.fixture
@@ -42,18 +49,37 @@ def as_if_large(spark):
             spark.conf.unset(key)
 
 
+def rows_per_task(frame: DataFrame) -> list[int]:
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_in_a_grouped_table_splits_the_hot_key(spark, how):
     key = F.when(F.col("id") % 20 > 0, -1).otherwise(F.col("id"))
     rows = spark.range(100_000, numPartitions=10).withColumn("key", key)
     with as_if_large(spark):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("id")).collect()
-    sizes = [task[1] for task in tasks]
+        sizes = rows_per_task(lookup(rows, rows.groupBy("key").count(), ["key"], how))
     assert sum(sizes) == 100_000
     assert max(sizes) < 25_000
 
 
+def test_the_example_join_splits_a_single_hot_day(spark):
+    day = at("2022-01-01")
+    metrics = spark.range(100_000, numPartitions=10).select(
+        F.lit("hot").alias("coin_id"),
+        (utc(day) + F.lit(MILLISECOND) * F.col("id")).alias("recorded_at"),
+        F.lit("usd").alias("currency"),
+        *[F.sqrt("id").alias(name) for name in MEASURES],
+    )
+    trends = table(spark, "lake_trends", [("hot", day, "hot token", score) for score in (1, 2)])
+    coins = star.coin_names(table(spark, "raw_coin_meta", [("hot", *[None] * 9)]))
+    with as_if_large(spark):
+        sizes = rows_per_task(price_interest(metrics, trends, coins))
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 50_000
+
+
 def test_the_example_join_filters_and_prunes_at_the_scan(query_plan):
     plan = query_plan("price_interest_daily")
     assert "StringContains(keyword,token)" in plan
