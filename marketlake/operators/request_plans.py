@@ -58,6 +58,30 @@ def backfill_ranges(
     )
 
 
+def refill_ranges(gaps: DataFrame) -> DataFrame:
+    """Bundle the holes in each coin's history into one request per backfill range.
+
+    Calls are what the provider limits, and one call can refill every hole within 80 days. A request
+    runs from the first missing hour in its range to the end of the last.
+    """
+    length, origin = WINDOW_LENGTH // timedelta(hours=1), hour_number(utc(PRICE_HISTORY_START))
+    first, last = hour_number(F.col("gap_from")) + 1, hour_number(F.col("gap_to")) - 1
+    ranges = F.sequence(*[F.floor((hour - origin) / length) for hour in (first, last)])
+    begins = origin + F.col("range_no") * length
+    start, end = F.greatest(first, begins), F.least(last + 1, begins + length)
+    return (
+        gaps.withColumn("range_no", F.explode(ranges))
+        .groupBy("coin_id", "range_no")
+        .agg(
+            hour_start(F.min(start)).alias("range_from"),
+            hour_start(F.max(end)).alias("range_to"),
+            F.count("*").alias("gaps"),
+            F.sum(end - start).alias("missing_hours"),
+        )
+        .drop("range_no")
+    )
+
+
 def incremental_ranges(
     meta: DataFrame, metrics: DataFrame, trends: DataFrame, run_time: datetime
 ) -> DataFrame:

@@ -12,19 +12,12 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.documents import rejected
 from marketlake.operators import charts, interest, metadata
-from marketlake.operators.profiling import labelled
 from marketlake.operators.watch_lists import of_watched_coins
 from marketlake.session import cached, run_together
 from marketlake.sources.lake import Quarantine
 from marketlake.sources.raw_zone import RawZone
 from marketlake.sources.responses import SCHEMAS, ResponseZone
 
-PARSERS = {
-    "meta": metadata.parse_metadata,
-    "chart": charts.parse_charts,
-    "interest": interest.parse_interest,
-}
-
 
 def ingest_metadata(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:
     """Replace the metadata file with the latest document of every watched coin."""
@@ -53,13 +46,6 @@ def ingest_all(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> No
     run_together(responses.root.spark, *jobs)
 
 
-def collect_rejects(responses: dict[str, DataFrame], rejects: Quarantine) -> DataFrame:
-    """Set aside the failed calls of all sources in one table, and return it as stored."""
-    failed = {source: rejected(PARSERS[source](rows)) for source, rows in responses.items()}
-    rejects.replace("responses", labelled(failed, "source"))
-    return rejects.read("responses")
-
-
 @contextmanager
 def _setting_aside(source: str, decoded: DataFrame, rejects: Quarantine) -> Iterator[DataFrame]:
     """Decode the responses once for both outputs. Only rejects keep their body in the cache."""

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import backfill_walk, request_plans, watch_lists
+from marketlake.operators import anomalies, backfill_walk, request_plans, watch_lists
 from marketlake.operators.request_plans import PRICE_HISTORY_START, SEARCH_HISTORY_START
 from marketlake.sources.snapshot import read_table, read_tables
 
@@ -55,6 +55,12 @@ def incremental_ranges(
     return request_plans.incremental_ranges(*tables, run_time)
 
 
+def gap_refill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few requests per coin that together cover all the holes in its stored prices."""
+    gaps = anomalies.price_gaps(read_table(spark, data_dir, "lake_metrics"))
+    return request_plans.refill_ranges(gaps)
+
+
 def replay_backfill_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each price backfill got without skipping a call, and the call it still needs."""
     return backfill_walk.replay_walk(read_table(spark, data_dir, "chart_responses"))

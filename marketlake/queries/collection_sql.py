@@ -1,5 +1,6 @@
 """The results of :mod:`marketlake.queries.collection`, stated in DuckDB SQL."""
 
+from marketlake.queries.auditing_sql import PRICE_GAPS
 from marketlake.queries.shared_sql import CHUNKS
 
 _RUN_TIME = "TIMESTAMP '2022-01-04 07:00:00'"
@@ -74,6 +75,14 @@ SELECT *, coalesce(last_recorded_at, if(source = 'prices', {_PRICE_START}, {_SEA
 FROM wanted WHERE range_from < range_to
 """
 
+GAP_REFILL_RANGES = f"""
+SELECT coin_id, min(missing) AS range_from, max(missing) + INTERVAL 1 HOUR AS range_to,
+       count(DISTINCT gap_from) AS gaps, count(*) AS missing_hours
+FROM (SELECT *, date_trunc('hour', gap_from) + to_hours(unnest(range(missing_hours)) + 1) AS missing
+      FROM ({PRICE_GAPS}))
+GROUP BY coin_id, floor(date_diff('hour', {_PRICE_START}, missing) / (80 * 24))
+"""
+
 REPLAY_BACKFILL_WALK = f"""
 WITH RECURSIVE {CHUNKS},
 steps AS MATERIALIZED (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.parsing import parse_double, parse_int, parse_timestamp
-from marketlake.operators import charts, interest, metadata, profiling
+from marketlake.operators import charts, failures, interest, metadata, profiling
 from marketlake.plans import ingest
 from marketlake.queries.trial import Trial
 from marketlake.sources.snapshot import read_table, read_tables
@@ -49,12 +49,21 @@ def chunk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the calls that gave nothing usable, and list them with their reason."""
-    trial = Trial(spark, data_dir)
-    responses = {source: trial.table(f"{source}_responses") for source in ingest.PARSERS}
-    rejects = ingest.collect_rejects(responses, trial.lake.quarantine)
+    quarantine = Trial(spark, data_dir).lake.quarantine
+    quarantine.replace("responses", failures.failed_calls(_responses(spark, data_dir)))
+    rejects = quarantine.read("responses")
     return rejects.select("source", "request_id", "coin_id", "fetched_at", "http_status", "reason")
 
 
+def pending_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed requests that no later call has made good, with their number of attempts."""
+    return failures.pending_retries(_responses(spark, data_dir))
+
+
+def _responses(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, f"{name}_responses") for name in failures.PARSERS}
+
+
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows have landed per keyword, per coin and in total."""
     return profiling.ingest_counts(*read_tables(spark, data_dir, "raw_prices", "raw_trends"))

@@ -41,6 +41,19 @@ SELECT source, request_id, coin_id, fetched_at, http_status,
 FROM failed
 """
 
+PENDING_RETRIES = f"""
+WITH calls AS (
+    SELECT 'meta' AS source, * FROM meta_responses
+    UNION ALL BY NAME SELECT 'chart' AS source, * FROM chart_responses
+    UNION ALL BY NAME SELECT 'interest' AS source, * FROM interest_responses
+)
+SELECT source, calls.coin_id, lower(currency) AS currency, keyword, stage, range_from, range_to,
+       calls.fetched_at, reason, count(*) OVER w AS calls, count(reason) OVER w AS failed_calls
+FROM calls LEFT JOIN ({REJECTED_RESPONSES}) USING (source, request_id)
+WINDOW w AS (PARTITION BY source, calls.coin_id, lower(currency), keyword, stage, range_from)
+QUALIFY request_id = max(request_id) OVER w AND reason IS NOT NULL
+"""
+
 INGEST_COUNTS = """
 SELECT 'trends' AS source, 'keyword' AS count_level, coin_id, keyword, count(*) AS row_count
 FROM raw_trends GROUP BY coin_id, keyword
