@@ -49,9 +49,12 @@ def price_interest(
 
     ``recorded_at`` is the reading's time. Coins that the dimension lacks are left out. The period
     in the join key spreads a busy coin over as many tasks as it has days or hours.
+
+    Neither fact is ever broadcast. Readings compress so well that Spark would take millions of them
+    for a small table, and would then leave the whole fan-out to the few tasks of one scan.
     """
     prices, readings = _sides(metrics, trends, coins, grain, keyword)
-    return prices.join(readings, _PERIOD).select(_PAIR)
+    return prices.join(readings.hint("merge"), _PERIOD).select(_PAIR)
 
 
 def earliest_price_interest(

@@ -1,12 +1,13 @@
 """Whether search interest carries a signal: its rhythm, its keywords and its timing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.keywords import KEYWORD_TYPES, keyword_type, mean_score
 from marketlake.functions.stats import correlation
 from marketlake.functions.times import calendar_parts
 from marketlake.operators import hourly
+from marketlake.session import spread_by
 
 # Keeps rounding in the baseline from making a spike of an hour that is exactly on the threshold.
 SPIKE_MARGIN = 1e-6
@@ -50,23 +51,31 @@ def lead_lag(
 ) -> DataFrame:
     """Correlate each coin's changes in interest with its returns up to ``max_lag`` hours apart.
 
-    A positive ``lag_hours`` means that interest leads. Time is cut into bands as wide as the
-    longest lag, so each change is shuffled to three bands and not once for every lag.
+    A positive ``lag_hours`` means that interest leads. Each coin's hours are cut into bands as wide
+    as the longest lag, and a band's changes meet the returns of that band and its two neighbours.
+    So the series are shuffled once and not once per lag.
     """
-    band = F.floor(F.col("hour") / max(max_lag, 1))
-    changes = (
-        trends.groupBy("coin_id", hourly.sample_hour())
-        .agg(F.avg("trend_value").alias("interest"))
-        .select("coin_id", "hour", hourly.interest_change().alias("change"))
-        .where(F.col("change").isNotNull())
-        .withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
-        .withColumnRenamed("hour", "change_hour")
+
+    def timed(name: str, hour: str) -> Column:
+        value = F.struct(F.col("hour").alias(hour), name)
+        return F.collect_list(F.when(F.col(name).isNotNull(), value))
+
+    hours = hourly.panel(metrics, trends).select("coin_id", "hour", "close_price", "interest")
+    bands = (
+        spread_by(hours, "coin_id")
+        .withColumns({"change": hourly.interest_change(), "return_1h": hourly.past_return(1)})
+        .groupBy("coin_id", F.floor(F.col("hour") / max(max_lag, 1)).alias("band"))
+        .agg(
+            timed("change", "change_hour").alias("changes"),
+            timed("return_1h", "return_hour").alias("returns"),
+        )
     )
+    neighbours = Window.partitionBy("coin_id").orderBy("band").rangeBetween(-1, 1)
     return (
-        hourly.returns(metrics)
-        .withColumn("band", band)
-        .join(changes, ["coin_id", "band"])
-        .withColumn("lag_hours", F.col("hour") - F.col("change_hour"))
+        bands.withColumn("returns", F.flatten(F.collect_list("returns").over(neighbours)))
+        .select("coin_id", "returns", F.inline("changes"))
+        .select("coin_id", "change_hour", "change", F.inline("returns"))
+        .withColumn("lag_hours", F.col("return_hour") - F.col("change_hour"))
         .where(F.abs("lag_hours") <= max_lag)
         .groupBy("coin_id", "lag_hours")
         .agg(

@@ -123,7 +123,7 @@ def star_schema(coins: DataFrame, metrics: DataFrame, trends: DataFrame) -> dict
 
 def with_calendar(fact: DataFrame, time: DataFrame) -> DataFrame:
     """Each fact row with the calendar fields that the time dimension holds for it."""
-    return lookup(fact, time, ["recorded_at"])
+    return lookup(fact, time.hint("merge"), ["recorded_at"])
 
 
 def with_names(fact: DataFrame, coins: DataFrame) -> DataFrame:

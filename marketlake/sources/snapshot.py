@@ -39,15 +39,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for a join that multiplies the table's rows many times over.
-
-    A table whose files are too few to occupy every core is dealt out first. A large one is not.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def _read_live(root: Folder, name: str) -> DataFrame:
     raw, lake = RawZone.under(root / "raw"), Lake(root / "lake")
     files = {
