@@ -57,20 +57,26 @@ def price_outliers(metrics: DataFrame, reach: int = 5, factor: float = 2.0) -> D
     A spike is off by more than ``factor`` from the median of itself and the ``reach`` usable
     samples on each side.
     """
-    price, median = F.col("price"), F.col("local_median")
-    samples = metrics.select("coin_id", "recorded_at", "price")
+    price = F.col("price")
+    samples = metrics.select("coin_id", "recorded_at", price)
+
+    def median_if_spike(nearby: Column) -> Column:
+        median = sorted_median(nearby)
+        return F.when((price > median * factor) | (price < median / factor), median)
 
     def local_median(window: WindowSpec) -> dict[str, Column]:
-        nearby = F.collect_list("price").over(window.rowsBetween(-reach, reach))
-        return {"local_median": let(F.sort_array(nearby), sorted_median)}
+        nearby = F.collect_list(price).over(window.rowsBetween(-reach, reach))
+        return {"local_median": let(F.sort_array(nearby), median_if_spike)}
 
     usable = hourly.priced(samples).withColumn(BLOCK, time_block(metrics))
     spikes = (
         with_neighbours(usable, ["coin_id"], ["recorded_at"], reach, local_median)
-        .where((price > median * factor) | (price < median / factor))
-        .select(*samples.columns, median, F.lit("spike").alias("reason"))
+        .where(F.col("local_median").isNotNull())
+        .select(*samples.columns, "local_median", F.lit("spike").alias("reason"))
     )
-    invalid = samples.where(~is_positive(price)).withColumn("reason", F.lit("invalid"))
+    # Parquet statistics leave NaN out, so with bounds alone the scan would skip the rows with one.
+    is_invalid = F.isnan(price) | ~is_positive(price)
+    invalid = samples.where(is_invalid).withColumn("reason", F.lit("invalid"))
     return spikes.unionByName(invalid, allowMissingColumns=True)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.keywords import KEYWORD_TYPES, keyword_type, mean_score
+from marketlake.functions.keywords import KEYWORD_TYPES, is_of_type, keyword_type, mean_score
 from marketlake.functions.stats import correlation
 from marketlake.functions.times import calendar_parts
 from marketlake.operators import hourly
@@ -29,8 +29,9 @@ def weekly_rhythm(trends: DataFrame) -> DataFrame:
 
 def keyword_comparison(trends: DataFrame, min_hours: int = 3) -> DataFrame:
     """Per coin, how often each keyword type has a score, how often that is 0, and if they agree."""
+    keyword = F.col("keyword")
     hours = (
-        trends.where(keyword_type(F.col("keyword")).isin(*KEYWORD_TYPES))
+        trends.where(is_of_type(keyword, "token") | is_of_type(keyword, "coin"))
         .groupBy("coin_id", hourly.sample_hour())
         .agg(*[mean_score(kind).alias(kind) for kind in KEYWORD_TYPES])
     )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
-from marketlake.session import broadcast_if_small
 
 EXCHANGE = "exchange"
 TOP = "top"
+MAX_LISTED_TOP_COINS = 1_000
 
 
 def coin_universe(watch_lists: DataFrame) -> DataFrame:
@@ -36,5 +36,12 @@ def of_exchange_coins(hours: DataFrame, watch_lists: DataFrame) -> DataFrame:
 
 
 def of_top_coins(rows: DataFrame, watch_lists: DataFrame) -> DataFrame:
-    """The rows of coins on the top list, filtered at the scan as long as that list is short."""
-    return lookup(rows, broadcast_if_small(members(watch_lists, TOP)), ["coin_id"], "left_semi")
+    """The rows of coins on the top list.
+
+    A short list becomes a filter, by which the scan skips most of a table that is sorted by coin.
+    """
+    top = members(watch_lists, TOP)
+    listed = [row.coin_id for row in top.take(MAX_LISTED_TOP_COINS + 1)]
+    if len(listed) > MAX_LISTED_TOP_COINS:
+        return lookup(rows, top, ["coin_id"], "left_semi")
+    return rows.where(F.col("coin_id").isin(listed))

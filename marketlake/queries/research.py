@@ -38,7 +38,10 @@ def combined_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the star schema as SQL views, and ask them for each coin's monthly figures."""
     metrics, trends, meta = read_tables(spark, data_dir, *_FACTS, "raw_coin_meta")
-    sql_access.register_views(star.star_schema(star.shape_coins(meta), metrics, trends))
+    # Spark drops this join, and the reading of long descriptions, if a statement uses only names.
+    details = star.shape_coins(meta).drop("ticker", "name")
+    coins = star.coin_names(meta).join(details, "coin_id", "left")
+    sql_access.register_views(star.star_schema(coins, metrics, trends))
     return spark.sql(sql_access.MONTHLY_SUMMARY)
 
 

@@ -10,11 +10,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 500_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _open_defaults: Counter[tuple[SparkSession, str]] = Counter()
@@ -93,11 +91,6 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table of keys for broadcast if counting shows it small; else it is shuffled."""
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few report rows, or none, as a DataFrame that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -91,6 +91,14 @@ def test_the_example_join_forces_no_broadcast(spark, query_plan):
         assert "Broadcast" not in query_plan("price_interest_daily")
 
 
+def test_the_monthly_summary_reads_no_descriptions(query_plan):
+    assert "description" not in query_plan("sql_monthly_summary")
+
+
+def test_the_index_reads_only_the_top_coins(query_plan):
+    assert "In(coin_id, [" in query_plan("market_index")
+
+
 def test_unusable_prices_are_dropped_at_the_scan(query_plan):
     plan = query_plan("rolling_price_features")
     assert "GreaterThan(price,0.0)" in plan

@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from marketlake.session import broadcast_if_small, cached, default_setting, run_together
+from marketlake.session import cached, default_setting, run_together
 
 SETTING = "spark.sql.pivotMaxValues"
 
@@ -44,9 +44,3 @@ def test_a_cache_is_released_after_an_error(spark):
         assert rows.storageLevel.useDisk
         raise ConnectionError("stopped")
     assert not rows.storageLevel.useDisk
-
-
-def test_only_a_small_table_is_marked_for_broadcast(spark, capsys):
-    for rows, is_marked in [(10, True), (11, False)]:
-        broadcast_if_small(spark.range(rows), max_rows=10).explain(extended=True)
-        assert ("strategy=broadcast" in capsys.readouterr().out) == is_marked
