@@ -3,11 +3,26 @@
 Every pass is written to shared storage, which keeps plans short and survives lost executors.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
-from marketlake.sources.files import materialize
+from marketlake.sources.files import Scratch
+
+
+def _repeat(
+    step: Callable[[DataFrame], DataFrame], rows: DataFrame, until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply a step until the rows pass a test. Only the latest pass is kept in storage."""
+    scratch = Scratch(rows.sparkSession, "pass").remove_at_exit()
+    rows = scratch.store(rows)
+    while not until(rows):
+        previous, scratch = scratch, Scratch(rows.sparkSession, "pass").remove_at_exit()
+        rows = scratch.store(step(rows))
+        previous.remove()
+    return rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), with each node's neighbours reduced by
     an aggregate, so a hub is never gathered in one place.
     """
-    edges = materialize(_pointing_down(edges))
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    return _repeat(lambda e: _small_star(_large_star(e)), _pointing_down(edges), _is_star_forest)
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -58,18 +70,22 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Returns each starting ``node`` with its ``last_node`` and the chain's ``length`` in nodes. The
     links must have no cycle. Each pass doubles how far every node has looked ahead.
     """
-    jumps = materialize(
-        links.withColumns({"last_node": F.col("node"), "length": F.lit(1).cast("long")})
+    jumps = links.withColumns({"last_node": F.col("node"), "length": F.lit(1).cast("long")})
+    ended = _repeat(_jump_twice, jumps, until=_all_starts_have_ended)
+    return ended.where("is_start").select("node", "last_node", "length")
+
+
+def _jump_twice(jumps: DataFrame) -> DataFrame:
+    near, far = jumps.where("next_node IS NOT NULL").alias("near"), jumps.alias("far")
+    doubled = near.join(far, F.col("near.next_node") == F.col("far.node")).select(
+        "near.node",
+        "near.is_start",
+        "far.next_node",
+        "far.last_node",
+        (F.col("near.length") + F.col("far.length")).alias("length"),
     )
-    has_next = F.col("next_node").isNotNull()
-    while not jumps.where(has_next & F.col("is_start")).isEmpty():
-        near, far = jumps.where(has_next).alias("near"), jumps.alias("far")
-        doubled = near.join(far, F.col("near.next_node") == F.col("far.node")).select(
-            "near.node",
-            "near.is_start",
-            "far.next_node",
-            "far.last_node",
-            (F.col("near.length") + F.col("far.length")).alias("length"),
-        )
-        jumps = materialize(jumps.where(~has_next).unionByName(doubled).hint("rebalance"))
-    return jumps.where("is_start").select("node", "last_node", "length")
+    return jumps.where("next_node IS NULL").unionByName(doubled).hint("rebalance")
+
+
+def _all_starts_have_ended(jumps: DataFrame) -> bool:
+    return jumps.where("is_start AND next_node IS NOT NULL").isEmpty()

@@ -1,5 +1,7 @@
 """The command line, taken through the life of one lake."""
 
+from pathlib import Path
+
 import pytest
 
 from marketlake.cli import main
@@ -46,8 +48,17 @@ def test_a_failed_gate_ends_in_an_error_naming_table_and_rule(spark, data_dirs,
     assert not (trial.folder / "lake").exists()
 
 
-def test_help_lists_every_query_with_its_purpose(capsys):
+def test_a_wrong_folder_or_option_is_named(spark, tmp_path, capsys):
+    assert main(["sql", "SELECT 1", "--lake", f"{tmp_path}/nowhere"]) == 1
+    assert "there is no lake in" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["query", "market_index", "--data", str(tmp_path), "--cutoff", "2022-01-01"])
+    assert "market_index takes no --cutoff" in capsys.readouterr().err
+
+
+def test_help_and_manual_list_every_query_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
-    text = capsys.readouterr().out
-    assert all(name in text and query.__doc__ in text for name, query in QUERIES.items())
+    manual = Path(__file__).parents[1] / "docs" / "queries.md"
+    for text in (capsys.readouterr().out, manual.read_text()):
+        assert all(name in text and query.__doc__ in text for name, query in QUERIES.items())
