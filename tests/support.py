@@ -1,6 +1,7 @@
 """Building small tables, and comparing results regardless of row order."""
 
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -46,11 +47,17 @@ def write_snapshot(folder: Path, **tables: list[tuple]) -> str:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder."""
-    with duckdb.connect() as database:
-        for name in TABLES:
-            stored = pq.read_table(f"{data_dir}/{name}.parquet")
-            database.from_arrow(stored).create(name)
-        return database.sql(statement).to_arrow_table()
+    with _database(data_dir).cursor() as cursor:
+        return cursor.sql(statement).to_arrow_table()
+
+
+@cache
+def _database(data_dir: str):
+    """The tables copied into memory, where no file statistics can hide a NaN from a filter."""
+    database = duckdb.connect()
+    for name in TABLES:
+        database.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+    return database
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

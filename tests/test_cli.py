@@ -7,8 +7,9 @@ import pytest
 from marketlake.cli import main
 from marketlake.queries import building_sql
 from marketlake.queries.catalog import QUERIES
+from marketlake.queries.ingestion_sql import INGEST_PRICE_HISTORY
 from marketlake.queries.trial import Trial
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def test_from_responses_to_reports(spark, data_dirs, capsys):
@@ -40,6 +41,24 @@ def test_from_responses_to_reports(spark, data_dirs, capsys):
     assert "landed_at" in capsys.readouterr().out
 
 
+def test_from_responses_to_the_lake_by_streams(spark, data_dirs):
+    trial = Trial(spark, data_dirs["small"]).land("chart_responses", "interest_responses")
+    root = trial.folder.path
+    responses, raw, lake = ([f"--{n}", f"{root}/{n}"] for n in ("responses", "raw", "lake"))
+
+    assert main(["ingest", "interest", *responses, *raw]) == 0
+    assert main(["stream-charts", *responses, *raw, "--state", f"{root}/charts"]) == 0
+    assert main(["stream-load", "metrics", *raw, *lake, "--state", f"{root}/metrics"]) == 0
+    assert main(["upsert-metrics", *raw, *lake]) == 0
+    assert main(["compact", "2022-01-01", *lake]) == 0
+
+    complete = f"FROM ({INGEST_PRICE_HISTORY}) WHERE COLUMNS(*) IS NOT NULL"
+    keys = f"SELECT DISTINCT coin_id, date AS recorded_at FROM ({complete}) WHERE currency = 'usd'"
+    stored = trial.lake.coin_metrics.read().select("coin_id", "recorded_at")
+    assert_same_rows(stored.toArrow(), run_sql(keys, trial.data_dir))
+    assert not trial.raw.read_trends().isEmpty()
+
+
 def test_a_failed_gate_ends_in_an_error_naming_table_and_rule(spark, data_dirs, capsys):
     trial = Trial(spark, data_dirs["awkward"]).land("raw_coin_meta", "raw_prices", "raw_trends")
     root = trial.folder.path
