@@ -27,6 +27,12 @@ def clip(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
+def log_ratio(after: Column, before: Column) -> Column:
+    """``ln(after / before)`` of positive values; finite even if the ratio doesn't fit a double."""
+    ratio = after / before
+    return F.when(is_positive(ratio), F.log(ratio)).otherwise(F.log(after) - F.log(before))
+
+
 def midpoint(low: Column, high: Column) -> Column:
     """The mean of two values, without overflow."""
     return low / 2 + high / 2

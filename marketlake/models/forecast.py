@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.stats import clip
+from marketlake.functions.stats import clip, is_positive, log_ratio
 from marketlake.functions.times import hour_number, utc
 from marketlake.models.features import hourly_features
 from marketlake.models.linear import RETURN_LIMIT, examples
@@ -39,7 +39,7 @@ def forecast_prices(
     """
     hours = hourly_features(metrics, trends, watch_lists).where(F.col("next_close").isNotNull())
     hours = materialize(hours.select("coin_id", "hour", "close_price", "next_close", *PRICE_INPUTS))
-    label = clip(F.log(F.col("next_close") / F.col("close_price")), RETURN_LIMIT)
+    label = clip(log_ratio(F.col("next_close"), F.col("close_price")), RETURN_LIMIT)
     training, scoring = _split(hours, PRICE_INPUTS, label, cutoff)
     scoring = of_exchange_coins(scoring, watch_lists)
 
@@ -49,13 +49,14 @@ def forecast_prices(
         LinearRegression().fit(training).save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(scoring)
 
-    move = F.exp(clip(F.col("prediction"), RETURN_LIMIT))
+    close = F.col("close_price")
+    moved = close * F.exp(clip(F.col("prediction"), RETURN_LIMIT))
     return scored.select(
         "coin_id",
         hourly.hour_start(),
         "close_price",
         F.col("next_close").alias("actual_close"),
-        (F.col("close_price") * move).alias("predicted_close"),
+        F.when(is_positive(moved), moved).otherwise(close).alias("predicted_close"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import times
 from marketlake.functions.keywords import KEYWORD_TYPES, mean_score
-from marketlake.functions.stats import is_positive
+from marketlake.functions.stats import is_positive, log_ratio
 
 
 def by_hour() -> WindowSpec:
@@ -39,12 +39,12 @@ def shifted(name: str, hours: int) -> Column:
 
 def past_return(hours: int) -> Column:
     """The log return from the close that many hours ago to this one."""
-    return F.log(F.col("close_price") / shifted("close_price", -hours))
+    return log_ratio(F.col("close_price"), shifted("close_price", -hours))
 
 
 def future_return(hours: int) -> Column:
     """The log return from this close to the one that many hours ahead."""
-    return F.log(shifted("close_price", hours) / F.col("close_price"))
+    return log_ratio(shifted("close_price", hours), F.col("close_price"))
 
 
 def interest_change() -> Column:

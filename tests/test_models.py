@@ -193,6 +193,16 @@ def test_a_single_coin_is_one_cluster_and_one_factor_unless_it_never_moves(spark
     assert rows_of(structure.coin_clusters(flat)) == [("a", 0.0, 0.0, 0)]
 
 
+def test_prices_whose_ratio_overflows_break_no_model(spark, tmp_path):
+    prices = enumerate([1.7e308, 5e-324, 1.0] * 20, start=-30)
+    rows = [("a", DEFAULT_CUTOFF + n * HOUR, "usd", price, 1.0, 1.0) for n, price in prices]
+    metrics, trends = table(spark, "lake_metrics", rows), table(spark, "lake_trends", [])
+    lists = table(spark, "watch_lists", [("a", "top"), ("a", "exchange")])
+    result = forecast.forecast_prices(metrics, trends, lists, DEFAULT_CUTOFF, f"{tmp_path}/model")
+    assert [0 < row.predicted_close < math.inf for row in result.collect()] == [True] * 29
+    assert rows_of(structure.market_factors(metrics, lists)) == [(1, "a", 1.0, 1.0, 59)]
+
+
 def test_backtest_matches_trading_hour_by_hour(spark, data_dir):
     fee = backtest.DEFAULT_FEE
     tested = pd.concat(rows for *_, rows in daily_forecasts(examples_of(data_dir)))
