@@ -55,6 +55,7 @@ class Snippets:
         if at_words:
             kinds = _byte_kinds()[data]
             is_cut[:-2] = (kinds[:-1] == _BLANK) & (kinds[1:] & (_ALPHANUMERIC | _WIDE) > 0)
+            is_cut[text_starts[1:] - 1] = False
             is_cut[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _STOP)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
