@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.documents import let
 from marketlake.functions.stats import is_positive, sorted_median
 from marketlake.operators import hourly
-from marketlake.operators.ordered import BLOCK, accumulate, time_block, with_neighbours
+from marketlake.operators.ordered import accumulate, in_time_blocks, with_neighbours
 from marketlake.sources.files import materialize
 
 
@@ -38,7 +38,7 @@ def stale_runs(metrics: DataFrame, min_samples: int = 6) -> DataFrame:
             "is_repeated": price.eqNullSafe(F.lead(price).over(window)),
         }
 
-    samples = hourly.priced(metrics).select(*keys, time, price, time_block(metrics).alias(BLOCK))
+    samples = in_time_blocks(hourly.priced(metrics).select(*keys, time, price))
     compared = with_neighbours(samples, keys, [time], 1, repeats)
     frozen = materialize(compared.where("repeats OR is_repeated") if min_samples > 1 else compared)
     return (
@@ -68,7 +68,7 @@ def price_outliers(metrics: DataFrame, reach: int = 5, factor: float = 2.0) -> D
         nearby = F.collect_list(price).over(window.rowsBetween(-reach, reach))
         return {"local_median": let(F.sort_array(nearby), median_if_spike)}
 
-    usable = hourly.priced(samples).withColumn(BLOCK, time_block(metrics))
+    usable = in_time_blocks(hourly.priced(samples))
     spikes = (
         with_neighbours(usable, ["coin_id"], ["recorded_at"], reach, local_median)
         .where(F.col("local_median").isNotNull())
@@ -82,15 +82,10 @@ def price_outliers(metrics: DataFrame, reach: int = 5, factor: float = 2.0) -> D
 
 def supply_jumps(metrics: DataFrame, low: float = 0.95, high: float = 1.05) -> DataFrame:
     """Samples at which the implied supply, market cap over price, jumps from the one before."""
-    supplies = (
+    supplies = in_time_blocks(
         hourly.priced(metrics)
         .where(is_positive(F.col("market_cap")))
-        .select(
-            "coin_id",
-            time_block(metrics).alias(BLOCK),
-            "recorded_at",
-            (F.col("market_cap") / F.col("price")).alias("supply"),
-        )
+        .select("coin_id", "recorded_at", (F.col("market_cap") / F.col("price")).alias("supply"))
     )
 
     def previous(window: WindowSpec) -> dict[str, Column]:

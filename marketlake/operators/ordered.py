@@ -3,61 +3,42 @@
 A plain window sends all rows of a key to one task, and one coin can hold a third of a table. The
 functions here take rows that carry a :data:`BLOCK`: a number that never falls along a key's order
 and cuts it into pieces of bounded size. Each block is worked on separately, and only a few rows per
-block are brought together by key. A null block means that the key is small and was left whole.
+block are brought together by key.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.stats import midpoint
-from marketlake.functions.times import hour_number
 from marketlake.operators.joins import lookup
 from marketlake.session import cached
 from marketlake.sources.files import materialize
 
 BLOCK = "block"
-CROWDED_ROWS = 20_000
-MAX_LISTED_COINS = 2_000
-MAX_LISTED_HOURS = 1_000
 SKETCH_ACCURACY = 1_000
 
 Order = Sequence[Column | str]
 
 
-def time_block(*facts: DataFrame) -> Column:
-    """A :data:`BLOCK` for fact rows: the hour for crowded coins, and the minute in their bursts.
+def in_time_blocks(facts: DataFrame) -> DataFrame:
+    """Add a :data:`BLOCK` that cuts scanned facts into even pieces along coin and time.
 
-    Other coins are left whole, unless the crowded ones are too many to list. A crowded hour that
-    misses the list of bursts holds under a thousandth of the rows.
+    Pieces follow the rows, not the clock: a block holds many quiet coins, or part of one burst.
     """
-    coin, time = F.col("coin_id"), F.col("recorded_at")
-    rows = reduce(DataFrame.union, [fact.select(coin, time) for fact in facts])
-    coins = _most_crowded(rows, coin, MAX_LISTED_COINS + 1)
-    is_cut = coin.isin(coins) if len(coins) <= MAX_LISTED_COINS else F.lit(True)
-    hour = hour_number(time)
-    bursts = _most_crowded(rows.where(is_cut), hour, MAX_LISTED_HOURS) if coins else []
-    minute = F.when(hour.isin(bursts), F.minute(time)).otherwise(0)
-    return F.when(is_cut, hour.cast("long") * 60 + minute)
-
-
-def _most_crowded(rows: DataFrame, value: Column, most: int) -> list:
-    """The values on which a single coin has more than ``CROWDED_ROWS`` rows, fullest first."""
-    counts = rows.groupBy("coin_id", value.alias("value")).count()
-    crowded = counts.where(F.col("count") > CROWDED_ROWS).orderBy(F.desc("count"))
-    return [row.value for row in crowded.take(most)]
+    return _cut_evenly(facts, ["coin_id", "recorded_at"])
 
 
 def in_range_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """Add a :data:`BLOCK` that cuts the rows into even pieces along ``order``.
-
-    The cuts come from a random sample, so the result is written out to keep them fixed.
-    """
+    """Add a :data:`BLOCK` that cuts rows into even pieces along ``order``, computing them once."""
     with cached(rows) as held:
-        ranged = held.repartitionByRange(*order)
-        return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        return _cut_evenly(held, order)
+
+
+def _cut_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """The cuts come from a random sample, so the result is written out to keep them fixed."""
+    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def accumulate(
@@ -99,8 +80,7 @@ def _scan(
     """Run an aggregate along each key. What precedes a block enters it as an extra leading row."""
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.where(F.col(BLOCK).isNotNull())
-        .groupBy(*keys, BLOCK)
+        rows.groupBy(*keys, BLOCK)
         .agg(*[of_block(name).alias(name) for name in names])
         .withColumns({name: running(name).over(earlier) for name in names})
     )
@@ -132,16 +112,14 @@ def with_neighbours(
     """
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     in_key = Window.partitionBy(*keys).orderBy(*order)
-    is_cut = F.col(BLOCK).isNotNull()
 
     def near_edge(distance: int) -> Column:
-        before, after = F.lag(BLOCK, distance), F.lead(BLOCK, distance)
-        return is_cut & (before.over(in_block).isNull() | after.over(in_block).isNull())
+        before, after = F.lag(F.lit(0), distance), F.lead(F.lit(0), distance)
+        return before.over(in_block).isNull() | after.over(in_block).isNull()
 
     inner = rows.withColumns({"at_edge": near_edge(reach), **columns(in_block)})
     edges = (
-        rows.where(is_cut)
-        .withColumns({"at_edge": near_edge(reach), "needed": near_edge(2 * reach)})
+        rows.withColumns({"at_edge": near_edge(reach), "needed": near_edge(2 * reach)})
         .where("needed")
         .drop("needed")
         .withColumns(columns(in_key))

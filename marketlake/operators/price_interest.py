@@ -8,7 +8,7 @@ from marketlake.functions.keywords import KEYWORD_TYPES, mean_score
 from marketlake.functions.stats import is_positive
 from marketlake.functions.times import day_of, hour_number
 from marketlake.operators.joins import lookup
-from marketlake.operators.ordered import BLOCK, carry_forward, time_block
+from marketlake.operators.ordered import carry_forward, in_time_blocks
 from marketlake.operators.star import with_names
 from marketlake.schemas import MEASURES
 
@@ -88,11 +88,8 @@ def combined_facts(metrics: DataFrame, trends: DataFrame) -> DataFrame:
         latest[f"{kind}_at"] = F.when(mean_score(kind).isNotNull(), time)
         latest[f"{kind}_interest"] = mean_score(kind)
     readings = trends.groupBy("coin_id", time).agg(*[c.alias(name) for name, c in latest.items()])
-    events = (
-        metrics.withColumn("is_price", F.lit(True))
-        .unionByName(readings, allowMissingColumns=True)
-        .withColumn(BLOCK, time_block(metrics, trends))
-    )
+    prices = metrics.withColumn("is_price", F.lit(True))
+    events = in_time_blocks(prices.unionByName(readings, allowMissingColumns=True))
     readings_first = [time, F.asc_nulls_first("is_price")]
     carried = carry_forward(events, ["coin_id"], readings_first, list(latest))
     return carried.where("is_price").select(*schemas.COIN_METRICS.names, *latest)

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from marketlake.functions.stats import is_non_negative
 from marketlake.functions.times import day_of
 from marketlake.operators import hourly
-from marketlake.operators.ordered import BLOCK, accumulate, time_block
+from marketlake.operators.ordered import BLOCK, accumulate, in_time_blocks
 from marketlake.session import spread_by
 
 EMA_SPANS = {"ema_fast": 24, "ema_slow": 168}
 # Closes per stretch of the exponential average; their weights must stay well within a double.
 EMA_STRETCH = 512
-# A prime, so that blocks which lie whole hours apart still reach every salt.
-DRAWDOWN_SALTS = 1_021
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -127,21 +125,19 @@ def max_drawdown(metrics: DataFrame) -> DataFrame:
     """Each coin's worst fall from an earlier peak, over all its samples, and when it recovered.
 
     The times are the earliest that qualify, and null for a price that never fell. One pass finds
-    the deepest fall; a second, salted for crowded coins, finds when its peak was set and regained.
+    the deepest fall; a second, joined block by block, finds when its peak was set and regained.
     """
     time, price = F.col("recorded_at"), F.col("price")
-    samples = hourly.priced(metrics).withColumn(BLOCK, time_block(metrics))
+    samples = in_time_blocks(hourly.priced(metrics).select("coin_id", time, price))
     deepest = F.struct((price / F.col("peak") - 1).alias("fall"), time.alias("trough_at"), "peak")
-    last_salt = F.when(F.count(BLOCK) > 0, DRAWDOWN_SALTS - 1).otherwise(0)
     worst = (
         accumulate(samples, ["coin_id"], [time], F.max, peak=price)
         .groupBy("coin_id")
-        .agg(F.min(deepest).alias("worst"), F.sequence(F.lit(0), last_salt).alias("salts"))
-        .select("coin_id", "worst.*", F.explode("salts").alias("salt"))
+        .agg(F.min(deepest).alias("worst"), F.sequence(F.min(BLOCK), F.max(BLOCK)).alias("blocks"))
+        .select("coin_id", "worst.*", F.explode("blocks").alias(BLOCK))
     )
     episodes = (
-        samples.withColumn("salt", F.pmod(F.zeroifnull(BLOCK), DRAWDOWN_SALTS))
-        .join(worst, ["coin_id", "salt"])
+        samples.join(worst, ["coin_id", BLOCK])
         .where(price >= F.col("peak"))
         .groupBy("coin_id", "fall", "trough_at")
         .agg(

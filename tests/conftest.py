@@ -1,18 +1,18 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 
-from marketlake.operators import ordered
 from marketlake.session import build_session
 from marketlake.sources.files import Folder
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw_zone import RawZone
 from marketlake.sources.responses import ResponseZone
 from tests.awkward import awkward_tables
-from tests.support import write_snapshot
+from tests.support import watching_writes, write_snapshot
 
 # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -43,17 +43,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", autouse=True)
-def small_coins_count_as_crowded():
-    """Lets the test tables hold coins and hours above and below the size at which one is cut."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ordered, "CROWDED_ROWS", 30)
-        yield
+@pytest.fixture
+def stored_plans() -> Iterator[list[str]]:
+    """Collects the physical plan of every table that is written."""
+    plans = []
+    with watching_writes(plans.append):
+        yield plans
 
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: two sizes of sample data, one full of odd rows and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(samples / "sf0.001"),

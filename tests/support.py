@@ -1,5 +1,8 @@
 """Building small tables, and comparing results regardless of row order."""
 
+import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -8,7 +11,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketlake.session import small_frame
@@ -27,10 +31,58 @@ def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as sorted tuples, nulls first."""
-    rows = [tuple(row) for row in frame.select(*columns or frame.columns).collect()]
+    return in_order([tuple(row) for row in frame.select(*columns or frame.columns).collect()])
+
+
+def in_order(rows: list[tuple]) -> list[tuple]:
+    """The rows sorted, nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def roughly(rows: list[tuple]) -> list[tuple]:
+    """Expected rows in order, with floats that compare equal up to rounding."""
+
+    def loosened(value):
+        return pytest.approx(value, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
+
+    return [tuple(map(loosened, row)) for row in in_order(rows)]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_writes(watch: Callable[[str], None]) -> Iterator[None]:
+    """Show ``watch`` the plan of everything that is written to a file, before it runs."""
+
+    def watched(write: Callable) -> Callable:
+        def watch_then_write(writer, *arguments, **options):
+            watch(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return watch_then_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "json"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield
+
+
+def spoil(folder: str, pattern: str = "*") -> None:
+    """Fill matching data files with made-up garbage, so that a job fails if it opens one.
+
+    Their sizes and times stay as they were.
+    """
+    files = [path for path in Path(folder).rglob("part-*") if path.parent.match(pattern)]
+    assert files
+    for path in files:
+        status = path.stat()
+        path.write_bytes(b"?" * status.st_size)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def files_under(path: str) -> dict[str, int]:
     """Every data file below a folder, with the time at which it was written."""
     return {str(f.relative_to(path)): f.stat().st_mtime_ns for f in Path(path).rglob("part-*")}

@@ -13,7 +13,7 @@ from marketlake.operators import graph, ordered
 from marketlake.operators.ordered import BLOCK
 from marketlake.schemas import DOUBLE, INT, LONG
 from marketlake.session import small_frame
-from tests.support import at, rows_of, table
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -77,19 +77,12 @@ def test_range_blocks_split_a_hot_key_in_order(spark):
     assert all(before[2] + 1 == after[1] for before, after in itertools.pairwise(spans))
 
 
-def test_crowded_coins_are_cut_by_the_hour_and_their_bursts_by_the_minute(spark, monkeypatch):
-    times = {"hot": ["00:30", "01:10", "01:20", "02:01", "02:02", "02:03"], "cold": ["01:30"]}
-    samples = [(coin, at(f"1970-01-01 {time}")) for coin in times for time in times[coin]]
-    metrics = table(spark, "lake_metrics", [(*key, "usd", 1.0, 1.0, 1.0) for key in samples])
-
-    def blocks():
-        return rows_of(metrics.select("coin_id", ordered.time_block(metrics).alias(BLOCK)))
-
-    monkeypatch.setattr(ordered, "CROWDED_ROWS", 2)
-    hot = [("hot", minute) for minute in (0, 60, 60, 121, 122, 123)]
-    assert blocks() == [("cold", None), *hot]
-    monkeypatch.setattr(ordered, "MAX_LISTED_COINS", 0)
-    assert blocks() == [("cold", 60), *hot]
+@pytest.mark.parametrize("step", ["1 HOUR", "2 MILLISECONDS"], ids=["three years", "one minute"])
+def test_time_blocks_follow_the_rows_however_long_they_last(spark, step):
+    time = f"TIMESTAMP_NTZ '2019-01-01' + id * INTERVAL {step} AS recorded_at"
+    samples = spark.range(26_280).selectExpr("'a' AS coin_id", time)
+    blocks = ordered.in_time_blocks(samples).groupBy(BLOCK).count()
+    assert all(1_000 < size < 7_000 for _, size in rows_of(blocks))
 
 
 def test_exact_median_of_small_large_and_tied_groups(spark):

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from marketlake.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, watching_writes
 
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -16,20 +16,27 @@ def statement_of(name: str) -> str | None:
     return getattr(module, name.upper(), None)
 
 
+def assert_scalable(plan: str) -> None:
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
+
+
 def run_query(spark, name: str, data_dir: str):
-    """A query's rows and the physical plan that gave them."""
     result = QUERIES[name](spark, data_dir)
-    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+    assert_scalable(plan_of(result))
+    return result.toArrow()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def results(request, spark, data_dirs):
-    """A data folder and the selected queries' results on it, computed a few at a time."""
+    """A data folder and the selected queries' results on it, computed a few at a time.
+
+    A query fails if its result, or anything that it writes on the way, has an unscalable plan.
+    """
     data_dir = data_dirs[request.param]
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["results"] == request.param]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with watching_writes(assert_scalable), ThreadPoolExecutor(max_workers=4) as pool:
         yield data_dir, {name: pool.submit(run_query, spark, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 
@@ -37,6 +44,4 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_matches_its_statement(results, name):
     data_dir, pending = results
-    rows, plan = pending[name].result()
-    assert_same_rows(rows, run_sql(statement_of(name), data_dir))
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    assert_same_rows(pending[name].result(), run_sql(statement_of(name), data_dir))
