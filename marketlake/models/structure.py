@@ -1,10 +1,12 @@
 """The structure of the market: groups of similar coins, and the factors behind the leaders."""
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -12,13 +14,15 @@ from marketlake.functions.stats import is_positive, varies
 from marketlake.operators import hourly
 from marketlake.operators.watch_lists import of_top_coins
 from marketlake.schemas import DOUBLE, INT, LONG, STRING
-from marketlake.session import cached, small_frame
+from marketlake.session import small_frame
 from marketlake.sources.files import materialize
 
 MIN_HOURS = 24
 SEED = 7
-# The covariance matrix has a row and a column per top coin, and is decomposed in one process.
-MAX_FACTOR_COINS = 2_000
+# The factor search: directions tried per pass, how many it remembers, and when it has settled.
+DIRECTIONS_PER_PASS = 32
+MAX_DIRECTIONS = 256
+TOLERANCE = 1e-11
 
 _FACTORS = schemas.struct(
     component=INT, coin_id=STRING, loading=DOUBLE, variance_share=DOUBLE, hours=LONG
@@ -58,37 +62,68 @@ def market_factors(metrics: DataFrame, watch_lists: DataFrame, components: int =
 
     Only hours in which every top coin has a return count. Too few of them, or no movement at all,
     give no rows. Each component is signed so that its largest loading is positive.
+
+    The covariance matrix is never formed. Spark applies it to a few directions at a time straight
+    from the returns, so memory grows with the number of coins only as the result does.
     """
     spark = metrics.sparkSession
     returns = materialize(hourly.returns(of_top_coins(metrics, watch_lists)))
     coin_count = returns.select("coin_id").distinct().count()
     full_hours = returns.groupBy("hour").count().where(F.col("count") == coin_count)
-    hours = full_hours.count()
-    if hours < MIN_HOURS:
+    value, own = F.col("return_1h"), Window.partitionBy("coin_id")
+    moves = F.min(value).over(own) < F.max(value).over(own)
+    deviation = F.when(moves, value - F.avg(value).over(own)).otherwise(0.0).alias("deviation")
+    centred = materialize(returns.join(full_hours, "hour").select("coin_id", "hour", deviation))
+
+    squares = F.sum(F.col("deviation") ** 2).alias("squares")
+    coins = centred.groupBy("coin_id").agg(F.count("*").alias("hours"), squares).toArrow()
+    coins = coins.sort_by("coin_id")
+    hours, total = max(coins["hours"].to_pylist(), default=0), coins["squares"].to_numpy().sum()
+    if hours < MIN_HOURS or not total:
         return small_frame(spark, [], _FACTORS)
-    if coin_count > MAX_FACTOR_COINS:
-        raise ValueError(f"market factors take at most {MAX_FACTOR_COINS} top coins")
-
-    by_coin = F.sort_array(F.collect_list(F.struct("coin_id", "return_1h")))
-    vectors = (
-        returns.join(full_hours, "hour")
-        .groupBy("hour")
-        .agg(by_coin["coin_id"].alias("coins"), by_coin["return_1h"].alias("returns"))
-    )
-    with cached(vectors):
-        coins, moves = vectors.agg(F.first("coins"), varies(F.col("returns"))).first()
-        found = _principal_components(vectors, min(components, coin_count)) if moves else []
+
+    def scatter(directions: np.ndarray) -> np.ndarray:
+        return _apply_scatter(centred, coins["coin_id"], directions) / total
+
+    shares, axes = _leading_eigenpairs(scatter, coin_count, min(components, coin_count))
     rows = [
-        (number, coin, loading, share, hours)
-        for number, (loadings, share) in enumerate(found, start=1)
-        for coin, loading in zip(coins, loadings)
+        (number, coin, float(loading), float(share), hours)
+        for number, (share, axis) in enumerate(zip(shares.clip(0, 1), axes.T), start=1)
+        for coin, loading in zip(coins["coin_id"].to_pylist(), axis * np.sign(max(axis, key=abs)))
     ]
     return small_frame(spark, rows, _FACTORS)
 
 
-def _principal_components(vectors: DataFrame, count: int) -> list[tuple[list[float], float]]:
-    """The signed loadings and share of the variance of each leading component of ``returns``."""
-    features = vectors.select(array_to_vector("returns").alias("features"))
-    model = PCA(k=count, inputCol="features").fit(features)
-    signed = [axis * np.sign(max(axis, key=abs)) for axis in model.pc.toArray().T]
-    return [(axis.tolist(), float(share)) for axis, share in zip(signed, model.explainedVariance)]
+def _apply_scatter(
+    centred: DataFrame, coins: pa.ChunkedArray, directions: np.ndarray
+) -> np.ndarray:
+    """``X'X`` times the directions, as two grouped sums: over each hour, then over each coin."""
+    names = [f"direction_{number}" for number in range(directions.shape[1])]
+    weights = pa.table([coins, *np.ascontiguousarray(directions.T)], ["coin_id", *names])
+    products = [F.sum(F.col("deviation") * F.col(name)).alias(name) for name in names]
+    weighted = centred.join(centred.sparkSession.createDataFrame(weights), "coin_id")
+    scores = weighted.groupBy("hour").agg(*products)
+    result = centred.join(scores, "hour").groupBy("coin_id").agg(*products).toArrow()
+    return np.column_stack(result.sort_by("coin_id").select(names).columns)
+
+
+def _leading_eigenpairs(
+    apply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues and their vectors, of a symmetric matrix that can only be applied.
+
+    A restarted block Krylov method: take the best vectors within the directions tried so far, and
+    try next the directions in which those still miss.
+    """
+    width = max(DIRECTIONS_PER_PASS, count)
+    basis, images = np.empty((2, size, 0))
+    misses = np.random.default_rng(SEED).standard_normal((size, width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, misses])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, apply(fresh)])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-values)[: max(MAX_DIRECTIONS, width)]
+        values, basis, images = values[best], basis @ rotation[:, best], images @ rotation[:, best]
+        misses = (images - basis * values)[:, :width]
+        if len(rotation) == size or np.linalg.norm(misses[:, :count]) <= TOLERANCE * values[0]:
+            return values[:count], basis[:, :count]

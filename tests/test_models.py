@@ -180,6 +180,24 @@ def test_market_factors_are_the_covariance_eigenvectors(spark, data_dir):
     assert_close(rows_of(modelling.market_factors(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize("coins, hours", [(2_001, 30), (70, 90)])
+def test_market_factors_of_a_long_list_match_a_singular_value_decomposition(spark, coins, hours):
+    returns = np.random.default_rng(3).normal(0, 0.01, (coins, hours))
+    prices = np.exp(np.cumsum(np.hstack([np.zeros((coins, 1)), returns]), axis=1))
+    rows = [
+        (f"{coin:04}", at("2022-01-01") + hour * HOUR, "usd", price, 1.0, 1.0)
+        for (coin, hour), price in np.ndenumerate(prices)
+    ]
+    lists = table(spark, "watch_lists", [(f"{coin:04}", "top") for coin in range(coins)])
+    found = rows_of(structure.market_factors(table(spark, "lake_metrics", rows), lists))
+
+    axes, spreads, _ = np.linalg.svd(returns - returns.mean(axis=1, keepdims=True), False)
+    signed = [axis * np.sign(max(axis, key=abs)) for axis in axes.T[:3]]
+    np.testing.assert_allclose([row[2] for row in found], np.concatenate(signed), atol=1e-9)
+    shares = spreads**2 / sum(spreads**2)
+    np.testing.assert_allclose([row[3] for row in found[::coins]], shares[:3])
+
+
 def test_a_single_coin_is_one_cluster_and_one_factor_unless_it_never_moves(spark):
     def history(prices):
         start = at("2022-01-01")
