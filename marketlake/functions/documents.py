@@ -1,18 +1,16 @@
 """Decoding the JSON bodies of API responses."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, MapType, StructType
 
 from marketlake import schemas
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NOTING_MISFITS = _STRICT_JSON | {"columnNameOfCorruptRecord": "unread"}
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,20 +28,58 @@ def with_evaluated(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def decode_json(body: Column, schema: DataType) -> Column:
-    """A struct of the body's ``document`` and ``is_json``; both are null for invalid JSON.
+    """A struct of the body's ``document`` and ``is_json``, or null for invalid JSON.
 
-    The body is parsed inside an outer object whose last field is reached only if the body is one
-    whole value, which catches trailing text. Bodies that don't fit the schema are parsed again as
-    variants, a slower way that loses only the misfit values and keeps the rest of the document.
+    Spark's parsers stop at the end of the first value, so the body is read inside an outer object
+    and inside an outer list. Only one whole value can be a member of both. A valid body that
+    doesn't fit the schema is parsed again in a slower way, which loses only the misfit values.
     """
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"is_json":true}'))
-    fields = {"document": schema, "is_json": BooleanType()}
-    typed = F.from_json(wrapped, schemas.struct(**fields, unread=schemas.STRING), _STRICT_JSON)
-    lenient = F.try_parse_json(wrapped).try_cast(schemas.struct(**fields))
-    parsed = let(
-        typed, lambda t: F.when(t["unread"].isNull(), t.dropFields("unread")).otherwise(lenient)
-    )
-    return let(parsed, lambda p: F.when(p["is_json"], p))
+    in_object = F.concat(F.lit('{"document":'), body, F.lit(',"is_json":true}'))
+    is_single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    fields = schemas.struct(document=schema, is_json=BooleanType(), unread=schemas.STRING)
+    is_json = F.from_json(in_object, schemas.struct(is_json=BooleanType()), _STRICT_JSON)["is_json"]
+    salvaged = F.struct(_salvage(body, schema).alias("document"), F.lit(True).alias("is_json"))
+
+    def settle(typed: Column) -> Column:
+        fits = typed["unread"].isNull() & typed["is_json"]
+        return F.when(fits, typed.dropFields("unread")).when(is_json, salvaged)
+
+    return F.when(is_single, let(F.from_json(in_object, fields, _NOTING_MISFITS), settle))
+
+
+def _salvage(body: Column, schema: DataType) -> Column:
+    """What fits the schema of a valid body. Numbers go through text, or ``true`` would give 1."""
+
+    def convert(variant: Column) -> Column:
+        as_text = F.when(variant.isNotNull(), variant.try_cast(_numbers_as_text(schema)))
+        return as_text.otherwise(_peel(body, _numbers_as_text(schema))).try_cast(schema)
+
+    return let(F.try_parse_json(body), convert)
+
+
+def _numbers_as_text(schema: DataType) -> DataType:
+    if isinstance(schema, StructType):
+        return schemas.struct(**{field.name: _numbers_as_text(field.dataType) for field in schema})
+    if isinstance(schema, ArrayType):
+        return ArrayType(_numbers_as_text(schema.elementType))
+    return schemas.STRING if isinstance(schema, DoubleType) else schema
+
+
+def _peel(text: Column, schema: DataType) -> Column:
+    """Parse one level at a time, for the bodies that variants refuse: those with a repeated key."""
+
+    def fields(members: Column) -> Column:
+        return F.struct(*[_peel(members[f.name], f.dataType).alias(f.name) for f in schema])
+
+    if isinstance(schema, ArrayType):
+        elements = F.when(text.rlike(r"^\s*\["), F.from_json(text, ArrayType(schemas.STRING)))
+        return F.transform(elements, lambda element: _peel(element, schema.elementType))
+    if isinstance(schema, StructType):
+        members = F.from_json(text, schemas.strings(*schema.names))
+        return F.when(text.rlike(r"^\s*\{"), let(members, fields))
+    if isinstance(schema, MapType):
+        return F.when(text.rlike(r"^\s*\{"), F.from_json(text, schema))
+    return text
 
 
 def with_document(
@@ -60,10 +96,16 @@ def with_document(
         .when(F.col("body").rlike(r"(?U)\S"), "not_json")
         .otherwise("no_body")
     )
-    parsed = with_evaluated(responses, decode_json(F.col("body"), schema))
+    parsed = with_evaluated(responses, _decoded_body(schema))
     return parsed.withColumn("reason", reason).drop("is_json")
 
 
+@cache
+def _decoded_body(schema: DataType) -> Column:
+    """Built once per schema, because assembling it takes many calls into the JVM."""
+    return decode_json(F.col("body"), schema)
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed responses that have a ``reason``, with all that is needed to ask again."""
     return parsed.where(F.col("reason").isNotNull()).drop("document")

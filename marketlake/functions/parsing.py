@@ -46,13 +46,16 @@ def parse_timestamp(text: Column) -> Column:
     """An ISO-style date with an optional time of day, in UTC unless it names an offset.
 
     Spark's cast alone would read ``1500`` as a year and ignore an offset. The two guards avoid
-    regular expressions, which cost several times as much as the cast.
+    regular expressions, which cost several times as much as the cast. A year outside 0 to 9999
+    must carry a sign, as Spark writes it.
     """
     text = F.trim(text)
     has_date = (F.instr(text, "-") == len("2022-")) & (F.octet_length(text) >= len("2022-1-1"))
+    is_remote = text.rlike(r"^[+-]\d{4,6}-\d\d-\d\d([ T][\d:.]+)?$")
     has_offset = text.contains("+") | text.substr(len("2022-01-01 "), 99).contains("-")
     zoned = from_instant(text.try_cast("timestamp_ltz"))
-    return F.when(has_date, F.when(has_offset, zoned).otherwise(text.try_cast("timestamp_ntz")))
+    plain = text.try_cast("timestamp_ntz")
+    return F.when(has_date, F.when(has_offset, zoned).otherwise(plain)).when(is_remote, plain)
 
 
 def parse_double(text: Column) -> Column:

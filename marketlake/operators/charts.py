@@ -3,7 +3,7 @@
 A chunk is decoded and aligned inside its own row, so going from bodies to samples takes no shuffle.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.documents import let, with_document, with_evaluated
-from marketlake.functions.times import EPOCH, from_epoch_millis
+from marketlake.functions.parsing import any_null
+from marketlake.functions.stats import varies
+from marketlake.functions.times import from_epoch_millis
+from marketlake.operators.joins import lookup
 from marketlake.schemas import MEASURES, METRIC_KEY
 
 SERIES = ["coin_id", "currency"]
+TIME_OUT_OF_RANGE = "time_out_of_range"
 
-_MILLISECOND = timedelta(milliseconds=1)
-_DAY_MILLIS = timedelta(days=1) // _MILLISECOND
-_CALENDAR_MILLIS = [(moment - EPOCH) // _MILLISECOND for moment in (datetime.min, datetime.max)]
+_DAY_MILLIS = timedelta(days=1) // timedelta(milliseconds=1)
+# What a timestamp can hold on either side of 1970, less a year for planning the next request.
+_MAX_MILLIS = 2**63 // 1000 - 366 * _DAY_MILLIS
 _SAMPLES = "array<struct<millis: bigint, price: double, market_cap: double, volume: double>>"
 
 
@@ -42,7 +46,11 @@ def _points(name: str) -> Column:
         return F.struct(millis.alias("millis"), F.get(pair, 1).alias("value"))
 
     pairs = F.coalesce(F.col("document")[name], F.array())
-    return F.filter(F.transform(pairs, point), lambda p: p["millis"].between(*_CALENDAR_MILLIS))
+    return F.filter(F.transform(pairs, point), lambda p: _is_storable(p["millis"]))
+
+
+def _is_storable(millis: Column) -> Column:
+    return millis.between(-_MAX_MILLIS, _MAX_MILLIS)
 
 
 def chart_points(parsed: DataFrame) -> DataFrame:
@@ -68,8 +76,19 @@ def align_charts(parsed: DataFrame) -> DataFrame:
     The provider thins long ranges to a sample a day without saying so. The gap between the two
     earliest samples tells: ``hourly`` under 24 hours, else ``daily``, and ``single`` if there is
     only one. Chunks that aren't ``ok`` have no samples. The currency is lower-cased.
+
+    A time that no timestamp can hold, some 292,000 years from 1970, gives no sample. Its chunk
+    keeps the others and gets :data:`TIME_OUT_OF_RANGE` as ``reason``, so that ingests report it.
     """
-    chunks = parsed.withColumns({"currency": F.lower("currency"), "status": chart_status()})
+    lists = F.array(*[F.col("document")[name] for name in schemas.CHART_BODY.names])
+    overflows = F.exists(lists, lambda pairs: F.exists(pairs, lambda p: ~_is_storable(F.get(p, 0))))
+    chunks = parsed.withColumns(
+        {
+            "currency": F.lower("currency"),
+            "status": chart_status(),
+            "reason": F.coalesce("reason", F.when(overflows, TIME_OUT_OF_RANGE)),
+        }
+    )
     return with_evaluated(chunks, _chunk_fields()).drop("document")
 
 
@@ -160,6 +179,26 @@ def hourly_history(chunks: DataFrame) -> DataFrame:
     return chunk_samples(chunks.where(is_kept())).drop("request_id")
 
 
+def revised_history(chunks: DataFrame) -> DataFrame:
+    """:func:`hourly_history` with ``is_superseded``: whether a later call gave other values.
+
+    Only complete samples revise or are revised. The chunks are read twice and should be cached.
+    """
+    samples, key = chunk_samples(chunks.where(is_kept())), [*SERIES, "date"]
+    values, is_complete = F.struct(*MEASURES), ~any_null(MEASURES)
+    latest = F.max(F.struct("request_id", values.alias("values")))
+    revised = (
+        samples.where(is_complete)
+        .groupBy(key)
+        .agg(F.when(varies(values), latest).alias("latest"))
+        .where("latest IS NOT NULL")
+    )
+    is_older = F.col("request_id") < F.col("latest.request_id")
+    is_superseded = (is_complete & is_older & (values != F.col("latest.values"))).eqNullSafe(True)
+    flagged = lookup(samples, revised, key, "left")
+    return flagged.select(*key, *MEASURES, is_superseded.alias("is_superseded"))
+
+
 def chunk_summary(chunks: DataFrame) -> DataFrame:
     """Each chunk's status, span and cadence, and how many of its samples lack a value."""
     incomplete = F.filter(
@@ -174,7 +213,7 @@ def chunk_summary(chunks: DataFrame) -> DataFrame:
         F.array_size(incomplete).cast("long").alias("incomplete_samples"),
         "first_at",
         "last_at",
-        "cadence",
+        F.coalesce("cadence", F.when(F.col("status") == "ok", "daily")).alias("cadence"),
     )
 
 

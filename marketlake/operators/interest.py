@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions.documents import with_document, with_evaluated
+from marketlake.functions.documents import decode_json, with_document, with_evaluated
 from marketlake.functions.keywords import file_key
-from marketlake.functions.parsing import parse_double, parse_timestamp
+from marketlake.functions.parsing import parse_double, parse_int, parse_timestamp
 from marketlake.functions.stats import is_finite
 from marketlake.operators.ordered import BLOCK, accumulate, in_range_blocks, with_neighbours
 from marketlake.sources.files import materialize
@@ -53,6 +53,12 @@ def to_long(searches: DataFrame, key: str) -> DataFrame:
     )
 
 
+def typed_records(files: DataFrame) -> DataFrame:
+    """Rows of trend files as :func:`to_long` gave them. CSV reads an empty id as null."""
+    typed = {"row_index": parse_int(F.col("row_index")), "date": parse_timestamp(F.col("date"))}
+    return files.withColumns(typed).fillna("", SERIES)
+
+
 def trend_files(parsed: DataFrame) -> DataFrame:
     """The rows of each ``file_key``. A search that was repeated overwrites its earlier file."""
     latest = F.max_by(F.struct(*SERIES, "records"), "request_id").alias("latest")
@@ -69,19 +75,19 @@ def running_total(parsed: DataFrame) -> DataFrame:
     return totals.drop(BLOCK)
 
 
-def stitch_windows(parsed: DataFrame) -> DataFrame:
+def stitch_windows(responses: DataFrame) -> DataFrame:
     """Chain each keyword's separately scaled responses into one comparable series.
 
     Every response is scaled to its own peak of 100. Where it overlaps the one before, the ratio of
     their score sums converts it to that one's scale. Where it doesn't, or a sum isn't positive, a
     new ``segment`` begins; values compare only within a segment. An hour that several responses
-    hold is taken from the earliest.
+    hold is taken from the earliest. Only JSON numbers are scores; a quoted one is text.
     """
     holders = Window.partitionBy(*SERIES, "recorded_at").orderBy("range_from")
     previous_holder = F.lag("range_from").over(holders)
     follows = previous_holder == F.col("previous_from")
     readings = (
-        _windows(parsed)
+        _windows(responses)
         .select(*_WINDOW, BLOCK, "previous_from", F.inline("readings"))
         .repartition(*SERIES, "recorded_at")
         .groupBy(*_WINDOW, BLOCK, "previous_from", "recorded_at")
@@ -95,19 +101,21 @@ def stitch_windows(parsed: DataFrame) -> DataFrame:
     return scaled.select(*SERIES, "recorded_at", "segment", interest)
 
 
-def _windows(parsed: DataFrame) -> DataFrame:
+def _windows(responses: DataFrame) -> DataFrame:
     """The latest response with numeric ``readings`` per series and start, and the start before."""
 
     def reading(record: Column) -> Column:
-        time, score = parse_timestamp(record["date"]), parse_double(record["score"])
+        time = parse_timestamp(record["date"].try_cast("string"))
+        score = parse_double(F.to_json(F.try_element_at(record, F.col("keyword"))))
         return F.struct(time.alias("recorded_at"), score.alias("score"))
 
+    records = decode_json(F.col("body"), schemas.TYPED_INTEREST_BODY)["document"]
     readings = F.filter(
-        F.transform("records", reading),
+        F.transform(records, reading),
         lambda r: r["recorded_at"].isNotNull() & is_finite(r["score"]),
     )
     windows = (
-        with_evaluated(successful_searches(parsed), F.struct(readings.alias("readings")))
+        with_evaluated(responses, F.struct(readings.alias("readings")))
         .where(F.array_size("readings") > 0)
         .groupBy(_WINDOW)
         .agg(F.max_by("readings", "request_id").alias("readings"))

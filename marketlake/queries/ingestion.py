@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions.parsing import parse_double, parse_int, parse_timestamp
+from marketlake.functions.parsing import parse_double, parse_timestamp
 from marketlake.operators import charts, failures, interest, metadata, profiling
 from marketlake.plans import ingest
 from marketlake.queries.trial import Trial
@@ -36,8 +36,7 @@ def ingest_search_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the searches into a CSV per coin, keyword and start date, and read them back."""
     trial = Trial(spark, data_dir).land("interest_responses")
     ingest.ingest_interest(trial.responses, trial.raw, trial.lake.quarantine)
-    typed = {"row_index": parse_int(F.col("row_index")), "date": parse_timestamp(F.col("date"))}
-    rows = trial.raw.read_trends_by_file().withColumns(typed).fillna("", interest.SERIES)
+    rows = interest.typed_records(trial.raw.read_trends_by_file())
     return rows.select("file_key", *schemas.TREND_FILE.names)
 
 
@@ -49,9 +48,8 @@ def chunk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the calls that gave nothing usable, and list them with their reason."""
-    quarantine = Trial(spark, data_dir).lake.quarantine
-    quarantine.replace("responses", failures.failed_calls(_responses(spark, data_dir)))
-    rejects = quarantine.read("responses")
+    failed = failures.failed_calls(_responses(spark, data_dir))
+    rejects = Trial(spark, data_dir).saved("quarantine/responses", failed)
     return rejects.select("source", "request_id", "coin_id", "fetched_at", "http_status", "reason")
 
 
@@ -89,5 +87,4 @@ def coin_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitch_interest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's separately scaled weeks, brought to one scale through their overlaps."""
-    responses = read_table(spark, data_dir, "interest_responses")
-    return interest.stitch_windows(interest.parse_interest(responses))
+    return interest.stitch_windows(read_table(spark, data_dir, "interest_responses"))

@@ -19,7 +19,8 @@ SELECT file_key, row_index, date, keyword_interest, keyword, coin_id FROM search
 CHUNK_SUMMARY = f"""
 WITH {CHUNKS}
 SELECT request_id, coin_id, currency, status, coalesce(samples, 0) AS samples,
-       coalesce(lacking, 0) AS incomplete_samples, first_at, last_at, cadence
+       coalesce(lacking, 0) AS incomplete_samples, first_at, last_at,
+       coalesce(cadence, if(status = 'ok', 'daily', NULL)) AS cadence
 FROM chunks
 """
 
@@ -103,7 +104,7 @@ scores AS (
     SELECT coin_id, keyword, range_from, request_id, date,
            avg(try_cast(keyword_interest AS DOUBLE)) AS score
     FROM searched
-    WHERE date IS NOT NULL AND isfinite(try_cast(keyword_interest AS DOUBLE))
+    WHERE date IS NOT NULL AND NOT is_quoted AND isfinite(try_cast(keyword_interest AS DOUBLE))
     GROUP BY coin_id, keyword, range_from, request_id, date
     QUALIFY request_id = max(request_id) OVER (PARTITION BY coin_id, keyword, range_from)
 ),

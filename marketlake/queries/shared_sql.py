@@ -127,7 +127,9 @@ search_calls AS (SELECT *, if(json_valid(body), body, NULL) AS doc FROM interest
 search_records AS (
     SELECT request_id, coin_id, keyword, range_from, (place - 1)::INTEGER AS row_index,
            try_cast(record ->> '$.date' AS TIMESTAMP) AS date,
-           record ->> ('/' || replace(replace(keyword, '~', '~0'), '/', '~1')) AS keyword_interest,
+           '/' || replace(replace(keyword, '~', '~0'), '/', '~1') AS pointer,
+           record ->> pointer AS keyword_interest,
+           json_type(record, pointer) = 'VARCHAR' AS is_quoted,
            list_has_all(json_keys(record), ['date', keyword]) AS is_reading
     FROM (SELECT * EXCLUDE (records), unnest(records) AS record,
                  generate_subscripts(records, 1) AS place

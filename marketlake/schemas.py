@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 STRING = StringType()
@@ -28,6 +29,11 @@ def struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def extended(schema: StructType, **fields: DataType) -> StructType:
+    """A schema followed by more fields."""
+    return StructType([*schema, *struct(**fields)])
+
+
 def strings(*names: str) -> StructType:
     """A schema in which every field is text."""
     return struct(**dict.fromkeys(names, STRING))
@@ -70,6 +76,7 @@ META_BODY = struct(
 _PAIRS = ArrayType(ArrayType(DOUBLE))
 CHART_BODY = struct(prices=_PAIRS, market_caps=_PAIRS, total_volumes=_PAIRS)
 INTEREST_BODY = ArrayType(MapType(STRING, STRING))
+TYPED_INTEREST_BODY = ArrayType(MapType(STRING, VariantType()))
 
 # The headers of the raw CSV files, in file order.
 DEFAULT_CURRENCY = "usd"
@@ -109,7 +116,7 @@ def currency_of(header: list[str]) -> str:
 
 def landed(schema: StructType) -> StructType:
     """A file's columns followed by the time of the delivery that brought the row."""
-    return StructType([*schema.fields, StructField("landed_at", TIMESTAMP)])
+    return extended(schema, landed_at=TIMESTAMP)
 
 
 # The star schema.
@@ -126,7 +133,10 @@ COIN_METRICS = struct(
 )
 TRENDS = struct(coin_id=STRING, recorded_at=TIMESTAMP, keyword=STRING, trend_value=INT)
 TIME = struct(recorded_at=TIMESTAMP, hour=INT, day=INT, week=INT, month=INT, year=INT, weekday=INT)
+REVISIONS = struct(coin_id=STRING, recorded_at=TIMESTAMP, request_id=LONG)
 
 METRIC_KEY = ["coin_id", "recorded_at"]
+# The key of a price table that holds several currencies.
+QUOTE_KEY = [*METRIC_KEY, "currency"]
 MEASURES = ["price", "market_cap", "volume"]
 TREND_KEY = ["coin_id", "recorded_at", "keyword"]

@@ -87,11 +87,27 @@ def test_a_body_is_json_only_if_it_is_one_whole_value(spark):
     # The broken bodies are made up.
     broken = ['{"id": "a"', '{"id": "a"} x', '{"id": "a"}}', '{"id": "a"}{"id": "b"}', "{'id': 1}"]
     cases = {'{"id": "a"}': (("a",), True), "[1]": (None, True), " null ": (None, True)}
+    broken += ['{"id":"a"},"x":1', '{"id":"a"},"is_json":true} <html>', '{"id":"a"}] x', "1,2"]
     cases |= dict.fromkeys([*broken, "", None])
     schema = schemas.strings("id")
     assert evaluate(spark, lambda body: documents.decode_json(body, schema), cases) == cases
 
 
+def test_misfit_values_are_null_and_a_repeated_key_is_valid(spark):
+    cases = {
+        '{"prices":[[1000,"x"],[2000,3]],"a":1,"a":2}': [[1000, None], [2000, 3]],
+        '{"prices":[[1000,2],7,[2000,true]],"a":1,"a":2}': [[1000, 2], None, [2000, None]],
+        '{"prices":[[1000,0.1],[2000,true]]}': [[1000, 0.1], [2000, None]],
+        '{"prices":[[1000,2]],"is_json":true} <html>': None,
+        '{"prices":"[[1000,2]]"}': None,
+    }
+
+    def prices(body):
+        return documents.decode_json(body, schemas.CHART_BODY)["document"]["prices"]
+
+    assert evaluate(spark, prices, cases) == cases
+
+
 def test_a_constant_has_no_correlation_even_across_partitions(spark):
     rows = spark.range(0, 999, numPartitions=7).withColumn("flat", F.lit(0.1))
     x = F.col("id").cast("double")

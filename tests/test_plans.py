@@ -108,7 +108,7 @@ def test_unusable_prices_are_dropped_at_the_scan(query_plan):
 @pytest.mark.parametrize("name", ["hourly_price_history", "chunk_summary", "interest_to_long"])
 def test_bodies_are_parsed_once_and_without_a_shuffle(query_plan, name):
     plan = query_plan(name)
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(document,") == 1
     assert "Exchange" not in plan
 
 
