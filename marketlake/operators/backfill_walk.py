@@ -44,10 +44,12 @@ def followup_ranges(
     responses: DataFrame,
     run_time: datetime,
     start: datetime = PRICE_HISTORY_START,
+    currency: str = DEFAULT_CURRENCY,
 ) -> DataFrame:
     """The next call of every unfinished series, so that a stopped backfill can resume.
 
-    Only each series' latest body is decoded. Watched coins without a response begin at ``start``.
+    Only each series' latest body is decoded. Watched coins without a response in ``currency``
+    begin at ``start``.
     """
     asked = responses.withColumn("currency", F.lower("currency"))
     latest = F.max_by(F.struct("stage", "range_from", "range_to", "body"), "request_id")
@@ -65,7 +67,7 @@ def followup_ranges(
         .select(*SERIES, stage, range_from, range_to.alias("range_to"))
         .where(F.col("range_to").isNotNull())
     )
-    watched = watch_lists.select("coin_id", F.lit(DEFAULT_CURRENCY).alias("currency")).distinct()
+    watched = watch_lists.select("coin_id", F.lit(currency.lower()).alias("currency")).distinct()
     begun = watched.join(asked.select(SERIES).distinct(), SERIES, "left_anti").withColumns(
         {"stage": F.lit("window"), "range_from": utc(start), "range_to": utc(start + WINDOW_LENGTH)}
     )

@@ -1,6 +1,7 @@
 """What the collectors should ask for next. Each row of a plan is one independent API call."""
 
 import math
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,10 @@ def search_requests(
 
 
 def backfill_ranges(
-    watch_lists: DataFrame, run_time: datetime, start: datetime = PRICE_HISTORY_START
+    watch_lists: DataFrame,
+    run_time: datetime,
+    start: datetime = PRICE_HISTORY_START,
+    currency: str = DEFAULT_CURRENCY,
 ) -> DataFrame:
     """Half-open ranges that tile each watched coin's history from ``start`` to ``run_time``."""
     count = math.ceil((naive_utc(run_time) - naive_utc(start)) / WINDOW_LENGTH)
@@ -49,7 +53,7 @@ def backfill_ranges(
     coins = watch_lists.select("coin_id").distinct()
     return coins.select("coin_id", F.explode(numbers).alias("range_no")).select(
         "coin_id",
-        F.lit(DEFAULT_CURRENCY).alias("currency"),
+        F.lit(currency.lower()).alias("currency"),
         "range_no",
         range_from.alias("range_from"),
         range_to.alias("range_to"),
@@ -83,11 +87,16 @@ def refill_ranges(gaps: DataFrame) -> DataFrame:
 
 
 def incremental_ranges(
-    meta: DataFrame, metrics: DataFrame, trends: DataFrame, run_time: datetime
+    meta: DataFrame,
+    metrics: DataFrame,
+    trends: DataFrame,
+    run_time: datetime,
+    currency: str = DEFAULT_CURRENCY,
 ) -> DataFrame:
     """For each series that the metadata implies, the range from its last stored record to now.
 
-    A series with nothing stored starts at the beginning of its history.
+    A series with nothing stored starts at the beginning of its history. Prices are planned in
+    ``currency``, which should be the lake's.
     """
 
     def ranges(source: str, wanted: DataFrame, fact: DataFrame, start: datetime) -> DataFrame:
@@ -102,7 +111,36 @@ def incremental_ranges(
             utc(run_time).alias("range_to"),
         )
 
-    quotes = clean_coins(meta).select("coin_id", F.lit(DEFAULT_CURRENCY).alias("currency"))
+    quotes = clean_coins(meta).select("coin_id", F.lit(currency.lower()).alias("currency"))
     prices = ranges("prices", quotes.distinct(), metrics, PRICE_HISTORY_START)
     searches = ranges("trends", search_keywords(meta), trends, SEARCH_HISTORY_START)
     return prices.unionByName(searches).where(F.col("range_from") < F.col("range_to"))
+
+
+def quoted_series(
+    watch_lists: DataFrame, responses: DataFrame, currencies: Sequence[str]
+) -> DataFrame:
+    """Every watched coin in each of the currencies, and every other series ever asked for."""
+    wanted = F.explode(F.lit(list(currencies)).cast("array<string>")).alias("currency")
+    series = watch_lists.select("coin_id", wanted).union(responses.select("coin_id", "currency"))
+    return series.withColumn("currency", F.lower("currency")).distinct()
+
+
+def series_ranges(
+    series: DataFrame, metrics: DataFrame, run_time: datetime, start: datetime = PRICE_HISTORY_START
+) -> DataFrame:
+    """What is stored of each coin and currency, and the range it lacks; null if it is current."""
+    stored = metrics.groupBy(series.columns).agg(
+        F.count("*").alias("rows_stored"),
+        F.max("recorded_at").alias("last_recorded_at"),
+        F.max_by("price", "recorded_at").alias("last_price"),
+    )
+    range_from = F.coalesce("last_recorded_at", utc(start))
+    is_due = range_from < utc(run_time)
+    return series.join(stored, series.columns, "left").withColumns(
+        {
+            "rows_stored": F.zeroifnull("rows_stored"),
+            "range_from": F.when(is_due, range_from),
+            "range_to": F.when(is_due, utc(run_time)),
+        }
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import anomalies, backfill_walk, request_plans, watch_lists
 from marketlake.operators.request_plans import PRICE_HISTORY_START, SEARCH_HISTORY_START
+from marketlake.schemas import DEFAULT_CURRENCY
 from marketlake.sources.snapshot import read_table, read_tables
 
 # Plans are repeatable unless the caller passes a ``run_time``, as the command line does.
@@ -33,26 +34,33 @@ def backfill_ranges(
     data_dir: str,
     run_time: datetime = DEFAULT_RUN_TIME,
     start: datetime = PRICE_HISTORY_START,
+    currency: str = DEFAULT_CURRENCY,
 ) -> DataFrame:
     """Each watched coin's price history as 80-day requests that can be made in parallel."""
     lists = read_table(spark, data_dir, "watch_lists")
-    return request_plans.backfill_ranges(lists, run_time, start)
+    return request_plans.backfill_ranges(lists, run_time, start, currency)
 
 
 def followup_ranges(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    currency: str = DEFAULT_CURRENCY,
 ) -> DataFrame:
     """The next call of each unfinished price backfill, judged from its latest response."""
     lists, responses = read_tables(spark, data_dir, "watch_lists", "chart_responses")
-    return backfill_walk.followup_ranges(lists, responses, run_time)
+    return backfill_walk.followup_ranges(lists, responses, run_time, currency=currency)
 
 
 def incremental_ranges(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    currency: str = DEFAULT_CURRENCY,
 ) -> DataFrame:
     """What the daily run must fetch: each series from its last stored record to the run time."""
     tables = read_tables(spark, data_dir, "raw_coin_meta", "lake_metrics", "lake_trends")
-    return request_plans.incremental_ranges(*tables, run_time)
+    return request_plans.incremental_ranges(*tables, run_time, currency)
 
 
 def gap_refill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

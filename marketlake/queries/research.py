@@ -14,19 +14,22 @@ def _facts_and_names(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [metrics, trends, star.coin_names(meta)]
 
 
-def price_interest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_interest_daily(spark: SparkSession, data_dir: str, keyword: str = "token") -> DataFrame:
     """Every price sample beside every 'token' search reading of the same coin and day."""
-    return price_interest.price_interest(*_facts_and_names(spark, data_dir), grain="day")
+    return price_interest.price_interest(*_facts_and_names(spark, data_dir), "day", keyword)
 
 
-def price_interest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_interest_hourly(spark: SparkSession, data_dir: str, keyword: str = "token") -> DataFrame:
     """Every price sample beside every 'token' search reading of the same coin and hour."""
-    return price_interest.price_interest(*_facts_and_names(spark, data_dir), grain="hour")
+    return price_interest.price_interest(*_facts_and_names(spark, data_dir), "hour", keyword)
 
 
-def earliest_price_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_price_interest(
+    spark: SparkSession, data_dir: str, keyword: str = "token"
+) -> DataFrame:
     """The first 100 rows of the daily join of prices and 'token' interest, in time order."""
-    return price_interest.earliest_price_interest(*_facts_and_names(spark, data_dir))
+    tables = _facts_and_names(spark, data_dir)
+    return price_interest.earliest_price_interest(*tables, keyword=keyword)
 
 
 def combined_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ def test_only_the_gap_between_the_two_earliest_samples_decides_the_cadence(spark
         "out of order": (chart(T + 5 * DAY, T, T + HOUR), ("ok", 3, "hourly")),
         "repeated": (chart(T, T, T + 5 * DAY), ("ok", 3, "hourly")),
         "one": (chart(T), ("ok", 1, "single")),
+        "untimed": ('{"prices": [[null, 1]]}', ("ok", 0, "daily")),
         "empty": (chart(), ("empty", 0, None)),
         "failed": (ERROR, ("error", 0, None)),
     }
@@ -124,12 +125,26 @@ def test_searches_are_planned_in_whole_hours(spark):
 
 
 def test_overlapping_searches_are_rescaled_until_the_overlap_is_zero(spark):
-    def search(first_hour: int, scores: list[int]) -> tuple:
+    def search(first_hour: int, scores: list) -> tuple:
         start = T + first_hour * HOUR
         records = [{"date": str(start + n * HOUR), "k": score} for n, score in enumerate(scores)]
         return (first_hour, "a", "k", start, start, T, 200, json.dumps(records))
 
     searches = [search(0, [50, 100]), search(1, [25, 100, 0]), search(3, [0, 100])]
-    parsed = interest.parse_interest(table(spark, "interest_responses", searches))
-    stitched = rows_of(interest.stitch_windows(parsed), "recorded_at", "segment", "interest")
+    not_numbers = search(9, ["40", True, None])
+    stitched = interest.stitch_windows(table(spark, "interest_responses", [*searches, not_numbers]))
+    stitched = rows_of(stitched, "recorded_at", "segment", "interest")
     assert [row[1:] for row in stitched] == [(1, 50), (1, 100), (1, 400), (1, 0), (2, 100)]
+
+
+def test_requests_are_planned_in_the_given_currency(spark):
+    watched = table(spark, "watch_lists", [("a", "top")])
+    backfill = request_plans.backfill_ranges(watched, RUN_TIME, T, currency="EUR")
+    assert rows_of(backfill, "currency") == [("eur",)]
+    followup = backfill_walk.followup_ranges(watched, calls(spark, []), RUN_TIME, currency="eur")
+    assert rows_of(followup, "currency") == [("eur",)]
+    meta = table(spark, "raw_coin_meta", [("a", *[None] * 9)])
+    metrics = table(spark, "lake_metrics", [("a", T, "eur", 1.0, 1.0, 1.0)])
+    tables = meta, metrics, table(spark, "lake_trends", [])
+    daily = request_plans.incremental_ranges(*tables, RUN_TIME, currency="eur")
+    assert rows_of(daily) == [("a", "prices", "eur", T, T, RUN_TIME)]
