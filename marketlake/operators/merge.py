@@ -46,7 +46,11 @@ def incomplete(rows: DataFrame) -> DataFrame:
 
 
 def screen_metrics(
-    prices: DataFrame, stored: DataFrame, store: Store, first_wins: bool = False
+    prices: DataFrame,
+    stored: DataFrame,
+    store: Store,
+    first_wins: bool = False,
+    key: list[str] = METRIC_KEY,
 ) -> Screening:
     """Screen parsed price rows, which should be cached, against the stored ones.
 
@@ -54,23 +58,25 @@ def screen_metrics(
     a sample will be contradicted, so with ``first_wins`` the earliest ``landed_at`` is accepted,
     then the lowest values. That outcome doesn't depend on how landings are grouped into batches.
     """
-    verdicts = store(_judge_keys(complete(prices), stored, first_wins))
+    verdicts = store(_judge_keys(complete(prices), stored, first_wins, key))
     accepted = verdicts.where("winner IS NOT NULL").select(*METRIC_KEY, "currency", "winner.*")
     reason = F.when(F.isnull("known"), CONTRADICTS_INCOMING).otherwise(CONTRADICTS_STORED)
     disputes = verdicts.where("is_disputed").select(
-        *METRIC_KEY, F.coalesce("known", "winner").alias("standing"), reason.alias("reason")
+        *key, F.coalesce("known", "winner").alias("standing"), reason.alias("reason")
     )
     rows = prices.select(schemas.COIN_METRICS.names)
     losers = (
         complete(rows)
-        .join(disputes, METRIC_KEY)
+        .join(disputes, key)
         .where(~F.struct(*MEASURES).eqNullSafe(F.col("standing")))
         .drop("standing")
     )
     return Screening(accepted, losers.unionByName(incomplete(rows)).distinct())
 
 
-def _judge_keys(prices: DataFrame, stored: DataFrame, first_wins: bool) -> DataFrame:
+def _judge_keys(
+    prices: DataFrame, stored: DataFrame, first_wins: bool, key: list[str]
+) -> DataFrame:
     """The keys that are new or disputed, with their ``known`` values or else their ``winner``."""
     measures = F.struct(*MEASURES)
     offered, known = F.col("offered"), F.max("known")
@@ -80,10 +86,10 @@ def _judge_keys(prices: DataFrame, stored: DataFrame, first_wins: bool) -> DataF
         best = F.when(~varies(offered), F.min(offered))
     return (
         prices.withColumn("offered", measures)
-        .unionByName(stored.select(*METRIC_KEY, measures.alias("known")), allowMissingColumns=True)
-        .groupBy(METRIC_KEY)
+        .unionByName(stored.select(*key, measures.alias("known")), allowMissingColumns=True)
+        .groupBy(key)
         .agg(
-            F.max("currency").alias("currency"),
+            *([] if "currency" in key else [F.max("currency").alias("currency")]),
             known.alias("known"),
             F.when(known.isNull(), best).alias("winner"),
             (varies(offered) | (F.min(offered) != known)).alias("is_disputed"),
@@ -123,6 +129,21 @@ def latest_revisions(prices: DataFrame) -> DataFrame:
     return revisions.select(*METRIC_KEY, "latest.*").select(schemas.COIN_METRICS.names)
 
 
+def latest_calls(samples: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per coin and time, the complete sample of the highest ``request_id``, then the highest one.
+
+    It is left out if ``revisions`` knows a still later call, so the order of arrival plays no part.
+    """
+    latest = F.max(F.struct("request_id", *MEASURES, "currency")).alias("latest")
+    offered = complete(samples).groupBy(METRIC_KEY).agg(latest)
+    known = revisions.groupBy(METRIC_KEY).agg(F.max("request_id").alias("known"))
+    return (
+        offered.join(known, METRIC_KEY, "left")
+        .where("known IS NULL OR latest.request_id >= known")
+        .select(*METRIC_KEY, "latest.*")
+    )
+
+
 def changes(stored: DataFrame, incoming: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """The incoming rows that would change the table, with ``outcome`` inserted or updated.
 

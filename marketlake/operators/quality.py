@@ -27,10 +27,10 @@ class QualityError(Exception):
         self.violations = violations
 
 
-def audit_metrics(metrics: DataFrame) -> DataFrame:
+def audit_metrics(metrics: DataFrame, key: list[str] = METRIC_KEY) -> DataFrame:
     """One row: the ``row_count``, the keys held by several rows, and the rows with a null."""
-    keys = metrics.groupBy(METRIC_KEY).agg(
-        F.count("*").alias("rows"), F.count_if(any_null(METRIC_KEY + MEASURES)).alias("nulls")
+    keys = metrics.groupBy(key).agg(
+        F.count("*").alias("rows"), F.count_if(any_null(key + MEASURES)).alias("nulls")
     )
     return keys.agg(
         _total("rows").alias("row_count"),
@@ -92,6 +92,13 @@ def gate(table: str, rows: DataFrame, strict: bool = False) -> None:
         raise failure
 
 
+def gate_quotes(metrics: DataFrame) -> None:
+    """The price :func:`gate` for a table of several currencies, whose key includes the currency."""
+    failure = first_failure("coin_metrics", audit_metrics(metrics, schemas.QUOTE_KEY).first())
+    if failure:
+        raise failure
+
+
 def check_dictionary(metrics: DataFrame, trends: DataFrame, coins: DataFrame) -> DataFrame:
     """The documented rules that no gate enforces, with how many rows or ids break each.
 

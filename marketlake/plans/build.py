@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import quality, star
-from marketlake.operators.profiling import labelled
+from marketlake.operators.profiling import labelled, stack
 from marketlake.plans.incremental import Arrival
 from marketlake.plans.ingest import ingest_all
 from marketlake.schemas import LONG, STRING
@@ -97,23 +97,25 @@ def responses_to_lake(responses: ResponseZone, raw: RawZone, lake: Lake) -> None
 
 
 def publish(lake: Lake, tables: dict[str, DataFrame]) -> None:
-    """Replace the named tables of the lake."""
+    """Replace the named tables of the lake. The next load then looks at every file again."""
     lake.recover()
+    lake.ledger.forget()
     writes = [partial(lake.tables[name].replace, rows) for name, rows in tables.items()]
     run_together(lake.spark, *writes)
 
 
 def describe_build(lake: Lake) -> DataFrame:
     """Per table of a lake built with quarantine: rows stored, rows set aside and the time span."""
-
-    def summary(name: str, rows: DataFrame) -> DataFrame:
-        time = F.col("recorded_at") if "recorded_at" in rows.columns else F.lit(None)
-        set_aside = lake.quarantine.read(name).count() if name in quality.AUDITS else 0
-        return rows.agg(
-            F.count("*").alias("rows_written"),
-            F.lit(set_aside).cast("long").alias("rows_quarantined"),
-            F.min(time.cast("timestamp_ntz")).alias("first_at"),
-            F.max(time.cast("timestamp_ntz")).alias("last_at"),
+    stored = labelled(lake.read()).withColumn("is_stored", F.lit(True))
+    set_aside = labelled({name: lake.quarantine.read(name) for name in quality.AUDITS})
+    names = small_frame(lake.spark, [(name,) for name in lake.tables], _COUNTS[:1])
+    return (
+        stack([names, stored, set_aside.select("table_name", "reason")])
+        .groupBy("table_name")
+        .agg(
+            F.count("is_stored").alias("rows_written"),
+            F.count("reason").alias("rows_quarantined"),
+            F.min("recorded_at").alias("first_at"),
+            F.max("recorded_at").alias("last_at"),
         )
-
-    return labelled({name: summary(name, rows) for name, rows in lake.read().items()})
+    )

@@ -18,7 +18,9 @@ from marketlake.session import cached, run_together
 from marketlake.sources.files import Scratch, materialize
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw_zone import RawZone
-from marketlake.sources.tables import dates_of
+from marketlake.sources.tables import narrowed_to
+
+TARGET_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,15 @@ class Arrival:
         return cls("trends", star.parse_trends(raw_trends), merge.screen_trends)
 
     def screen(self, lake: Lake | None, scratch: Scratch, strict: bool = False) -> merge.Screening:
-        """Screen the rows against a lake, or none, and gate what it would hold around them.
+        """Screen the rows against a lake, or none, and gate all it would hold on their dates.
 
         Exact copies among the stored rows count once. They contradict nothing, and a load that may
         not change stored rows would otherwise be blocked by them for good.
         """
         with cached(self.rows) as rows:
-            stored = lake.tables[self.table].read_around(rows) if lake else rows.limit(0)
-            screening = self.rule(rows, stored, scratch.store)
+            stored = lake.tables[self.table].read_touched(rows) if lake else rows.limit(0)
+            near = narrowed_to(rows, stored) if lake else stored
+            screening = self.rule(rows, near, scratch.store)
             afterwards = stored.distinct().unionByName(screening.accepted)
             refused, _ = run_together(
                 rows.sparkSession,
@@ -64,16 +67,29 @@ class Arrival:
 
 
 def load_new_files(raw: RawZone, lake: Lake) -> None:
-    """The daily load: add what the raw zone has and the lake lacks to both facts and to time."""
-    append_new(lake, Arrival.of_prices(raw.read_prices()), Arrival.of_trends(raw.read_trends()))
+    """The daily load: add what new raw files have and the lake lacks to both facts and to time.
+
+    Only files that no earlier load finished are opened, whatever times their rows carry. Prices
+    that contradict each other are refused within one load; a later delivery may settle them.
+    """
+    folders = raw.own_prices, raw.trends
+    prices, trends = run_together(lake.spark, *[partial(lake.ledger.pending, f) for f in folders])
+    arrivals = []
+    if prices.paths:
+        arrivals.append(Arrival.of_prices(raw.read_prices(prices.paths)))
+    if trends.paths:
+        arrivals.append(Arrival.of_trends(raw.read_trends(trends.paths)))
+    if arrivals:
+        append_new(lake, *arrivals)
+        lake.ledger.finish(prices, trends)
 
 
 def append_new(lake: Lake, *arrivals: Arrival, extend_time: bool = True) -> None:
     """Append the rows that the lake lacks, and quarantine those it must not take.
 
-    Stored rows never change. Every gate runs, on the new rows together with the stored ones around
-    them, before anything is written. Times are added before facts, so that a stop in between never
-    leaves a fact without its time.
+    Stored rows never change. Every gate runs, on the new rows together with all stored ones of
+    their dates, before anything is written. Times are added before facts, so that a stop in between
+    never leaves a fact without its time.
     """
     lake.recover()
     with Scratch(lake.spark, "append") as scratch:
@@ -83,14 +99,15 @@ def append_new(lake: Lake, *arrivals: Arrival, extend_time: bool = True) -> None
             preparations.append(partial(lake.quarantine.add, arrival.table, rows.refused))
             appends.append(partial(lake.tables[arrival.table].append, rows.accepted))
         if extend_time:
-            preparations.append(partial(_extend_time, lake, *[rows.accepted for rows in screened]))
+            preparations.append(partial(add_times, lake, *[rows.accepted for rows in screened]))
         run_together(lake.spark, *preparations)
         run_together(lake.spark, *appends)
 
 
-def _extend_time(lake: Lake, *new_facts: DataFrame) -> None:
+def add_times(lake: Lake, *new_facts: DataFrame) -> None:
+    """Append the facts' times that the time dimension lacks."""
     times = star.shape_time(*new_facts)
-    lake.time.append(times.join(lake.time.read_around(times), "recorded_at", "left_anti"))
+    lake.time.append(times.join(lake.time.read_touched(times), "recorded_at", "left_anti"))
 
 
 def upsert_metrics(raw_prices: DataFrame, lake: Lake, extend_time: bool = True) -> DataFrame:
@@ -101,13 +118,14 @@ def upsert_metrics(raw_prices: DataFrame, lake: Lake, extend_time: bool = True)
     lake.recover()
     table = lake.coin_metrics
     with cached(star.parse_prices(raw_prices, "landed_at")) as prices:
-        stored, revisions = table.read_around(prices), merge.latest_revisions(prices)
+        stored = narrowed_to(prices, table.read_touched(prices))
+        revisions = merge.latest_revisions(prices)
         changed = materialize(merge.changes(stored, revisions, METRIC_KEY, MEASURES))
-        lake.quarantine.add(table.name, merge.incomplete(prices).drop("landed_at"))
-    dates = dates_of(changed)
+        lake.quarantine.add(table.name, merge.incomplete(prices))
+    dates = table.dates_of(changed)
     if dates:
         if extend_time:
-            _extend_time(lake, changed)
+            add_times(lake, changed)
         table.rewrite(merge.apply_changes(table.read_dates(dates), changed, METRIC_KEY))
     return changed
 
@@ -127,8 +145,11 @@ def upsert_coins(meta_responses: DataFrame, lake: Lake) -> DataFrame:
     return changed
 
 
-def compact(lake: Lake, dates: Sequence[date]) -> None:
-    """Rewrite the given dates into as few files as their size needs. No row changes."""
+def compact(lake: Lake, dates: Sequence[date] = (), target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the files of the given dates, or of any, that has more than its size needs.
+
+    No row changes, and a second compaction rewrites nothing.
+    """
     lake.recover()
-    tables = lake.coin_metrics, lake.trends, lake.time
-    run_together(lake.spark, *[partial(table.rewrite, table.read_dates(dates)) for table in tables])
+    tables = lake.coin_metrics, lake.trends, lake.time, lake.revisions
+    run_together(lake.spark, *[partial(table.compact, target_bytes, dates) for table in tables])

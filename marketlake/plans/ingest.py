@@ -1,13 +1,14 @@
 """The three ingests, from landed API responses to the raw CSV zone.
 
-A failed call never stops an ingest: it is set aside with its reason, to be asked again.
+A failed call never stops an ingest: it is set aside with its reason, to be asked again. The
+``ingest_`` jobs decode all that ever landed; the ``add_`` steps take just a batch of new responses.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.documents import rejected
@@ -16,7 +17,7 @@ from marketlake.operators.watch_lists import of_watched_coins
 from marketlake.session import cached, run_together
 from marketlake.sources.lake import Quarantine
 from marketlake.sources.raw_zone import RawZone
-from marketlake.sources.responses import SCHEMAS, ResponseZone
+from marketlake.sources.responses import ResponseZone
 
 
 def ingest_metadata(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:
@@ -29,7 +30,7 @@ def ingest_metadata(responses: ResponseZone, raw: RawZone, rejects: Quarantine)
 def ingest_prices(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:
     """Replace the price files of each coin and currency with its hourly history."""
     with _setting_aside("chart", charts.decode_charts(responses.read("chart")), rejects) as chunks:
-        raw.write_prices(charts.hourly_history(chunks), file_key=F.col("coin_id"))
+        raw.write_prices(charts.revised_history(chunks), file_key=F.col("coin_id"))
 
 
 def ingest_interest(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:
@@ -46,11 +47,37 @@ def ingest_all(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> No
     run_together(responses.root.spark, *jobs)
 
 
+def decoded_once(decoded: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache decoded responses for several outputs. Only rejects keep their body."""
+    return cached(decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
+
+
+def add_charts(chunks: DataFrame, raw: RawZone, rejects: Quarantine) -> None:
+    """Add a batch of decoded charts to the price files, leaving earlier files as they are."""
+    run_together(
+        chunks.sparkSession,
+        partial(rejects.add, "chart_responses", rejected(chunks)),
+        partial(raw.write_prices, charts.revised_history(chunks), _batch_key(chunks)),
+    )
+
+
+def add_searches(parsed: DataFrame, raw: RawZone, rejects: Quarantine) -> None:
+    """Add a batch of parsed searches to the interest files, leaving earlier files as they are."""
+    records = interest.to_long(interest.successful_searches(parsed), "request_id")
+    run_together(
+        parsed.sparkSession,
+        partial(rejects.add, "interest_responses", rejected(parsed)),
+        partial(raw.write_trends, records.withColumn("file_key", _batch_key(parsed))),
+    )
+
+
+def _batch_key(responses: DataFrame) -> Column:
+    """A batch's files are named after its lowest request id, so only a repeat replaces them."""
+    return F.lit(f"requests-{responses.agg(F.min('request_id')).first()[0]}")
+
+
 @contextmanager
 def _setting_aside(source: str, decoded: DataFrame, rejects: Quarantine) -> Iterator[DataFrame]:
-    """Decode the responses once for both outputs. Only rejects keep their body in the cache."""
-    body = F.when(F.col("reason").isNotNull(), F.col("body"))
-    with cached(decoded.withColumn("body", body)) as rows:
-        failed = rejected(rows).select(*SCHEMAS[source].names, "reason")
-        rejects.replace(f"{source}_responses", failed.hint("rebalance"))
+    with decoded_once(decoded) as rows:
+        rejects.replace(f"{source}_responses", rejected(rows))
         yield rows

@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach, and scratch space on the shared one."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -32,6 +34,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the data files at any depth.
+
+        They are listed, not opened.
+        """
+        with batched_listing(self.spark):
+            files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length", "modificationTime")
+
+    def paths(self, only: Sequence[str] | None) -> str | list[str]:
+        """What to give a reader for the whole folder, or for ``only`` some of its files."""
+        if only is None:
+            return self.path
+        return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in only]
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = _resolve(self)

@@ -7,33 +7,55 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.sources.files import Folder
-from marketlake.sources.tables import DatedTable, Table, own_attempt
+from marketlake.sources.ledger import Ledger
+from marketlake.sources.tables import DatedTable, Table
+
+# What can be set aside, and the time by whose date it is stored.
+_QUARANTINED = {
+    "coin_metrics": (schemas.COIN_METRICS, "recorded_at"),
+    "trends": (schemas.TRENDS, "recorded_at"),
+    "meta_responses": (schemas.META_RESPONSES, "fetched_at"),
+    "chart_responses": (schemas.CHART_RESPONSES, "fetched_at"),
+    "interest_responses": (schemas.INTEREST_RESPONSES, "fetched_at"),
+}
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Rows set aside for a person to look at, in one Parquet table per ``name``."""
+    """Rows of the facts and responses that were set aside with a ``reason``, stored by date."""
 
     root: Folder
 
     def read(self, name: str) -> DataFrame:
-        """All that has been set aside under the name."""
-        return self.root.spark.read.parquet((self.root / name).path)
+        """All that has been set aside of the named table."""
+        return self._table(name).read()
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Set the rows aside in place of earlier ones, as a job over the whole input does."""
-        rows.write.parquet((self.root / name).path, mode="overwrite")
+        self._table(name).replace(rows)
 
     def add(self, name: str, rows: DataFrame) -> None:
-        """Set aside the rows that aren't there yet for any reason, so that a rerun adds nothing."""
-        values = F.struct(*rows.drop("reason").columns)
-        known = Table(self.root, name, rows.schema).read().select(values.alias("known"))
-        unseen = rows.distinct().join(known, values == F.col("known"), "left_anti")
-        unseen.write.options(**own_attempt()).parquet((self.root / name).path, mode="append")
+        """Set aside the rows that aren't there yet for any reason, so that a rerun adds nothing.
+
+        Only the folders of the rows' own dates are read.
+        """
+        table = self._table(name)
+        values = F.struct(*table.schema.names[:-1])
+        known = table.read_touched(rows).select(values.alias("known"))
+        offered = rows.select(table.schema.names).distinct()
+        table.append(offered.join(known, values == F.col("known"), "left_anti"))
+
+    def _table(self, name: str) -> DatedTable:
+        schema, time = _QUARANTINED[name]
+        return DatedTable(self.root, name, schemas.extended(schema, reason=schemas.STRING), time)
 
 
 class Lake:
-    """The tables under one folder. Only one job may write to a lake at a time."""
+    """The tables under one folder. Only one job may write to a lake at a time.
+
+    Beside them lie the ``ledger`` of files that loads have finished, and the ``revisions``: which
+    call each price came from, where it was taken straight from a response.
+    """
 
     def __init__(self, root: Folder):
         self.spark = root.spark
@@ -42,6 +64,8 @@ class Lake:
         self.trends = DatedTable(root, "trends", schemas.TRENDS)
         self.time = DatedTable(root, "time", schemas.TIME)
         self.quarantine = Quarantine(root / "quarantine")
+        self.ledger = Ledger(root, "ledger")
+        self.revisions = DatedTable(root, "revisions", schemas.REVISIONS)
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -54,7 +78,12 @@ class Lake:
             raise FileNotFoundError(f"there is no lake in {self.coins.root.path}")
         return {name: table.read() for name, table in self.tables.items()}
 
+    def currency(self) -> str:
+        """The currency of a lake that has only one; the default while it holds no prices."""
+        sample = self.coin_metrics.read().select("currency").first()
+        return sample.currency if sample else schemas.DEFAULT_CURRENCY
+
     def recover(self) -> None:
         """Finish whatever rewrite an earlier job was stopped in."""
-        for table in self.tables.values():
+        for table in (*self.tables.values(), self.revisions):
             table.recover()

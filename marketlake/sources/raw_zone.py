@@ -4,12 +4,14 @@
 
     coin_meta/
     prices/currency=<code>/file_key=<coin>/
+    prices/currency=<code>/superseded/file_key=<coin>/
     trends/file_key=<coin>-<keyword>-<start date>/
 
 Readers take the files at any depth, so a flat folder from another tool works too. Scheduled
 collectors deliver into ``landed_us=<microseconds since 1970>/`` folders in place of ``file_key=``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import unquote
@@ -23,7 +25,8 @@ from marketlake import schemas
 from marketlake.functions.times import from_epoch_micros, from_instant, to_epoch_micros
 from marketlake.schemas import DEFAULT_CURRENCY
 from marketlake.session import run_together
-from marketlake.sources.files import Folder, batched_listing, parallel_subfolders
+from marketlake.sources.files import Folder, Scratch, batched_listing, parallel_subfolders
+from marketlake.sources.tables import NULL_FOLDER
 
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -40,6 +43,7 @@ _WRITE_OPTIONS = _DIALECT | {
 _TREND_HEADER = schemas.strings("", *schemas.TREND_FILE.names[1:])
 _PRICE_ROW = ["date", *schemas.MEASURES, "coin_id"]
 _DELIVERY = "landed_us"
+_SUPERSEDED = "superseded"
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -68,9 +72,19 @@ class RawZone:
         """The metadata file or files."""
         return _load(self.meta.spark.read, self.meta, schemas.META_FILE, multiline=True)
 
-    def read_prices(self) -> DataFrame:
-        """The price files, each row with its ``landed_at``."""
-        return self._landed_prices(self.prices.spark.read, self.currency)
+    @property
+    def own_prices(self) -> Folder:
+        """The folder of the price files in the zone's currency."""
+        return self._prices_in(self.currency)
+
+    def read_prices(self, only: Sequence[str] | None = None) -> DataFrame:
+        """The price files, or ``only`` some of them, each row with its ``landed_at``."""
+        return self._landed_prices(self.prices.spark.read, self.currency, only)
+
+    def read_current_prices(self) -> DataFrame:
+        """:meth:`read_prices` without the samples that a later call of the same ingest revised."""
+        path = F.col("_metadata.file_path")
+        return self.read_prices().where(~path.contains(f"/{_SUPERSEDED}/file_key="))
 
     def read_all_prices(self) -> DataFrame:
         """What :meth:`write_prices` wrote in any ``currency``, under plain measure names."""
@@ -81,9 +95,9 @@ class RawZone:
 
         return reduce(DataFrame.union, map(in_currency, self._currency_folders()))
 
-    def read_trends(self) -> DataFrame:
+    def read_trends(self, only: Sequence[str] | None = None) -> DataFrame:
         """The search-interest files with ``landed_at``, their unnamed column as ``row_index``."""
-        return self._landed_trends(self.trends.spark.read)
+        return self._landed_trends(self.trends.spark.read, only)
 
     def read_trends_by_file(self) -> DataFrame:
         """The files that :meth:`write_trends` wrote, each row with its ``file_key``."""
@@ -106,20 +120,32 @@ class RawZone:
     def write_prices(self, samples: DataFrame, file_key: Column) -> None:
         """Write typed samples of any currency, replacing the files that have their ``file_key``.
 
-        A header names its currency, so each currency takes a write of its own. The samples are
-        read once for each and should come from a cache.
+        Samples that are marked ``is_superseded`` go to a folder of their own, since a file's rows
+        all share its time. A header names its currency, so each currency takes a write of its own.
+        The samples are read once and staged by destination, and each write reads only its part.
         """
-        text = [F.col(name).cast("string") for name in _PRICE_ROW]
-        rows = samples.select(*text, "currency", file_key.alias("file_key"))
-
-        def write(currency: str) -> None:
-            header = [*schemas.price_file(currency).names, "currency", "file_key"]
-            quoted = rows.where(F.col("currency") == currency).toDF(*header)
-            _save(quoted, self.prices, "currency", "file_key")
+        spark, text = self.prices.spark, schemas.strings(*_PRICE_ROW, "file_key")
+        is_superseded = samples["is_superseded"] if "is_superseded" in samples.columns else False
+        rows = samples.withColumn("file_key", file_key).select(
+            *[F.col(name).cast("string") for name in text.names],
+            "currency",
+            F.lit(is_superseded).alias(_SUPERSEDED),
+        )
+
+        def write(staged: Folder, currency: str, part: str) -> None:
+            header = schemas.price_file(_folder_value(currency)).names
+            quoted = spark.read.schema(text).parquet((staged / currency / part).path)
+            folder = self.prices / currency
+            folder = folder / _SUPERSEDED if _folder_value(part) == "true" else folder
+            _save(quoted.toDF(*header, "file_key"), folder, "file_key")
 
         (self.prices / f"currency={self.currency}").create()
-        currencies = rows.select("currency").distinct().collect()
-        run_together(self.prices.spark, *[partial(write, row.currency) for row in currencies])
+        with Scratch(spark, "prices") as scratch:
+            staged = scratch.folder / "rows"
+            rows.write.parquet(staged.path, partitionBy=["currency", _SUPERSEDED])
+            currencies = [name for name in staged.names() if name.startswith("currency=")]
+            parts = [(name, part) for name in currencies for part in (staged / name).names()]
+            run_together(spark, *[partial(write, staged, *part) for part in parts])
 
     def write_trends(self, rows: DataFrame) -> None:
         """Write search readings, replacing the files that have their ``file_key``."""
@@ -137,16 +163,21 @@ class RawZone:
         delivered = rows.select(*schemas.TREND_FILE.names, _delivery())
         _save(delivered.withColumnRenamed("row_index", ""), self.trends, _DELIVERY)
 
-    def _landed_prices(self, reader: Reader, currency: str) -> DataFrame:
+    def _landed_prices(
+        self, reader: Reader, currency: str, only: Sequence[str] | None = None
+    ) -> DataFrame:
+        folder, header = self._prices_in(currency), schemas.price_file(currency)
+        return _with_landing_time(_load(reader, folder, header, self.multiline, only))
+
+    def _landed_trends(self, reader: Reader, only: Sequence[str] | None = None) -> DataFrame:
+        rows = _with_landing_time(_load(reader, self.trends, _TREND_HEADER, self.multiline, only))
+        return rows.withColumnRenamed("", "row_index")
+
+    def _prices_in(self, currency: str) -> Folder:
         folders = self._currency_folders() or {currency: self.prices}
         if currency not in folders:
             raise FileNotFoundError(f"{self.prices.path} holds no {currency} prices")
-        header = schemas.price_file(currency)
-        return _with_landing_time(_load(reader, folders[currency], header, self.multiline))
-
-    def _landed_trends(self, reader: Reader) -> DataFrame:
-        rows = _with_landing_time(_load(reader, self.trends, _TREND_HEADER, self.multiline))
-        return rows.withColumnRenamed("", "row_index")
+        return folders[currency]
 
     def _currency_folders(self) -> dict[str, Folder]:
         names = [name for name in self.prices.names() if name.startswith("currency=")]
@@ -156,7 +187,7 @@ class RawZone:
 def _folder_value(name: str) -> str:
     """The text that Spark escaped into a ``column=value`` folder name."""
     value = name.partition("=")[2]
-    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+    return "" if value == NULL_FOLDER else unquote(value)
 
 
 def _with_landing_time(files: DataFrame) -> DataFrame:
@@ -177,13 +208,14 @@ def _load(
     folder: Folder,
     header: StructType,
     multiline: bool,
+    only: Sequence[str] | None = None,
     any_depth: bool = True,
 ) -> DataFrame:
     reader = reader.schema(header).options(
         **_DIALECT, enforceSchema=False, multiLine=multiline, recursiveFileLookup=any_depth
     )
     with batched_listing(folder.spark):
-        return reader.csv(folder.path)
+        return reader.csv(folder.paths(only))
 
 
 def _save(rows: DataFrame, folder: Folder, *subfolders: str) -> None:

@@ -8,6 +8,7 @@
     interest/      up to a week of search interest per call
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,10 +34,10 @@ class ResponseZone:
 
     root: Folder
 
-    def read(self, source: str) -> DataFrame:
-        """Every line that has landed for the source."""
+    def read(self, source: str, only: Sequence[str] | None = None) -> DataFrame:
+        """Every line that has landed for the source, or those of ``only`` some files."""
         reader = self.root.spark.read.schema(SCHEMAS[source]).options(**_READ_OPTIONS)
-        return reader.json((self.root / source).path)
+        return reader.json((self.root / source).paths(only))
 
     def stream(self, source: str, **options: str) -> DataFrame:
         """The source's lines as a stream. ``options`` go to Spark's file source."""

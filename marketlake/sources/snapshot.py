@@ -1,9 +1,12 @@
 """The tables of a data folder by name, whichever way the folder holds them.
 
 A table is taken from ``<name>.parquet`` if there is such a snapshot of it. Otherwise it is read
-from the live layers that the jobs maintain: ``responses/``, ``raw/`` and ``lake/``.
+from the live layers that the jobs maintain: ``responses/``, ``raw/`` and ``lake/``. Raw prices are
+then those in the lake's currency.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
@@ -43,7 +46,7 @@ def _read_live(root: Folder, name: str) -> DataFrame:
     raw, lake = RawZone.under(root / "raw"), Lake(root / "lake")
     files = {
         "raw_coin_meta": raw.read_meta,
-        "raw_prices": raw.read_prices,
+        "raw_prices": lambda: replace(raw, currency=lake.currency()).read_prices(),
         "raw_trends": raw.read_trends,
     }
     facts = {"lake_metrics": lake.coin_metrics, "lake_trends": lake.trends}

@@ -1,7 +1,7 @@
 """Parquet tables, whole or stored by date, with writes that are safe to repeat after a stop."""
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +15,8 @@ from marketlake.sources.files import Folder, Scratch, batched_listing, parallel_
 
 DATE = "recorded_date"
 MAX_BROADCAST_ROWS = 500_000
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FILE = "file_no"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
@@ -46,11 +48,7 @@ class Table:
         The rows go to a pending folder first. If the job stops while the table is being
         overwritten, :meth:`recover` finishes the write from there.
         """
-        pending = Scratch(self.root.spark, "rewrite", parent=self._pending)
-        rows.select(self.schema.names).write.parquet((pending.folder / "rows").path)
-        pending.folder.mark(_READY)
-        self._apply(pending.folder)
-        pending.remove()
+        self._commit(self._stage(rows.select(self.schema.names)))
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was stopped. Jobs call this before they read the table."""
@@ -63,8 +61,18 @@ class Table:
     def _pending(self) -> Folder:
         return self.root / "pending" / self.name
 
+    def _stage(self, rows: DataFrame) -> Scratch:
+        pending = Scratch(self.root.spark, "rewrite", parent=self._pending)
+        rows.write.parquet((pending.folder / "rows").path)
+        return pending
+
+    def _commit(self, pending: Scratch) -> None:
+        pending.folder.mark(_READY)
+        self._apply(pending.folder)
+        pending.remove()
+
     def _apply(self, pending: Folder) -> None:
-        self._overwrite(self._scan([pending / "rows"]))
+        self._overwrite(self.root.spark.read.parquet((pending / "rows").path))
         pending.mark(_APPLIED)
 
     def _overwrite(self, rows: DataFrame) -> None:
@@ -74,8 +82,9 @@ class Table:
         spark = self.root.spark
         if not folders:
             return small_frame(spark, [], self.schema)
+        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         with batched_listing(spark):
-            rows = spark.read.schema(self.schema).parquet(*[folder.path for folder in folders])
+            rows = reader.parquet(*[folder.path for folder in folders])
         return rows.select(self.schema.names)
 
 
@@ -83,75 +92,104 @@ class Table:
 class DatedTable(Table):
     """A table with a ``recorded_date=`` folder per UTC date, so that a load touches only its dates.
 
-    :meth:`rewrite` replaces just the dates that its rows fall on.
+    The date is that of the ``time`` column; rows without one have a folder of their own. Columns
+    named in ``within`` divide each date further. :meth:`rewrite` replaces just the folders that its
+    rows fall in.
     """
 
-    def read_dates(self, dates: Iterable[date | str]) -> DataFrame:
+    time: str = "recorded_at"
+    within: tuple[str, ...] = ()
+
+    def dates_of(self, rows: DataFrame) -> list[str | None]:
+        """The dates under which the rows belong; at most one entry per calendar day."""
+        return [day for (day,) in rows.select(self._date.cast("string")).distinct().collect()]
+
+    def read_dates(self, dates: Iterable[date | str | None]) -> DataFrame:
         """The rows of the given dates. No other date's folder is listed or opened."""
-        stored = {f"{DATE}={day}" for day in dates}.intersection(self.folder.names())
-        return self._scan([self.folder / name for name in sorted(stored)])
+        wanted = {f"{DATE}={day or NULL_FOLDER}" for day in dates}
+        return self._scan([self.folder / name for name in self.folder.names() if name in wanted])
 
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that a batch could repeat or contradict; see :func:`rows_around`."""
-        return rows_around(batch, self.read_dates, key=self.schema.names[0])
+    def read_touched(self, batch: DataFrame) -> DataFrame:
+        """All stored rows of the dates that a batch falls on."""
+        return self.read_dates(self.dates_of(batch) if self.folder.exists() else [])
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's only content. They must not be computed from the table."""
         self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that the rows fall on and leave the others untouched."""
+        """Replace the folders that the rows fall in and leave the others untouched."""
         self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files."""
         self._save(rows, "append", **own_attempt())
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self.replace_dates(rows)
-
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = clustered_by_date(rows.select(self.schema.names)).write.options(**options)
-        with parallel_subfolders(rows.sparkSession):
-            writer.parquet(self.folder.path, mode, partitionBy=DATE)
-
+    def files_by_date(self) -> DataFrame:
+        """The number of ``files`` in each date's folder, and their ``bytes``."""
+        folder = F.substring_index(F.substring_index("path", f"/{DATE}=", -1), "/", 1)
+        by_date = self.folder.files().groupBy(folder.alias(DATE))
+        return by_date.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-def recorded_date() -> Column:
-    """The date under which a row is stored."""
-    return day_of(F.col("recorded_at")).alias(DATE)
+    def compact(self, target_bytes: int, dates: Iterable[date] = ()) -> None:
+        """Rewrite the dates that have more files than ``target_bytes`` each would take.
 
+        ``dates`` limits the search. The new rows are checked against the old ones before any file
+        is replaced. Merged files may shrink and fit into fewer still, hence the loop.
+        """
+        only = [str(day) for day in dates]
+        needed = F.ceil(F.col("bytes") / target_bytes)
+        is_due = (F.col("files") > needed) & (F.col(DATE).isin(only) if only else F.lit(True))
+        while self.folder.exists():
+            due = dict(self.files_by_date().where(is_due).select(DATE, needed).collect())
+            if not due:
+                return
+            rows = self.read_dates(due)
+            n_files = F.map_from_arrays(F.lit(list(due)), F.lit(list(due.values())))
+            file_no = F.pmod(F.xxhash64(*rows.columns), n_files[self._date.cast("string")])
+            pending = self._stage(rows.withColumn(_FILE, file_no))
+            staged = self.root.spark.read.parquet((pending.folder / "rows").path)
+            if self._fingerprints(staged) != self._fingerprints(rows):
+                raise OSError(f"the compacted rows of {self.name} differ from the stored ones")
+            self._commit(pending)
 
-def dates_of(rows: DataFrame) -> list[str]:
-    """The dates that the rows fall on; at most one entry per calendar day."""
-    dates = rows.select(recorded_date()).dropna().distinct()
-    return [row[DATE] for row in dates.select(F.col(DATE).cast("string")).collect()]
+    @property
+    def _date(self) -> Column:
+        return day_of(F.col(self.time))
 
+    def _fingerprints(self, rows: DataFrame) -> set[tuple]:
+        """Each date's number of rows and the sum of their hashes."""
+        checksum = F.sum(F.xxhash64(*self.schema.names).cast("decimal(38, 0)"))
+        return set(rows.groupBy(self._date.cast("string")).agg(F.count("*"), checksum).collect())
 
-def clustered_by_date(rows: DataFrame) -> DataFrame:
-    """Add the date and arrange the rows for writing.
+    def _overwrite(self, rows: DataFrame) -> None:
+        self.replace_dates(rows)
 
-    Rebalancing gives a small date one file and splits a crowded one. Sorting lets scans skip coins.
-    """
-    order = [name for name in ("coin_id", "recorded_at") if name in rows.columns]
-    dated = rows.select("*", recorded_date()).hint("rebalance", DATE)
-    return dated.sortWithinPartitions(DATE, *order)
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        """Rebalancing gives a small date one file and splits a crowded one, unless the rows bring
+        their own file numbers. Sorting lets scans skip coins."""
+        dated, folders = rows.withColumn(DATE, self._date), [DATE, *self.within]
+        is_dealt = _FILE in rows.columns
+        dealt = dated.repartition(DATE, _FILE) if is_dealt else dated.hint("rebalance", DATE)
+        order = [name for name in ("coin_id", self.time) if name in self.schema.names]
+        writer = dealt.select(*self.schema.names, DATE).sortWithinPartitions(*folders, *order).write
+        with parallel_subfolders(rows.sparkSession):
+            writer.options(**options).parquet(self.folder.path, mode, partitionBy=folders)
 
 
-def rows_around(
-    batch: DataFrame, read_dates: Callable[[list[str]], DataFrame], key: str = "coin_id"
-) -> DataFrame:
+def narrowed_to(batch: DataFrame, stored: DataFrame, key: str = "coin_id") -> DataFrame:
     """At least the stored rows that share ``key`` and date with a row of the batch.
 
-    Only the batch's dates are read. If its keys per date are few enough to broadcast, other rows
-    are dropped at the scan too, so later shuffles grow with the batch and not with the history.
+    If the batch's keys per date are few enough to broadcast, the other rows are dropped at the
+    scan, so that later shuffles grow with the batch. Whether they are depends on its size, so this
+    is only for comparing rows of equal key, never for judging the stored ones.
     """
-    touched = batch.select(key, recorded_date()).dropna().distinct()
-    keys_by_date = dict(touched.groupBy(F.col(DATE).cast("string")).count().collect())
-    stored = read_dates(list(keys_by_date))
-    if sum(keys_by_date.values()) > MAX_BROADCAST_ROWS:
+    day = day_of(F.col("recorded_at")).alias(DATE)
+    touched = batch.select(key, day).dropna().distinct()
+    if touched.count() > MAX_BROADCAST_ROWS:
         return stored
-    dated = stored.select("*", recorded_date())
-    return dated.join(F.broadcast(touched), [key, DATE], "left_semi").drop(DATE)
+    near = stored.select("*", day).join(F.broadcast(touched), [key, DATE], "left_semi")
+    return near.select(stored.columns)
 
 
 def own_attempt() -> dict[str, str]:

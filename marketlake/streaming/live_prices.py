@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import hourly, merge, star
+from marketlake.operators.joins import lookup
 from marketlake.operators.price_interest import with_keyword
 from marketlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
 from marketlake.session import cached
 from marketlake.sources.files import Folder
 from marketlake.sources.raw_zone import RawZone
+from marketlake.sources.tables import DatedTable
 from marketlake.streaming.runner import drain, source_options
-from marketlake.streaming.state import BATCH, BatchLog, CurrentTable, SeenRows
+from marketlake.streaming.state import BatchLog, CurrentTable, SeenRows
 
 SAMPLE = schemas.struct(coin_id=STRING, recorded_at=TIMESTAMP, price=DOUBLE)
 SAMPLE_OR_READING = schemas.struct(
@@ -66,16 +68,21 @@ def latest_prices(raw: RawZone, folder: Folder, max_files: int | None = None) ->
 
 
 def hourly_bars(raw: RawZone, folder: Folder, max_files: int | None = None) -> DataFrame:
-    """Keep a bar per coin and hour. A batch recomputes just the bars that its samples fall in."""
+    """Keep a bar per coin and hour, stored by date.
+
+    A batch recomputes just the bars that its samples fall in, and rewrites only their dates.
+    """
     seen = SeenRows(folder, "samples", SAMPLE)
-    bars = BatchLog(folder, "bars", BAR)
+    bars = DatedTable(folder, "bars", BAR, time="hour_start")
+    bars.recover()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            bars.write(batch_id, _corrected_bars(seen.record_new(batch_id, batch)))
+        with seen.recording_new(batch_id, batch) as rows, cached(_corrected_bars(rows)) as new:
+            stored = bars.read_touched(new)
+            bars.rewrite(merge.apply_changes(stored, new, ["coin_id", "hour_start"]))
 
     drain(_samples(raw, max_files), folder / "checkpoint", process)
-    return bars.latest(["coin_id", "hour_start"])
+    return bars.read()
 
 
 def _corrected_bars(samples: DataFrame) -> DataFrame:
@@ -105,27 +112,30 @@ def price_interest_pairs(raw: RawZone, folder: Folder, max_files: int | None = N
     pairs = BatchLog(folder, "pairs", PAIR)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            pairs.write(batch_id, _new_pairs(seen.record_new(batch_id, batch)))
+        with seen.recording_new(batch_id, batch) as rows:
+            pairs.write(batch_id, _new_pairs(rows))
 
     trends = star.parse_trends(raw.stream_trends(**source_options(max_files)))
     readings = merge.complete(with_keyword(trends))
     both = _samples(raw, max_files).unionByName(readings, allowMissingColumns=True)
     drain(both, folder / "checkpoint", process)
-    return pairs.read().drop(BATCH)
+    return pairs.read()
 
 
 def _new_pairs(rows: DataFrame) -> DataFrame:
-    """The pairs of a sample and a reading of which at least one is new."""
-
-    def side(name: str, *values: str) -> DataFrame:
-        return rows.where(F.col(values[0]).isNotNull()).select(
-            "coin_id",
-            hourly.sample_hour(),
-            F.col("recorded_at").alias(f"{name}_at"),
-            F.col("is_new").alias(f"{name}_is_new"),
-            *values,
-        )
+    """The pairs of a sample and a reading of which at least one is new. No other is formed.
 
-    prices, readings = side("price", "price"), side("trend", "keyword", "trend_value")
-    return prices.join(readings, ["coin_id", "hour"]).where("price_is_new OR trend_is_new")
+    Earlier rows take part only in the coin-hours that have a new one.
+    """
+    key, is_new = ["coin_id", "hour"], F.col("is_new")
+    rows = rows.select("*", hourly.sample_hour())
+    new = rows.where(is_new)
+    old = lookup(rows.where(~is_new), new.select(key).distinct(), key, "left_semi")
+
+    def pairs(samples: DataFrame, readings: DataFrame) -> DataFrame:
+        time = F.col("recorded_at")
+        prices = samples.select(*key, time.alias("price_at"), "price")
+        scores = readings.select(*key, time.alias("trend_at"), "keyword", "trend_value")
+        return merge.complete(prices).join(merge.complete(scores), key)
+
+    return pairs(new, new.unionByName(old)).union(pairs(old, new))

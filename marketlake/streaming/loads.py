@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import charts
+from marketlake.operators import charts, interest
+from marketlake.plans import ingest
 from marketlake.plans.incremental import Arrival, append_new
 from marketlake.schemas import LONG, STRING, TIMESTAMP
-from marketlake.session import cached
 from marketlake.sources.files import Folder
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, Quarantine
 from marketlake.sources.raw_zone import RawZone
 from marketlake.sources.responses import ResponseZone
 from marketlake.streaming.runner import drain, source_options
@@ -55,22 +55,37 @@ def decode_charts(
 ) -> DataFrame:
     """Append newly landed charts to the raw price zone, and return each series' progress.
 
-    A batch's files are named after its lowest request id. A repeat of the batch replaces them, and
-    no other batch can. ``folder`` holds the checkpoint and the progress table.
+    ``folder`` holds the checkpoint, the progress table and the ``rejects``.
     """
     progress = CurrentTable(folder, "progress", PROGRESS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as chunks:
-            first_request = chunks.agg(F.min("request_id")).first()[0]
-            raw.write_prices(charts.hourly_history(chunks), F.lit(f"requests-{first_request}"))
+        with ingest.decoded_once(batch) as chunks:
+            ingest.add_charts(chunks, raw, Quarantine(folder / "rejects"))
             progress.update(batch_id, lambda before: _add_progress(before, chunks))
 
     stream = charts.decode_charts(responses.stream("chart", **source_options(max_files)))
-    drain(stream.drop("body"), folder / "checkpoint", process)
+    drain(stream, folder / "checkpoint", process)
     return progress.read()
 
 
+def decode_interest(
+    responses: ResponseZone, raw: RawZone, folder: Folder, max_files: int | None = None
+) -> None:
+    """Append the records of newly landed searches to the raw zone. No call replaces another.
+
+    ``folder`` holds the checkpoint and the ``rejects``.
+    """
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with ingest.decoded_once(batch) as searches:
+            ingest.add_searches(searches, raw, Quarantine(folder / "rejects"))
+
+    raw.trends.create()
+    stream = interest.parse_interest(responses.stream("interest", **source_options(max_files)))
+    drain(stream, folder / "checkpoint", process)
+
+
 def _add_progress(progress: DataFrame, chunks: DataFrame) -> DataFrame:
     kept = charts.is_kept()
     landed = chunks.select(

@@ -15,7 +15,7 @@ from marketlake.operators import hourly, merge, star
 from marketlake.operators.profiling import stack
 from marketlake.schemas import LONG, METRIC_KEY, STRING, TIMESTAMP
 from marketlake.session import cached
-from marketlake.sources.files import Folder
+from marketlake.sources.files import Folder, Scratch
 from marketlake.sources.raw_zone import RawZone
 from marketlake.streaming.runner import drain, source_options
 from marketlake.streaming.state import CurrentTable, SeenRows
@@ -45,8 +45,9 @@ def landing_quality(raw: RawZone, folder: Folder, max_files: int | None = None)
     report = CurrentTable(folder, "deliveries", DELIVERY)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            firsts = seen.record(batch_id, _first_sightings(rows, seen.around(rows, batch_id)))
+        with cached(batch) as rows, Scratch(folder.spark, "batch") as scratch:
+            firsts = scratch.store(_first_sightings(rows, seen.around(rows, batch_id)))
+            seen.record(batch_id, firsts)
             report.update(batch_id, lambda before: _add_deliveries(before, rows, firsts))
 
     prices = star.parse_prices(raw.stream_prices(**source_options(max_files)), "landed_at")
@@ -96,9 +97,8 @@ def coverage_spans(raw: RawZone, folder: Folder, max_files: int | None = None) -
     spans = CurrentTable(folder, "spans", SPAN)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new_times = seen.record_new(batch_id, batch).where("is_new")
-        spans.update(batch_id, lambda before: _extend_spans(before, new_times))
+        with seen.recording_new(batch_id, batch) as times:
+            spans.update(batch_id, lambda before: _extend_spans(before, times.where("is_new")))
 
     prices = star.parse_prices(raw.stream_prices(**source_options(max_files)))
     drain(merge.complete(prices.select(METRIC_KEY)), folder / "checkpoint", process)
@@ -106,7 +106,11 @@ def coverage_spans(raw: RawZone, folder: Folder, max_files: int | None = None) -
 
 
 def _extend_spans(spans: DataFrame, new_times: DataFrame) -> DataFrame:
-    """Merge new times into the spans. Times of one clock hour always connect, and enter as one."""
+    """Merge new times into the spans of their coins; those of other coins are only passed on.
+
+    Times of one clock hour always connect, and enter as one.
+    """
+    coins = new_times.select("coin_id").distinct()
     hours = new_times.groupBy("coin_id", hourly.sample_hour()).agg(
         F.min("recorded_at").alias("span_from"),
         F.max("recorded_at").alias("span_to"),
@@ -114,8 +118,9 @@ def _extend_spans(spans: DataFrame, new_times: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("coin_id").orderBy("span_from")
     reached = F.max("span_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.unionByName(hours.drop("hour"))
+    merged = (
+        spans.join(coins, "coin_id", "left_semi")
+        .unionByName(hours.drop("hour"))
         .withColumn("is_break", F.col("span_from") >= reached + F.lit(SPAN_BREAK))
         .withColumn("span_no", F.count_if("is_break").over(in_order))
         .groupBy("coin_id", "span_no")
@@ -125,3 +130,4 @@ def _extend_spans(spans: DataFrame, new_times: DataFrame) -> DataFrame:
             F.sum("samples").alias("samples"),
         )
     )
+    return spans.join(coins, "coin_id", "left_anti").unionByName(merged.drop("span_no"))

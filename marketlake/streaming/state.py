@@ -1,16 +1,18 @@
 """Tables that a stream updates batch by batch. Repeating a batch leaves them as they were."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from marketlake import schemas
 from marketlake.operators.merge import unseen
-from marketlake.schemas import LONG, STRING
-from marketlake.sources.files import Folder
-from marketlake.sources.tables import DATE, Table, clustered_by_date, rows_around
+from marketlake.session import cached
+from marketlake.sources.files import Folder, Scratch
+from marketlake.sources.tables import DatedTable, Table, narrowed_to
 
 BATCH = "batch_id"
 _VERSION = "_BATCH_"
@@ -24,52 +26,49 @@ class BatchLog:
     name: str
     schema: StructType
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        entry = Table(self.root / self.name, f"{BATCH}={batch_id}", self.schema)
-        entry.replace(rows)
-        return entry.read()
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows."""
+        Table(self.root / self.name, f"{BATCH}={batch_id}", self.schema).replace(rows)
 
     def read(self) -> DataFrame:
-        """Every row, with the ``batch_id`` that wrote it."""
-        schema = StructType([*self.schema.fields, StructField(BATCH, LONG)])
-        return Table(self.root, self.name, schema).read()
-
-    def latest(self, key: list[str]) -> DataFrame:
-        """The log as a keyed table: for each key, the row of the last batch that wrote one."""
-        row = F.max_by(F.struct(*self.schema.names), BATCH).alias("row")
-        return self.read().groupBy(key).agg(row).select("row.*")
+        """The rows of all batches."""
+        return Table(self.root, self.name, self.schema).read()
 
 
 class SeenRows:
-    """The fact rows that a stream has met, in files clustered by date so that lookups skip most."""
+    """The fact rows that a stream has met, in a folder per date and, within that, per batch.
+
+    A batch lists and opens only the dates that its own rows fall on.
+    """
 
     def __init__(self, root: Folder, name: str, schema: StructType):
         self._names = schema.names
-        self._log = BatchLog(root, name, StructType([*schema, StructField(DATE, STRING)]))
+        batched = schemas.extended(schema, **{BATCH: schemas.LONG})
+        self._table = DatedTable(root, name, batched, within=(BATCH,))
 
-    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Remember a batch's rows and return them as stored."""
-        dated = clustered_by_date(rows).withColumn(DATE, F.col(DATE).cast("string"))
-        return self._log.write(batch_id, dated).drop(DATE)
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        """Remember a batch's rows."""
+        self._table.replace_dates(rows.withColumn(BATCH, F.lit(batch_id)))
 
-    def record_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def recording_new(self, batch_id: int, rows: DataFrame) -> Iterator[DataFrame]:
         """Remember the distinct rows that no earlier batch had.
 
-        Returns them with ``is_new`` true, together with the earlier rows :meth:`around` them.
+        Gives them with ``is_new`` true, together with the earlier rows :meth:`around` them.
         """
-        known = self.around(rows, before=batch_id)
-        new = self.record(batch_id, unseen(rows.select(self._names), known))
-        return new.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
+        with cached(rows), Scratch(rows.sparkSession, "batch") as scratch:
+            known = self.around(rows, before=batch_id)
+            new = scratch.store(unseen(rows.select(self._names), known))
+            self.record(batch_id, new)
+            earlier = known.withColumn("is_new", F.lit(False))
+            yield new.withColumn("is_new", F.lit(True)).union(earlier)
 
     def around(self, rows: DataFrame, before: int) -> DataFrame:
         """At least the rows of earlier batches that share a coin and date with one of ``rows``."""
-
-        def read_dates(dates: list[str]) -> DataFrame:
-            wanted = (F.col(BATCH) < before) & F.col(DATE).isin(dates)
-            return self._log.read().where(wanted).select(self._names)
-
-        return rows_around(rows, read_dates) if before else read_dates([])
+        if not before:
+            return self._table.read_dates([]).select(self._names)
+        earlier = self._table.read_touched(rows).where(F.col(BATCH) < before)
+        return narrowed_to(rows, earlier.select(self._names))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from marketlake.operators import star
 from marketlake.plans import build, ingest
 from marketlake.sources.raw_zone import RawZone
 from tests.awkward import DAY, HOUR, millis
@@ -79,3 +80,17 @@ def test_a_repeated_search_replaces_its_file_unless_it_failed(spark, responses,
         ("alpha-alptoken-2022-1-1", "1", "<1"),
     ]
     assert raw.read_all_prices().count() == 4
+
+
+def test_remote_times_are_kept_and_impossible_ones_reported(spark, responses, raw, lake):
+    bodies = ['{"prices":[[1640995200000000,7]]}', '{"prices":[[-1e14,8],[1e18,9]]}']
+    charts = [chart_call(number, "usd", body) for number, body in enumerate(bodies, start=4)]
+    responses.land("chart", table(spark, "chart_responses", charts))
+    ingest.ingest_prices(responses, raw, lake.quarantine)
+    prices = star.parse_prices(raw.read_prices()).where("price > 5")
+    assert rows_of(prices.selectExpr("price", "CAST(recorded_at AS STRING)")) == [
+        (7.0, "+53971-01-26 00:00:00"),
+        (8.0, "-1199-02-15 14:13:20"),
+    ]
+    rejects = rows_of(lake.quarantine.read("chart_responses"), "reason", "body")
+    assert rejects == [("no_body", None), ("time_out_of_range", bodies[1])]

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import star
-from marketlake.session import small_frame
-from marketlake.sources import tables
+from marketlake.schemas import MEASURES
 from marketlake.sources.files import Folder, Scratch, materialize, shared_folder
 from marketlake.sources.raw_zone import RawZone
 from marketlake.sources.snapshot import read_table
@@ -138,14 +137,6 @@ def test_reading_and_replacing_one_date_touches_only_its_folder(spark, lake):
     assert rows_of(stored.read()) == [row for row in SAMPLES if row != SAMPLES[4]]
 
 
-def test_read_around_narrows_to_coins_only_while_the_batch_is_small(spark, lake, monkeypatch):
-    lake.coin_metrics.replace(table(spark, "lake_metrics", SAMPLES))
-    batch = table(spark, "lake_metrics", [SAMPLES[1], ("a", None, None, None, None, None)])
-    assert rows_of(lake.coin_metrics.read_around(batch)) == [SAMPLES[1]]
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
-    assert rows_of(lake.coin_metrics.read_around(batch)) == [SAMPLES[1], SAMPLES[4]]
-
-
 def test_an_append_does_not_publish_what_a_killed_job_left(spark, lake):
     rows = table(spark, "lake_metrics", SAMPLES[:1])
     left_over = "_temporary/0/task_202201010000_0001_m_000000/recorded_date=2022-01-01"
@@ -155,13 +146,35 @@ def test_an_append_does_not_publish_what_a_killed_job_left(spark, lake):
 
 
 def test_quarantine_takes_each_row_once(spark, lake):
-    schema = schemas.struct(coin_id=schemas.STRING, price=schemas.DOUBLE, reason=schemas.STRING)
-    first = [("a", None, "x"), ("a", None, "x"), (None, float("nan"), "x")]
-    again = [("a", None, "y"), (None, float("nan"), "x"), ("b", None, "x")]
-    for rows in (first, again):
-        lake.quarantine.add("prices", small_frame(spark, rows, schema))
-    kept = rows_of(lake.quarantine.read("prices"), "coin_id", "reason")
-    assert kept == [(None, "x"), ("a", "x"), ("b", "x")]
+    time = at("2022-01-01")
+    first = [("a", time, None), ("a", time, None), (None, None, float("nan"))]
+    again = [("a", time, None), (None, None, float("nan")), ("b", time, None)]
+    for reason, rows in (("x", first), ("y", again)):
+        rows = table(spark, "lake_metrics", [(*key, "usd", p, 1.0, 1.0) for *key, p in rows])
+        lake.quarantine.add("coin_metrics", rows.withColumn("reason", F.lit(reason)))
+    kept = rows_of(lake.quarantine.read("coin_metrics"), "coin_id", "reason")
+    assert kept == [(None, "x"), ("a", "x"), ("b", "y")]
+
+
+def test_the_ledger_offers_a_file_until_it_is_finished_and_again_if_it_is_replaced(raw, lake):
+    def pending() -> list[tuple]:
+        return rows_of(raw.read_prices(lake.ledger.pending(raw.prices).paths), "coin_id")
+
+    for name in ("a", "b [1] {x,y} %41*"):
+        write_file(raw.prices, f"{name}.csv", f"{PRICE_HEADER}\n2022-01-01,1,2,3,{name[0]}\n")
+    assert pending() == [("a",), ("b",)]
+    lake.ledger.finish(lake.ledger.pending(raw.prices))
+    assert pending() == []
+    write_file(raw.prices, "a.csv", f"{PRICE_HEADER}\n2022-01-01,1,2,3,again\n")
+    assert pending() == [("again",)]
+
+
+def test_the_price_sink_computes_its_samples_once_for_all_currencies(spark, raw, stored_plans):
+    key = "'a' AS coin_id", "concat('c', id) AS currency", "'2022-01-01' AS date"
+    samples = spark.range(5).selectExpr(*key, *[f"id AS {name}" for name in MEASURES])
+    raw.write_prices(samples, F.col("coin_id"))
+    assert sum("Range (0, 5" in plan for plan in stored_plans) == 1
+    assert raw.read_all_prices().count() == 5
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
