@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.quality import QualityError
+from marketlake.operators.request_plans import PRICE_HISTORY_START
 from marketlake.operators.sql_access import register_views
-from marketlake.plans import build, incremental, ingest, warehouse
+from marketlake.plans import build, currencies, incremental, ingest, refresh, warehouse
 from marketlake.queries.catalog import QUERIES
 from marketlake.queries.modelling import DEFAULT_CUTOFF
 from marketlake.schemas import DEFAULT_CURRENCY
@@ -22,7 +23,7 @@ from marketlake.sources.files import Folder
 from marketlake.sources.lake import Lake, Quarantine
 from marketlake.sources.raw_zone import RawZone
 from marketlake.sources.responses import ResponseZone
-from marketlake.streaming import live_prices, loads, monitors
+from marketlake.streaming import forecasts, live_prices, loads, monitors
 
 INGESTS = {
     "metadata": ingest.ingest_metadata,
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "query":
-        args.times = _query_times(parser, args)
+        args.options = _query_options(parser, args)
     spark = SparkSession.getActiveSession() or build_session(f"marketlake {args.command}")
     try:
         args.run(spark, args)
@@ -80,14 +81,28 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Append the raw rows that the lake lacks to both facts and the time dimension."""
+    """Append the rows of new raw files that the lake lacks to both facts and to time."""
     incremental.load_new_files(_raw(spark, args), _lake(spark, args))
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Decode only the new responses and merge them into the lake; the latest call's price wins."""
+    responses, raw = _ingest_zones(spark, args)
+    refresh.refresh_lake(responses, replace(raw, currency=args.currency), _lake(spark, args))
+
+
+def _quotes(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a lake of prices in all collected currencies, and plan each series' next request."""
+    lists, calls = map(_responses(spark, args).read, ("watch_lists", "chart"))
+    currencies.build_quotes(calls, lake := _lake(spark, args))
+    span = args.run_time or datetime.now(timezone.utc), args.start or PRICE_HISTORY_START
+    _present(currencies.plan_quotes(lists, calls, lake, args.currencies, *span), args)
+
+
 def _upsert_metrics(spark: SparkSession, args: Namespace) -> None:
     """Merge raw prices into the lake, letting the latest revision of a sample win."""
-    changed = incremental.upsert_metrics(_raw(spark, args).read_prices(), _lake(spark, args))
-    changed.groupBy("outcome").count().show()
+    prices = _raw(spark, args).read_current_prices()
+    incremental.upsert_metrics(prices, _lake(spark, args)).groupBy("outcome").count().show()
 
 
 def _upsert_coins(spark: SparkSession, args: Namespace) -> None:
@@ -97,8 +112,8 @@ def _upsert_coins(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that repeated loads have left in the given dates."""
-    incremental.compact(_lake(spark, args), args.dates)
+    """Merge the small files that repeated loads have left in the given dates, or in any."""
+    incremental.compact(_lake(spark, args), args.dates, args.target_mib << 20)
 
 
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +126,19 @@ def _stream_charts(spark: SparkSession, args: Namespace) -> None:
     _present(loads.decode_charts(*_ingest_zones(spark, args), Folder(spark, args.state)), args)
 
 
+def _stream_interest(spark: SparkSession, args: Namespace) -> None:
+    """Decode the searches that landed since the last run into the raw zone, then stop."""
+    loads.decode_interest(*_ingest_zones(spark, args), Folder(spark, args.state))
+
+
+def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
+    """Issue next-hour forecasts for each landing of raw files since the last run, then stop."""
+    stored, lists = _lake(spark, args).read(), _responses(spark, args).read("watch_lists")
+    raw = replace(RawZone.under(Folder(spark, args.raw)), currency=args.currency)
+    inputs = raw, stored["coin_metrics"], stored["trends"], lists
+    _present(forecasts.issue_forecasts(*inputs, Folder(spark, args.state)), args)
+
+
 def _stream_table(spark: SparkSession, args: Namespace) -> None:
     """Update a live table from the raw files that landed since the last run, then stop."""
     job = STREAM_TABLES[args.table]
@@ -132,19 +160,19 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named report, or a trial of a job, on a data folder without changing it."""
-    _present(QUERIES[args.name](spark, args.data, **args.times), args)
+    _present(QUERIES[args.name](spark, args.data, **args.options), args)
 
 
-def _query_times(parser: argparse.ArgumentParser, args: Namespace) -> dict[str, datetime]:
-    """The time options to pass to the named query. One that it doesn't take is a usage error."""
+def _query_options(parser: argparse.ArgumentParser, args: Namespace) -> dict:
+    """The options to pass to the named query. One that it doesn't take is a usage error."""
     accepted = inspect.signature(QUERIES[args.name]).parameters
-    times = {"run_time": datetime.now(timezone.utc)} if "run_time" in accepted else {}
-    for name in ("run_time", "start", "cutoff"):
+    options = {"run_time": datetime.now(timezone.utc)} if "run_time" in accepted else {}
+    for name in ("run_time", "start", "cutoff", "currency", "currencies", "keyword"):
         if given := getattr(args, name):
             if name not in accepted:
                 parser.error(f"{args.name} takes no --{name.replace('_', '-')}")
-            times[name] = given
-    return times
+            options[name] = given
+    return options
 
 
 def _responses(spark: SparkSession, args: Namespace) -> ResponseZone:
@@ -207,12 +235,27 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "raw", "lake")
     command("upsert-metrics", _upsert_metrics, "raw", "lake")
     command("upsert-coins", _upsert_coins, "responses", "lake")
-    command("compact", _compact, "lake").add_argument("dates", nargs="+", type=date.fromisoformat)
+    _add_currency(command("refresh", _refresh, "responses", "raw", "lake"))
+
+    sub = command("quotes", _quotes, "responses", "lake")
+    _add_plan_options(sub)
+    sub.set_defaults(currencies=[DEFAULT_CURRENCY])
+    _add_result_options(sub)
+
+    sub = command("compact", _compact, "lake")
+    sub.add_argument("dates", nargs="*", type=date.fromisoformat)
+    target = incremental.TARGET_FILE_BYTES >> 20
+    sub.add_argument("--target-mib", type=int, default=target, help="the size of a full file")
 
     sub = command("stream-load", _stream_load, "raw", "lake", "state")
     sub.add_argument("fact", choices=STREAM_LOADS)
 
     _add_result_options(command("stream-charts", _stream_charts, "responses", "raw", "state"))
+    command("stream-interest", _stream_interest, "responses", "raw", "state")
+
+    sub = command("stream-forecasts", _stream_forecasts, "responses", "raw", "lake", "state")
+    _add_currency(sub)
+    _add_result_options(sub)
 
     sub = command("stream-table", _stream_table, "raw", "state")
     sub.add_argument("table", choices=STREAM_TABLES)
@@ -230,8 +273,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_raw_options(parser: argparse.ArgumentParser) -> None:
+def _add_currency(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--currency", type=str.lower, default=DEFAULT_CURRENCY, help="of the lake")
+
+
+def _add_plan_options(parser: argparse.ArgumentParser) -> None:
+    time = datetime.fromisoformat
+    parser.add_argument("--run-time", type=time, help="end of a plan; default: now")
+    parser.add_argument("--start", type=time, help="start of a plan")
+    parser.add_argument("--currencies", nargs="+", help="in which to plan every watched coin")
+
+
+def _add_raw_options(parser: argparse.ArgumentParser) -> None:
+    _add_currency(parser)
     group = parser.add_argument_group("raw files in another layout")
     group.add_argument("--meta", help="metadata file or folder, in place of RAW/coin_meta")
     group.add_argument("--prices", help="folder of price files, in place of RAW/prices")
@@ -251,8 +305,9 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
 def _add_query_options(parser: argparse.ArgumentParser) -> None:
     time = datetime.fromisoformat
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
-    parser.add_argument("--run-time", type=time, help="end of a plan; default: now")
-    parser.add_argument("--start", type=time, help="start of a plan")
+    _add_plan_options(parser)
+    parser.add_argument("--currency", help=f"of a plan; default: {DEFAULT_CURRENCY}")
+    parser.add_argument("--keyword", help="text that joined keywords contain; default: token")
     parser.add_argument("--cutoff", type=time, help=f"end of training; default: {DEFAULT_CUTOFF}")
     _add_result_options(parser)
     parser.formatter_class = argparse.RawDescriptionHelpFormatter

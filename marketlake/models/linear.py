@@ -13,7 +13,8 @@ from marketlake.operators import hourly
 
 # Returns are clipped to this, so that a few price spikes can't decide a fit.
 RETURN_LIMIT = 0.1
-PARAMETERS = 3
+COEFFICIENTS = ["intercept", "return_coef", "interest_coef"]
+PARAMETERS = len(COEFFICIENTS)
 # A sum of squares that cancels to less than this share of its terms is rounding noise.
 NOISE = 1e-12
 
@@ -46,6 +47,11 @@ def predicted_return() -> Column:
     )
 
 
+def coefficients(rows: DataFrame) -> DataFrame:
+    """One row of the :data:`COEFFICIENTS` that fit all examples; null unless they are unique."""
+    return _solve(_sums(rows)).select(COEFFICIENTS)
+
+
 def pooled_fit(rows: DataFrame) -> DataFrame:
     """One fit over all examples: each ``term`` with its coefficient and classical standard error.
 

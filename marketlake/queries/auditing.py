@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import anomalies, metadata, profiling, quality, star
+from marketlake.operators import anomalies, freshness, metadata, profiling, quality, star
 from marketlake.queries.trial import Trial
 from marketlake.sources.snapshot import read_table, read_tables
 
@@ -39,9 +39,8 @@ def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     fields = {"raw_prices": star.price_fields(), "raw_trends": star.trend_fields()}
     faulty = {name: quality.unreadable_rows(trial.table(name), fields[name]) for name in fields}
-    trial.lake.quarantine.replace("unreadable_rows", profiling.labelled(faulty))
+    rows = trial.saved("quarantine/unreadable_rows", profiling.labelled(faulty))
     raw_date = F.col("date").alias("raw_date")
-    rows = trial.lake.quarantine.read("unreadable_rows")
     return rows.select("table_name", "coin_id", "keyword", raw_date, "landed_at", "bad_columns")
 
 
@@ -69,6 +68,12 @@ def coin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.coin_coverage(lists, star.clean_coins(meta), *facts)
 
 
+def morning_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How current each watched coin's facts were at 7 am each day, and what landed too late."""
+    tables = read_tables(spark, data_dir, "watch_lists", "raw_prices", "raw_trends", *_FACTS)
+    return freshness.morning_freshness(*tables)
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated coins, coin-hours and timestamps per month, to size the time dimension cheaply."""
     facts = {name: read_table(spark, data_dir, name) for name in _FACTS}

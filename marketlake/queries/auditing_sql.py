@@ -187,3 +187,40 @@ reached AS (
 )
 SELECT coin_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY coin_id
 """
+
+MORNING_FRESHNESS = f"""
+WITH {PRICES}, {READINGS},
+times AS (
+    SELECT kind, coin_id, recorded_at, min(landed_at) AS landed_at
+    FROM (SELECT 'price' AS kind, coin_id, recorded_at, landed_at
+          FROM (FROM price_rows UNION ALL SELECT *, '-infinity'::TIMESTAMP FROM lake_metrics)
+          WHERE price > 0 AND isfinite(price)
+          UNION ALL
+          SELECT 'trend', coin_id, recorded_at, landed_at
+          FROM (FROM reading_rows UNION ALL SELECT *, '-infinity'::TIMESTAMP FROM lake_trends)
+          WHERE COLUMNS(*) IS NOT NULL)
+    GROUP BY ALL
+),
+deadlines AS (
+    SELECT DISTINCT landed_at::DATE + INTERVAL 7 HOURS AS deadline, coin_id
+    FROM (SELECT landed_at FROM raw_prices UNION SELECT landed_at FROM raw_trends), watch_lists
+),
+known AS (
+    SELECT deadline, d.coin_id,
+           max(recorded_at) FILTER (kind = 'price' AND landed_at <= deadline) AS last_price_at,
+           max(recorded_at) FILTER (kind = 'trend' AND landed_at <= deadline) AS last_trend_at,
+           count(*) FILTER (kind = 'price' AND landed_at > deadline) AS late_price_times,
+           count(*) FILTER (kind = 'trend' AND landed_at > deadline) AS late_trend_times
+    FROM deadlines d LEFT JOIN times t ON t.coin_id = d.coin_id AND recorded_at <= deadline
+    GROUP BY ALL
+)
+SELECT deadline, coin_id, last_price_at, last_trend_at,
+       CASE WHEN last_price_at IS NULL THEN 'missing'
+            WHEN last_price_at >= deadline - INTERVAL 2 HOURS THEN 'fresh'
+            ELSE 'stale' END AS price_status,
+       CASE WHEN last_trend_at IS NULL THEN 'missing'
+            WHEN last_trend_at >= deadline - INTERVAL 2 HOURS THEN 'fresh'
+            ELSE 'stale' END AS trend_status,
+       late_price_times, late_trend_times
+FROM known
+"""

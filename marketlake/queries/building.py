@@ -1,9 +1,15 @@
 """Building the star schema from the raw zone, and what is stored downstream of it."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import price_interest, profiling, star
+from marketlake.operators.request_plans import PRICE_HISTORY_START
 from marketlake.plans import build, warehouse
+from marketlake.plans.currencies import build_quotes, plan_quotes
+from marketlake.queries.collection import DEFAULT_RUN_TIME
 from marketlake.queries.trial import Trial
 
 _RAW_TABLES = ("raw_coin_meta", "raw_prices", "raw_trends")
@@ -56,6 +62,20 @@ def responses_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.facts_per_coin(lake.coins.read(), lake.coin_metrics.read(), lake.trends.read())
 
 
+def multi_currency_lake(
+    spark: SparkSession,
+    data_dir: str,
+    currencies: Sequence[str] = ("usd", "eur"),
+    run_time: datetime = DEFAULT_RUN_TIME,
+    start: datetime = PRICE_HISTORY_START,
+) -> DataFrame:
+    """Store the prices of all currencies in one table, and plan each series' next request."""
+    trial = Trial(spark, data_dir)
+    lists, responses = trial.table("watch_lists"), trial.table("chart_responses")
+    build_quotes(responses, trial.lake)
+    return plan_quotes(lists, responses, trial.lake, currencies, run_time, start)
+
+
 def daily_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a lake from the raw zone, then average price and 'token' interest per coin-day."""
     trial = Trial(spark, data_dir).land(*_RAW_TABLES)

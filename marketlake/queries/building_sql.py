@@ -113,3 +113,29 @@ UNION ALL SELECT 'dim_date', days, NULL, NULL FROM totals
 UNION ALL SELECT 'dim_coin', count(*), NULL, NULL
 FROM (SELECT coin_id FROM facts UNION SELECT id FROM raw_coin_meta WHERE id <> '')
 """
+
+MULTI_CURRENCY_LAKE = f"""
+WITH {CHUNKS},
+judged AS (
+    SELECT *, price + market_cap + volume IS NOT NULL AS is_complete,
+           is_complete AND count(*) FILTER (is_complete)
+                           OVER (PARTITION BY coin_id, currency, date) = 1 AS is_stored
+    FROM (SELECT DISTINCT * FROM history)
+),
+series AS (
+    SELECT coin_id, currency FROM chunks
+    UNION SELECT coin_id, unnest(['usd', 'eur']) FROM watch_lists
+),
+counted AS (
+    SELECT coin_id, currency, count(*) FILTER (is_stored) AS rows_stored,
+           count(*) FILTER (NOT is_stored) AS rows_quarantined,
+           max(date) FILTER (is_stored) AS last_recorded_at,
+           arg_max(price, date) FILTER (is_stored) AS last_price
+    FROM series LEFT JOIN judged USING (coin_id, currency) GROUP BY ALL
+)
+SELECT * EXCLUDE (since, until), if(since < until, since, NULL) AS range_from,
+       if(since < until, until, NULL) AS range_to
+FROM (SELECT *, coalesce(last_recorded_at, TIMESTAMP '1999-12-31 16:00:00') AS since,
+             TIMESTAMP '2022-01-04 07:00:00' AS until
+      FROM counted)
+"""

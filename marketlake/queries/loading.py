@@ -1,15 +1,22 @@
 """Updating a copy of the stored lake with what has landed since."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import merge, profiling, star
-from marketlake.plans import incremental
+from marketlake.plans import incremental, refresh
 from marketlake.plans.incremental import Arrival
 from marketlake.queries.trial import Trial
-from marketlake.schemas import METRIC_KEY
+from marketlake.schemas import MEASURES, METRIC_KEY
+from marketlake.session import run_together
 from marketlake.sources.files import materialize
 from marketlake.sources.lake import Lake
+from marketlake.sources.tables import DATE, DatedTable
+
+# The clock hours that the four loads of a day bring.
+_LOAD_HOURS = ((0, 0), (1, 3), (4, 5), (6, 23))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +72,40 @@ def upsert_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     trial.lake.coins.replace(star.shape_coins(trial.table("raw_coin_meta")))
     changed = incremental.upsert_coins(trial.table("meta_responses"), trial.lake)
     return merge.with_outcome(trial.lake.coins.read(), changed, ["coin_id"])
+
+
+def refresh_lake_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge responses into the lake delivery by delivery; return its new and changed rows."""
+    trial = Trial(spark, data_dir).store("lake_metrics", "lake_trends", with_time=True)
+    lake = trial.lake
+    for _ in trial.land_in_waves("chart_responses", "interest_responses", by="fetched_at"):
+        refresh.refresh_lake(trial.responses, trial.raw, lake)
+    before = trial.table("lake_metrics").distinct()
+    prices = merge.changes(before, lake.coin_metrics.read(), METRIC_KEY, MEASURES)
+    readings = lake.trends.read().exceptAll(trial.table("lake_trends"))
+    tables = {"coin_metrics": prices, "trends": readings.withColumn("outcome", F.lit("inserted"))}
+    columns = ["table_name", *METRIC_KEY, *MEASURES, "keyword", "trend_value", "outcome"]
+    return profiling.labelled(tables).select(columns)
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts in four loads a day, compact them, and count each date's files and rows."""
+    trial = Trial(spark, data_dir)
+    facts = {"lake_metrics": trial.lake.coin_metrics, "lake_trends": trial.lake.trends}
+
+    def load(name: str, table: DatedTable) -> None:
+        for hours in _LOAD_HOURS:
+            table.append(trial.table(name).where(F.hour("recorded_at").between(*hours)))
+
+    def files(when: str) -> DataFrame:
+        listed = profiling.labelled({fact.name: fact.files_by_date() for fact in facts.values()})
+        names = {name: f"{name}_{when}" for name in ("files", "bytes")}
+        return materialize(listed.withColumn(DATE, F.to_date(DATE)).withColumnsRenamed(names))
+
+    run_together(spark, *[partial(load, *fact) for fact in facts.items()])
+    before = files("before")
+    incremental.compact(trial.lake)
+    profiles = {fact.name: profiling.date_profile(fact.read()) for fact in facts.values()}
+    key = ["table_name", DATE]
+    report = profiling.labelled(profiles).join(before, key).join(files("after"), key)
+    return report.drop("first_at", "last_at", "bytes_after")

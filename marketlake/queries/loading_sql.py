@@ -1,6 +1,14 @@
 """The results of :mod:`marketlake.queries.loading`, stated in DuckDB SQL."""
 
-from marketlake.queries.shared_sql import COINS, DOCUMENTS, PRICES, READINGS, cleaned_coins
+from marketlake.queries.shared_sql import (
+    CHUNKS,
+    COINS,
+    DOCUMENTS,
+    PRICES,
+    READINGS,
+    SEARCHES,
+    cleaned_coins,
+)
 
 APPEND_NEW_METRICS = f"""
 WITH {PRICES}
@@ -56,3 +64,29 @@ SELECT *, if(coin_id IN (SELECT coin_id FROM coins), 'updated', 'inserted') AS o
 UNION ALL
 SELECT *, 'unchanged' FROM coins ANTI JOIN changed USING (coin_id)
 """
+
+REFRESH_LAKE_FROM_RESPONSES = f"""
+WITH {CHUNKS}, {SEARCHES},
+winners AS (
+    SELECT coin_id, date AS recorded_at, price, market_cap, volume FROM aligned
+    WHERE request_id IN (SELECT request_id FROM chunks WHERE cadence <> 'daily')
+      AND currency = 'usd' AND coin_id <> '' AND price + market_cap + volume IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY coin_id, date
+        ORDER BY request_id DESC, price DESC, market_cap DESC, volume DESC) = 1
+),
+prices AS (FROM winners EXCEPT SELECT * EXCLUDE (currency) FROM lake_metrics),
+readings AS (
+    SELECT nullif(coin_id, '') AS coin_id, date AS recorded_at, nullif(keyword, '') AS keyword,
+           try_cast(trunc(try_cast(keyword_interest AS DOUBLE)) AS INTEGER) AS trend_value
+    FROM searched EXCEPT FROM lake_trends
+)
+SELECT 'coin_metrics' AS table_name, p.*, NULL::VARCHAR AS keyword, NULL::INTEGER AS trend_value,
+       if(EXISTS (FROM lake_metrics m
+                  WHERE m.coin_id = p.coin_id AND m.recorded_at = p.recorded_at),
+          'updated', 'inserted') AS outcome
+FROM prices p
+UNION ALL
+SELECT 'trends', coin_id, recorded_at, NULL, NULL, NULL, keyword, trend_value, 'inserted'
+FROM readings WHERE COLUMNS(*) IS NOT NULL
+"""

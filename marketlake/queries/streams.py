@@ -4,11 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators import interest
 from marketlake.queries.trial import Trial
 from marketlake.schemas import METRIC_KEY
 from marketlake.sources.files import Folder
 from marketlake.sources.raw_zone import RawZone
-from marketlake.streaming import live_prices, loads, monitors
+from marketlake.streaming import forecasts, live_prices, loads, monitors
 
 
 def _replay(trial: Trial, job: Callable[[RawZone, Folder], DataFrame], *tables: str) -> DataFrame:
@@ -25,11 +26,11 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load search-interest files into the lake as they land, and return every distinct reading."""
+    """Load search-interest files into the lake as they land, and return the whole table."""
     trial = Trial(spark, data_dir).store("lake_trends", with_time=True)
     for _ in trial.land_in_waves("raw_trends"):
         loads.ingest_trends(trial.raw, trial.lake, trial.folder / "checkpoint")
-    return trial.lake.trends.read().distinct()
+    return trial.lake.trends.read()
 
 
 def stream_decode_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,14 @@ def stream_decode_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs[-1]
 
 
+def stream_decode_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode searches into the raw zone as they land, and read all their records back."""
+    trial = Trial(spark, data_dir)
+    for _ in trial.land_in_waves("interest_responses", by="fetched_at"):
+        loads.decode_interest(trial.responses, trial.raw, trial.folder / "stream")
+    return interest.typed_records(trial.raw.read_trends().drop("landed_at"))
+
+
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's newest price, which late history never replaces."""
     return _replay(Trial(spark, data_dir), live_prices.latest_prices, "raw_prices")
@@ -66,3 +75,14 @@ def stream_landing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's unbroken stretches of samples, merged when late rows fill a hole."""
     return _replay(Trial(spark, data_dir), monitors.coverage_spans, "raw_prices")
+
+
+def stream_issue_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exchange coin's next-hour forecast after every landing, from what had arrived."""
+    trial = Trial(spark, data_dir)
+    stored = [trial.table(name) for name in ("lake_metrics", "lake_trends", "watch_lists")]
+
+    def issue(raw: RawZone, folder: Folder) -> DataFrame:
+        return forecasts.issue_forecasts(raw, *stored, folder)
+
+    return _replay(trial, issue, "raw_prices", "raw_trends")

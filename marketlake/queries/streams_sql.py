@@ -1,6 +1,6 @@
 """What the streams of :mod:`marketlake.queries.streams` must arrive at, stated in DuckDB SQL."""
 
-from marketlake.queries.shared_sql import CHUNKS, PRICES, READINGS
+from marketlake.queries.shared_sql import CHUNKS, HOURLY, PRICES, READINGS, SEARCHES
 
 _TICKS = f"""{PRICES},
 usable AS (
@@ -18,7 +18,8 @@ QUALIFY row_number() OVER (
 """
 
 STREAM_INGEST_TRENDS = f"""
-WITH {READINGS} SELECT * FROM lake_trends UNION SELECT * FROM complete_readings
+WITH {READINGS}
+SELECT * FROM lake_trends UNION ALL (FROM complete_readings EXCEPT FROM lake_trends)
 """
 
 STREAM_DECODE_CHARTS = f"""
@@ -29,6 +30,12 @@ SELECT coin_id, currency, count(*) AS responses, count(*) FILTER (kept) AS kept_
 FROM (SELECT *, cadence <> 'daily' AS kept FROM chunks) GROUP BY coin_id, currency
 """
 
+STREAM_DECODE_INTEREST = f"""
+WITH {SEARCHES}
+SELECT row_index, date, nullif(keyword_interest, '') AS keyword_interest, keyword, coin_id
+FROM searched
+"""
+
 STREAM_LATEST_PRICE = f"""
 WITH {_TICKS}
 SELECT * FROM usable
@@ -81,3 +88,60 @@ FROM (SELECT *, sum(if(gap >= INTERVAL 2 HOURS, 1, 0))
       FROM steps)
 GROUP BY coin_id, span_no
 """
+
+STREAM_ISSUE_FORECASTS = f"""
+WITH {_TICKS}, {READINGS}, {HOURLY},
+stored_scores AS (
+    SELECT coin_id, date_trunc('hour', recorded_at) AS hour_start, avg(trend_value) AS score
+    FROM (SELECT DISTINCT * FROM lake_trends) GROUP BY ALL
+),
+clipped AS (SELECT coin_id, hour_start, least(greatest(r, -0.1), 0.1) AS r FROM returns),
+moments AS (
+    SELECT avg(x) AS mx, avg(z) AS mz, avg(y) AS my, var_pop(x) AS xx, var_pop(z) AS zz,
+           covar_pop(x, z) AS xz, covar_pop(x, y) AS xy, covar_pop(z, y) AS zy
+    FROM (SELECT c.r AS x, s.score - p.score AS z, n.r AS y
+          FROM clipped c JOIN stored_scores s USING (coin_id, hour_start)
+          JOIN stored_scores p
+            ON p.coin_id = c.coin_id AND p.hour_start = c.hour_start - INTERVAL 1 HOUR
+          JOIN clipped n
+            ON n.coin_id = c.coin_id AND n.hour_start = c.hour_start + INTERVAL 1 HOUR)
+),
+model AS (
+    SELECT (xy * zz - zy * xz) / nullif(xx * zz - xz * xz, 0) AS b,
+           (zy * xx - xy * xz) / nullif(xx * zz - xz * xz, 0) AS c, my - b * mx - c * mz AS a
+    FROM moments
+),
+runs AS (SELECT landed_at AS issued_at FROM raw_prices UNION SELECT landed_at FROM raw_trends),
+known_closes AS (
+    SELECT issued_at, coin_id, date_trunc('hour', recorded_at) AS hour_start,
+           last(price ORDER BY recorded_at, landed_at, price) AS close_price
+    FROM runs JOIN (FROM usable UNION ALL
+                    SELECT coin_id, recorded_at, price, '-infinity'::TIMESTAMP FROM priced)
+      ON landed_at <= issued_at
+    GROUP BY ALL
+),
+known_scores AS (
+    SELECT issued_at, coin_id, date_trunc('hour', recorded_at) AS hour_start,
+           avg(trend_value) AS score
+    FROM (SELECT DISTINCT * EXCLUDE (landed_at)
+          FROM runs JOIN (FROM reading_rows UNION ALL
+                          SELECT *, '-infinity'::TIMESTAMP FROM lake_trends)
+            ON landed_at <= issued_at
+          WHERE COLUMNS(*) IS NOT NULL)
+    GROUP BY ALL
+),
+hours AS (FROM known_closes FULL JOIN known_scores USING (issued_at, coin_id, hour_start)),
+inputs AS (
+    SELECT h.issued_at, h.coin_id, h.hour_start, h.close_price,
+           least(greatest(coalesce(ln(h.close_price / p.close_price), 0), -0.1), 0.1) AS x,
+           coalesce(h.score - p.score, 0) AS z
+    FROM hours h JOIN exchange_coins USING (coin_id)
+    LEFT JOIN hours p ON p.issued_at = h.issued_at AND p.coin_id = h.coin_id
+                     AND p.hour_start = h.hour_start - INTERVAL 1 HOUR
+    WHERE h.close_price IS NOT NULL
+    QUALIFY h.hour_start = max(h.hour_start) OVER (PARTITION BY h.issued_at, h.coin_id)
+)
+SELECT issued_at, coin_id, hour_start, close_price,
+       close_price * exp(coalesce(a + b * x + c * z, 0)) AS predicted_close
+FROM inputs, model
+"""

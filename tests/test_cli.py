@@ -1,5 +1,6 @@
 """The command line, taken through the life of one lake."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from marketlake.queries import building_sql
 from marketlake.queries.catalog import QUERIES
 from marketlake.queries.ingestion_sql import INGEST_PRICE_HISTORY
 from marketlake.queries.trial import Trial
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, at, rows_of, run_sql, table
 
 
 def test_from_responses_to_reports(spark, data_dirs, capsys):
@@ -46,7 +47,7 @@ def test_from_responses_to_the_lake_by_streams(spark, data_dirs):
     root = trial.folder.path
     responses, raw, lake = ([f"--{n}", f"{root}/{n}"] for n in ("responses", "raw", "lake"))
 
-    assert main(["ingest", "interest", *responses, *raw]) == 0
+    assert main(["stream-interest", *responses, *raw, "--state", f"{root}/searches"]) == 0
     assert main(["stream-charts", *responses, *raw, "--state", f"{root}/charts"]) == 0
     assert main(["stream-load", "metrics", *raw, *lake, "--state", f"{root}/metrics"]) == 0
     assert main(["upsert-metrics", *raw, *lake]) == 0
@@ -58,6 +59,39 @@ def test_from_responses_to_the_lake_by_streams(spark, data_dirs):
     assert_same_rows(stored.toArrow(), run_sql(keys, trial.data_dir))
     assert not trial.raw.read_trends().isEmpty()
 
+    trial.land("watch_lists")
+    state, output = ["--state", f"{root}/forecasts"], ["--output", f"{root}/issued"]
+    assert main(["stream-forecasts", *responses, *raw, *lake, *state, *output]) == 0
+    assert not spark.read.parquet(f"{root}/issued").isEmpty()
+    assert main(["quotes", *responses, "--lake", f"{root}/quotes", "--currencies", "eur"]) == 0
+
+
+@pytest.mark.parametrize("route", ["upsert", "refresh"])
+def test_a_later_call_revises_a_price_downwards(spark, folder, responses, lake, route):
+    inputs, raw, output = ([f"--{n}", f"{folder.path}/{n}"] for n in ("responses", "raw", "lake"))
+    commands = {
+        "upsert": [["ingest", "prices", *inputs, *raw], ["upsert-metrics", *raw, *output]],
+        "refresh": [["refresh", *inputs, *raw, *output]],
+    }
+    time = at("2022-01-01")
+    responses.land("interest", table(spark, "interest_responses", []))
+    for request_id, price in enumerate([10.0, 5.0]):
+        body = json.dumps(dict.fromkeys(["prices", "market_caps", "total_volumes"], [[0, price]]))
+        call = (request_id, "a", "usd", "window", time, time, time, 200, body)
+        responses.land("chart", table(spark, "chart_responses", [call]))
+        assert all(main(command) == 0 for command in commands[route])
+        assert rows_of(lake.coin_metrics.read(), "price") == [(price,)]
+
+
+def test_the_example_query_takes_a_keyword_and_plans_a_currency(spark, data_dirs, tmp_path):
+    def values(column: str, *query: str) -> set[str]:
+        output = f"{tmp_path}/{column}"
+        assert main(["query", *query, "--data", data_dirs["small"], "--output", output]) == 0
+        return {value.split()[-1] for (value,) in rows_of(spark.read.parquet(output), column)}
+
+    assert values("keyword", "price_interest_daily", "--keyword", " coin") == {"coin"}
+    assert values("currency", "backfill_ranges", "--currency", "EUR") == {"eur"}
+
 
 def test_a_failed_gate_ends_in_an_error_naming_table_and_rule(spark, data_dirs, capsys):
     trial = Trial(spark, data_dirs["awkward"]).land("raw_coin_meta", "raw_prices", "raw_trends")

@@ -1,6 +1,7 @@
 """Appends and upserts: reruns change nothing, and a stop at any point loses nothing."""
 
 import json
+import math
 
 import pytest
 
@@ -9,9 +10,11 @@ from marketlake.operators.quality import QualityError
 from marketlake.plans import incremental
 from marketlake.plans.build import publish
 from marketlake.plans.incremental import Arrival
+from marketlake.queries import loading
 from marketlake.session import small_frame
-from marketlake.sources.tables import DatedTable
-from tests.support import at, files_under, rows_of, table
+from marketlake.sources import tables
+from marketlake.sources.tables import DatedTable, Table
+from tests.support import at, files_under, rows_of, spoil, table, write_snapshot
 
 EARLY, LATE = at("2022-01-05 01:00"), at("2022-01-05 04:00")
 STORED = [("a", at(f"2022-01-0{day}"), "usd", 1.0, 1.0, 1.0) for day in (1, 2, 3)]
@@ -95,6 +98,34 @@ def test_a_fault_in_the_stored_rows_stops_every_append(spark, lake, tmp_path, na
     assert files_under(tmp_path / "lake") == before
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["large batch", "small batch"])
+def test_the_gate_sees_other_coins_of_a_touched_date_only(spark, lake, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", broadcast_rows)
+    clash = [("b", at("2022-01-01"), "usd", value, 1.0, 1.0) for value in (1.0, 2.0)]
+    lake.coin_metrics.append(table(spark, "lake_metrics", clash))
+    with pytest.raises(QualityError, match="duplicate_key"):
+        incremental.append_new(lake, *arrivals_on_the_first_day(spark))
+    elsewhere = table(spark, "raw_prices", [price("2022-01-02 05:00:00", "2")])
+    incremental.append_new(lake, Arrival.of_prices(elsewhere))
+    assert lake.coin_metrics.read().count() == 6
+
+
+def test_a_second_load_opens_no_old_file_and_no_other_date(spark, raw, lake):
+    raw.land_prices(table(spark, "raw_prices", [price("2022-01-02", "7"), price("NaT", "1")]))
+    raw.land_trends(table(spark, "raw_trends", [("0", "2022-01-01", "6", "a token", "a", EARLY)]))
+    incremental.load_new_files(raw, lake)
+    spoil(raw.prices.path)
+    spoil(raw.trends.path)
+    for date in ("2022-01-0[12]", "__HIVE_DEFAULT_PARTITION__"):
+        spoil(lake.coins.root.path, f"recorded_date={date}")
+
+    late = [price("2015-06-01", "4", LATE, "old"), price("2022-01-03", "8", LATE)]
+    raw.land_prices(table(spark, "raw_prices", late))
+    incremental.load_new_files(raw, lake)
+    loaded = lake.coin_metrics.read_dates(["2015-06-01", "2022-01-03"])
+    assert rows_of(loaded, "coin_id", "price") == [("a", 1.0), ("old", 4.0)]
+
+
 def test_exact_copies_among_the_stored_rows_stay_and_block_nothing(spark, lake):
     lake.trends.append(table(spark, "lake_trends", [STORED_READING]))
     incremental.append_new(lake, *arrivals_on_the_first_day(spark))
@@ -167,3 +198,41 @@ def test_compaction_merges_a_dates_files_and_keeps_its_rows(spark, lake):
     incremental.compact(lake, [at("2022-01-01").date(), at("2030-01-01").date()])
     assert len(files_under(lake.coin_metrics.folder.path)) == 3
     assert {name: rows_of(rows) for name, rows in lake.read().items()} == before
+
+
+def test_compaction_rewrites_only_what_exceeds_the_target_and_only_once(spark, lake):
+    for second in range(6):
+        time = at(f"2022-01-01 00:00:0{second}")
+        rows = [(str(n), time, "usd", math.sin(6 * n + second), 1.0, 1.0) for n in range(900)]
+        lake.coin_metrics.append(table(spark, "lake_metrics", rows))
+    before = files_under(lake.coin_metrics.folder.path)
+    incremental.compact(lake, target_bytes=100)
+    assert files_under(lake.coin_metrics.folder.path) == before
+
+    incremental.compact(lake, target_bytes=30_000)
+    after = files_under(lake.coin_metrics.folder.path)
+    assert len(before.items() & after.items()) == 2
+    _, files, size = rows_of(lake.coin_metrics.files_by_date())[0]
+    assert 1 < files <= math.ceil(size / 30_000)
+    incremental.compact(lake, target_bytes=30_000)
+    assert files_under(lake.coin_metrics.folder.path) == after
+
+
+def test_compaction_replaces_nothing_if_the_new_rows_differ(spark, lake, monkeypatch):
+    lake.trends.append(table(spark, "lake_trends", [STORED_READING]))
+    before, stage = files_under(lake.trends.folder.path), Table._stage
+    monkeypatch.setattr(Table, "_stage", lambda self, rows: stage(self, rows.distinct()))
+    with pytest.raises(OSError, match="differ"):
+        incremental.compact(lake)
+    lake.recover()
+    assert files_under(lake.trends.folder.path) == before
+
+
+def test_the_compaction_report(spark, tmp_path):
+    times = ["2022-01-01 00:59", "2022-01-01 01:00", "2022-01-01 03:59", "2022-01-01 06:00"]
+    metrics = [("ab"[n % 2], at(t), "usd", float("nan"), 1.0, 1.0) for n, t in enumerate(times)]
+    data_dir = write_snapshot(tmp_path, lake_metrics=metrics, lake_trends=[STORED_READING] * 2)
+    assert rows_of(loading.compact_lake(spark, data_dir).drop("bytes_before")) == [
+        ("coin_metrics", at("2022-01-01").date(), 4, 2, 3, 1),
+        ("trends", at("2022-01-01").date(), 2, 1, 1, 1),
+    ]

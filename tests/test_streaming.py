@@ -4,14 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marketlake.operators import star
+from marketlake.operators import interest, star
 from marketlake.queries import ingestion_sql, streams_sql
 from marketlake.queries.trial import Trial
 from marketlake.schemas import METRIC_KEY
-from marketlake.streaming import live_prices, loads, monitors, runner
+from marketlake.streaming import forecasts, live_prices, loads, monitors, runner
 from marketlake.streaming.state import CurrentTable
 from tests.awkward import LANDINGS
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, at, files_under, rows_of, run_sql, spoil, table
 
 
 @pytest.fixture
@@ -98,6 +98,46 @@ def test_decoded_charts_reach_the_raw_zone_exactly_once(trial, run_with_a_crash)
     assert trial.raw.read_all_prices().count() == history.num_rows
 
 
+def test_decoded_searches_reach_the_raw_zone_exactly_once(trial, run_with_a_crash):
+    calls = trial.table("interest_responses")
+    arguments = trial.responses, trial.raw, trial.folder / "state"
+    trial.responses.land("interest", calls.where("request_id % 2 = 0"))
+    loads.decode_interest(*arguments)
+    earlier = files_under(trial.raw.trends.path)
+    spoil(trial.responses.root.path)
+    trial.responses.land("interest", calls.where("request_id % 2 = 1"))
+    run_with_a_crash(loads.decode_interest, *arguments)
+
+    records = interest.typed_records(trial.raw.read_trends().drop("landed_at"))
+    assert_same_rows(records.toArrow(), run_sql(streams_sql.STREAM_DECODE_INTEREST, trial.data_dir))
+    assert earlier.items() < files_under(trial.raw.trends.path).items()
+    failed = f"FROM ({ingestion_sql.REJECTED_RESPONSES}) WHERE source = 'interest'"
+    rejects = trial.spark.read.parquet((trial.folder / "state/rejects/interest_responses").path)
+    assert rejects.count() == run_sql(failed, trial.data_dir).num_rows
+
+
+def test_forecasts_are_issued_exactly_once(trial, run_with_a_crash):
+    stored = [trial.table(name) for name in ("lake_metrics", "lake_trends", "watch_lists")]
+    for landings in (LANDINGS[:1], LANDINGS[1:]):
+        land(trial, landings)
+        issued = run_with_a_crash(forecasts.issue_forecasts, trial.raw, *stored, trial.folder / "s")
+    assert_same_rows(issued.toArrow(), run_sql(streams_sql.STREAM_ISSUE_FORECASTS, trial.data_dir))
+
+
+def test_stored_bars_are_current_and_a_batch_opens_only_its_dates(spark, raw, folder):
+    def run(landing: int, *samples: tuple[str, str]) -> None:
+        rows = [(*sample, "1", "1", "a", LANDINGS[landing]) for sample in samples]
+        raw.land_prices(table(spark, "raw_prices", rows))
+        live_prices.hourly_bars(raw, folder / "state")
+
+    run(0, ("2022-01-01 00:10:00", "1"), ("2022-01-02 00:10:00", "2"))
+    spoil(f"{folder.path}/state/bars", "recorded_date=2022-01-01")
+    spoil(f"{folder.path}/state/samples", "recorded_date=2022-01-01/*")
+    run(1, ("2022-01-02 00:05:00", "3"))
+    stored = spark.read.parquet(f"{folder.path}/state/bars/recorded_date=2022-01-02")
+    assert rows_of(stored) == [("a", at("2022-01-02"), 3.0, 3.0, 2.0, 2.0, 2)]
+
+
 def test_a_failed_update_leaves_the_current_version_readable(spark, folder):
     counter = CurrentTable(folder, "counter", spark.range(1).schema)
     counter.update(0, lambda before: before.union(spark.range(1)))
