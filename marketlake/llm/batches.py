@@ -15,10 +15,12 @@ from marketlake.llm.ragged import portions
 PORTION_BYTES = 2 << 20
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result: str, portion_bytes: int = PORTION_BYTES
+) -> Callable[..., Column]:
     """A column function of a text, from one that maps an Arrow array of texts to their results.
 
-    ``compute`` gets whole texts, about :data:`PORTION_BYTES` at a time, with nulls as empty texts.
+    ``compute`` gets whole texts, about ``portion_bytes`` at a time, with nulls as empty texts.
     ``result`` is the type of one result in DDL.
     """
     spark_type = DataType.fromDDL(result)
@@ -26,7 +28,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Calla
 
     def apply(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-        parts = (texts[part].cast(pa.string()) for part in portions(sizes, PORTION_BYTES))
+        parts = (texts[part].cast(pa.string()) for part in portions(sizes, portion_bytes))
         results = [compute(part.fill_null("")).cast(arrow_type) for part in parts]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 

@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus exactly or nearly, in DataFrame functions only.
+"""Removing lines that repeat across a corpus exactly or nearly.
 
 Each distinct line gets a MinHash signature of its character shingles, and lines that share a band
 of it are candidates. Candidates are verified by exact Jaccard similarity, union-find joins them
@@ -9,7 +9,6 @@ against one hub, which settles most buckets. A member that is still apart from i
 is a stray, and only strays are held against the hub's other members.
 """
 
-import random
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -17,14 +16,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.documents import let
 from marketlake.llm.linking import exact_ratio, find_roots, shared_buckets, with_roots
+from marketlake.llm.shingling import PARITY_WORDS, ArrowShingler, SqlShingler
 from marketlake.llm.tables import broadcast_if_small, document_key, workspace
 from marketlake.operators.joins import lookup
 from marketlake.sources.files import Scratch, materialize
 
-_CHAR_BYTES = 4
-_SHINGLES_PER_ROW = 8
-_PARITY_WORDS = 16
 _BLANKS = " \t\r\x0b\x0c"
 
 
@@ -35,6 +33,8 @@ class LineSearch:
     The default bands make candidates of 99% of the pairs right on the threshold, and of 99.9% at
     0.85. Up to ``max_strays`` strays of a hub meet all its members; beyond that they meet those
     with which they share a rare shingle. Both ways find every link, so this only tunes the work.
+
+    The search uses DataFrame functions only, unless ``use_arrow`` hands the shingling to NumPy.
     """
 
     shingle: int = 7
@@ -42,6 +42,13 @@ class LineSearch:
     n_bands: int = 12
     band_values: int = 5
     max_strays: int = 1024
+    use_arrow: bool = False
+
+    @property
+    def shingler(self) -> SqlShingler:
+        """What does the work on characters."""
+        kind = ArrowShingler if self.use_arrow else SqlShingler
+        return kind(self.shingle, self.n_bands, self.band_values)
 
 
 def dedupe_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> DataFrame:
@@ -56,8 +63,9 @@ def dedupe_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> DataFram
     columns are kept, except one named ``removed_lines``. Lines and shingles are told apart by
     64-bit hashes, which mistakes about one line in 10^8 among 10^11.
     """
+    exact_ratio(search.threshold)
     with workspace(docs.sparkSession, "lines") as scratch:
-        lines = scratch.store(_signed_lines(docs, search))
+        lines = scratch.store(search.shingler.signed(_occurrences(docs)))
         roots = _components(docs, lines, search, scratch)
         keepers = scratch.store(_keepers(lines, roots))
         surplus = _occurrences(docs).drop("line").join(broadcast_if_small(keepers), "node")
@@ -75,96 +83,23 @@ def dedupe_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> DataFram
     return lookup(rows, cuts, ["document"], "left").select(row.alias("row")).select("row.*")
 
 
-def _let(value: Column, use) -> Column:
-    """Evaluate ``value`` once for an expression that would otherwise do so for each element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _without(text: Column, numbers: Column) -> Column:
     def kept(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.concat_ws("\n", F.transform(staying, lambda number: lines[number]))
 
-    return _let(F.split(text, "\n"), kept)
+    return let(F.split(text, "\n"), kept)
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line that isn't blank: its hash as ``node``, the ``line`` and its ``place``."""
+    """Every line that isn't blank: its hash as ``node``, the folded ``line`` and its ``place``."""
     keyed = docs.select(document_key(docs).alias("document"), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.ltrim("line", F.lit(_BLANKS)) != "").select(
-        F.xxhash64("line").alias("node"), "line", F.struct("document", "number").alias("place")
-    )
-
-
-def _characters(line: Column | str) -> Column:
-    """A line as it is compared, at a fixed width per character so that slicing needs no scan."""
-    return F.encode(F.lower(F.btrim(line, F.lit(_BLANKS))), "UTF-32")
-
-
-def _last_start(characters: Column, search: LineSearch) -> Column:
-    return F.greatest(F.octet_length(characters) - (search.shingle * _CHAR_BYTES - 1), F.lit(1))
-
-
-def _shingle_at(characters: Column, start: Column, search: LineSearch) -> Column:
-    return F.xxhash64(F.substring(characters, start, F.lit(search.shingle * _CHAR_BYTES)))
-
-
-def _shingles(line: Column | str, search: LineSearch) -> Column:
-    def hashes(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(characters, search), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle_at(characters, start, search))
-
-    return F.array_distinct(_let(_characters(line), hashes))
-
-
-def _signed_lines(docs: DataFrame, search: LineSearch) -> DataFrame:
-    """Each distinct line's ``node``, ``copies``, first ``place`` and one of ``buckets`` per band.
-
-    The shingles are exploded and folded again within the partition that the line was grouped in,
-    so the loop is generated code and none of them is shuffled. A row carries several, which spares
-    most lookups of the line's running minima. A permutation is an XOR with a random mask; the
-    values of a band start from different bits of the hash, which keeps them independent.
-    """
-    exact_ratio(search.threshold)
-    place = ["lacks_id", "doc_id", "text_hash", "number"]
-    characters = F.col("characters")
-    last = _last_start(characters, search)
-    starts = F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))
-    own_starts = [F.least(F.col("start") + n * _CHAR_BYTES, last) for n in range(_SHINGLES_PER_ROW)]
-    hashes = {f"hash_{n}": _shingle_at(characters, at, search) for n, at in enumerate(own_starts)}
-    masks = random.Random(0)
-
-    def least(band: int, value: int) -> Column:
-        shift, mask = value * 50 // search.band_values, masks.getrandbits(64) - 2**63
-        permuted = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}L" for name in hashes)
-        return F.expr(f"min(least({permuted})) AS value_{band}_{value}")
-
-    bands, values = range(search.n_bands), range(search.band_values)
-    buckets = [F.xxhash64(*[f"value_{band}_{value}" for value in values]) for band in bands]
-    return (
-        _occurrences(docs)
-        .groupBy("node")
-        .agg(
-            F.first("line").alias("line"),
-            F.count("*").alias("copies"),
-            F.min("place").alias("place"),
-        )
-        .select("node", "copies", "place.document.*", "place.number", "line")
-        .withColumn("characters", _characters("line"))
-        .withColumn("start", F.explode(starts))
-        .withColumns(hashes)
-        .groupBy("node")
-        .agg(
-            *[F.first(name).alias(name) for name in ["copies", *place]],
-            *[least(band, value) for band in bands for value in values],
-        )
-        .select(
-            "node",
-            "copies",
-            F.struct(F.struct(*place[:-1]).alias("document"), "number").alias("place"),
-            F.array(*buckets).alias("buckets"),
-        )
+    trimmed = F.btrim("line", F.lit(_BLANKS))
+    return lines.where((F.ascii("line") > ord(" ")) | (trimmed != "")).select(
+        F.xxhash64("line").alias("node"),
+        F.lower(trimmed).alias("line"),
+        F.struct("document", "number").alias("place"),
     )
 
 
@@ -208,17 +143,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, search: LineSearch) -> DataFra
     """The pairs of nodes whose lines reach the threshold."""
     numerator, denominator = exact_ratio(search.threshold)
 
-    def reaches(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets["left"], sets["right"])).cast("long")
-        either = F.size(sets["left"]) + F.size(sets["right"]) - common
-        return common * denominator >= either * numerator
+    def reaches(counts: Column) -> Column:
+        return counts["common"] * denominator >= counts["either"] * numerator
 
-    sets = F.struct(*[_shingles(f"{side}_line", search).alias(side) for side in ("left", "right")])
     return (
         pairs.toDF("left", "right")
         .join(texts.toDF("right", "right_line"), "right")
         .join(texts.toDF("left", "left_line"), "left")
-        .where(_let(sets, reaches))
+        .where(let(search.shingler.overlap("left_line", "right_line"), reaches))
         .select("left", "right")
     )
 
@@ -243,14 +175,15 @@ def _stray_pairs(
     meetings = _salted_meetings(members.where(~is_crowded), search)
     if members.where(is_crowded).count():
         meetings = meetings.union(_rare_shingle_meetings(members.where(is_crowded), texts, search))
-    meetings = scratch.store(meetings.join(_parities(members, texts, search), "node"))
+    parities = search.shingler.parities(_texts_of(members, texts))
+    meetings = scratch.store(meetings.join(parities, "node"))
 
     def side(rows: DataFrame, points: str) -> DataFrame:
         return rows.withColumn("point", F.explode(points)).drop("as_stray", "as_member")
 
     strays = side(meetings.where("is_stray"), "as_stray").alias("stray")
     others = side(meetings, "as_member").alias("other")
-    flips = (F.expr(f"bit_count(stray.bits_{n} ^ other.bits_{n})") for n in range(_PARITY_WORDS))
+    flips = (F.expr(f"bit_count(stray.{word} ^ other.{word})") for word in PARITY_WORDS)
     ours, theirs = F.col("stray.n_shingles"), F.col("other.n_shingles")
     differing = F.greatest(reduce(add, flips).cast("long"), F.abs(ours - theirs))
     numerator, denominator = exact_ratio(search.threshold)
@@ -263,16 +196,9 @@ def _stray_pairs(
     )
 
 
-def _shingle_rows(members: DataFrame, texts: DataFrame, search: LineSearch) -> DataFrame:
-    needed = texts.join(members.select("node").hint("shuffle_merge"), "node", "left_semi")
-    return needed.select("node", F.explode(_shingles("line", search)).alias("shingle"))
-
-
-def _parities(members: DataFrame, texts: DataFrame, search: LineSearch) -> DataFrame:
-    word, bit = f"pmod(shingle >> 6, {_PARITY_WORDS})", "shiftleft(1L, int(shingle & 63))"
-    flips = _shingle_rows(members, texts, search).selectExpr("node", f"{word} word", f"{bit} bit")
-    words = [F.expr(f"bit_xor(if(word = {n}, bit, 0L)) bits_{n}") for n in range(_PARITY_WORDS)]
-    return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), *words)
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Joined by a shuffle, which spreads the costly work on them over all tasks."""
+    return texts.join(members.select("node").hint("merge"), "node", "left_semi")
 
 
 def _meetings(members: DataFrame, as_stray: Column, as_member: Column) -> DataFrame:
@@ -298,7 +224,8 @@ def _rare_shingle_meetings(members: DataFrame, texts: DataFrame, search: LineSea
     "Efficient Similarity Joins for Near Duplicate Detection", 2008). Either may be the stray.
     """
     numerator, denominator = exact_ratio(search.threshold)
-    shingles = _shingle_rows(members, texts, search)
+    shingle = F.explode(search.shingler.shingles("line")).alias("shingle")
+    shingles = _texts_of(members, texts).select("node", shingle)
     ranked = (
         lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
         .groupBy("node")

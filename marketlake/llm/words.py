@@ -97,6 +97,12 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
+def code_points(strings: pa.Array) -> np.ndarray:
+    """The characters of all strings, end to end."""
+    text = bytes_of(strings)[0].tobytes().decode()
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def window_hashes(hashes: np.ndarray, positions: Sequence[int]) -> np.ndarray:
     """For each element, a hash of those at the given distances after it; 0 stands past the end."""
     padded = np.concatenate([hashes, np.zeros(max(positions), np.uint64)])
@@ -116,8 +122,7 @@ def spelling_features(
     character n-grams of the lengths in ``ngrams``. Features are numbers below ``2 ** bits``.
     """
     lengths = pc.utf8_length(vocabulary).to_numpy()
-    text = bytes_of(vocabulary)[0].tobytes().decode()
-    characters = mixed(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + _GOLDEN)
+    characters = mixed(code_points(vocabulary) + _GOLDEN)
     offsets, owners = offsets_of(lengths), owners_of(lengths).astype(np.int32)
     remaining = offsets[1:][owners] - np.arange(len(characters))
 

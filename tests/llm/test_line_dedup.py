@@ -1,5 +1,7 @@
 """Line dedup keeps exactly the lines that comparing all pairs would keep."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from tests.support import plan_of, rows_of
 LETTERS = "abcdefghijklmnopqrstuvwxyzäé語"
 
 
+@pytest.fixture(params=[False, True], ids=["sql", "arrow"])
+def search(request) -> LineSearch:
+    return LineSearch(use_arrow=request.param)
+
+
 def brute_force(rows: list[tuple]) -> list[tuple]:
     def shingles(line: str) -> set[str]:
         line = line.strip().lower()
@@ -37,7 +44,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("max_strays", [1024, 0], ids=["salted", "rare shingles"])
-def test_kept_lines_match_brute_force(spark, rng, stored_plans, monkeypatch, max_strays):
+def test_kept_lines_match_brute_force(spark, rng, stored_plans, monkeypatch, search, max_strays):
     """Bands of one value lump whole families together, so that most links are between strays."""
     monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", max_strays)
     lines = ["", "  ", "ok", "OK ", "語語"] * 5
@@ -47,31 +54,32 @@ def test_kept_lines_match_brute_force(spark, rng, stored_plans, monkeypatch, max
         lines += variants + [f"{variant}!" for variant in variants[:12]] + [prose(rng, size)]
     rng.shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
-    search = LineSearch(n_bands=8, band_values=1, max_strays=max_strays)
+    search = replace(search, n_bands=8, band_values=1, max_strays=max_strays)
 
     result = dedupe_lines(documents(spark, rows).repartition(3), search)
     assert rows_of(result) == brute_force(rows)
     plans = "".join([*stored_plans, plan_of(result)])
-    assert not [node for node in ("Python", "InArrow", "Cartesian", "NestedLoop") if node in plans]
+    assert not [node for node in ("InArrow", "Cartesian", "NestedLoop") if node in plans]
+    assert ("Python" in plans) == search.use_arrow
 
 
-def test_the_bands_find_pairs_on_the_threshold_and_none_below_it_is_cut(spark, rng):
+def test_the_bands_find_pairs_on_the_threshold_and_none_below_it_is_cut(spark, rng, search):
     rows = []
     for doc_id in range(800):
         line = "".join(rng.choices(LETTERS, k=106))
         rows.append((doc_id, f"{line}\n{line[: 86 - doc_id % 2]}"))
-    result = dedupe_lines(documents(spark, rows))
+    result = dedupe_lines(documents(spark, rows), search)
     cut = dict(result.groupBy(F.col("doc_id") % 2).agg(F.sum("removed_lines")).collect())
     assert 390 <= cut[0] <= 400
     assert cut[1] == 0
 
 
-def test_odd_rows(spark, rng):
+def test_odd_rows(spark, rng, search):
     very_long = prose(rng, 30_000)
     rows = [(None, "same\nmine"), (1, None), (2, ""), (3, "same\n\nsame\n"), (4, "SAME")]
     rows += [(5, "twice"), (5, "twice"), (6, f"{very_long}\n{very_long}?"), (7, "x\n" * 50_000)]
     docs = with_clashing_columns(documents(spark, rows))
-    result = dedupe_lines(docs)
+    result = dedupe_lines(docs, search)
     assert result.columns == docs.columns
     assert rows_of(result, "doc_id", "text", "removed_lines") == [
         *[(None, "mine", 1), (1, None, 0), (2, "", 0), (3, "same\n\n", 1), (4, "", 1)],
@@ -80,5 +88,5 @@ def test_odd_rows(spark, rng):
     assert result.first().count("extra") == len(CLASHING) - 1
 
 
-def test_an_empty_table(spark):
-    assert rows_of(dedupe_lines(documents(spark, []))) == []
+def test_an_empty_table(spark, search):
+    assert rows_of(dedupe_lines(documents(spark, []), search)) == []
