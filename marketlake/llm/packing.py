@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from marketlake.llm.batches import PORTION_BYTES, bytes_of
+from marketlake.llm.batches import bytes_of
 from marketlake.llm.ragged import offsets_of, portions
-from marketlake.llm.tokenizing import Snippets, splits_at_words
+from marketlake.llm.tokenizing import CUT_BYTES, Snippets, splits_at_words
 
 ID_BYTES = 4
 MIXED_CLASS = 0
@@ -94,7 +94,7 @@ def pack_sequences(
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Piece]]:
         end = packing.end_id.to_bytes(ID_BYTES, "little")
         for batch in batches:
-            for part in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
+            for part in portions(pc.binary_length(batch["text"]).to_numpy(), CUT_BYTES):
                 lanes, doc_ids, texts = batch[part].columns
                 encoded = _encode(Snippets.cut(texts, at_words), *shared.value)
                 for lane, doc_id, ids in zip(lanes.to_pylist(), doc_ids.to_pylist(), encoded):

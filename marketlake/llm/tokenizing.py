@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.batches import bytes_of, from_bytes
 
-MAX_REMEMBERED = 500_000
+# The more text is cut at once, the fewer of its snippets are distinct and need looking up.
+CUT_BYTES = 8 << 20
+MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_CHARS = 32
 
 _BLANK, _ALPHANUMERIC, _WIDE, _STOP = 1, 2, 4, 8
@@ -93,5 +95,5 @@ def _byte_kinds() -> np.ndarray:
     kinds[list(b" \t\n\r")] = _BLANK
     kinds[[byte for byte in range(128) if chr(byte).isalnum()]] = _ALPHANUMERIC
     kinds[[byte for byte in range(0xC2, 0xF5) if byte not in _WIDE_BLANKS]] = _WIDE
-    kinds[list(b".,;:!?")] = _STOP
+    kinds[list(b'.,;:!?")#$%&*')] = _STOP
     return kinds

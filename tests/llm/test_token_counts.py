@@ -12,7 +12,7 @@ from marketlake.llm.tokenizing import Snippets, splits_at_words
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows_of
 
-PARTS = [*"aaab1É語Σ  \n\n\t\r.,;!'<|\0\x1c\x85\xa0́ 　😀", "'s", "the", "<|endoftext|>"]
+PARTS = [*"aaab1É語Σ  \n\n\t\r.,;!$)'<|\0\x1c\x85\xa0́ 　😀", "'s", "the", "<|endoftext|>"]
 
 
 def test_counts_match_the_library_on_odd_rows(spark, rng, byte_tokenizer):
