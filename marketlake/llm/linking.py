@@ -52,6 +52,6 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
 def with_roots(
     rows: DataFrame, roots: DataFrame, node: str = "node", root: str = "root"
 ) -> DataFrame:
-    """Add the ``root`` of each row's ``node``, which is the node itself if nothing smaller links."""
+    """Add the ``root`` of each row's ``node``. A node without one is its own."""
     joined = lookup(rows, broadcast_if_small(roots).toDF(node, root), [node], "left")
     return joined.withColumn(root, F.coalesce(root, node))

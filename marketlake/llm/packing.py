@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,15 +117,16 @@ def pack_sequences(
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """A row per piece: where it comes from, where it lies, and the CRC-32 of the ids there."""
+    """A row per piece: where it comes from, where it lies, and the ids there with their CRC-32."""
 
-    def with_checksum(piece):
+    def with_ids(piece: Column) -> Column:
         ids = F.substring("token_ids", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES)
-        return piece.withField("ids_crc32", F.crc32(ids))
+        return piece.withField("token_ids", ids)
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 

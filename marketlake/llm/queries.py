@@ -51,7 +51,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    return piece_manifest(pack_sequences(docs, load_tokenizer(PACKING_TOKENIZER)))
+    return piece_manifest(pack_sequences(docs, load_tokenizer(PACKING_TOKENIZER))).drop("token_ids")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

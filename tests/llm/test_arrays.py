@@ -46,7 +46,8 @@ def test_portions_keep_to_the_limit_but_never_cut_an_item():
 
 
 def test_sums_of_empty_lists_are_zero():
-    assert ragged.sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    offsets = np.array([0, 0, 2, 2, 3, 3])
+    assert ragged.sums(np.array([1, 2, 3]), offsets).tolist() == [0, 3, 0, 3, 0]
 
 
 def test_groups_that_span_batches_come_out_whole():

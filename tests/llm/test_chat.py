@@ -70,7 +70,8 @@ def test_odd_rows(spark, rng, byte_tokenizer, segment_turns):
     very_long, odd_role = prose(rng, 50_000), "assistant\n<|é +%"
     said = [("", "a"), ("user", ""), ("user", "b"), *[("assistant", "c")] * 4, (odd_role, "d")]
     rows = [(1, 0, None, "a"), (1, 1, "user", "b"), (1, 1, "user", None), (1, None, odd_role, "d")]
-    rows += [(1, 2, "assistant", "c")] * 4 + [(None, 0, "user", "e"), (2, 0, "assistant", very_long)]
+    rows += [(1, 2, "assistant", "c")] * 4
+    rows += [(None, 0, "user", "e"), (2, 0, "assistant", very_long)]
     budget = Budget(segment_turns=segment_turns)
     windows = format_chats(with_clashing_columns(turns(spark, rows)), byte_tokenizer, budget)
     assert rows_of(windows.where("over_budget"), "conv_id") == [(2,)]

@@ -53,7 +53,8 @@ def test_overlaps_match_brute_force_however_full_the_filter(spark, rng, rule):
     for doc_id in range(150):
         words = rng.choice(items)[1].split()[rng.choice([0, 0, 3]) :]
         passage = edited(rng, " ".join(words), rng.randint(0, len(words) // 3))
-        docs.append((doc_id, f"{prose(rng, rng.choice([0, 20]))} {passage} {prose(rng, doc_id % 9)}"))
+        before, after = prose(rng, rng.choice([0, 20])), prose(rng, doc_id % 9)
+        docs.append((doc_id, f"{before} {passage} {after}"))
     found = find_overlaps(documents(spark, docs), benchmark(spark, items), rule).drop("document")
     expected = brute_force(docs, items)
     assert rows_of(found) == expected

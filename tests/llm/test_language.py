@@ -29,7 +29,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, moves, first = np.zeros((12, 3)), np.zeros((3, 3)), 0
     for length in lengths[lengths > 0]:
         words, paths = np.arange(first, first + length), list(product(range(3), repeat=length))
-        scores = [emissions[words, p].sum() + sum(transitions[s] for s in pairwise(p)) for p in paths]
+        scores = [emissions[words, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
         for path, chance in zip(paths, np.exp(scores) / np.exp(scores).sum()):
             marginals[words, path] += chance
             for step in pairwise(path):

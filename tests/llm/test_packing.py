@@ -26,7 +26,8 @@ def test_round_trip(spark, rng, word_tokenizer, packing):
             assert offset == filled and length > 0
             assert size_class in (0, packing.capacity // length)
             pieces[doc_id].append((start, part.tolist(), doc_tokens))
-            manifest.append((doc_id, start, length, zlib.crc32(part), doc_tokens, sequence_id, offset))
+            place = sequence_id, offset, part.tobytes()
+            manifest.append((doc_id, start, length, zlib.crc32(part), doc_tokens, *place))
             filled += length
         assert filled == n_tokens == len(ids) <= packing.capacity
         assert size_class in (0, len(own))

@@ -34,7 +34,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
         207: prose(rng, 20_000),
         None: prose(rng, 30),
     }
-    rows = [(n, text, None, "web", None if text is None else len(text)) for n, text in texts.items()]
+    rows = [(n, text, None, "web", len(text) if text else None) for n, text in texts.items()]
     labels = [(n, 1, int(n in toxic)) for n in range(180)]
     folder = write_folder(spark, tmp_path, labels=labels, benchmark=[(1, item)])
     docs = first = with_clashing_columns(frame(spark, [*rows, rows[5]], TABLES["documents"]))
@@ -57,8 +57,9 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
 
 
 def test_a_run_over_empty_tables(spark, tmp_path):
-    pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path))
-    assert "sequence_id" in pieces.columns and pieces.isEmpty()
+    corpus_pipeline.main(["--data", write_folder(spark, tmp_path), "--output", f"{tmp_path}/out"])
+    pieces = spark.read.parquet(f"{tmp_path}/out")
+    assert "token_ids" in pieces.columns and pieces.isEmpty()
 
 
 @pytest.mark.parametrize(

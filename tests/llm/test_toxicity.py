@@ -31,7 +31,7 @@ def model(spark):
     noisy = [(n, int((n % 5 == 0) != (n % 41 == 7))) for n in range(400)]
     docs = documents(spark, [*rows, *rows[:9], (None, INSULT), (400, None), (401, "")])
     odd = [(None, 1), (1, None), (0, 0), (400, 1), (401, 1), (999, 1)]
-    return fit_toxicity(with_clashing_columns(docs), with_clashing_columns(labels(spark, noisy + odd)))
+    return fit_toxicity(*map(with_clashing_columns, (docs, labels(spark, noisy + odd))))
 
 
 def test_unseen_documents_are_judged_and_their_offending_sentences_located(spark, rng, model):
