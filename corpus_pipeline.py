@@ -5,6 +5,9 @@ holds the ``labels`` and ``benchmark`` tables. All but the last return rows of `
 same columns, extra ones included, and an empty table passes through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from marketlake.llm.tables import read_table
 from marketlake.llm.tokenizing import load_tokenizer
 from marketlake.llm.toxicity import drop_toxic, fit_toxicity
 from marketlake.llm.training import in_fold
+from marketlake.session import build_session
 from marketlake.sources.files import Scratch
 
 
@@ -59,7 +63,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4096 tokens and list the pieces. A null text is empty."""
+    """Pack every row into sequences of 4096 tokens, as pieces with their ids. Null is empty."""
     return piece_manifest(pack_sequences(docs, load_tokenizer(PACKING_TOKENIZER)))
 
 
@@ -86,3 +90,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = scratch
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages on a data folder and write the packed pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the pieces")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
