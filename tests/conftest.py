@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         "marketlake-tests",
         {
             "spark.master": "local[*]",
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
