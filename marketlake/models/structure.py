@@ -86,9 +86,12 @@ def market_factors(metrics: DataFrame, watch_lists: DataFrame, components: int =
         return _apply_scatter(centred, coins["coin_id"], directions) / total
 
     shares, axes = _leading_eigenpairs(scatter, coin_count, min(components, coin_count))
+    shares = shares.clip(0, 1)
+    if len(shares) == coin_count:
+        shares /= shares.sum()
     rows = [
         (number, coin, float(loading), float(share), hours)
-        for number, (share, axis) in enumerate(zip(shares.clip(0, 1), axes.T), start=1)
+        for number, (share, axis) in enumerate(zip(shares, axes.T), start=1)
         for coin, loading in zip(coins["coin_id"].to_pylist(), axis * np.sign(max(axis, key=abs)))
     ]
     return small_frame(spark, rows, _FACTORS)

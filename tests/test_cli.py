@@ -59,7 +59,8 @@ def test_from_responses_to_the_lake_by_streams(spark, data_dirs):
     assert_same_rows(stored.toArrow(), run_sql(keys, trial.data_dir))
     assert not trial.raw.read_trends().isEmpty()
 
-    trial.land("watch_lists")
+    coins = trial.lake.coin_metrics.read().selectExpr("coin_id", "'exchange' AS list_name")
+    trial.responses.land("watch_lists", coins)
     state, output = ["--state", f"{root}/forecasts"], ["--output", f"{root}/issued"]
     assert main(["stream-forecasts", *responses, *raw, *lake, *state, *output]) == 0
     assert not spark.read.parquet(f"{root}/issued").isEmpty()
