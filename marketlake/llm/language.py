@@ -40,7 +40,7 @@ class LanguageModel:
 
     ``weights`` has a column per language and a row per hashed feature, followed by a row for each
     language's entry in ``lexicons``, the hashes of its common words. ``transitions`` scores a word
-    of the column's language after one of the row's.
+    of the column's language after one of the row's. Each language takes half a megabyte.
     """
 
     languages: tuple[str, ...]
@@ -56,6 +56,7 @@ def fit_languages(docs: DataFrame, bound: SampleBound = SAMPLE_BOUND) -> Languag
     texts up to ``bound``. Rows with a null id, text or language, or without a letter, are skipped.
     """
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), bound)
+    sample = sample.toArrow().sort_by("place")
     words = Words.split(sample["text"].combine_chunks()).folded(_NOT_LETTERS)
     lengths = np.diff(words.offsets)
     names, labels = np.unique(sample["label"].to_numpy()[lengths > 0], return_inverse=True)

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import text_function
-from marketlake.llm.ragged import offsets_of, portions, ranges, sums, to_lists, to_structs
+from marketlake.llm.batches import PORTION_BYTES, text_function
+from marketlake.llm.ragged import offsets_of, owners_of, ranges, sums, to_lists, to_structs
+from marketlake.llm.tables import workspace
 from marketlake.llm.training import SampleBound, labelled_sample, minimize
 from marketlake.llm.words import Words, spelling_features
 
@@ -23,7 +23,8 @@ AFFIX_LENGTHS = (3, 4, 5, 6, 7)
 SAMPLE_BOUND = SampleBound(documents=10_000, text_bytes=24 << 20)
 
 _RESULT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
-_FIT_PORTION_BYTES = 1 << 19
+_BAG = "struct<n_sentences: int, sentences: array<int>, columns: array<int>>"
+_FIT_PORTION_BYTES = 1 << 18
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _MIN_ASSOCIATION = 12.0
 _SPARSITY = 0.3
@@ -47,16 +48,16 @@ def fit_toxicity(
     both labels is toxic. Without examples of both kinds the model finds everything harmless.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-    sample = labelled_sample(docs, labels, bound)
-    texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    parts = list(portions(pc.binary_length(texts).to_numpy(), _FIT_PORTION_BYTES))
-    features = _telling_features(texts, is_toxic, parts)
-    drawn = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
-    importance = sample["population"].to_numpy() / drawn
-    bags = _Bags.of(texts, features, parts)
-    return _fit_noisy_or(bags, features, is_toxic, importance / importance.mean())
+    with workspace(docs.sparkSession, "toxicity") as scratch:
+        n_tasks = bound.text_bytes // PORTION_BYTES + 1
+        sample = scratch.store(labelled_sample(docs, labels, bound).repartition(n_tasks))
+        share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0]
+        if share in (None, 0, 1):
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
+        features = _telling_features(sample, share)
+        bag = text_function(lambda texts: _bags(texts, features), _BAG, _FIT_PORTION_BYTES)
+        bags = sample.withColumn("bag", bag("text")).select("place", "label", "population", "bag.*")
+        return _fit_noisy_or(bags.toArrow().sort_by("place"), features)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -125,67 +126,65 @@ def _occurrences(
     return positions, feature[ranges(offsets_of(lengths)[words.codes], counts)]
 
 
-def _telling_features(texts: pa.Array, is_toxic: np.ndarray, parts: list[slice]) -> np.ndarray:
+def _telling_features(sample: DataFrame, toxic_share: float) -> np.ndarray:
     """The features that toxic documents hold more often than chance explains, by a G-test.
 
     Without this screen, a noisy-or blames each mislabelled document on one of its rare words.
     """
-    in_any, in_toxic = np.zeros((2, 1 << FEATURE_BITS), np.int32)
-    for part in parts:
-        words = Words.split(texts[part]).folded()
-        positions, features = _occurrences(words, *_word_features(words))
-        pairs = np.sort(words.owners[positions] << FEATURE_BITS | features)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        owners, features = np.divmod(pairs, 1 << FEATURE_BITS)
-        np.add.at(in_any, features, np.int32(1))
-        np.add.at(in_toxic, features[is_toxic[part][owners]], np.int32(1))
-    share, seen = is_toxic.mean(), np.flatnonzero(in_toxic)
-    total, toxic = in_any[seen], in_toxic[seen]
-    clean = total - toxic
-    association = 2 * (
-        toxic * np.log(toxic / (share * total))
-        + clean * np.log(np.maximum(clean, 1) / ((1 - share) * total))
+
+    def surprise(holders: Column, share: float) -> Column:
+        return F.when(holders > 0, holders * F.log(holders / (share * F.count("*")))).otherwise(0)
+
+    held = text_function(_distinct_features, "array<int>", _FIT_PORTION_BYTES)
+    toxic, clean = F.count_if("label"), F.count_if(~F.col("label"))
+    association = 2 * (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
+    tells = (toxic > toxic_share * F.count("*")) & (association >= _MIN_ASSOCIATION)
+    by_feature = sample.select("label", F.explode(held("text")).alias("feature")).groupBy("feature")
+    telling = by_feature.agg(tells.alias("tells")).where("tells")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
+
+
+def _distinct_features(texts: pa.Array) -> pa.Array:
+    words = Words.split(texts).folded()
+    positions, features = _occurrences(words, *_word_features(words))
+    pairs = np.sort(words.owners[positions] << FEATURE_BITS | features)
+    owners, features = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << FEATURE_BITS)
+    return to_lists(features, owners, len(texts))
+
+
+def _bags(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    """Each text as a sparse matrix with a row per sentence and a column per telling feature."""
+    words, offsets = _sentences(texts)
+    word, feature = _word_features(words)
+    tells = np.isin(feature, features)
+    positions, columns = _occurrences(words, word[tells], np.searchsorted(features, feature[tells]))
+    owners, firsts = words.owners[positions], np.searchsorted(offsets, words.offsets)
+    sentences = np.searchsorted(offsets, positions, "right") - 1 - firsts[owners]
+    return to_structs(
+        n_sentences=np.diff(firsts),
+        sentences=to_lists(sentences, owners, len(texts)),
+        columns=to_lists(columns, owners, len(texts)),
     )
-    return seen[(toxic > share * total) & (association >= _MIN_ASSOCIATION)]
 
 
-@dataclass(frozen=True)
-class _Bags:
-    """Documents as bags of sentences, and sentences as a sparse matrix of feature counts."""
-
-    document_of_sentence: np.ndarray
-    sentences: np.ndarray
-    columns: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, features: np.ndarray, parts: list[slice]) -> "_Bags":
-        found, n_sentences = [], 0
-        for part in parts:
-            words, offsets = _sentences(texts[part])
-            word, feature = _word_features(words)
-            tells = np.isin(feature, features)
-            columns = np.searchsorted(features, feature[tells])
-            positions, columns = _occurrences(words, word[tells], columns)
-            sentences = n_sentences + np.searchsorted(offsets, positions, "right") - 1
-            found.append((part.start + words.owners[offsets[:-1]], sentences, columns))
-            n_sentences += len(offsets) - 1
-        return cls(*map(np.concatenate, zip(*found)))
-
-
-def _fit_noisy_or(
-    bags: _Bags, features: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray
-) -> ToxicityModel:
+def _fit_noisy_or(bags: pa.Table, features: np.ndarray) -> ToxicityModel:
     """Maximize the likelihood of the labels, with sparse weights that are never negative.
 
     Labels are taken to be wrong at two learned rates: a ``leak`` of harmless documents that are
     marked toxic, and a ``lapse`` of toxic ones that are not. Neither enters later scores.
     """
-    document = bags.document_of_sentence
+    is_toxic, n_sentences = bags["label"].to_numpy(), bags["n_sentences"].to_numpy()
+    drawn = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+    importance = bags["population"].to_numpy() / drawn
+    importance /= importance.mean()
+    document, entries = owners_of(n_sentences), bags["sentences"].combine_chunks()
+    sentences = np.repeat(offsets_of(n_sentences)[:-1], entries.value_lengths()) + entries.flatten()
+    columns = bags["columns"].combine_chunks().flatten().to_numpy()
 
     def gradient(point: np.ndarray) -> np.ndarray:
         bias, weights = point[2], point[3:]
         leak, lapse = 0.25 / (1 + np.exp(-point[:2]))
-        logits = bias + np.bincount(bags.sentences, weights[bags.columns], len(document))
+        logits = bias + np.bincount(sentences, weights[columns], len(document))
         hazards = np.logaddexp(0, logits)
         harmless = np.exp(-np.bincount(document, hazards, len(is_toxic)))
         marked = leak * harmless + (1 - lapse) * (1 - harmless)
@@ -193,7 +192,7 @@ def _fit_noisy_or(
         by_logit = (by_marked * (1 - lapse - leak) * harmless)[document] * -np.expm1(-hazards)
         by_leak = (by_marked * harmless).sum() * leak * (1 - 4 * leak)
         by_lapse = (by_marked * (harmless - 1)).sum() * lapse * (1 - 4 * lapse)
-        by_weight = np.bincount(bags.columns, by_logit[bags.sentences], len(weights))
+        by_weight = np.bincount(columns, by_logit[sentences], len(weights))
         return np.concatenate([[by_leak, by_lapse, by_logit.sum()], by_weight + _SPARSITY])
 
     start = np.concatenate([[-3, -3, -7], np.ones(len(features))])

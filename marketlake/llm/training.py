@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +24,14 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (checksum % n_folds).eqNullSafe(fold)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     """Draw whole texts at random, with their ``label`` and that label's ``population``.
 
+    Sorting by ``place`` puts them in the order of the draw, which depends only on the ids.
     ``labels`` has a ``doc_id`` and a ``label``. Rows that lack either are skipped, and of several
     labels for one id the greatest holds. Each label's share of the sample follows the square root
-    of its population, so that rare ones are represented. The draw depends only on the ids. It
-    leaves out null texts, repeated rows and any text that would fill a quarter of the sample.
+    of its population, so that rare ones are represented. The draw leaves out null texts, repeated
+    rows and any text that would fill a quarter of the sample.
     """
     known = labels.dropna(subset=["doc_id", "label"])
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -44,16 +44,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
         .limit(bound.documents)
     )
     drawn = docs.sparkSession.createDataFrame(drawn.toArrow(), drawn.schema)
-    size = F.octet_length("text")
+    size, draw = F.octet_length("text"), Window.orderBy("ticket", "doc_id", "text")
     return (
         docs.select("doc_id", "text")
         .where(size <= bound.text_bytes // 4)
         .join(F.broadcast(drawn), "doc_id")
         .distinct()
-        .withColumn("filled", F.sum(size).over(Window.orderBy("ticket", "doc_id", "text")))
+        .withColumns({"filled": F.sum(size).over(draw), "place": F.row_number().over(draw)})
         .where(F.col("filled") <= bound.text_bytes)
-        .select("text", "label", "population")
-        .toArrow()
+        .select("place", "text", "label", "population")
     )
 
 

@@ -73,8 +73,8 @@ def test_empty_tables_and_labels_of_one_kind_teach_nothing(spark, model):
 def test_the_sample_keeps_to_both_bounds_and_favours_rare_labels(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "lpad(id, 10, '0') AS text")
     known = docs.selectExpr("doc_id", "doc_id < 50 AS label")
-    sample = labelled_sample(docs, known, SampleBound(documents=200, text_bytes=10**6))
+    sample = rows_of(labelled_sample(docs, known, SampleBound(documents=200, text_bytes=10**6)))
     assert len(sample) == 200
-    assert sum(sample["label"].to_pylist()) >= 10
+    assert sum(label for _, _, label, _ in sample) >= 10
     smaller = labelled_sample(docs.repartition(7), known, SampleBound(200, text_bytes=505))
-    assert smaller.equals(sample[:50])
+    assert rows_of(smaller) == sample[:50]
