@@ -30,6 +30,7 @@ def text_function(
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
         parts = (texts[part].cast(pa.string()) for part in portions(sizes, portion_bytes))
         results = [compute(part.fill_null("")).cast(arrow_type) for part in parts]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, spark_type)

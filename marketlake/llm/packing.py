@@ -8,7 +8,7 @@ other pieces, every partition packs its own documents and no token is ever shuff
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from marketlake.llm.batches import bytes_of
+from marketlake.llm.batches import bytes_of, from_bytes
 from marketlake.llm.ragged import offsets_of, portions
 from marketlake.llm.tokenizing import CUT_BYTES, Snippets, splits_at_words
 
@@ -99,6 +99,7 @@ def pack_sequences(
                 encoded = _encode(Snippets.cut(texts, at_words), *shared.value)
                 for lane, doc_id, ids in zip(lanes.to_pylist(), doc_ids.to_pylist(), encoded):
                     yield lane, Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
+                pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane, own in groupby(documents(batches), itemgetter(0)):
@@ -195,21 +196,19 @@ def _sequence(sequence_id: int, size_class: int, pieces: list[Piece]) -> dict:
     }
 
 
-def _encode(snippets: Snippets, tokenizer: Tokenizer, worker_memory: dict) -> list[bytes]:
+def _encode(snippets: Snippets, tokenizer: Tokenizer, worker_memory: dict) -> Iterator[bytes]:
     """The ids of each text, as bytes."""
 
-    def encode_new(new: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(new), _SNIPPETS_PER_CALL):
-            some = new[first : first + _SNIPPETS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            yield from _split(np.array(encoding.ids, "<u4"), offsets_of(lengths) * ID_BYTES)
+    def encode_some(some: list[str]) -> pa.Array:
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        ids = np.array(encoding.ids, "<u4")
+        return from_bytes(ids, offsets_of(lengths) * ID_BYTES, pa.binary())
 
-    known = pa.array(snippets.look_up(worker_memory, encode_new), pa.binary())
-    data, offsets = bytes_of(known.take(snippets.codes))
-    return _split(data, offsets[snippets.offsets])
+    def encode_new(new: list[str]) -> pa.Array:
+        starts = range(0, len(new), _SNIPPETS_PER_CALL)
+        parts = [encode_some(new[start : start + _SNIPPETS_PER_CALL]) for start in starts]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
-
-def _split(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    joined, offsets = data.tobytes(), offsets.tolist()
-    return [joined[start:stop] for start, stop in zip(offsets, offsets[1:])]
+    data, offsets = bytes_of(snippets.look_up(worker_memory, encode_new))
+    return (data[start:stop].tobytes() for start, stop in pairwise(offsets[snippets.offsets]))

@@ -77,7 +77,7 @@ def token_count(spark: SparkSession, tokenizer: Tokenizer, text: Column) -> Colu
     at_words = splits_at_words(tokenizer)
     shared = spark.sparkContext.broadcast((tokenizer.pre_tokenizer, tuple(merges), {}))
 
-    def count_snippets(snippets: list[str]) -> list[int]:
+    def count_snippets(snippets: list[str]) -> pa.Array:
         splitter, rules, _ = shared.value
         pre_tokens, ends, n_special = [], [0], []
         for snippet in snippets:
@@ -91,13 +91,13 @@ def token_count(spark: SparkSession, tokenizer: Tokenizer, text: Column) -> Colu
         symbols = alphabet[np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")]
         lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
         counts = surviving_symbols(symbols, lengths, Merges(*rules))
-        return (sums(counts, np.array(ends)) + np.array(n_special, np.int64)).tolist()
+        return pa.array(sums(counts, np.array(ends)) + np.array(n_special, np.int64))
 
     def count_texts(texts: pa.Array) -> pa.Array:
         *_, worker_memory = shared.value
         snippets = Snippets.cut(texts, at_words)
-        counts = np.array(snippets.look_up(worker_memory, count_snippets), np.int64)
-        return pa.array(sums(counts[snippets.codes], snippets.offsets))
+        counts = snippets.look_up(worker_memory, count_snippets)
+        return pa.array(sums(counts.to_numpy(), snippets.offsets))
 
     return text_function(count_texts, "long")(text)
 

@@ -4,12 +4,13 @@ Most snippets are single words and recur all the time, so each worker tokenizes
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketlake.llm.batches import bytes_of, from_bytes
@@ -17,7 +18,7 @@ from marketlake.llm.batches import bytes_of, from_bytes
 # The more text is cut at once, the fewer of its snippets are distinct and need looking up.
 CUT_BYTES = 8 << 20
 MAX_REMEMBERED = 1_000_000
-MAX_REMEMBERED_CHARS = 32
+MAX_REMEMBERED_BYTES = 32
 
 _BLANK, _ALPHANUMERIC, _WIDE, _STOP = 1, 2, 4, 8
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
@@ -42,7 +43,7 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
 class Snippets:
     """Texts as runs of snippets: ``codes`` into ``distinct``, and each text's ``offsets``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -55,29 +56,37 @@ class Snippets:
         data, text_starts = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if at_words:
-            kinds = _byte_kinds()[data]
+            kinds = np.frombuffer(data.tobytes().translate(_byte_kinds()), np.uint8)
             is_cut[:-2] = (kinds[:-1] == _BLANK) & (kinds[1:] & (_ALPHANUMERIC | _WIDE) > 0)
             is_cut[text_starts[1:] - 1] = False
             is_cut[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _STOP)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         snippets = from_bytes(data, cuts, pa.string()).dictionary_encode()
-        distinct = snippets.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, snippets.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+        offsets = np.searchsorted(cuts, text_starts)
+        return cls(snippets.dictionary, snippets.indices.to_numpy(), offsets)
 
-    def look_up(self, memory: dict, compute: Callable[[list[str]], Sequence]) -> list:
-        """A value for each distinct snippet, computing only those that ``memory`` lacks.
+    def look_up(self, memory: dict, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """A value for each snippet of the texts, computing only those that ``memory`` lacks.
 
-        Short snippets are added to it until it is full; the common ones arrive first.
+        Short snippets are added to it until it is full; the common ones arrive first. It holds two
+        Arrow arrays, which take a quarter of the space of as many Python objects.
         """
-        values = list(map(memory.get, self.distinct))
-        missing = [place for place, value in enumerate(values) if value is None]
-        snippets = [self.distinct[place] for place in missing]
-        for place, snippet, value in zip(missing, snippets, compute(snippets), strict=True):
-            values[place] = value
-            if len(memory) < MAX_REMEMBERED and len(snippet) <= MAX_REMEMBERED_CHARS:
-                memory[snippet] = value
-        return values
+        known = memory.get("snippets", self.distinct[:0])
+        # Asking in this direction makes a hash table of the smaller side.
+        asked, places = pc.index_in(known, self.distinct), np.full(len(self.distinct), -1)
+        places[asked.drop_null()] = np.flatnonzero(asked.is_valid())
+        new = self.distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        computed = compute(new.to_pylist())
+        earlier = memory.get("values", computed[:0])
+        is_short = pc.less_equal(pc.binary_length(new), MAX_REMEMBERED_BYTES)
+        room = MAX_REMEMBERED - len(known)
+        memory.update(
+            snippets=pa.concat_arrays([known, new.filter(is_short)[:room]]),
+            values=pa.concat_arrays([earlier, computed.filter(is_short)[:room]]),
+        )
+        return pa.concat_arrays([earlier, computed]).take(places).take(self.codes)
 
 
 def splits_at_words(tokenizer: Tokenizer) -> bool:
@@ -85,15 +94,15 @@ def splits_at_words(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     text = _PROBE + "".join(f" a\n\n{token} b  {token}." for token in added)
     snippets = Snippets.cut(pa.array([text]))
-    parts = [tokenizer.encode(part, add_special_tokens=False).ids for part in snippets.distinct]
-    joined = [token for code in snippets.codes for token in parts[code]]
-    return joined == tokenizer.encode(text, add_special_tokens=False).ids
+    parts = snippets.distinct.take(snippets.codes).to_pylist()
+    in_parts = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+    return in_parts.ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _byte_kinds() -> np.ndarray:
+def _byte_kinds() -> bytes:
     kinds = np.zeros(256, np.uint8)
     kinds[list(b" \t\n\r")] = _BLANK
     kinds[[byte for byte in range(128) if chr(byte).isalnum()]] = _ALPHANUMERIC
     kinds[[byte for byte in range(0xC2, 0xF5) if byte not in _WIDE_BLANKS]] = _WIDE
     kinds[list(b'.,;:!?")#$%&*')] = _STOP
-    return kinds
+    return kinds.tobytes()

@@ -32,7 +32,7 @@ def test_counts_match_the_library_on_odd_rows(spark, rng, byte_tokenizer):
 def test_snippets_tokenize_as_the_whole_text_does(byte_tokenizer, word_tokenizer, text):
     snippets = Snippets.cut(pa.array([text]))
     for tokenizer in (byte_tokenizer, word_tokenizer):
-        parts = [tokenizer.encode(snippets.distinct[code]).ids for code in snippets.codes]
+        parts = [tokenizer.encode(snippets.distinct[code].as_py()).ids for code in snippets.codes]
         assert sum(parts, []) == tokenizer.encode(text).ids
 
 
