@@ -8,8 +8,9 @@ no posterior chance of reaching the threshold. The pairs that last are verified
 2. Nodes that share a band of their signatures are compared, and the survivors form clusters.
 3. Within each cluster, surviving pairs are verified. Their links are counted and united.
 
-Pairs exist only inside a task. A large bucket or cluster is cut into blocks, and each two blocks
-make a tile of bounded size, which returns a count and at most one link per node.
+Pairs exist only inside a task. A large bucket or cluster is cut into blocks, and two blocks make a
+tile of bounded size, which returns a count and at most one link per node. A text travels only to
+the tiles in which it has a partner, so a long chain of similar texts costs what its links cost.
 """
 
 import math
@@ -45,6 +46,8 @@ _NGRAMS_PER_NODE = 512
 _PAIRS_AT_ONCE = 1 << 16
 _BITS_AT_ONCE = 1 << 12
 
+Looks = list[tuple[slice, int]]
+
 
 @dataclass(frozen=True)
 class JaccardSearch:
@@ -68,7 +71,7 @@ class JaccardSearch:
         """The length of a signature."""
         return self.n_bands * self.band_values
 
-    def looks(self) -> list[tuple[slice, int]]:
+    def looks(self) -> Looks:
         """The values compared at each look, and the matches that a pair needs by then."""
         starts = range(0, self.n_values, self.values_per_look)
         stops = [*starts[1:], self.n_values]
@@ -123,8 +126,9 @@ def _linked_texts(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     exact_ratio(search.threshold)
     with workspace(docs.sparkSession, "jaccard") as scratch:
         nodes = scratch.store(_nodes(docs, search))
-        clusters = find_roots(_likely_links(nodes, search, scratch), scratch)
-        verified = scratch.store(_verified_links(docs, nodes, clusters, search, scratch))
+        buckets = scratch.store(_buckets(nodes, search, scratch))
+        members = scratch.store(_clusters(nodes, buckets, search, scratch))
+        verified = scratch.store(_verified_links(docs, members, buckets, search))
         roots = find_roots(verified.select("node", "root"), scratch)
 
         counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -162,65 +166,76 @@ def _nodes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     )
 
 
-def _likely_links(nodes: DataFrame, search: JaccardSearch, scratch: Scratch) -> DataFrame:
-    """Enough links to connect all pairs that share a band and survive pruning."""
+def _buckets(nodes: DataFrame, search: JaccardSearch, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with the buckets that it shares, as ``group``, and their ``n_blocks``."""
     width = search.band_values * _VALUE_BYTES
     buckets = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(search.n_bands)
     ]
     banded = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    members = shared_buckets(banded, scratch).join(nodes.select("node", "signature"), "node")
-    members = members.select(
-        F.col("bucket").alias("group"),
-        F.ceil(F.col("n_members") / search.block_nodes).alias("n_blocks"),
-        "node",
-        "signature",
-    )
-    looks = search.looks()
-    return _map_tiles(members, lambda tiles: [_connect(tiles, looks)], "node long, root long")
+    n_blocks = F.ceil(F.col("n_members") / search.block_nodes).alias("n_blocks")
+    return shared_buckets(banded, scratch).select("node", F.col("bucket").alias("group"), n_blocks)
+
+
+def _bucket_tiles(buckets: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each signed node once for every ``other`` block of each of its buckets, its own included."""
+    others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    dealt = buckets.join(signed, "node").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+    return dealt.withColumn("other", others).drop("n_blocks")
+
+
+def _clusters(
+    nodes: DataFrame, buckets: DataFrame, search: JaccardSearch, scratch: Scratch
+) -> DataFrame:
+    """The nodes that survive pruning with a bucket mate: their cluster as ``group``, in blocks."""
+    looks, tiled = search.looks(), _bucket_tiles(buckets, nodes.select("node", "signature"))
+    links = _map_tiles(tiled, lambda tiles: _connect(tiles, looks), "node long, root long")
+    roots = find_roots(links, scratch)
+    clustered = roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
+    members = nodes.join(clustered, "node")
+    weight = F.sum(_NGRAMS_PER_NODE + F.col("n_ngrams")) / _NGRAMS_PER_NODE
+    sizes = members.groupBy("group").agg(F.ceil(weight / search.block_nodes).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("digest"), "n_blocks")
+    return lookup(members, sizes, ["group"]).withColumn("block", block)
 
 
 def _verified_links(
-    docs: DataFrame, nodes: DataFrame, clusters: DataFrame, search: JaccardSearch, scratch: Scratch
+    docs: DataFrame, members: DataFrame, buckets: DataFrame, search: JaccardSearch
 ) -> DataFrame:
     """Per tile and linked ``node``: its ``n_links`` to rows of other texts, and its ``root``."""
-    clustered = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group")
-    members = scratch.store(nodes.join(clustered, "node"))
-    weight = F.sum(1 + F.col("n_ngrams") / _NGRAMS_PER_NODE)
-    blocks = members.groupBy("group").agg(F.ceil(weight / search.block_nodes).alias("n_blocks"))
+    looks, visits = search.looks(), members.select("node", F.col("block").alias("other"))
+    split = members.where("n_blocks > 1").select("node", "signature", F.col("block").alias("home"))
+    if split.count():
+        tiled = _bucket_tiles(buckets, split)
+        away = _map_tiles(tiled, lambda tiles: _partner_homes(tiles, looks), "node long, home long")
+        visits = visits.union(away.distinct())
+
     wanted = broadcast_if_small(members.select("digest", "first_id", "node"))
     is_wanted = (_digest(docs) == wanted["digest"]) & docs["doc_id"].eqNullSafe(wanted["first_id"])
     texts = docs.join(wanted, is_wanted).select(wanted["node"], docs["text"]).distinct()
-    members = lookup(members, blocks, ["group"]).join(texts, "node")
-    looks = search.looks()
+    tiled = members.select("node", "group", "block", "signature", "copies").join(texts, "node")
 
     def verify(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         offsets = group_offsets(tiles, _TILE).tolist()
         found = [_verify(tiles[a:b], looks, search) for a, b in zip(offsets, offsets[1:])]
         yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "root", "n_links"])
 
-    members = members.select("group", "n_blocks", "node", "signature", "copies", "text")
-    return _map_tiles(members, verify, "node long, root long, n_links long")
+    return _map_tiles(tiled.join(visits, "node"), verify, "node long, root long, n_links long")
 
 
 def _map_tiles(
-    members: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], result: str
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], result: str
 ) -> DataFrame:
-    """Send each member to all tiles of its block, and run ``work`` on batches of whole tiles."""
-    own = F.pmod(F.xxhash64("node"), "n_blocks")
-    tiled = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low_block": F.least(own, "other"), "high_block": F.greatest(own, "other")})
-        .withColumn("block", own)
-        .drop("other", "n_blocks")
-    )
+    """Run ``work`` on batches of whole tiles. A row's is that of its ``block`` and ``other``."""
+    ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    tiled = spread_by(rows.withColumns(ends).drop("other"), *_TILE)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, _TILE):
             yield from work(tiles)
 
-    return spread_by(tiled, *_TILE).sortWithinPartitions(*_TILE, "block").mapInArrow(apply, result)
+    return tiled.sortWithinPartitions(*_TILE, "block").mapInArrow(apply, result)
 
 
 def _ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -276,7 +291,7 @@ def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def prune(
-    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, looks: list[tuple[slice, int]]
+    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, looks: Looks
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that have enough matches at every look; the rest get no further look."""
     matches = np.zeros(len(left), np.int64)
@@ -287,7 +302,7 @@ def prune(
     return left, right
 
 
-def _connect(tiles: pa.RecordBatch, looks: list[tuple[slice, int]]) -> pa.RecordBatch:
+def _connect(tiles: pa.RecordBatch, looks: Looks) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the surviving pairs. Pairs that it already connects are skipped."""
     nodes, places = np.unique(tiles["node"].to_numpy(), return_inverse=True)
     signatures, roots = _signatures(tiles), np.arange(len(nodes))
@@ -296,11 +311,23 @@ def _connect(tiles: pa.RecordBatch, looks: list[tuple[slice, int]]) -> pa.Record
         left, right = prune(signatures, left[apart], right[apart], looks)
         _unite(roots, places[left], places[right])
     hangs = roots != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[hangs], "root": nodes[roots[hangs]]})
+    yield pa.record_batch({"node": nodes[hangs], "root": nodes[roots[hangs]]})
+
+
+def _partner_homes(tiles: pa.RecordBatch, looks: Looks) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` with the ``home`` blocks, other than its own, of its surviving partners."""
+    signatures, homes = _signatures(tiles), tiles["home"].to_numpy()
+    visits = []
+    for left, right in _pairs(tiles):
+        apart = homes[left] != homes[right]
+        left, right = prune(signatures, left[apart], right[apart], looks)
+        visits.append(np.union1d(left << 32 | homes[right], right << 32 | homes[left]))
+    rows, partner_homes = np.divmod(np.unique(np.concatenate(visits)), 1 << 32)
+    yield pa.record_batch({"node": tiles["node"].take(rows), "home": partner_homes})
 
 
 def _verify(
-    tile: pa.RecordBatch, looks: list[tuple[slice, int]], search: JaccardSearch
+    tile: pa.RecordBatch, looks: Looks, search: JaccardSearch
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tile's linked nodes, their roots in it, and how many rows each is linked to."""
     signatures = _signatures(tile)

@@ -4,7 +4,9 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marketlake.llm import jaccard_join as join
 from marketlake.llm.jaccard_join import JaccardSearch, drop_near_duplicates, jaccard_join, prune
 from marketlake.llm.linking import find_roots
 from marketlake.llm.tables import workspace
@@ -46,6 +48,27 @@ def test_classes_and_links_match_brute_force(spark, rng, block_nodes):
     assert rows_of(jaccard_join(documents(spark, rows).repartition(5), search)) == brute_force(rows)
 
 
+def test_tiles_stay_small_and_a_chain_costs_only_its_links(spark, rng, monkeypatch):
+    words, hot = prose(rng, 2100).split(), prose(rng, 200)
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 2000, 10)]
+    texts = chain + [f"{hot} {n}" for n in range(60)] + [hot] * 500
+    largest, rows_sent, map_tiles = [], [], join._map_tiles
+
+    def measured(rows, *arguments):
+        tiles = rows.groupBy("group", F.least("block", "other"), F.greatest("block", "other"))
+        most, total = tiles.count().agg(F.max("count"), F.sum("count")).first()
+        largest.append(most)
+        rows_sent.append(total)
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(join, "_map_tiles", measured)
+    joined = jaccard_join(documents(spark, enumerate(texts)), JaccardSearch(block_nodes=8))
+    classes = joined.groupBy("class_id", "n_links").count()
+    assert rows_of(classes) == [(0, 1, 2), (0, 2, 198), (200, 559, 560)]
+    assert max(largest) < 40
+    assert rows_sent[-1] < 6 * len(chain) + 12 * 61
+
+
 def test_pruning_drops_unlike_pairs_at_the_first_look_and_spares_true_ones():
     random, looks = np.random.default_rng(0), JaccardSearch().looks()
 
