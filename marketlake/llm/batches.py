@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,20 @@ from pyspark.sql.types import DataType
 from marketlake.llm.ragged import portions
 
 PORTION_BYTES = 2 << 20
+# Just under a power of two, since Arrow's buffers grow by doubling.
+BATCH_BYTES = 7 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python :data:`BATCH_BYTES` at a time, unless the session has its own limit.
+
+    Its default holds several times 64 MB outside the heap, on both sides, for each task. Results
+    are computed lazily, so the setting stays.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def text_function(
@@ -23,6 +37,7 @@ def text_function(
     ``compute`` gets whole texts, about ``portion_bytes`` at a time, with nulls as empty texts.
     ``result`` is the type of one result in DDL.
     """
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 

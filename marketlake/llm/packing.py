@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from marketlake.llm.batches import bytes_of, from_bytes
+from marketlake.llm.batches import bytes_of, from_bytes, use_small_batches
 from marketlake.llm.ragged import offsets_of, portions
-from marketlake.llm.tokenizing import CUT_BYTES, Snippets, splits_at_words
+from marketlake.llm.tokenizing import Snippets, splits_at_words
 
 ID_BYTES = 4
 MIXED_CLASS = 0
@@ -32,6 +32,8 @@ SEQUENCES = """
     sequence_id long, size_class int, n_tokens long, token_ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 
+# The more text is cut at once, the fewer of its snippets are distinct and need looking up.
+_CUT_BYTES = 8 << 20
 _SNIPPETS_PER_CALL = 256
 _TOKENS_PER_BATCH = 1 << 20
 
@@ -87,6 +89,7 @@ def pack_sequences(
     A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
     Every row is packed, whether its id is null or repeats. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(SEQUENCES)
     arrow_schema, at_words = to_arrow_schema(schema), splits_at_words(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
@@ -94,7 +97,7 @@ def pack_sequences(
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Piece]]:
         end = packing.end_id.to_bytes(ID_BYTES, "little")
         for batch in batches:
-            for part in portions(pc.binary_length(batch["text"]).to_numpy(), CUT_BYTES):
+            for part in portions(pc.binary_length(batch["text"]).to_numpy(), _CUT_BYTES):
                 lanes, doc_ids, texts = batch[part].columns
                 encoded = _encode(Snippets.cut(texts, at_words), *shared.value)
                 for lane, doc_id, ids in zip(lanes.to_pylist(), doc_ids.to_pylist(), encoded):

@@ -15,8 +15,6 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.batches import bytes_of, from_bytes
 
-# The more text is cut at once, the fewer of its snippets are distinct and need looking up.
-CUT_BYTES = 8 << 20
 MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_BYTES = 32
 
