@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.documents import let
 from marketlake.llm.linking import exact_ratio, find_roots, shared_buckets, with_roots
-from marketlake.llm.shingling import PARITY_WORDS, ArrowShingler, SqlShingler
+from marketlake.llm.shingling import BLANKS, PARITY_WORDS, ArrowShingler, SqlShingler
 from marketlake.llm.tables import broadcast_if_small, document_key, workspace
 from marketlake.operators.joins import lookup
 from marketlake.sources.files import Scratch, materialize
 
-_BLANKS = " \t\r\x0b\x0c"
-
 
 @dataclass(frozen=True)
 class LineSearch:
@@ -61,7 +59,7 @@ def dedupe_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> DataFram
 
     Rows that are equal in id and text are one document given twice, and get the same result. Other
     columns are kept, except one named ``removed_lines``. Lines and shingles are told apart by
-    64-bit hashes, which mistakes about one line in 10^8 among 10^11.
+    their hashes, which mistakes about one line in 10^8 among 10^11.
     """
     exact_ratio(search.threshold)
     with workspace(docs.sparkSession, "lines") as scratch:
@@ -92,14 +90,12 @@ def _without(text: Column, numbers: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line that isn't blank: its hash as ``node``, the folded ``line`` and its ``place``."""
+    """Every line that isn't blank: its hash as ``node``, the ``line`` and its ``place``."""
     keyed = docs.select(document_key(docs).alias("document"), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    trimmed = F.btrim("line", F.lit(_BLANKS))
-    return lines.where((F.ascii("line") > ord(" ")) | (trimmed != "")).select(
-        F.xxhash64("line").alias("node"),
-        F.lower(trimmed).alias("line"),
-        F.struct("document", "number").alias("place"),
+    opens_with_text = F.col("line") >= "!"
+    return lines.where(opens_with_text | (F.ltrim("line", F.lit(BLANKS)) != "")).select(
+        F.xxhash64("line").alias("node"), "line", F.struct("document", "number").alias("place")
     )
 
 
@@ -107,7 +103,7 @@ def _components(
     docs: DataFrame, lines: DataFrame, search: LineSearch, scratch: Scratch
 ) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a different line."""
-    banded = lines.select("node", F.explode("buckets").alias("bucket"))
+    banded = lines.select("node", F.explode(F.array("buckets.*")).alias("bucket"))
     members = scratch.store(shared_buckets(banded, scratch))
     spokes = scratch.store(_spokes(members))
     texts = scratch.store(_candidate_texts(docs, lines, members, scratch))

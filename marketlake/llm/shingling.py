@@ -2,10 +2,11 @@
 
 :class:`SqlShingler` uses DataFrame functions only, so executors need no Python.
 :class:`ArrowShingler` does the same three steps in NumPy, for about a fifth of their CPU time.
-Both take lines that are already folded. One that is shorter than a shingle is a single shingle.
+Both ignore case and outer :data:`BLANKS`. A line that is shorter than a shingle is a single one.
 """
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,17 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake import schemas
 from marketlake.functions.documents import let
 from marketlake.llm.batches import text_function
-from marketlake.llm.ragged import offsets_of, to_lists, to_structs
+from marketlake.llm.ragged import offsets_of, owners_of, to_structs
 from marketlake.llm.words import code_points, mixed, window_hashes
+from marketlake.schemas import LONG
 
+BLANKS = " \t\r\x0b\x0c"
 PARITY_WORDS = [f"bits_{number}" for number in range(16)]
 
 _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 8
-# So much text at a time keeps an array of its shingles in the processor's cache.
-_IN_CACHE = 1 << 16
+# So much text at a time keeps its shingles in the processor's cache, and has so few lines that a
+# line's number fits into one integer with this many bits of a hash.
+_PORTION_BYTES = 1 << 16
+_HASH_BITS = 47
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,7 @@ class SqlShingler:
         return F.array_distinct(let(_fixed_width(line), hashes))
 
     def signed(self, occurrences: DataFrame) -> DataFrame:
-        """Per ``node`` of the lines: its ``copies``, first ``place``, and ``buckets``, one per band.
+        """Per ``node`` of the lines: its ``copies``, first ``place``, and ``buckets``.
 
         Shingles are exploded and folded again within the partition that the line was grouped in,
         so the loop is generated code and none of them is shuffled. A row carries several, which
@@ -64,7 +70,10 @@ class SqlShingler:
             return F.expr(f"min(least({permuted})) AS value_{band}_{value}")
 
         bands, values = range(self.n_bands), range(self.band_values)
-        buckets = [F.xxhash64(*[f"value_{band}_{value}" for value in values]) for band in bands]
+        buckets = [
+            F.xxhash64(*[f"value_{band}_{value}" for value in values]).alias(f"band_{band}")
+            for band in bands
+        ]
         return (
             _distinct_lines(occurrences, "line")
             .select("node", "copies", "place.document.*", "place.number", "line")
@@ -80,7 +89,7 @@ class SqlShingler:
                 "node",
                 "copies",
                 F.struct(F.struct(*key).alias("document"), "number").alias("place"),
-                F.array(*buckets).alias("buckets"),
+                F.struct(*buckets).alias("buckets"),
             )
         )
 
@@ -95,13 +104,16 @@ class SqlShingler:
         return let(F.array(self.shingles(left), self.shingles(right)), count)
 
     def parities(self, texts: DataFrame) -> DataFrame:
-        """Per ``node``: its ``n_shingles``, and :data:`PARITY_WORDS` in which each flips one bit."""
+        """Per ``node``: its ``n_shingles``, each of which flips a bit of :data:`PARITY_WORDS`."""
         flips = texts.select("node", F.explode(self.shingles("line")).alias("shingle")).selectExpr(
             "node",
             f"pmod(shingle >> 6, {len(PARITY_WORDS)}) AS word",
             "shiftleft(1L, int(shingle & 63)) AS bit",
         )
-        words = [F.expr(f"bit_xor(if(word = {n}, bit, 0L)) {w}") for n, w in enumerate(PARITY_WORDS)]
+        words = [
+            F.expr(f"bit_xor(if(word = {number}, bit, 0L))").alias(name)
+            for number, name in enumerate(PARITY_WORDS)
+        ]
         return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), *words)
 
     def _last_start(self, characters: Column) -> Column:
@@ -116,26 +128,27 @@ class ArrowShingler(SqlShingler):
 
     def signed(self, occurrences: DataFrame) -> DataFrame:
         """Per ``node`` of the lines: its ``copies``, first ``place``, and ``buckets``."""
-        size, shape = self.size, (self.n_bands, self.band_values)
-        sign = text_function(lambda lines: _buckets(lines, size, *shape), "array<long>", _IN_CACHE)
+        bands = [f"band_{band}" for band in range(self.n_bands)]
+        sign = self._function(_buckets, bands, self.n_bands, self.band_values)
         return _distinct_lines(occurrences.withColumn("buckets", sign("line")), "buckets")
 
     def overlap(self, left: str, right: str) -> Column:
         """How many shingles two lines have in ``common``, and how many are in ``either``."""
-        size, result = self.size, "struct<common: long, either: long>"
-        count = text_function(lambda pairs: _overlaps(pairs, size), result)
-        return count(F.concat_ws("\n", left, right))
+        return self._function(_overlaps, ["common", "either"])(F.concat_ws("\n", left, right))
 
     def parities(self, texts: DataFrame) -> DataFrame:
-        """Per ``node``: its ``n_shingles``, and :data:`PARITY_WORDS` in which each flips one bit."""
-        size, fields = self.size, ", ".join(f"{n}: long" for n in ["n_shingles", *PARITY_WORDS])
-        flip = text_function(lambda lines: _parities(lines, size), f"struct<{fields}>")
+        """Per ``node``: its ``n_shingles``, each of which flips a bit of :data:`PARITY_WORDS`."""
+        flip = self._function(_parities, ["n_shingles", *PARITY_WORDS])
         return texts.select("node", flip("line").alias("parity")).select("node", "parity.*")
 
+    def _function(self, compute: Callable, fields: list[str], *settings: int) -> Callable:
+        size, result = self.size, schemas.struct(**dict.fromkeys(fields, LONG)).simpleString()
+        return text_function(lambda lines: compute(lines, size, *settings), result, _PORTION_BYTES)
+
 
 def _fixed_width(line: Column | str) -> Column:
-    """Four bytes per character, so that slicing needs no scan from the line's start."""
-    return F.encode(line, "UTF-32")
+    """A line as it is compared, at four bytes a character so that slicing needs no scan."""
+    return F.encode(F.lower(F.btrim(line, F.lit(BLANKS))), "UTF-32")
 
 
 def _distinct_lines(occurrences: DataFrame, content: str) -> DataFrame:
@@ -146,7 +159,7 @@ def _distinct_lines(occurrences: DataFrame, content: str) -> DataFrame:
 
 def _shingle_hashes(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, end to end, and how many each line has."""
-    lines = pc.utf8_rpad(lines, size, "\n")
+    lines = pc.utf8_rpad(pc.utf8_lower(pc.ascii_trim(lines, BLANKS)), size, "\n")
     lengths = pc.utf8_length(lines).to_numpy()
     hashes = window_hashes(code_points(lines), range(size))
     fits = np.ones(len(hashes), bool)
@@ -154,10 +167,12 @@ def _shingle_hashes(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[fits], lengths - (size - 1)
 
 
-def _shingle_sets(lines: pa.Array, size: int) -> list[np.ndarray]:
+def _shingle_sets(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of all lines as sorted ``(line, hash)`` arrays."""
     hashes, counts = _shingle_hashes(lines, size)
-    ordered = map(np.sort, np.split(mixed(hashes), offsets_of(counts)[1:-1]))
-    return [own[np.append(True, own[1:] != own[:-1])] for own in ordered]
+    keys = np.sort(owners_of(counts) << _HASH_BITS | (hashes >> 64 - _HASH_BITS).view(np.int64))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    return keys >> _HASH_BITS, keys & (1 << _HASH_BITS) - 1
 
 
 def _buckets(lines: pa.Array, size: int, n_bands: int, band_values: int) -> pa.Array:
@@ -180,20 +195,20 @@ def _buckets(lines: pa.Array, size: int, n_bands: int, band_values: int) -> pa.A
     found = signatures[is_short]
     signatures[is_short] = np.where(found == empty, np.transpose(least), found)
 
-    buckets = (signatures * multipliers).reshape(-1, band_values).sum(axis=1).view(np.int64)
-    return to_lists(buckets, np.arange(len(buckets)) // n_bands, len(lines))
+    buckets = (signatures * multipliers).reshape(len(lines), n_bands, -1).sum(axis=2).view(np.int64)
+    return to_structs(**{f"band_{band}": buckets[:, band] for band in range(n_bands)})
 
 
 def _overlaps(pairs: pa.Array, size: int) -> pa.Array:
-    sets = _shingle_sets(pc.split_pattern(pairs, "\n").flatten(), size)
-    shared = (np.intersect1d(*pair, assume_unique=True) for pair in zip(sets[::2], sets[1::2]))
-    common, sizes = (np.fromiter(map(len, own), np.int64) for own in (shared, sets))
-    return to_structs(common=common, either=sizes[::2] + sizes[1::2] - common)
+    lines, hashes = _shingle_sets(pc.split_pattern(pairs, "\n").flatten(), size)
+    pooled = np.sort(lines // 2 << _HASH_BITS | hashes)
+    common = np.bincount(pooled[1:][pooled[1:] == pooled[:-1]] >> _HASH_BITS, minlength=len(pairs))
+    return to_structs(common=common, either=np.bincount(lines // 2) - common)
 
 
 def _parities(lines: pa.Array, size: int) -> pa.Array:
-    sets, n_bits = _shingle_sets(lines, size), 64 * len(PARITY_WORDS)
-    flips = (np.bincount(own.view(np.int64) % n_bits, minlength=n_bits) % 2 for own in sets)
-    words = np.array([np.packbits(bits).view(np.int64) for bits in flips]).T.copy()
-    sizes = np.fromiter(map(len, sets), np.int64)
-    return to_structs(n_shingles=sizes, **dict(zip(PARITY_WORDS, words)))
+    owners, hashes = _shingle_sets(lines, size)
+    words, bits = np.divmod(hashes * 64 * len(PARITY_WORDS) >> _HASH_BITS, 64)
+    parities = np.zeros((len(PARITY_WORDS), len(lines)), np.int64)
+    np.bitwise_xor.at(parities.ravel(), words * len(lines) + owners, 1 << bits)
+    return to_structs(n_shingles=np.bincount(owners), **dict(zip(PARITY_WORDS, parities)))
