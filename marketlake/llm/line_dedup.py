@@ -154,11 +154,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, search: LineSearch) -> DataFra
 def _stray_pairs(
     spokes: DataFrame, roots: DataFrame, texts: DataFrame, search: LineSearch, scratch: Scratch
 ) -> DataFrame:
-    """Each stray with the other members of its hub that may match it and are still apart from it.
-
-    A member's parity bits flip once for each of its shingles, so two members differ in at least as
-    many shingles as parity bits. That bound rules out nearly all pairs, and never a true one.
-    """
+    """Each stray with the other members of its hub that may match it and are still apart."""
     placed = with_roots(with_roots(spokes, roots), roots, "hub", "hub_root")
     placed = placed.withColumn("is_stray", F.col("root") != F.col("hub_root"))
     unsettled = (
@@ -167,29 +163,14 @@ def _stray_pairs(
         .where("n_strays > 0 AND n_spokes > 1")
     )
     members = scratch.store(lookup(placed, unsettled, ["hub"]))
-    is_crowded = F.col("n_strays") > search.max_strays
-    meetings = _salted_meetings(members.where(~is_crowded), search)
-    if members.where(is_crowded).count():
-        meetings = meetings.union(_rare_shingle_meetings(members.where(is_crowded), texts, search))
     parities = search.shingler.parities(_texts_of(members, texts))
-    meetings = scratch.store(meetings.join(parities, "node"))
-
-    def side(rows: DataFrame, points: str) -> DataFrame:
-        return rows.withColumn("point", F.explode(points)).drop("as_stray", "as_member")
+    members = scratch.store(members.join(parities, "node"))
 
-    strays = side(meetings.where("is_stray"), "as_stray").alias("stray")
-    others = side(meetings, "as_member").alias("other")
-    flips = (F.expr(f"bit_count(stray.{word} ^ other.{word})") for word in PARITY_WORDS)
-    ours, theirs = F.col("stray.n_shingles"), F.col("other.n_shingles")
-    differing = F.greatest(reduce(add, flips).cast("long"), F.abs(ours - theirs))
-    numerator, denominator = exact_ratio(search.threshold)
-    return (
-        strays.join(others, ["hub", "point"])
-        .where("stray.root != other.root")
-        .where(differing * (denominator + numerator) <= (ours + theirs) * (denominator - numerator))
-        .select(F.least("stray.node", "other.node"), F.greatest("stray.node", "other.node"))
-        .distinct()
-    )
+    is_crowded = F.col("n_strays") > search.max_strays
+    pairs = _meet_under_salts(members.where(~is_crowded), search)
+    if members.where(is_crowded).count():
+        pairs = pairs.union(_meet_at_rarest(members.where(is_crowded), texts, search, scratch))
+    return pairs.distinct()
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -197,47 +178,65 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(members.select("node").hint("merge"), "node", "left_semi")
 
 
-def _meetings(members: DataFrame, as_stray: Column, as_member: Column) -> DataFrame:
-    """The points at which each member waits as a stray and as a partner for strays."""
-    return members.select(
-        "node", "hub", "root", "is_stray", as_stray.alias("as_stray"), as_member.alias("as_member")
-    )
-
-
-def _salted_meetings(members: DataFrame, search: LineSearch) -> DataFrame:
+def _meet_under_salts(members: DataFrame, search: LineSearch) -> DataFrame:
     """Few strays: deal the hub's members out to several points, and send each stray to all."""
     n_points = F.ceil(F.col("n_spokes") / max(search.max_strays, 1))
-    own = F.pmod("node", n_points)
-    everywhere = F.when(F.col("is_stray"), F.sequence(F.lit(0), n_points - 1))
-    return _meetings(members, everywhere, F.array(own))
+    everywhere = F.explode(F.sequence(F.lit(0), n_points - 1))
+    return _meet(members, everywhere, F.pmod("node", n_points), search)
 
 
-def _rare_shingle_meetings(members: DataFrame, texts: DataFrame, search: LineSearch) -> DataFrame:
+def _meet_at_rarest(
+    members: DataFrame, texts: DataFrame, search: LineSearch, scratch: Scratch
+) -> DataFrame:
     """Many strays, as a template with random fillings makes: meet at rare shingles.
 
     With shingles in order of rarity, lines that reach a threshold ``t`` share one among the first
     ``1 - t`` of the larger line and the first ``(1 - t) / (1 + t)`` of the smaller (Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection", 2008). Either may be the stray.
+    Shingles that only one line has use up that allowance, but are no place to meet.
     """
     numerator, denominator = exact_ratio(search.threshold)
     shingle = F.explode(search.shingler.shingles("line")).alias("shingle")
     shingles = _texts_of(members, texts).select("node", shingle)
+    shared = shingles.groupBy("shingle").count().where("count > 1")
     ranked = (
-        lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
+        lookup(shingles, shared, ["shingle"])
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("ranked"))
     )
 
     def prefix(divisor: int, larger_side: str) -> Column:
-        spare = F.size("ranked").cast("long") * (denominator - numerator)
-        rarest = F.slice("ranked", 1, F.floor(spare / divisor).cast("int") + 1)
+        allowance = F.floor(F.col("n_shingles") * (denominator - numerator) / divisor) + 1
+        left_over = F.greatest(allowance - (F.col("n_shingles") - F.size("ranked")), F.lit(0))
+        rarest = F.slice("ranked", 1, left_over.cast("int"))
         return F.transform(rarest, lambda shingle: F.xxhash64(shingle, F.lit(larger_side)))
 
     as_larger, as_smaller = denominator, denominator + numerator
-    return _meetings(
-        members.join(ranked, "node"),
-        as_stray=F.concat(prefix(as_larger, "stray"), prefix(as_smaller, "member")),
-        as_member=F.concat(prefix(as_smaller, "stray"), prefix(as_larger, "member")),
+    return _meet(
+        scratch.store(members.join(ranked, "node")),
+        as_stray=F.explode(F.concat(prefix(as_larger, "stray"), prefix(as_smaller, "member"))),
+        as_member=F.explode(F.concat(prefix(as_smaller, "stray"), prefix(as_larger, "member"))),
+        search=search,
+    )
+
+
+def _meet(members: DataFrame, as_stray: Column, as_member: Column, search: LineSearch) -> DataFrame:
+    """Pair the strays with the members of other components that wait at the same point of a hub.
+
+    A line's parity bits flip once for each of its shingles, so two lines differ in at least as many
+    shingles as parity bits. That bound rules out nearly all pairs, and never a true one.
+    """
+    strays = members.where("is_stray").withColumn("point", as_stray).alias("stray")
+    others = members.withColumn("point", as_member).alias("other")
+    flips = (F.expr(f"bit_count(stray.{word} ^ other.{word})") for word in PARITY_WORDS)
+    ours, theirs = F.col("stray.n_shingles"), F.col("other.n_shingles")
+    differing = F.greatest(reduce(add, flips).cast("long"), F.abs(ours - theirs))
+    numerator, denominator = exact_ratio(search.threshold)
+    return (
+        strays.join(others, ["hub", "point"])
+        .where("stray.root != other.root")
+        .where(differing * (denominator + numerator) <= (ours + theirs) * (denominator - numerator))
+        .select(F.least("stray.node", "other.node"), F.greatest("stray.node", "other.node"))
     )
 
 
