@@ -1,7 +1,7 @@
 """The character-by-character work of line dedup, in two forms that agree on what matches.
 
 :class:`SqlShingler` uses DataFrame functions only, so executors need no Python.
-:class:`ArrowShingler` does the same three steps in NumPy, for about a fifth of their CPU time.
+:class:`ArrowShingler` does the same three steps in NumPy, for a fraction of their CPU time.
 Both ignore case and outer :data:`BLANKS`. A line that is shorter than a shingle is a single one.
 """
 
