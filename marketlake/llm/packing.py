@@ -32,10 +32,10 @@ SEQUENCES = """
     sequence_id long, size_class int, n_tokens long, token_ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 
-# The more text is cut at once, the fewer of its snippets are distinct and need looking up.
-_CUT_BYTES = 8 << 20
+# Cutting more text at once leaves fewer distinct snippets to look up, but takes more memory.
+_CUT_BYTES = 4 << 20
 _SNIPPETS_PER_CALL = 256
-_TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_BATCH = 1 << 18
 
 
 @dataclass(frozen=True)
