@@ -1,7 +1,7 @@
 """Deciding what becomes of each incoming row when it meets the rows already stored.
 
 Versions of a key are compared by aggregates, not windows. However often a row is repeated or
-revised, it is reduced before the shuffle and never has to fit one task.
+revised, its versions are reduced as they pass and never have to fit a task's memory.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from marketlake.functions.parsing import any_null
 from marketlake.functions.stats import varies
 from marketlake.operators.joins import lookup
 from marketlake.schemas import MEASURES, METRIC_KEY, TREND_KEY
+from marketlake.session import task_count
 
 INCOMPLETE = "incomplete"
 CONTRADICTS_STORED = "contradicts_stored_row"
@@ -106,8 +107,9 @@ def screen_trends(readings: DataFrame, stored: DataFrame, store: Store) -> Scree
 
 def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows that ``stored`` lacks, nulls equal: ``subtract`` in a single shuffle."""
+    both = rows.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
     return (
-        rows.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        both.repartition(task_count(both), *rows.columns)
         .groupBy(rows.columns)
         .agg(F.count("is_stored").alias("stored_copies"))
         .where("stored_copies = 0")

@@ -1,5 +1,7 @@
 """The quality gates that guard the facts, and the reports that trace a failed one to its rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from marketlake import schemas
 from marketlake.functions.parsing import any_null
 from marketlake.operators import star
 from marketlake.schemas import MEASURES, METRIC_KEY, TREND_KEY
+from marketlake.session import task_count
 
 # A gate stops the load at the first of these that is broken.
 BLOCKING_RULES = ("duplicate_key", "duplicate_row", "null_value")
@@ -92,6 +95,37 @@ def gate(table: str, rows: DataFrame, strict: bool = False) -> None:
         raise failure
 
 
+def gate_additions(
+    table: str,
+    stored: DataFrame,
+    added: DataFrame,
+    store: Callable[[DataFrame], DataFrame],
+    strict: bool = False,
+) -> None:
+    """The :func:`gate` on stored and added rows together, exact stored copies counting once.
+
+    A row can break a rule only if it has a null or shares its key. Every row is tested for that by
+    its key's hash, which is all that is shuffled of it. The rows behind a doubtful hash are then
+    audited by their values, so a collision changes neither the verdict nor its count.
+    """
+    keys = {"coin_metrics": METRIC_KEY, "trends": TREND_KEY if strict else schemas.TRENDS.names}
+    key_hash = F.xxhash64(*keys[table])
+    rows = stored.unionByName(added)
+    doubtful = store(
+        rows.select(key_hash.alias("key_hash"), any_null(rows.columns).alias("has_null"))
+        .repartition(task_count(rows), "key_hash")
+        .groupBy("key_hash")
+        .agg(((F.count("*") > 1) | F.bool_or("has_null")).alias("is_doubtful"))
+        .where("is_doubtful")
+    )
+
+    def in_doubt(side: DataFrame) -> DataFrame:
+        return side.join(doubtful, key_hash == F.col("key_hash"), "left_semi")
+
+    if doubtful.count():
+        gate(table, in_doubt(stored).distinct().unionByName(in_doubt(added)), strict)
+
+
 def gate_quotes(metrics: DataFrame) -> None:
     """The price :func:`gate` for a table of several currencies, whose key includes the currency."""
     failure = first_failure("coin_metrics", audit_metrics(metrics, schemas.QUOTE_KEY).first())

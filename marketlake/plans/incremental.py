@@ -57,11 +57,11 @@ class Arrival:
             stored = lake.tables[self.table].read_touched(rows) if lake else rows.limit(0)
             near = narrowed_to(rows, stored) if lake else stored
             screening = self.rule(rows, near, scratch.store)
-            afterwards = stored.distinct().unionByName(screening.accepted)
+            afterwards = stored, screening.accepted
             refused, _ = run_together(
                 rows.sparkSession,
                 partial(scratch.store, screening.refused),
-                partial(quality.gate, self.table, afterwards, strict),
+                partial(quality.gate_additions, self.table, *afterwards, scratch.store, strict),
             )
         return merge.Screening(screening.accepted, refused)
 

@@ -1,5 +1,6 @@
 """Starting a Spark session, and small helpers for working with one that the caller owns."""
 
+import math
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_TASK = 500_000
 
 _open_defaults: Counter[tuple[SparkSession, str]] = Counter()
 _defaults_lock = threading.Lock()
@@ -91,6 +93,17 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many partitions give a task about :data:`ROWS_PER_TASK` of the rows, which are counted.
+
+    Spark sizes tasks by compressed bytes, and a reading that takes two bytes in a file takes a
+    hundred in a hash table. Rows that are shuffled first and grouped after need the same memory
+    per task at any size.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few report rows, or none, as a DataFrame that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -70,6 +71,32 @@ def watching_writes(watch: Callable[[str], None]) -> Iterator[None]:
         yield
 
 
+@dataclass(frozen=True)
+class Stage:
+    """What a finished stage did: its tasks, the rows they fetched, and what they shuffled on."""
+
+    tasks: int
+    fetched_rows: int
+    shuffled_rows: int
+    shuffled_bytes: int
+
+
+@contextmanager
+def watching_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """Gives a list that holds, once the block has ended, the stages that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage_id in sorted({stage_id for job in jobs if job for stage_id in job.stageIds}):
+        if (info := tracker.getStageInfo(stage_id)) and info.numCompletedTasks:
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            shuffled = stage.shuffleWriteRecords(), stage.shuffleWriteBytes()
+            stages.append(Stage(stage.numTasks(), stage.shuffleReadRecords(), *shuffled))
+
+
 def spoil(folder: str, pattern: str = "*") -> None:
     """Fill matching data files with made-up garbage, so that a job fails if it opens one.
 
