@@ -163,6 +163,11 @@ def changes(stored: DataFrame, incoming: DataFrame, key: list[str], values: list
     )
 
 
+def updates(changed: DataFrame) -> DataFrame:
+    """Of the :func:`changes`, those that replace a stored row."""
+    return changed.where(F.col("outcome") == "updated")
+
+
 def apply_changes(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
     """The stored rows, with the changed ones in place of those that have their key."""
     return stored.join(changed, key, "left_anti").unionByName(changed.select(stored.columns))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from marketlake.functions.parsing import empty_to_null
 from marketlake.operators import charts, interest, merge, quality
 from marketlake.plans import ingest
-from marketlake.plans.incremental import Arrival, add_times
+from marketlake.plans.incremental import Arrival, add_times, write_changed_metrics
 from marketlake.schemas import MEASURES, METRIC_KEY
 from marketlake.session import run_together
 from marketlake.sources.files import Scratch
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw_zone import RawZone
 from marketlake.sources.responses import ResponseZone
+from marketlake.sources.tables import narrowed_to, near_and_far
 
 
 def refresh_lake(responses: ResponseZone, raw: RawZone, lake: Lake) -> None:
@@ -55,10 +56,9 @@ def refresh_lake(responses: ResponseZone, raw: RawZone, lake: Lake) -> None:
             partial(lake.revisions.append, winners),
             partial(add_times, lake, changed, readings.accepted),
         )
-        revised = merge.apply_changes(lake.coin_metrics.read_touched(changed), changed, METRIC_KEY)
         run_together(
             lake.spark,
-            partial(lake.coin_metrics.rewrite, revised),
+            partial(write_changed_metrics, lake, changed),
             partial(lake.trends.append, readings.accepted),
         )
     lake.ledger.finish(new_charts, new_searches)
@@ -80,7 +80,11 @@ def _revise(samples: DataFrame, lake: Lake, scratch: Scratch) -> tuple[DataFrame
     """The samples that win their key, and those of them that change the lake, once gated."""
     dates = lake.coin_metrics.dates_of(samples)
     winners = scratch.store(merge.latest_calls(samples, lake.revisions.read_dates(dates)))
-    stored = lake.coin_metrics.read_dates(dates).distinct()
-    changed = scratch.store(merge.changes(stored, winners, METRIC_KEY, MEASURES))
-    quality.gate("coin_metrics", merge.apply_changes(stored, changed, METRIC_KEY))
+    stored = lake.coin_metrics.read_dates(dates)
+    known = narrowed_to(winners, stored).distinct()
+    changed = scratch.store(merge.changes(known, winners, METRIC_KEY, MEASURES))
+    updated = merge.updates(changed)
+    near, far = near_and_far(updated, stored)
+    staying = near.join(updated, METRIC_KEY, "left_anti").unionByName(far)
+    quality.gate_additions("coin_metrics", staying, changed.drop("outcome"), scratch.store)
     return winners, changed

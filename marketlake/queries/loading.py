@@ -10,7 +10,7 @@ from marketlake.plans import incremental, refresh
 from marketlake.plans.incremental import Arrival
 from marketlake.queries.trial import Trial
 from marketlake.schemas import MEASURES, METRIC_KEY
-from marketlake.session import run_together
+from marketlake.session import run_together, task_count
 from marketlake.sources.files import materialize
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import DATE, DatedTable
@@ -80,9 +80,10 @@ def refresh_lake_from_responses(spark: SparkSession, data_dir: str) -> DataFrame
     lake = trial.lake
     for _ in trial.land_in_waves("chart_responses", "interest_responses", by="fetched_at"):
         refresh.refresh_lake(trial.responses, trial.raw, lake)
-    before = trial.table("lake_metrics").distinct()
+    before = trial.table("lake_metrics")
+    before = before.repartition(task_count(before), *METRIC_KEY).distinct()
     prices = merge.changes(before, lake.coin_metrics.read(), METRIC_KEY, MEASURES)
-    readings = lake.trends.read().exceptAll(trial.table("lake_trends"))
+    readings = merge.unseen(lake.trends.read(), trial.table("lake_trends"))
     tables = {"coin_metrics": prices, "trends": readings.withColumn("outcome", F.lit("inserted"))}
     columns = ["table_name", *METRIC_KEY, *MEASURES, "keyword", "trend_value", "outcome"]
     return profiling.labelled(tables).select(columns)

@@ -180,16 +180,31 @@ class DatedTable(Table):
 def narrowed_to(batch: DataFrame, stored: DataFrame, key: str = "coin_id") -> DataFrame:
     """At least the stored rows that share ``key`` and date with a row of the batch.
 
-    If the batch's keys per date are few enough to broadcast, the other rows are dropped at the
-    scan, so that later shuffles grow with the batch. Whether they are depends on its size, so this
-    is only for comparing rows of equal key, never for judging the stored ones.
+    The other rows are dropped at the scan, so that later shuffles grow with the batch. Some slip
+    through, so this is only for comparing rows of equal key, never for judging the stored ones.
     """
-    day = day_of(F.col("recorded_at")).alias(DATE)
-    touched = batch.select(key, day).dropna().distinct()
-    if touched.count() > MAX_BROADCAST_ROWS:
-        return stored
-    near = stored.select("*", day).join(F.broadcast(touched), [key, DATE], "left_semi")
-    return near.select(stored.columns)
+    return near_and_far(batch, stored, key)[0]
+
+
+def near_and_far(
+    batch: DataFrame, stored: DataFrame, key: str = "coin_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share ``key`` and date with a row of the batch, and the rest.
+
+    The batch is broadcast as a Bloom filter of at most :data:`MAX_BROADCAST_ROWS` words, in one of
+    which each key and date sets three bits. No batch is too large, and no stored row is shuffled.
+    """
+    code = F.xxhash64(key, day_of(F.col("recorded_at")))
+    word = F.pmod(F.shiftright(code, 18), F.lit(max(MAX_BROADCAST_ROWS, 1))).alias("filter_word")
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = batch.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+    marked = stored.select("*", word).join(F.broadcast(words), "filter_word", "left")
+    is_near = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    near, far = (marked.where(side).select(stored.columns) for side in (is_near, ~is_near))
+    return near, far
 
 
 def own_attempt() -> dict[str, str]:

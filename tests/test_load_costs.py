@@ -1,5 +1,7 @@
 """What a load shuffles, and what one of its tasks holds, on facts that are made up for the test."""
 
+import json
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +9,13 @@ from pyspark.sql import functions as F
 from marketlake import schemas, session
 from marketlake.operators import merge, quality
 from marketlake.plans.incremental import Arrival
+from marketlake.plans.refresh import refresh_lake
+from marketlake.sources import tables
 from marketlake.sources.files import Scratch
-from tests.support import Stage, watching_stages
+from tests.awkward import DAY, millis
+from tests.support import Stage, at, files_under, rows_of, table, watching_stages
 
+T = at("2022-01-01")
 ROWS = 20_000
 PER_TASK = 1_000
 
@@ -64,3 +70,31 @@ def test_the_gate_judges_by_values_where_hashes_collide(spark, trends, monkeypat
             quality.gate_additions("trends", stored, rescored, scratch.store, strict=True)
         with pytest.raises(quality.QualityError, match="duplicate_row with 100 "):
             quality.gate_additions("trends", stored, repeated, scratch.store)
+
+
+def test_a_batch_with_more_keys_than_are_broadcast_still_narrows(metrics, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 8)
+    batch = metrics.where("coin_id LIKE '%7'")
+    near = tables.narrowed_to(batch, metrics)
+    assert batch.subtract(near).isEmpty()
+    assert near.count() < ROWS / 5
+
+
+def test_a_refresh_rewrites_only_dates_with_an_update(spark, responses, raw, lake, metrics):
+    earlier = table(spark, "lake_metrics", [(coin, T - DAY, "usd", 1.0, 1.0, 1.0) for coin in "ab"])
+    lake.coin_metrics.replace(metrics)
+    untouched = files_under(lake.coin_metrics.folder.path)
+    lake.coin_metrics.append(earlier)
+    calls = []
+    for request_id, time in enumerate([T - DAY, T]):
+        chart = dict.fromkeys(["prices", "market_caps", "total_volumes"], [[millis(time), 5.0]])
+        calls.append((request_id, "a", "usd", "window", T, T, T, 200, json.dumps(chart)))
+    responses.land("chart", table(spark, "chart_responses", calls))
+    responses.land("interest", table(spark, "interest_responses", []))
+    with watching_stages(spark) as stages:
+        refresh_lake(responses, raw, lake)
+
+    prices = lake.coin_metrics.read().where("coin_id IN ('a', 'b')")
+    assert rows_of(prices, "coin_id", "price") == [("a", 5.0), ("a", 5.0), ("b", 1.0)]
+    assert untouched.items() <= files_under(lake.coin_metrics.folder.path).items()
+    assert sum(stage.shuffled_bytes for stage in stages) < 20 * ROWS
