@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.parsing import any_null
 from marketlake.functions.stats import varies
-from marketlake.operators.joins import lookup
 from marketlake.schemas import MEASURES, METRIC_KEY, TREND_KEY
 from marketlake.session import task_count
 
@@ -119,8 +118,10 @@ def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def flag_conflicts(readings: DataFrame, trends: DataFrame) -> DataFrame:
     """Add ``conflicting``: whether ``trends`` has several scores for the reading's key."""
+    tasks = task_count(trends)
+    readings, trends = (rows.repartition(tasks, *TREND_KEY) for rows in (readings, trends))
     keys = trends.groupBy(TREND_KEY).agg(varies(F.col("trend_value")).alias("conflicting"))
-    flagged = lookup(readings, keys.where("conflicting"), TREND_KEY, "left")
+    flagged = readings.join(keys.where("conflicting").hint("merge"), TREND_KEY, "left")
     return flagged.fillna({"conflicting": False})
 
 

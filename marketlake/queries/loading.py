@@ -55,7 +55,9 @@ def append_new_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival = Arrival.of_trends(trial.table("raw_trends"))
     incremental.append_new(trial.lake, arrival, extend_time=False)
     trends = trial.lake.trends.read()
-    appended = trends.join(trial.table("lake_trends"), trends.columns, "left_anti")
+    tasks, columns = task_count(trends), trends.columns
+    before = trial.table("lake_trends").repartition(tasks, *columns).hint("merge")
+    appended = trends.repartition(tasks, *columns).join(before, columns, "left_anti")
     return merge.flag_conflicts(appended, trends)
 
 

@@ -98,3 +98,12 @@ def test_a_refresh_rewrites_only_dates_with_an_update(spark, responses, raw, lak
     assert rows_of(prices, "coin_id", "price") == [("a", 5.0), ("a", 5.0), ("b", 1.0)]
     assert untouched.items() <= files_under(lake.coin_metrics.folder.path).items()
     assert sum(stage.shuffled_bytes for stage in stages) < 20 * ROWS
+
+
+def test_flagging_conflicts_takes_more_tasks_for_more_readings(spark, trends, small_tasks):
+    rescored = trends.where("coin_id = 'coin-7'").withColumn("trend_value", F.lit(-1))
+    new = rescored.union(rescored.withColumn("keyword", F.lit("coin")))
+    with watching_stages(spark) as stages:
+        flagged = rows_of(merge.flag_conflicts(new, trends.union(new)), "keyword", "conflicting")
+    assert flagged == [("coin", False)] * 100 + [("token", True)] * 100
+    assert most_rows_per_task(stages) <= PER_TASK
