@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.times import day_of
 from marketlake.operators import merge, metadata, quality, star
+from marketlake.operators.profiling import stack
 from marketlake.schemas import MEASURES, METRIC_KEY
 from marketlake.session import cached, run_together
 from marketlake.sources.files import Scratch, materialize
@@ -108,8 +109,9 @@ def append_new(lake: Lake, *arrivals: Arrival, extend_time: bool = True) -> None
 
 def add_times(lake: Lake, *new_facts: DataFrame) -> None:
     """Append the facts' times that the time dimension lacks."""
-    times = star.shape_time(*new_facts)
-    lake.time.append(times.join(lake.time.read_touched(times), "recorded_at", "left_anti"))
+    times = stack(fact.select("recorded_at") for fact in new_facts)
+    known = narrowed_to(times, lake.time.read_touched(times), key="recorded_at")
+    lake.time.append(star.shape_time(times).join(known, "recorded_at", "left_anti"))
 
 
 def upsert_metrics(raw_prices: DataFrame, lake: Lake, extend_time: bool = True) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas, session
-from marketlake.operators import merge, quality
-from marketlake.plans.incremental import Arrival
+from marketlake.operators import merge, quality, star
+from marketlake.plans.incremental import Arrival, add_times
 from marketlake.plans.refresh import refresh_lake
 from marketlake.sources import tables
 from marketlake.sources.files import Scratch
@@ -48,6 +48,12 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", PER_TASK, raising=False)
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    with session.default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
 def most_rows_per_task(stages: list[Stage]) -> float:
     return max(stage.fetched_rows / stage.tasks for stage in stages)
 
@@ -107,3 +113,14 @@ def test_flagging_conflicts_takes_more_tasks_for_more_readings(spark, trends, sm
         flagged = rows_of(merge.flag_conflicts(new, trends.union(new)), "keyword", "conflicting")
     assert flagged == [("coin", False)] * 100 + [("token", True)] * 100
     assert most_rows_per_task(stages) <= PER_TASK
+
+
+def test_adding_times_does_not_shuffle_the_stored_ones(
+    spark, lake, metrics, no_automatic_broadcast
+):
+    lake.time.replace(star.shape_time(metrics))
+    new = [("a", time, "usd", 1.0, 1.0, 1.0) for time in (T, at("2022-01-01 23:00"))]
+    with watching_stages(spark) as stages:
+        add_times(lake, table(spark, "lake_metrics", new))
+    assert lake.time.read().count() == ROWS + 1
+    assert sum(stage.shuffled_rows for stage in stages) < ROWS / 10
