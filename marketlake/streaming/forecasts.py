@@ -21,7 +21,7 @@ from marketlake.schemas import DOUBLE, METRIC_KEY, STRING, TIMESTAMP
 from marketlake.session import cached
 from marketlake.sources.files import Folder, Scratch
 from marketlake.sources.raw_zone import RawZone
-from marketlake.sources.tables import Table
+from marketlake.sources.tables import MAX_BROADCAST_ROWS, Table
 from marketlake.streaming.live_prices import SAMPLE_OR_READING
 from marketlake.streaming.runner import drain, source_options
 from marketlake.streaming.state import BatchLog, CurrentTable
@@ -60,11 +60,13 @@ def issue_forecasts(
             landings = batch.select("landed_at").distinct().collect()
             runs = [landed_at for (landed_at,) in landings if landed_at > until]
             if not batch_id:
-                before = stack([metrics, trends]).withColumn("landed_at", utc(_STORED))
+                stored = stack([hourly.priced(metrics), trends]).select("*", hourly.sample_hour())
+                before = _still_needed(stored, scratch).withColumn("landed_at", utc(_STORED))
             known = scratch.store(_condensed(stack([before, batch])))
             forecasts = _forecasts(of_exchange_coins(known, watch_lists), runs, model)
             issued.write(batch_id, forecasts)
-            return _still_needed(known).withColumn("issued_until", utc(max([until, *runs])))
+            issued_until = utc(max([until, *runs]))
+            return _still_needed(known, scratch).withColumn("issued_until", issued_until)
 
         with cached(batch), Scratch(folder.spark, "batch") as scratch:
             recent.update(batch_id, advance)
@@ -96,8 +98,16 @@ def _condensed(rows: DataFrame) -> DataFrame:
     return stack([closes, readings]).select("*", hourly.sample_hour())
 
 
-def _still_needed(known: DataFrame) -> DataFrame:
+def _still_needed(known: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each coin's rows from the hour before its newest price on; all of a coin that has none.
+
+    The newest hours are counted first, or Spark would shuffle every row before it saw how few
+    they are.
+    """
     newest = known.where("price IS NOT NULL").groupBy("coin_id").agg(F.max("hour").alias("newest"))
+    newest = scratch.store(newest)
+    if newest.count() <= MAX_BROADCAST_ROWS:
+        newest = F.broadcast(newest)
     return lookup(known, newest, ["coin_id"], "left").where("newest IS NULL OR hour >= newest - 1")
 
 

@@ -12,6 +12,7 @@ from marketlake.plans.incremental import Arrival, add_times
 from marketlake.plans.refresh import refresh_lake
 from marketlake.sources import tables
 from marketlake.sources.files import Scratch
+from marketlake.streaming.forecasts import issue_forecasts
 from tests.awkward import DAY, millis
 from tests.support import Stage, at, files_under, rows_of, table, watching_stages
 
@@ -124,3 +125,21 @@ def test_adding_times_does_not_shuffle_the_stored_ones(
         add_times(lake, table(spark, "lake_metrics", new))
     assert lake.time.read().count() == ROWS + 1
     assert sum(stage.shuffled_rows for stage in stages) < ROWS / 10
+
+
+def test_the_first_forecast_does_not_shuffle_the_history(spark, raw, folder, facts):
+    hours = "timestampdiff(SECOND, TIMESTAMP_NTZ '2022-01-01', recorded_at) div 200"
+    time = F.expr(f"timestampadd(HOUR, {hours}, TIMESTAMP_NTZ '2022-01-01')")
+    history = facts.withColumn("recorded_at", time)
+    stored = [history.select(fact.names) for fact in (schemas.COIN_METRICS, schemas.TRENDS)]
+    listed = spark.sql("SELECT 'exchange' AS list_name, 'coin-0' AS coin_id")
+    raw.land_prices(table(spark, "raw_prices", []))
+    raw.land_trends(table(spark, "raw_trends", []))
+    issue_forecasts(raw, *stored, listed, folder / "stream")
+    late = ("2022-01-01 00:30:00", "2", "1", "1", "coin-0", T + 9 * DAY)
+    raw.land_prices(table(spark, "raw_prices", [late]))
+    with watching_stages(spark) as stages:
+        issued = issue_forecasts(raw, *stored, listed, folder / "stream")
+    newest = at("2022-01-05 03:00"), pytest.approx(19_801**0.5)
+    assert rows_of(issued, "hour_start", "close_price") == [newest]
+    assert sum(stage.shuffled_rows for stage in stages) < ROWS / 2
