@@ -15,6 +15,7 @@ from marketlake.functions.parsing import any_null
 from marketlake.functions.stats import varies
 from marketlake.schemas import MEASURES, METRIC_KEY, TREND_KEY
 from marketlake.session import task_count
+from marketlake.sources.tables import narrowed_to
 
 INCOMPLETE = "incomplete"
 CONTRADICTS_STORED = "contradicts_stored_row"
@@ -66,7 +67,7 @@ def screen_metrics(
     )
     rows = prices.select(schemas.COIN_METRICS.names)
     losers = (
-        complete(rows)
+        narrowed_to(disputes, complete(rows))
         .join(disputes, key)
         .where(~F.struct(*MEASURES).eqNullSafe(F.col("standing")))
         .drop("standing")

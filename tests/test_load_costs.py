@@ -143,3 +143,14 @@ def test_the_first_forecast_does_not_shuffle_the_history(spark, raw, folder, fac
     newest = at("2022-01-05 03:00"), pytest.approx(19_801**0.5)
     assert rows_of(issued, "hour_start", "close_price") == [newest]
     assert sum(stage.shuffled_rows for stage in stages) < ROWS / 2
+
+
+def test_tracing_a_dispute_does_not_shuffle_the_other_prices(
+    spark, metrics, no_automatic_broadcast
+):
+    rival = table(spark, "lake_metrics", [("coin-0", T, "usd", 9.0, 1.0, 1.0)])
+    with Scratch(spark, "test") as scratch:
+        screening = merge.screen_metrics(metrics.union(rival), metrics.limit(0), scratch.store)
+        with watching_stages(spark) as stages:
+            assert rows_of(screening.refused, "price") == [(1.0,), (9.0,)]
+    assert sum(stage.shuffled_rows for stage in stages) < ROWS / 10
