@@ -37,7 +37,7 @@ def ingest_interest(responses: ResponseZone, raw: RawZone, rejects: Quarantine)
     """Replace the file of each coin, keyword and start date with its latest successful search."""
     searches = interest.parse_interest(responses.read("interest"))
     with _setting_aside("interest", searches, rejects) as parsed:
-        raw.write_trends(interest.trend_files(parsed))
+        raw.write_trends(interest.trend_files(parsed), many_keys=True)
 
 
 def ingest_all(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:

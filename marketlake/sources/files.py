@@ -49,6 +49,13 @@ class Folder:
             return self.path
         return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in only]
 
+    def mounted_path(self) -> str | None:
+        """The operating system's path, if the folder is on a mounted disk with UTF-8 names."""
+        file_system, path = _resolve(self)
+        uri = file_system.makeQualified(path).toUri()
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
+        return uri.getPath() if (uri.getScheme(), encoding) == ("file", "UTF-8") else None
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = _resolve(self)

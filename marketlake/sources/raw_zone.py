@@ -26,12 +26,15 @@ from marketlake.functions.times import from_epoch_micros, from_instant, to_epoch
 from marketlake.schemas import DEFAULT_CURRENCY
 from marketlake.session import run_together
 from marketlake.sources.files import Folder, Scratch, batched_listing, parallel_subfolders
+from marketlake.sources.keyed_files import has_subfolders, write_keyed_files
 from marketlake.sources.tables import NULL_FOLDER
 
 MAX_ROWS_PER_FILE = 2_000_000
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim outer spaces.
 _DIALECT = {"header": "true", "escape": '"'}
+# The parser allocates its buffer anew for each file, by default at two megabytes.
+_READ_OPTIONS = _DIALECT | {"inputBufferSize": "32768"}
 _WRITE_OPTIONS = _DIALECT | {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -147,11 +150,14 @@ class RawZone:
             parts = [(name, part) for name in currencies for part in (staged / name).names()]
             run_together(spark, *[partial(write, staged, *part) for part in parts])
 
-    def write_trends(self, rows: DataFrame) -> None:
-        """Write search readings, replacing the files that have their ``file_key``."""
+    def write_trends(self, rows: DataFrame, many_keys: bool = False) -> None:
+        """Write search readings, replacing the files that have their ``file_key``.
+
+        ``many_keys`` says that the number of files grows with the rows; it only affects speed.
+        """
         text = [F.col(name).cast("string") for name in schemas.TREND_FILE.names]
         unnamed = rows.select(*text, "file_key").withColumnRenamed("row_index", "")
-        _save(unnamed, self.trends, "file_key")
+        _save(unnamed, self.trends, "file_key", many_keys=many_keys)
 
     def land_prices(self, rows: DataFrame) -> None:
         """Deliver raw price rows, in a folder for each ``landed_at``."""
@@ -212,20 +218,25 @@ def _load(
     any_depth: bool = True,
 ) -> DataFrame:
     reader = reader.schema(header).options(
-        **_DIALECT, enforceSchema=False, multiLine=multiline, recursiveFileLookup=any_depth
+        **_READ_OPTIONS, enforceSchema=False, multiLine=multiline, recursiveFileLookup=any_depth
     )
     with batched_listing(folder.spark):
         return reader.csv(folder.paths(only))
 
 
-def _save(rows: DataFrame, folder: Folder, *subfolders: str) -> None:
+def _save(rows: DataFrame, folder: Folder, *subfolders: str, many_keys: bool = False) -> None:
     """Replace the subfolders that the rows fall in, or the whole folder if it has none.
 
-    Rebalancing gives a small subfolder one file and spreads a large one over several tasks.
+    Rebalancing gives a small subfolder one file and spreads a large one over several tasks. A
+    mounted folder that has nothing to replace yet takes ``many_keys`` straight from the tasks.
     """
     folder.create()
     if subfolders:
         rows = rows.hint("rebalance", *subfolders)
     writer = rows.write.options(**_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+    mounted = folder.mounted_path() if many_keys else None
     with parallel_subfolders(rows.sparkSession):
-        writer.partitionBy(*subfolders).csv(folder.path, mode="overwrite")
+        if mounted and not has_subfolders(mounted, *subfolders):
+            write_keyed_files(rows, mounted, *subfolders, _WRITE_OPTIONS)
+        else:
+            writer.partitionBy(*subfolders).csv(folder.path, mode="overwrite")
