@@ -17,7 +17,7 @@ from marketlake.functions.times import day_of
 from marketlake.operators import merge, metadata, quality, star
 from marketlake.operators.profiling import stack
 from marketlake.schemas import MEASURES, METRIC_KEY
-from marketlake.session import cached, run_together
+from marketlake.session import cached, run_together, task_count
 from marketlake.sources.files import Scratch, materialize
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw_zone import RawZone
@@ -56,7 +56,9 @@ class Arrival:
         Exact copies among the stored rows count once. They contradict nothing, and a load that may
         not change stored rows would otherwise be blocked by them for good.
         """
-        with cached(self.rows) as rows:
+        with cached(self.rows) as parsed:
+            # Small files make many tiny partitions, each with a shuffle block for every task.
+            rows = parsed.coalesce(task_count(parsed))
             stored = lake.tables[self.table].read_touched(rows) if lake else rows.limit(0)
             near = narrowed_to(rows, stored) if lake else stored
             screening = self.rule(rows, near, scratch.store)

@@ -30,7 +30,7 @@ def ingest_metadata(responses: ResponseZone, raw: RawZone, rejects: Quarantine)
 def ingest_prices(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:
     """Replace the price files of each coin and currency with its hourly history."""
     with _setting_aside("chart", charts.decode_charts(responses.read("chart")), rejects) as chunks:
-        raw.write_prices(charts.revised_history(chunks), file_key=F.col("coin_id"))
+        raw.write_prices(charts.revised_history(chunks), file_key=F.col("coin_id"), many_keys=True)
 
 
 def ingest_interest(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:

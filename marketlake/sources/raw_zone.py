@@ -120,12 +120,13 @@ class RawZone:
         """Replace the metadata."""
         _save(rows.select(schemas.META_FILE.names), self.meta)
 
-    def write_prices(self, samples: DataFrame, file_key: Column) -> None:
+    def write_prices(self, samples: DataFrame, file_key: Column, many_keys: bool = False) -> None:
         """Write typed samples of any currency, replacing the files that have their ``file_key``.
 
         Samples that are marked ``is_superseded`` go to a folder of their own, since a file's rows
         all share its time. A header names its currency, so each currency takes a write of its own.
         The samples are read once and staged by destination, and each write reads only its part.
+        ``many_keys`` says that the number of files grows with the rows; it only affects speed.
         """
         spark, text = self.prices.spark, schemas.strings(*_PRICE_ROW, "file_key")
         is_superseded = samples["is_superseded"] if "is_superseded" in samples.columns else False
@@ -140,7 +141,7 @@ class RawZone:
             quoted = spark.read.schema(text).parquet((staged / currency / part).path)
             folder = self.prices / currency
             folder = folder / _SUPERSEDED if _folder_value(part) == "true" else folder
-            _save(quoted.toDF(*header, "file_key"), folder, "file_key")
+            _save(quoted.toDF(*header, "file_key"), folder, "file_key", many_keys=many_keys)
 
         (self.prices / f"currency={self.currency}").create()
         with Scratch(spark, "prices") as scratch:

@@ -49,3 +49,12 @@ def test_a_first_search_ingest_makes_one_file_per_key(spark, responses, raw, lak
     ingest.ingest_interest(responses, raw, lake.quarantine)
     assert rows_of(raw.read_trends(), "coin_id") == [("a",), ("b",), ("c",)]
     assert sum(path.is_file() for path in Path(raw.trends.path).rglob("*")) == 3
+
+
+def test_a_first_price_ingest_makes_one_file_per_coin(spark, responses, raw, lake):
+    body = json.dumps(dict.fromkeys(["prices", "market_caps", "total_volumes"], [[0, 5.0]]))
+    calls = [(n, coin, "usd", "window", T, T, T, 200, body) for n, coin in enumerate("abc")]
+    responses.land("chart", table(spark, "chart_responses", calls))
+    ingest.ingest_prices(responses, raw, lake.quarantine)
+    assert rows_of(raw.read_prices(), "coin_id") == [("a",), ("b",), ("c",)]
+    assert sum(path.is_file() for path in Path(raw.prices.path).rglob("*")) == 3
