@@ -6,7 +6,8 @@ into components, and the first line of each component stays.
 
 Only components are wanted, so a bucket's pairs are never listed. Its members are first verified
 against one hub, which settles most buckets. A member that is still apart from its hub afterwards
-is a stray, and only strays are held against the hub's other members.
+is a stray, and only strays are held against the hub's other members: a few of them first, then
+ever more. One link to the hub's component settles a stray, so it never lists all that it matches.
 """
 
 from dataclasses import dataclass
@@ -23,6 +24,10 @@ from marketlake.llm.tables import broadcast_if_small, document_key, workspace
 from marketlake.operators.joins import lookup
 from marketlake.sources.files import Scratch, materialize
 
+# How many of a hub's members the strays meet first, and by what factor that number then grows.
+_FIRST_MET = 32
+_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class LineSearch:
@@ -108,8 +113,7 @@ def _components(
     spokes = scratch.store(_spokes(members))
     texts = scratch.store(_candidate_texts(docs, lines, members, scratch))
     roots = find_roots(_verified(spokes, texts, search), scratch)
-    missed = _verified(_stray_pairs(spokes, roots, texts, search, scratch), texts, search)
-    return find_roots(roots.union(missed), scratch)
+    return _link_strays(spokes, roots, texts, search, scratch)
 
 
 def _spokes(members: DataFrame) -> DataFrame:
@@ -151,26 +155,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, search: LineSearch) -> DataFra
     )
 
 
-def _stray_pairs(
+def _link_strays(
     spokes: DataFrame, roots: DataFrame, texts: DataFrame, search: LineSearch, scratch: Scratch
 ) -> DataFrame:
-    """Each stray with the other members of its hub that may match it and are still apart."""
-    placed = with_roots(with_roots(spokes, roots), roots, "hub", "hub_root")
-    placed = placed.withColumn("is_stray", F.col("root") != F.col("hub_root"))
+    """The ``roots`` once every stray has joined its hub's component or met all the hub's members.
+
+    Each member is due in one pass. A stray that matches many is settled by the first few, so the
+    pairs grow with the strays and not with their product with the members. No link between
+    components is missed: of two lines that end up apart, one was a stray in every pass.
+    """
     unsettled = (
-        placed.groupBy("hub")
+        _placed(spokes, roots)
+        .groupBy("hub")
         .agg(F.count("*").alias("n_spokes"), F.count_if("is_stray").alias("n_strays"))
         .where("n_strays > 0 AND n_spokes > 1")
     )
-    members = scratch.store(lookup(placed, unsettled, ["hub"]))
-    parities = search.shingler.parities(_texts_of(members, texts))
-    members = scratch.store(members.join(parities, "node"))
+    members = scratch.store(lookup(spokes, unsettled, ["hub"]))
+    texts = scratch.store(_texts_of(members, texts))
+    members = scratch.store(members.join(search.shingler.parities(texts), "node"))
 
     is_crowded = F.col("n_strays") > search.max_strays
-    pairs = _meet_under_salts(members.where(~is_crowded), search)
-    if members.where(is_crowded).count():
-        pairs = pairs.union(_meet_at_rarest(members.where(is_crowded), texts, search, scratch))
-    return pairs.distinct()
+    largest = dict(members.groupBy(is_crowded).agg(F.max("n_spokes")).collect())
+    routes = [(_meet_under_salts, members.where(~is_crowded), largest.get(False, 0))]
+    if True in largest:
+        crowded = scratch.store(_with_ranked_shingles(members.where(is_crowded), texts, search))
+        routes.append((_meet_at_rarest, crowded, largest[True]))
+
+    seat = F.pmod(F.xxhash64("node", "hub"), "n_spokes")
+    start, stop = 0, _FIRST_MET
+    while routes := [(meet, rows, size) for meet, rows, size in routes if size > start]:
+        pairs = []
+        for meet, rows, _ in routes:
+            waiting = scratch.store(_placed(rows.where(F.col("n_spokes") > start), roots))
+            pairs.append(meet(waiting.withColumn("is_due", seat.between(start, stop - 1)), search))
+        links = scratch.store(_verified(reduce(DataFrame.union, pairs).distinct(), texts, search))
+        if links.count():
+            roots = find_roots(roots.union(links), scratch)
+        start, stop = stop, stop * _GROWTH
+    return roots
+
+
+def _placed(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each node's ``root``, and ``is_stray``: whether its hub has another."""
+    placed = with_roots(with_roots(spokes, roots), roots, "hub", "hub_root")
+    return placed.withColumn("is_stray", F.col("root") != F.col("hub_root"))
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -185,17 +213,8 @@ def _meet_under_salts(members: DataFrame, search: LineSearch) -> DataFrame:
     return _meet(members, everywhere, F.pmod("node", n_points), search)
 
 
-def _meet_at_rarest(
-    members: DataFrame, texts: DataFrame, search: LineSearch, scratch: Scratch
-) -> DataFrame:
-    """Many strays, as a template with random fillings makes: meet at rare shingles.
-
-    With shingles in order of rarity, lines that reach a threshold ``t`` share one among the first
-    ``1 - t`` of the larger line and the first ``(1 - t) / (1 + t)`` of the smaller (Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection", 2008). Either may be the stray.
-    Shingles that only one line has use up that allowance, but are no place to meet.
-    """
-    numerator, denominator = exact_ratio(search.threshold)
+def _with_ranked_shingles(members: DataFrame, texts: DataFrame, search: LineSearch) -> DataFrame:
+    """Add ``ranked``: the shingles that a line shares with any other, the rarest first."""
     shingle = F.explode(search.shingler.shingles("line")).alias("shingle")
     shingles = _texts_of(members, texts).select("node", shingle)
     shared = shingles.groupBy("shingle").count().where("count > 1")
@@ -204,6 +223,18 @@ def _meet_at_rarest(
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("ranked"))
     )
+    return members.join(ranked, "node")
+
+
+def _meet_at_rarest(members: DataFrame, search: LineSearch) -> DataFrame:
+    """Many strays, as a template with random fillings makes: meet at rare shingles.
+
+    With shingles in order of rarity, lines that reach a threshold ``t`` share one among the first
+    ``1 - t`` of the larger line and the first ``(1 - t) / (1 + t)`` of the smaller (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008). Either may be the stray.
+    Shingles that only one line has use up that allowance, but are no place to meet.
+    """
+    numerator, denominator = exact_ratio(search.threshold)
 
     def prefix(divisor: int, larger_side: str) -> Column:
         allowance = F.floor(F.col("n_shingles") * (denominator - numerator) / divisor) + 1
@@ -213,7 +244,7 @@ def _meet_at_rarest(
 
     as_larger, as_smaller = denominator, denominator + numerator
     return _meet(
-        scratch.store(members.join(ranked, "node")),
+        members,
         as_stray=F.explode(F.concat(prefix(as_larger, "stray"), prefix(as_smaller, "member"))),
         as_member=F.explode(F.concat(prefix(as_smaller, "stray"), prefix(as_larger, "member"))),
         search=search,
@@ -221,13 +252,13 @@ def _meet_at_rarest(
 
 
 def _meet(members: DataFrame, as_stray: Column, as_member: Column, search: LineSearch) -> DataFrame:
-    """Pair the strays with the members of other components that wait at the same point of a hub.
+    """Pair the strays with the due members of other components at the same point of a hub.
 
     A line's parity bits flip once for each of its shingles, so two lines differ in at least as many
     shingles as parity bits. That bound rules out nearly all pairs, and never a true one.
     """
     strays = members.where("is_stray").withColumn("point", as_stray).alias("stray")
-    others = members.withColumn("point", as_member).alias("other")
+    others = members.where("is_due").withColumn("point", as_member).alias("other")
     flips = (F.expr(f"bit_count(stray.{word} ^ other.{word})") for word in PARITY_WORDS)
     ours, theirs = F.col("stray.n_shingles"), F.col("other.n_shingles")
     differing = F.greatest(reduce(add, flips).cast("long"), F.abs(ours - theirs))

@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import tables
+from marketlake.llm import line_dedup, tables
 from marketlake.llm.line_dedup import LineSearch, dedupe_lines
+from marketlake.llm.linking import shared_buckets
 from tests.llm.support import (
     CLASHING,
     components,
@@ -74,6 +75,28 @@ def test_the_bands_find_pairs_on_the_threshold_and_none_below_it_is_cut(spark, r
     assert cut[1] == 0
 
 
+@pytest.mark.parametrize("max_strays", [1024, 0], ids=["salted", "rare shingles"])
+def test_a_large_family_of_near_copies_is_not_paired_off(spark, rng, monkeypatch, max_strays):
+    """Two made-up families in one bucket: whichever has the hub, the other one strays."""
+    stem, size, verify, pairs = "".join(rng.choices(LETTERS, k=200)), 400, line_dedup._verified, []
+    families = [stem + "".join(rng.choices(LETTERS, k=40)) for _ in range(2)]
+    rows = [(n, f"{families[n % 2]}{chr(0x4E00 + n)}") for n in range(2 * size)]
+
+    def counting(candidates, *arguments):
+        pairs.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    def one_bucket(banded, scratch):
+        return shared_buckets(banded.withColumn("bucket", F.lit(0)).distinct(), scratch)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    monkeypatch.setattr(line_dedup, "shared_buckets", one_bucket)
+    search = LineSearch(max_strays=max_strays)
+    kept = dedupe_lines(documents(spark, rows), search).where("removed_lines = 0")
+    assert rows_of(kept, "doc_id") == [(0,), (1,)]
+    assert sum(pairs) < 60 * size
+
+
 def test_odd_rows(spark, rng, search):
     very_long = prose(rng, 30_000)
     rows = [(None, "same\nmine"), (1, None), (2, ""), (3, "same\n\nsame\n"), (4, "SAME")]
