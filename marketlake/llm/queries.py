@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.decontamination import contamination_report
 from marketlake.llm.jaccard_join import jaccard_join
 from marketlake.llm.language import fit_languages, identify_languages
-from marketlake.llm.line_dedup import LineSearch, dedupe_lines
+from marketlake.llm.line_dedup import dedupe_lines
 from marketlake.llm.packing import pack_sequences, piece_manifest
 from marketlake.llm.quality import judge_quality
 from marketlake.llm.sharding import assign_shards
@@ -81,7 +81,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that an earlier line repeats or nearly repeats."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return dedupe_lines(docs, LineSearch(use_arrow=True))
+    return dedupe_lines(docs)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

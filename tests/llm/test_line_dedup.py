@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import line_dedup, tables
 from marketlake.llm.line_dedup import LineSearch, dedupe_lines
 from marketlake.llm.linking import shared_buckets
+from marketlake.llm.queries import deduplicated_lines
 from tests.llm.support import (
     CLASHING,
     components,
@@ -113,3 +114,12 @@ def test_odd_rows(spark, rng, search):
 
 def test_an_empty_table(spark, search):
     assert rows_of(dedupe_lines(documents(spark, []), search)) == []
+
+
+def test_the_query_needs_no_python_on_executors(spark, tmp_path, stored_plans):
+    docs = documents(spark, [(1, "one and the same"), (2, "ONE and the same\nanother")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    stored_plans.clear()
+    result = deduplicated_lines(spark, str(tmp_path))
+    assert rows_of(result) == [(1, "one and the same", 0), (2, "another", 1)]
+    assert "Python" not in "".join([*stored_plans, plan_of(result)])
