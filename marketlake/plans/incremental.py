@@ -21,7 +21,7 @@ from marketlake.session import cached, run_together, task_count
 from marketlake.sources.files import Scratch, materialize
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw_zone import RawZone
-from marketlake.sources.tables import narrowed_to, near_and_far
+from marketlake.sources.tables import DatedTable, narrowed_to, near_and_far
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -119,7 +119,7 @@ def add_times(lake: Lake, *new_facts: DataFrame) -> None:
 def upsert_metrics(raw_prices: DataFrame, lake: Lake, extend_time: bool = True) -> DataFrame:
     """Merge landed prices so that each sample's latest revision replaces the stored one.
 
-    Only dates with an update are rewritten. Returns the changed rows with their ``outcome``.
+    Only dates with a change are rewritten. Returns the changed rows with their ``outcome``.
     """
     lake.recover()
     table = lake.coin_metrics
@@ -128,26 +128,30 @@ def upsert_metrics(raw_prices: DataFrame, lake: Lake, extend_time: bool = True)
         revisions = merge.latest_revisions(prices)
         changed = materialize(merge.changes(stored, revisions, METRIC_KEY, MEASURES))
         lake.quarantine.add(table.name, merge.incomplete(prices))
-    if not changed.isEmpty():
+    dates = table.dates_of(changed)
+    if dates:
         if extend_time:
             add_times(lake, changed)
-        write_changed_metrics(lake, changed)
+        _rewrite_dates(table, dates, changed)
     return changed
 
 
 def write_changed_metrics(lake: Lake, changed: DataFrame) -> None:
     """Rewrite the dates on which a sample is updated, and append the new samples of the others."""
-    table, updated = lake.coin_metrics, merge.updates(changed)
-    dates = table.dates_of(updated)
+    table = lake.coin_metrics
+    dates = table.dates_of(merge.updates(changed))
     if dates:
         is_rewritten = day_of(F.col("recorded_at")).cast("string").isin(dates)
-        near, far = near_and_far(updated, table.read_dates(dates))
-        revised = merge.apply_changes(near, changed.where(is_rewritten), METRIC_KEY)
-        table.rewrite(revised.unionByName(far))
+        _rewrite_dates(table, dates, changed.where(is_rewritten))
         changed = changed.where(~is_rewritten)
     table.append(changed)
 
 
+def _rewrite_dates(table: DatedTable, dates: list[str], changed: DataFrame) -> None:
+    near, far = near_and_far(merge.updates(changed), table.read_dates(dates))
+    table.rewrite(merge.apply_changes(near, changed, METRIC_KEY).unionByName(far))
+
+
 def upsert_coins(meta_responses: DataFrame, lake: Lake) -> DataFrame:
     """Refresh the coins from their latest documents. A coin without a usable one stays as it is.
 
