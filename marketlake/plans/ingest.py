@@ -37,7 +37,7 @@ def ingest_interest(responses: ResponseZone, raw: RawZone, rejects: Quarantine)
     """Replace the file of each coin, keyword and start date with its latest successful search."""
     searches = interest.parse_interest(responses.read("interest"))
     with _setting_aside("interest", searches, rejects) as parsed:
-        raw.write_trends(interest.trend_files(parsed), many_keys=True)
+        raw.write_trends(interest.trend_files(parsed))
 
 
 def ingest_all(responses: ResponseZone, raw: RawZone, rejects: Quarantine) -> None:
@@ -64,10 +64,11 @@ def add_charts(chunks: DataFrame, raw: RawZone, rejects: Quarantine) -> None:
 def add_searches(parsed: DataFrame, raw: RawZone, rejects: Quarantine) -> None:
     """Add a batch of parsed searches to the interest files, leaving earlier files as they are."""
     records = interest.to_long(interest.successful_searches(parsed), "request_id")
+    records = records.withColumn("file_key", _batch_key(parsed))
     run_together(
         parsed.sparkSession,
         partial(rejects.add, "interest_responses", rejected(parsed)),
-        partial(raw.write_trends, records.withColumn("file_key", _batch_key(parsed))),
+        partial(raw.write_trends, records, many_keys=False),
     )
 
 

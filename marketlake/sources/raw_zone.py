@@ -151,7 +151,7 @@ class RawZone:
             parts = [(name, part) for name in currencies for part in (staged / name).names()]
             run_together(spark, *[partial(write, staged, *part) for part in parts])
 
-    def write_trends(self, rows: DataFrame, many_keys: bool = False) -> None:
+    def write_trends(self, rows: DataFrame, many_keys: bool = True) -> None:
         """Write search readings, replacing the files that have their ``file_key``.
 
         ``many_keys`` says that the number of files grows with the rows; it only affects speed.

@@ -25,7 +25,7 @@ def test_both_writers_give_the_same_folders_and_bytes(spark, folder):
     rows = rows.union(small_frame(spark, [(None, "d", None, "k", None, "nulls")], KEYED))
     direct, committed = RawZone.under(folder / "direct"), RawZone.under(folder / "committed")
     direct.write_trends(rows, many_keys=True)
-    committed.write_trends(rows)
+    committed.write_trends(rows, many_keys=False)
     assert contents(direct.trends.path) == contents(committed.trends.path)
     assert rows_of(direct.read_trends_by_file()) == rows_of(committed.read_trends_by_file())
 
