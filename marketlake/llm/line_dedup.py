@@ -22,12 +22,16 @@ from marketlake.llm.linking import exact_ratio, find_roots, shared_buckets, with
 from marketlake.llm.shingling import BLANKS, PARITY_WORDS, ArrowShingler, SqlShingler
 from marketlake.llm.tables import broadcast_if_small, document_key, workspace
 from marketlake.operators.joins import lookup
+from marketlake.session import default_setting
 from marketlake.sources.files import Scratch, materialize
 
 # How many of a hub's members the strays meet first, and by what factor that number then grows.
 _FIRST_MET = 32
 _GROWTH = 8
 
+# Signatures hardly repeat, so Parquet would build a dictionary of each band only to discard it.
+_DICTIONARIES = "parquet.enable.dictionary"
+
 
 @dataclass(frozen=True)
 class LineSearch:
@@ -68,7 +72,8 @@ def dedupe_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> DataFram
     """
     exact_ratio(search.threshold)
     with workspace(docs.sparkSession, "lines") as scratch:
-        lines = scratch.store(search.shingler.signed(_occurrences(docs)))
+        with default_setting(docs.sparkSession, _DICTIONARIES, "false"):
+            lines = scratch.store(search.shingler.signed(_occurrences(docs)))
         roots = _components(docs, lines, search, scratch)
         keepers = scratch.store(_keepers(lines, roots))
         surplus = _occurrences(docs).drop("line").join(broadcast_if_small(keepers), "node")
@@ -142,15 +147,12 @@ def _candidate_texts(
 def _verified(pairs: DataFrame, texts: DataFrame, search: LineSearch) -> DataFrame:
     """The pairs of nodes whose lines reach the threshold."""
     numerator, denominator = exact_ratio(search.threshold)
-
-    def reaches(counts: Column) -> Column:
-        return counts["common"] * denominator >= counts["either"] * numerator
-
+    counts = search.shingler.overlap("left_line", "right_line")
     return (
         pairs.toDF("left", "right")
         .join(texts.toDF("right", "right_line"), "right")
         .join(texts.toDF("left", "left_line"), "left")
-        .where(let(search.shingler.overlap("left_line", "right_line"), reaches))
+        .where(counts["common"] * denominator >= counts["either"] * numerator)
         .select("left", "right")
     )
 

@@ -8,6 +8,8 @@ Both ignore case and outer :data:`BLANKS`. A line that is shorter than a shingle
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,12 @@ BLANKS = " \t\r\x0b\x0c"
 PARITY_WORDS = [f"bits_{number}" for number in range(16)]
 
 _CHAR_BYTES = 4
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
+_SHINGLE_GROUPS = [range(first, first + 4) for first in range(0, _SHINGLES_PER_ROW, 4)]
+_RANK_BITS = 32
+# Odd, and small enough that its product with a checksum cannot overflow.
+_SCRAMBLE = 0x5BD1E995
+_COMPILED_TRIES = 4
 # So much text at a time keeps its shingles in the processor's cache, and has so few lines that a
 # line's number fits into one integer with this many bits of a hash.
 _PORTION_BYTES = 1 << 16
@@ -41,71 +48,59 @@ class SqlShingler:
     n_bands: int
     band_values: int
 
+    @property
+    def n_values(self) -> int:
+        """The length of a signature."""
+        return self.n_bands * self.band_values
+
     def shingles(self, line: Column | str) -> Column:
         """The distinct hashes of a line's shingles."""
-
-        def hashes(characters: Column) -> Column:
-            starts = F.sequence(F.lit(1), self._last_start(characters), F.lit(_CHAR_BYTES))
-            return F.transform(starts, lambda start: self._hash_at(characters, start))
-
-        return F.array_distinct(let(_fixed_width(line), hashes))
+        return F.array_distinct(self._hashes(line))
 
     def signed(self, occurrences: DataFrame) -> DataFrame:
         """Per ``node`` of the lines: its ``copies``, first ``place``, and ``buckets``.
 
+        This is MinHash with one permutation (Li et al., "One Permutation Hashing", 2012): each
+        shingle competes for the one value of the signature that its hash picks, not for all.
+
         Shingles are exploded and folded again within the partition that the line was grouped in,
         so the loop is generated code and none of them is shuffled. A row carries several, which
-        spares most lookups of the line's running minima. A permutation is an XOR with a random
-        mask; the values of a band start from different bits of the hash, to keep them independent.
+        spares most lookups of the line's running minima.
         """
-        key, characters = ["lacks_id", "doc_id", "text_hash"], F.col("characters")
-        last, step = self._last_start(characters), _SHINGLES_PER_ROW * _CHAR_BYTES
-        starts = [F.least(F.col("start") + offset, last) for offset in range(0, step, _CHAR_BYTES)]
-        hashes = {f"hash_{n}": self._hash_at(characters, start) for n, start in enumerate(starts)}
-        masks = random.Random(0)
-
-        def least(band: int, value: int) -> Column:
-            shift, mask = value * 50 // self.band_values, masks.getrandbits(64) - 2**63
-            permuted = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}L" for name in hashes)
-            return F.expr(f"min(least({permuted})) AS value_{band}_{value}")
-
-        bands, values = range(self.n_bands), range(self.band_values)
-        buckets = [
-            F.xxhash64(*[f"value_{band}_{value}" for value in values]).alias(f"band_{band}")
-            for band in bands
-        ]
+        key = ["lacks_id", "doc_id", "text_hash"]
+        lines = _distinct_lines(occurrences, "line")
+        lines = lines.select("node", "copies", "place.document.*", "place.number", "line")
         return (
-            _distinct_lines(occurrences, "line")
-            .select("node", "copies", "place.document.*", "place.number", "line")
-            .withColumn("characters", _fixed_width("line"))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
-            .withColumns(hashes)
+            self._with_bids(lines)
             .groupBy("node")
             .agg(
                 *[F.first(name).alias(name) for name in ["copies", *key, "number"]],
-                *[least(band, value) for band in bands for value in values],
+                *[_lowest_rank(n).alias(f"value_{n}") for n in range(self.n_values)],
             )
             .select(
                 "node",
                 "copies",
                 F.struct(F.struct(*key).alias("document"), "number").alias("place"),
-                F.struct(*buckets).alias("buckets"),
+                self._band_hashes().alias("buckets"),
             )
         )
 
     def overlap(self, left: str, right: str) -> Column:
-        """How many shingles two lines have in ``common``, and how many are in ``either``."""
+        """How many shingles two lines have in ``common``, and how many are in ``either``.
 
-        def count(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-            either = F.size(sets[0]) + F.size(sets[1]) - common
-            return F.struct(common.alias("common"), either.alias("either"))
-
-        return let(F.array(self.shingles(left), self.shingles(right)), count)
+        A union keeps the order, so a mark after the left line's shingles counts them on the way.
+        The sets are built outside any lambda, where Spark needn't box their members.
+        """
+        ours, theirs, mark = self._hashes(left), self._hashes(right), F.lit(0).cast("long")
+        pooled = F.array_union(F.concat(ours, F.array(mark)), theirs)
+        n_ours, either = F.array_position(pooled, mark) - 1, F.size(pooled).cast("long") - 1
+        common = n_ours + F.size(F.array_distinct(theirs)) - either
+        return F.struct(common.alias("common"), either.alias("either"))
 
     def parities(self, texts: DataFrame) -> DataFrame:
         """Per ``node``: its ``n_shingles``, each of which flips a bit of :data:`PARITY_WORDS`."""
-        flips = texts.select("node", F.explode(self.shingles("line")).alias("shingle")).selectExpr(
+        sets = texts.select("node", self.shingles("line").alias("shingles"))
+        flips = sets.select("node", F.explode_outer("shingles").alias("shingle")).selectExpr(
             "node",
             f"pmod(shingle >> 6, {len(PARITY_WORDS)}) AS word",
             "shiftleft(1L, int(shingle & 63)) AS bit",
@@ -116,12 +111,65 @@ class SqlShingler:
         ]
         return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), *words)
 
+    def _with_bids(self, lines: DataFrame) -> DataFrame:
+        """Rows of shingles as bids: the value that one competes for, and in the low bits its rank.
+
+        Each group of bids has a word of ``wants``, with a bit set for every value that it bids for.
+        A checksum is hash enough here, since candidates are verified.
+        """
+        step = _SHINGLES_PER_ROW * _CHAR_BYTES
+
+        def bid(number: int) -> Column:
+            start = f"least(start + {number * _CHAR_BYTES}, last_start)"
+            checksum = f"crc32(substring(characters, {start}, {self.size * _CHAR_BYTES}))"
+            return F.expr(f"(({checksum} * {_SCRAMBLE}) & {2**_RANK_BITS - 1}) * {self.n_values}")
+
+        def wants(group: range) -> Column:
+            return F.expr(" | ".join(f"shiftleft(1L, int(bid_{n} >> {_RANK_BITS}))" for n in group))
+
+        return (
+            lines.withColumn("characters", F.coalesce(_fixed_width("line"), F.lit(b"")))
+            .withColumn("last_start", self._last_start(F.col("characters")))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), "last_start", F.lit(step))))
+            .withColumns({f"bid_{number}": bid(number) for number in range(_SHINGLES_PER_ROW)})
+            .withColumns({f"wants_{group.start}": wants(group) for group in _SHINGLE_GROUPS})
+        )
+
+    def _band_hashes(self) -> Column:
+        """The bucket of each band of the values.
+
+        A value without a bid tries the others at fixed random distances and takes the first that
+        has one, so short lines too agree on it as often as they are alike (Shrivastava, "Optimal
+        Densification for Fast and Accurate Minwise Hashing", 2017). A lambda keeps all but the
+        first tries out of the generated code, which would grow too large to be compiled.
+        """
+        n_values, draw = self.n_values, random.Random(0).sample
+        distances = [0, *draw(range(1, n_values), n_values - 1)]
+        dealt = draw(range(n_values), n_values)
+
+        def filled(value: int) -> str:
+            order = [f"value_{(value + distance) % n_values}" for distance in distances]
+            first, whole = ", ".join(order[:_COMPILED_TRIES]), ", ".join(order)
+            return f"coalesce({first}, transform(array(0), unused -> coalesce({whole}))[0])"
+
+        def bucket(band: int) -> Column:
+            values = ", ".join(map(filled, dealt[band :: self.n_bands]))
+            return F.expr(f"xxhash64({band}, {values})").alias(f"band_{band}")
+
+        return F.struct(*map(bucket, range(self.n_bands)))
+
+    def _hashes(self, line: Column | str) -> Column:
+        width = F.lit(self.size * _CHAR_BYTES)
+
+        def hashes(characters: Column) -> Column:
+            starts = F.sequence(F.lit(1), self._last_start(characters), F.lit(_CHAR_BYTES))
+            return F.transform(starts, lambda at: F.xxhash64(F.substring(characters, at, width)))
+
+        return let(_fixed_width(line), hashes)
+
     def _last_start(self, characters: Column) -> Column:
         return F.greatest(F.octet_length(characters) - (self.size * _CHAR_BYTES - 1), F.lit(1))
 
-    def _hash_at(self, characters: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(characters, start, F.lit(self.size * _CHAR_BYTES)))
-
 
 class ArrowShingler(SqlShingler):
     """The same steps on arrays. Lines are signed before they are grouped, so none is shuffled."""
@@ -147,8 +195,31 @@ class ArrowShingler(SqlShingler):
 
 
 def _fixed_width(line: Column | str) -> Column:
-    """A line as it is compared, at four bytes a character so that slicing needs no scan."""
-    return F.encode(F.lower(F.btrim(line, F.lit(BLANKS))), "UTF-32")
+    """A line as it is compared, at four bytes a character so that slicing needs no scan.
+
+    Trimming walks the whole line, so it is left to those that may open or end with a blank.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    is_padded = reduce(or_, map(line.endswith, BLANKS), line < "!")
+    trimmed = F.when(is_padded, F.btrim(line, F.lit(BLANKS))).otherwise(line)
+    return F.encode(F.lower(trimmed), "UTF-32")
+
+
+def _lowest_rank(value: int) -> Column:
+    """The aggregate of the lowest rank among the bids for a value, or null if it has none.
+
+    The XOR leaves those bids their bare rank, and keeps all others above any rank. Most groups
+    don't want the value, and are passed over by testing one bit.
+    """
+    no_rank = f"{2**_RANK_BITS}L"
+
+    def lowest(group: range) -> str:
+        ranks = ", ".join(f"bid_{n} ^ {value << _RANK_BITS}L" for n in group)
+        return f"if((wants_{group.start} & shiftleft(1L, {value})) = 0, {no_rank}, least({ranks}))"
+
+    by_group = ", ".join(map(lowest, _SHINGLE_GROUPS))
+    rank = F.min(F.expr(f"least({by_group})"))
+    return F.when(rank < F.expr(no_rank), rank)
 
 
 def _distinct_lines(occurrences: DataFrame, content: str) -> DataFrame:

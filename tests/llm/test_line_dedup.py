@@ -45,6 +45,12 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return result
 
 
+def buckets_of(spark, lines: list[str], search: LineSearch = LineSearch()) -> list[set[int]]:
+    occurrences = line_dedup._occurrences(documents(spark, enumerate(lines)))
+    signed = search.shingler.signed(occurrences).select("place.document.doc_id", "buckets")
+    return [set(buckets) for _, buckets in sorted(signed.collect())]
+
+
 @pytest.mark.parametrize("max_strays", [1024, 0], ids=["salted", "rare shingles"])
 def test_kept_lines_match_brute_force(spark, rng, stored_plans, monkeypatch, search, max_strays):
     """Bands of one value lump whole families together, so that most links are between strays."""
@@ -76,6 +82,30 @@ def test_the_bands_find_pairs_on_the_threshold_and_none_below_it_is_cut(spark, r
     assert cut[1] == 0
 
 
+def test_a_shingle_competes_for_one_value_of_the_signature_only(spark, rng):
+    """Which is what keeps signing cheap. So one more shingle moves a long line by one bucket."""
+    lines = ["".join(rng.choices(LETTERS, k=800)) for _ in range(3000)]
+    buckets = buckets_of(spark, [line + end for line in lines for end in ("", "!")])
+    assert {len(old - new) for old, new in zip(buckets[::2], buckets[1::2])} == {0, 1}
+
+
+@pytest.mark.parametrize("n_shingles", [5, 15, 40])
+def test_the_bands_find_short_pairs_on_the_threshold(spark, rng, n_shingles):
+    lines = ["".join(rng.choices(LETTERS, k=n_shingles + 6)) for _ in range(1000)]
+    buckets = buckets_of(spark, [line[cut:] for line in lines for cut in (0, n_shingles // 5)])
+    assert sum(bool(whole & part) for whole, part in zip(buckets[::2], buckets[1::2])) >= 970
+    assert len(set().union(*buckets[::2])) == 12 * len(lines)
+
+
+@pytest.mark.parametrize(("n_bands", "band_values"), [(1, 1), (12, 5), (25, 4)])
+def test_signatures_of_any_length_depend_on_the_set_of_shingles_alone(spark, n_bands, band_values):
+    lines = ["abcdefghi" * 3, "\tDEFGHIabc" + "defghiabc" * 40 + " \r", "ok", "no"]
+    search = LineSearch(n_bands=n_bands, band_values=band_values)
+    short, long, ok, no = buckets_of(spark, lines, search)
+    assert short == long
+    assert len(short | ok | no) == 3 * n_bands
+
+
 @pytest.mark.parametrize("max_strays", [1024, 0], ids=["salted", "rare shingles"])
 def test_a_large_family_of_near_copies_is_not_paired_off(spark, rng, monkeypatch, max_strays):
     """Two made-up families in one bucket: whichever has the hub, the other one strays."""
